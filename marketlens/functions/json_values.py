@@ -1,0 +1,120 @@
+"""Expressions over parsed JSON values (Spark variants), and the way back to JSON text."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DoubleType,
+    FloatType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+from marketlens.functions.numbers import as_column, finite_or_null, parse_finite
+
+# Spark's type name for each kind of JSON value that is not a number.
+_KINDS = {
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+}
+
+_WRITE_OPTIONS = {
+    "ignoreNullFields": "false",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+
+def is_object(value: Column | str) -> Column:
+    """True for a JSON object and false for anything else, a string that holds one included."""
+    return as_column(value).try_cast("struct<>").isNotNull()
+
+
+def has_key(value: Column | str, key: str) -> Column:
+    """True for an object with this top-level key, even if the key's value is null."""
+    return F.try_variant_get(value, f"$['{key}']", "variant").isNotNull()
+
+
+def elements(value: Column | str) -> Column:
+    """The elements of a JSON array; null for any other value."""
+    return as_column(value).try_cast("array<variant>")
+
+
+def field_text(value: Column | str, key: str) -> Column:
+    """The text of a top-level field, where a number gives its digits; null if absent or null."""
+    return F.try_variant_get(value, f"$['{key}']", "string")
+
+
+def kind(value: Column | str) -> Column:
+    """One of the words object, array, string, number, boolean and null."""
+    type_name = F.substring_index(F.schema_of_variant(value), "<", 1)
+    words = F.create_map(*[F.lit(text) for pair in _KINDS.items() for text in pair])
+    return F.coalesce(F.try_element_at(words, type_name), F.lit("number"))
+
+
+def replace_field(value: Column | str, key: str, replacement: Column) -> Column:
+    """The fields of an object as a map, with a new value under `key` if the object has that key."""
+    fields = as_column(value).try_cast("map<string, variant>")
+    new = replacement.cast("variant")
+    return F.transform_values(fields, lambda name, old: F.when(name == key, new).otherwise(old))
+
+
+def numbers_as_text(declared: DataType) -> DataType:
+    """The declared type with strings in place of floats, to read values before judging them."""
+    match declared:
+        case DoubleType() | FloatType():
+            return StringType()
+        case ArrayType():
+            return ArrayType(numbers_as_text(declared.elementType), declared.containsNull)
+        case MapType():
+            values = numbers_as_text(declared.valueType)
+            return MapType(declared.keyType, values, declared.valueContainsNull)
+        case StructType():
+            return StructType([StructField(f.name, numbers_as_text(f.dataType)) for f in declared])
+    return declared
+
+
+def numbers_from_text(value: Column, declared: DataType) -> Column:
+    """Turn a value of type `numbers_as_text(declared)` into one that holds finite doubles."""
+    return _convert_numbers(value, declared, parse_finite)
+
+
+def to_strict_json(columns: StructType, *, indented: bool = False) -> Column:
+    """The given columns as one JSON object.
+
+    Nulls are written out. JSON can't spell NaN or infinity, so they become null at any depth.
+    """
+    fields = [
+        _convert_numbers(F.col(f"`{f.name}`"), f.dataType, finite_or_null).alias(f.name)
+        for f in columns
+    ]
+    return F.to_json(F.struct(*fields), _WRITE_OPTIONS | {"pretty": str(indented).lower()})
+
+
+def _convert_numbers(
+    value: Column, declared: DataType, convert: Callable[[Column], Column]
+) -> Column:
+    """Apply `convert` wherever the declared type has a float, however deeply nested."""
+
+    def visit(part: Column, part_type: DataType) -> Column:
+        return _convert_numbers(part, part_type, convert)
+
+    if numbers_as_text(declared) == declared:
+        return value
+    match declared:
+        case ArrayType():
+            return F.transform(value, lambda element: visit(element, declared.elementType))
+        case MapType():
+            return F.transform_values(value, lambda _, entry: visit(entry, declared.valueType))
+        case StructType():
+            fields = [visit(value[f.name], f.dataType).alias(f.name) for f in declared]
+            return F.when(value.isNotNull(), F.struct(*fields))
+    return convert(value)
