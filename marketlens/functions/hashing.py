@@ -35,6 +35,11 @@ def priority(key: Sequence[Column | str], seed: int, purpose: str) -> Column:
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), *key)
 
 
+def salt(key: Sequence[str], salts: Column | int, purpose: str = "salt") -> Column:
+    """A uniform random number below `salts` for each key."""
+    return F.pmod(priority(key, 0, purpose), F.lit(salts))
+
+
 def laplace(key: Sequence[str], seed: int, scale: float) -> Column:
     """A draw from the Laplace distribution of mean 0 for each key.
 

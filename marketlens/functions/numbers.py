@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's cast also accepts Java spellings such as "7d" and "0x1p3", so text must match this first.
-_DECIMAL = r"(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-_NUMBER_TEXT = rf"\A *([+-]?(?:{_DECIMAL}|(?i:inf|infinity))) *\z"
+_DECIMAL = r"(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_NUMBER_TEXT = rf"\A *+[+-]?(?:{_DECIMAL}|(?i:inf|infinity)) *+\z"
 
 # Doubles of this size and above have no fractional part.
 _WHOLE_FROM = 2.0**52
@@ -39,7 +39,7 @@ def spells_number(text: Column | str) -> Column:
 
 def parse_number(text: Column | str) -> Column:
     """The nearest double for text that passes `spells_number`, and null for any other."""
-    return F.regexp_extract(text, _NUMBER_TEXT, 1).try_cast("double")
+    return F.when(spells_number(text), as_column(text).try_cast("double"))
 
 
 def parse_finite(text: Column | str) -> Column:
@@ -52,6 +52,11 @@ def floor_double(value: Column) -> Column:
     return F.when(F.abs(value) < _WHOLE_FROM, F.floor(value).cast("double")).otherwise(value)
 
 
+def bit_at(position: Column | str) -> Column:
+    """The bigint in which only this bit is set, that is 2 to the power `position` up to 62."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), as_column(position).cast("int"))
+
+
 def length(dx: Column, dy: Column) -> Column:
     """The Euclidean length of a vector in the plane."""
     return F.sqrt(dx * dx + dy * dy)

@@ -1,25 +1,37 @@
 """Loading the raw archive, and its six analyses."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from marketlens.functions import json_values
+from marketlens.functions import json_text
 from marketlens.jobs.parallel import side_by_side
 from marketlens.operators import cap_model
 from marketlens.operators.bloom import BloomFilter
-from marketlens.operators.cleaning import complete_rows
+from marketlens.operators.cleaning import complete_rows, rows_kept
 from marketlens.operators.distinct import distinct_estimate
 from marketlens.operators.duplicates import probable_duplicates
 from marketlens.operators.forest import ForestSettings
 from marketlens.operators.noise import Noise, noised_records
-from marketlens.operators.records import array_elements, only_records, place_of, typed, with_fields
+from marketlens.operators.records import (
+    archive_fields,
+    archive_records,
+    array_elements,
+    only_records,
+    place_of,
+    typed,
+    typed_with_text,
+)
 from marketlens.operators.sampling import SAMPLE_ROWS, sample
 from marketlens.operators.similarity import BUCKET_LENGTH, RADIUS, hashed_pairs
 from marketlens.schemas import METRICS, SIMILARITY_AXES, record_fields
+from marketlens.sources.json_lines import replace_records
 from marketlens.sources.scratch import measured, stash
 from marketlens.sources.tables import small_table
 from marketlens.sources.versions import VersionedFolder, Written, current_path, replace_table
@@ -41,21 +53,36 @@ ANALYSIS_NEEDS = {
 
 @dataclass(frozen=True)
 class Archive:
-    """Parsed records with their places, and perhaps their typed fields computed ahead."""
+    """Raw records, each as its place and the text `record`, and a way to read declared fields."""
 
     records: DataFrame
-    quotes: DataFrame | None = None
+    read_fields: Callable[[StructType], DataFrame]
+    is_prepared: bool = False
+
+    @classmethod
+    def of_files(cls, files: DataFrame) -> "Archive":
+        """The archive in JSON-array files, given as `file_id` and `body`."""
+        return cls(archive_records(files), partial(archive_fields, files))
+
+    @classmethod
+    def of_records(cls, records: DataFrame) -> "Archive":
+        """The archive that the consumer or the noise job wrote."""
+        return cls(records, partial(typed, records))
 
     @property
     def place(self) -> list[str]:
         return place_of(self.records)
 
-    def fields(self, *names: str, reused: bool = False) -> DataFrame:
-        """Each record's place and typed fields; kept in a table if they will be read again."""
-        if self.quotes is not None:
-            return self.quotes.select(*self.place, *names)
-        parsed = typed(self.records, record_fields(*names))
-        return stash(parsed) if reused else parsed
+    def fields(self, *names: str) -> DataFrame:
+        """Each record's place and the named fields."""
+        return self.read_fields(record_fields(*names))
+
+    def prepared(self, *names: str) -> "Archive":
+        """The same archive with these fields parsed once, for analyses that take many passes."""
+        if self.is_prepared:
+            return self
+        table = stash(self.fields(*names))
+        return Archive(self.records, lambda schema: table.select(*self.place, *schema.names), True)
 
 
 class Load(NamedTuple):
@@ -69,29 +96,31 @@ def load_table(files: DataFrame, output: str) -> Load:
     elements, faults = measured(
         array_elements(files.select("file_id", "body")),
         unreadable_files=F.count_if(~F.col("is_array")),
-        stray_elements=F.count_if(F.col("pos").isNotNull() & ~json_values.is_object("record")),
+        stray_elements=F.count_if(~json_text.is_object("record")),
     )
-    records = with_fields(only_records(elements))
-    rows = records.select(*place_of(records), F.to_json("record").alias("record"))
-    written = replace_table(rows, output)
+    written = replace_table(typed_with_text(only_records(elements)), output)
     log.info("loaded %d records; left out %s", written.rows, faults.get)
     return Load(written.table, **faults.get)
 
 
 def report_duplicates(archive: Archive, output: str) -> Written:
     """Write every record's flag to `flags`, and how often each id was flagged to `flagged_ids`."""
-    flags = probable_duplicates(archive.fields("id", reused=True), archive.place)
+    flags = probable_duplicates(archive.prepared("id").fields("id"), archive.place)
     written = replace_table(flags, f"{output}/flags")
     by_id = written.table.where("flagged").groupBy("id").agg(F.count("*").alias("flagged_records"))
     log.info("%d ids were flagged", replace_table(by_id, f"{output}/flagged_ids").rows)
     return written
 
 
+def _complete(archive: Archive, names: tuple[str, ...]) -> DataFrame:
+    return complete_rows(archive.prepared(*names).fields(*names), names)
+
+
 def find_similar_pairs(
     archive: Archive, output: str, radius: float = RADIUS, bucket_length: float = BUCKET_LENGTH
 ) -> Written:
     """Write the pairs that hashing finds close in cap and volume, and log a preview of them."""
-    points = complete_rows(archive.fields(*SIMILARITY_AXES, reused=True), SIMILARITY_AXES)
+    points = _complete(archive, SIMILARITY_AXES)
     pairs = hashed_pairs(points, archive.place, radius=radius, bucket_length=bucket_length)
     written = replace_table(pairs, output)
     preview = [str(pair.asDict()) for pair in written.table.take(PREVIEW_PAIRS)]
@@ -101,7 +130,7 @@ def find_similar_pairs(
 
 def release_noised(archive: Archive, output: str, noise: Noise | None = None) -> Written:
     """Write a processed copy as JSON lines: each whole `record`, its cap noised, and its place."""
-    return replace_table(noised_records(archive.records, noise or Noise()), output, "json")
+    return replace_records(noised_records(archive.records, noise or Noise()), output)
 
 
 def estimate_distinct(archive: Archive) -> DataFrame:
@@ -111,11 +140,7 @@ def estimate_distinct(archive: Archive) -> DataFrame:
 
 def draw_sample(archive: Archive, size: int = SAMPLE_ROWS, seed: int | None = None) -> DataFrame:
     """Uniformly drawn records, with their places, their ids and their whole JSON text."""
-    return sample(archive.records, archive.place, size, seed).select(
-        *archive.place,
-        json_values.field_text("record", "id").alias("id"),
-        F.to_json("record").alias("record"),
-    )
+    return typed_with_text(sample(archive.records, archive.place, size, seed), record_fields("id"))
 
 
 class Explanation(NamedTuple):
@@ -126,9 +151,8 @@ class Explanation(NamedTuple):
 def explain_market_cap(
     archive: Archive, output: str, settings: ForestSettings = ForestSettings()
 ) -> Explanation:
-    """Train a forest and write `attributions` for all held-out records, and the features' `ranking`."""
-    rows = complete_rows(archive.fields(*METRICS, reused=True), METRICS)
-    trial = cap_model.hold_out_rows(rows, archive.place, settings)
+    """Train a forest. Write the held-out records' `attributions` and the features' `ranking`."""
+    trial = cap_model.hold_out_rows(_complete(archive, METRICS), archive.place, settings)
     attributions = replace_table(trial.attributions().drop(*METRICS), f"{output}/attributions")
     ranked = cap_model.ranked_with_example(attributions.table, archive.place)
     ranking = ranked.select(
@@ -141,18 +165,14 @@ def explain_market_cap(
 
 
 def run_analyses(
-    records: DataFrame, output: str, settings: ForestSettings = ForestSettings()
+    archive: Archive, output: str, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Run all six analyses on the raw records, each into its own subfolder of `output`.
 
     Gives each `analysis` with the `input_records` that it could use and its `output_rows`.
     """
-    spark = records.sparkSession
-    quotes, inputs = measured(
-        typed(records, record_fields("id", *METRICS)),
-        **{name: F.call_function("count", F.lit(1), *needs) for name, needs in ANALYSIS_NEEDS.items()},
-    )
-    archive = Archive(records, stash(quotes))
+    spark = archive.records.sparkSession
+    archive = archive.prepared("id", *METRICS)
     steps = {
         "duplicates": lambda: report_duplicates(archive, f"{output}/duplicates"),
         "similarity": lambda: find_similar_pairs(archive, f"{output}/similarity"),
@@ -161,8 +181,10 @@ def run_analyses(
         "sample": lambda: replace_table(draw_sample(archive), f"{output}/sample"),
         "explain": lambda: explain_market_cap(archive, f"{output}/explain", settings).attributions,
     }
-    rows = [(name, inputs.get[name], done.rows) for name, done in side_by_side(spark, steps).items()]
-    return small_table(spark, rows, "analysis string, input_records bigint, output_rows bigint")
+    sizes = [(name, written.rows) for name, written in side_by_side(spark, steps).items()]
+    outputs = small_table(spark, sizes, "analysis string, output_rows bigint")
+    inputs = rows_kept(archive.fields("id", *METRICS), ANALYSIS_NEEDS).select("job", "kept_rows")
+    return inputs.toDF("analysis", "input_records").join(outputs, "analysis")
 
 
 def summarise_ids(archive: Archive, output: str, empty: BloomFilter = BloomFilter()) -> None:

@@ -9,7 +9,7 @@ from marketlens.operators.totals import totals_by_name
 from marketlens.schemas import TOTAL_COLUMNS, record_fields
 from marketlens.sources.topics import Topic
 from marketlens.sources.versions import Written, replace_table
-from marketlens.streaming.archiver import archiver, read_records
+from marketlens.streaming.archiver import archiver, read_archive
 from marketlens.streaming.producer import publish
 
 
@@ -20,7 +20,7 @@ def quarantine_rejected(responses: DataFrame, output: str) -> Written:
 
 def replay_observations(observations: DataFrame, topic: Topic) -> None:
     """Publish every row of a typed table as a keyed JSON message."""
-    topic.append(encode_observations(observations))
+    topic.publish(encode_observations(observations), sender="replay")
 
 
 def ingest_and_total(spark: SparkSession, source: str, topic: Topic, folder: str) -> DataFrame:
@@ -31,5 +31,5 @@ def ingest_and_total(spark: SparkSession, source: str, topic: Topic, folder: str
     """
     publish(spark, source, topic, f"{folder}/producer", interval=None)
     archiver(spark, topic, f"{folder}/archive").drain()
-    records = read_records(spark, f"{folder}/archive")
+    records = read_archive(spark, f"{folder}/archive")
     return totals_by_name(typed(records, record_fields(*TOTAL_COLUMNS)))

@@ -15,8 +15,7 @@ from marketlens.schemas import CHART_COLUMNS, MESSAGE_ORDER, record_fields
 from marketlens.sources.tables import small_table
 from marketlens.sources.topics import Topic
 from marketlens.sources.versions import VersionedFolder, write_table
-from marketlens.streaming.deliveries import each_message_once
-from marketlens.streaming.runner import appended_table
+from marketlens.streaming.feeds import message_feed
 
 log = logging.getLogger(__name__)
 
@@ -52,8 +51,8 @@ def report_topic(spark: SparkSession, topic: Topic, folder: str) -> DataFrame:
 
     Gives one row per written `chart`. Without clean records nothing is written.
     """
-    arriving = readable_records(each_message_once(spark, topic), record_fields(*CHART_COLUMNS))
-    records = appended_table(arriving, folder).drained()
+    decode = partial(readable_records, schema=record_fields(*CHART_COLUMNS))
+    records = message_feed(spark, topic, folder, decode).drained()
     counts = records.agg(F.count("*"), F.call_function("count", *CHART_COLUMNS)).first()
     log.info("%d records so far, %d of them clean", *counts)
     ordered = records.select(F.struct(*MESSAGE_ORDER).alias("seq"), *CHART_COLUMNS)

@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.numbers import bit_at
 from marketlens.sources import filesystem
 from marketlens.sources.scratch import checkpoint_measured
 
@@ -56,9 +57,8 @@ def block_of(blocks: int, layer: int = 0) -> Column:
 def bits_of(layer: int = 0) -> dict[str, Column]:
     """For each word of a block, the one bit that the row's `id` sets in it."""
     hashed = F.xxhash64(F.lit(f"bits:{layer}"), "id")
-    one = F.lit(1).cast("bigint")
-    positions = [F.shiftright(hashed, 6 * i).bitwiseAND(63).cast("int") for i in range(len(WORDS))]
-    return {word: F.call_function("shiftleft", one, at) for word, at in zip(WORDS, positions)}
+    positions = [F.shiftright(hashed, 6 * i).bitwiseAND(63) for i in range(len(WORDS))]
+    return {word: bit_at(position) for word, position in zip(WORDS, positions)}
 
 
 def all_bits_set(layer: int = 0) -> Column:

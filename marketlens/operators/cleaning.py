@@ -46,7 +46,8 @@ def rows_kept(df: DataFrame, needs: Mapping[str, Sequence[str]]) -> DataFrame:
         filled = F.col(column).isNotNull()
         return filled & ~F.isnan(column) if _is_floating(df, column) else filled
 
-    kept = [F.count_if(reduce(and_, map(present, needs[job]))).alias(job) for job in needs]
+    usable = {job: reduce(and_, map(present, needs[job]), F.lit(True)) for job in needs}
+    kept = [F.count_if(usable[job]).alias(job) for job in needs]
     counts = df.agg(F.count("*").alias("rows"), *kept)
     by_job = counts.unpivot("rows", list(needs), "job", "kept_rows")
     return by_job.withColumn("dropped_rows", F.col("rows") - F.col("kept_rows")).drop("rows")

@@ -7,8 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions.hashing import salt
 from marketlens.functions.numbers import is_finite
-from marketlens.operators.skew import Summary, salt, task_count
+from marketlens.operators.skew import Summary, task_count
 from marketlens.sources.scratch import checkpoint
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.hashing import trailing_zeros
+from marketlens.functions.numbers import bit_at
+from marketlens.sources.scratch import checkpoint_measured
 
 # A HyperLogLog sketch with 2 ** 14 buckets errs by about 0.8%.
 _SKETCH_BITS = 14
@@ -21,7 +23,13 @@ def register(zeros: Column | str) -> Column:
 
 def estimate(max_zeros: Column | str) -> Column:
     """A register's estimate, with no bias correction."""
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), max_zeros)
+    return bit_at(max_zeros)
+
+
+def merge_registers(registers: DataFrame) -> DataFrame:
+    """One row: the register `max_zeros` that stands for all the given ones, and its `estimate`."""
+    merged = registers.agg(register("max_zeros").alias("max_zeros"))
+    return merged.withColumn("estimate", estimate("max_zeros"))
 
 
 def _known_ids(df: DataFrame) -> DataFrame:
@@ -30,15 +38,16 @@ def _known_ids(df: DataFrame) -> DataFrame:
 
 def distinct_estimate(df: DataFrame) -> DataFrame:
     """One row: the number of `records` with an id, `max_zeros` and the `estimate`."""
-    merged = df.agg(F.count("id").alias("records"), register(trailing_zeros("id")).alias("max_zeros"))
+    max_zeros = register(trailing_zeros("id"))
+    merged = df.agg(F.count("id").alias("records"), max_zeros.alias("max_zeros"))
     return merged.withColumn("estimate", estimate("max_zeros"))
 
 
 def zeros_by_id(df: DataFrame) -> DataFrame:
     """Each id's `trailing_zeros`, and whether it `sets_estimate` by having the most."""
     ids = _known_ids(df).select("id").distinct().withColumn("trailing_zeros", trailing_zeros("id"))
-    most = ids.agg(F.max("trailing_zeros")).scalar()
-    return ids.withColumn("sets_estimate", F.col("trailing_zeros") == most)
+    ids, found = checkpoint_measured(ids, most=register("trailing_zeros"))
+    return ids.withColumn("sets_estimate", F.col("trailing_zeros") == found["most"])
 
 
 def daily_estimates(df: DataFrame, time: str = "observed_at") -> DataFrame:
@@ -52,7 +61,8 @@ def daily_estimates(df: DataFrame, time: str = "observed_at") -> DataFrame:
     )
     # The window sees one row per day.
     so_far = F.max("max_zeros").over(Window.orderBy("observed_day"))
-    return days.withColumns({"estimate": estimate("max_zeros"), "running_estimate": estimate(so_far)})
+    estimates = {"estimate": estimate("max_zeros"), "running_estimate": estimate(so_far)}
+    return days.withColumns(estimates)
 
 
 def compare_estimates(df: DataFrame) -> DataFrame:

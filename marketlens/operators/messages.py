@@ -4,33 +4,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlens.functions import json_values
-from marketlens.operators.records import typed, with_json
-from marketlens.operators.responses import is_valid
+from marketlens.functions import json_text
+from marketlens.operators.records import with_fields
 from marketlens.schemas import MESSAGE_KEY, MESSAGE_ORDER, QUOTE
 
 READABLE = "ok"
 
 
-def _message(partition: Column, offset: str, time: str, key: Column, value: Column) -> list[Column]:
-    return [
-        F.col(offset).alias("msg_offset"),
-        partition.alias("partition_no"),
-        F.col(time).alias("msg_time"),
-        key.cast("binary").alias("msg_key"),
-        value.cast("binary").alias("msg_value"),
-    ]
-
-
 def encode_elements(elements: DataFrame) -> DataFrame:
     """One message for each valid response element, holding the element with all its fields.
 
     The element's position serves as partition and its poll as offset, so encoding a poll again
     gives the same messages and not new ones.
     """
-    key, value = json_values.field_text("record", "id"), F.to_json("record")
-    valid = elements.where(is_valid("record"))
-    return valid.select(_message(F.col("pos"), "poll_id", "fetched_at", key, value))
+    key = F.from_json("record", "id string")["id"]
+    return elements.select(_message(F.col("pos"), "poll_id", "fetched_at", key, F.col("record")))
 
 
 def encode_observations(observations: DataFrame) -> DataFrame:
@@ -38,41 +26,60 @@ def encode_observations(observations: DataFrame) -> DataFrame:
 
     The value holds every column but the three that describe the arrival and not the coin.
     """
-    value = json_values.to_strict_json(observations.drop("seq", "snapshot_id", "observed_at").schema)
+    value = json_text.to_strict_json(observations.drop("seq", "snapshot_id", "observed_at").schema)
     return observations.select(_message(F.lit(0), "seq", "observed_at", F.col("id"), value))
 
 
-def parse_messages(messages: DataFrame, *, strict: bool = False) -> DataFrame:
-    """Add the parsed `record` and a `status`: empty, not_utf8, not_json, not_object or ok.
+def _message(partition: Column, offset: str, time: str, key: Column, value: Column) -> list[Column]:
+    return [
+        F.col(offset).alias("msg_offset"),
+        partition.alias("partition_no"),
+        F.col(time).alias("msg_time"),
+        key.cast("binary").alias("msg_key"),
+        value.cast("binary").alias("msg_value"),
+    ]
+
+
+def _value_text() -> Column:
+    return F.try_validate_utf8(F.col("msg_value").cast("string"))
+
+
+def parse_messages(
+    messages: DataFrame, schema: StructType = QUOTE, *, strict: bool = False
+) -> DataFrame:
+    """Add the declared fields and a `status`: empty, not_utf8, not_json, not_object or ok.
 
     With `strict`, a message that is not UTF-8 JSON stops the job with an error that names it.
     """
-    text = F.col("msg_value").cast("string")
     fault = (
         F.when(F.zeroifnull(F.octet_length("msg_value")) == 0, "empty")
-        .when(~F.is_valid_utf8(text), "not_utf8")
+        .when(_value_text().isNull(), "not_utf8")
         .otherwise("not_json")
     )
-    if strict:
-        complaint = "unreadable message (%s) in partition %d at offset %d"
-        fault = F.raise_error(F.format_string(complaint, fault, *MESSAGE_KEY))
     status = (
-        F.when(F.col("record").isNull(), fault)
-        .when(json_values.is_object("record"), READABLE)
-        .otherwise("not_object")
+        F.when(F.col("is_object"), READABLE)
+        .when(json_text.is_json(_value_text()), "not_object")
+        .otherwise(fault)
     )
-    return with_json(messages, F.try_validate_utf8(text), "record").withColumn("status", status)
+    parsed = with_fields(messages, schema, _value_text()).withColumn("status", status)
+    if strict:
+        # A filter is checked whichever columns the caller goes on to read.
+        complaint = "unreadable message (%s) in partition %d at offset %d"
+        stop = F.raise_error(F.format_string(complaint, fault, *MESSAGE_KEY))
+        is_json = F.col("status").isin(READABLE, "not_object")
+        parsed = parsed.where(F.when(is_json, True).otherwise(stop))
+    return parsed.drop("is_object")
 
 
 def decode_messages(
     deliveries: DataFrame, schema: StructType = QUOTE, *, strict: bool = False
 ) -> DataFrame:
     """The status and declared fields of each message, however often it was delivered."""
-    decoded = typed(parse_messages(deliveries, strict=strict), schema)
-    return decoded.select(*MESSAGE_KEY, "status", *schema.names).distinct()
+    decoded = parse_messages(deliveries, schema, strict=strict)
+    return decoded.select(*MESSAGE_KEY, "status", *schema.names).dropDuplicates(list(MESSAGE_KEY))
 
 
 def readable_records(messages: DataFrame, schema: StructType = QUOTE) -> DataFrame:
     """The time, place and declared fields of the messages that hold a JSON object."""
-    readable = parse_messages(messages).where(json_values.is_object("record"))
-    return typed(readable.select(*MESSAGE_ORDER, "record"), schema)
+    parsed = with_fields(messages, schema, _value_text())
+    return parsed.where("is_object").select(*MESSAGE_ORDER, *schema.names)

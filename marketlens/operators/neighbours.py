@@ -14,10 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.hashing import salt
 from marketlens.operators.cleaning import complete_rows
 from marketlens.operators.kd_tree import Boxes, KdTree, norms
 from marketlens.operators.ranking import first_per_group, latest_per_id
-from marketlens.operators.skew import Summary, salt, task_count
+from marketlens.operators.skew import Summary, task_count
 from marketlens.schemas import SIMILARITY_AXES
 from marketlens.sources.scratch import checkpoint, checkpoint_measured
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions import json_values
+from marketlens.functions import json_text
 from marketlens.functions.hashing import fresh_seed, laplace
 from marketlens.functions.numbers import finite_or_null, is_finite
 from marketlens.operators.records import place_of, with_fields
@@ -41,14 +41,14 @@ def noised_rows(df: DataFrame, key: Sequence[str], noise: Noise) -> DataFrame:
 
 
 def noised_records(records: DataFrame, noise: Noise) -> DataFrame:
-    """Add noise to the cap inside each parsed record and keep its other fields as they are.
+    """Add noise to the cap inside each record and keep its other fields as they are.
 
     A cap that is no number becomes null, since text like "1,250,000" would give the true one away.
     """
     place = place_of(records)
     noised = noised_rows(with_fields(records, record_fields(CAP)), place, noise)
-    fields = json_values.replace_field("record", CAP, F.col(CAP))
-    return noised.select(*place, F.to_variant_object(fields).alias("record"))
+    record = json_text.replace_number("record", CAP, F.col(CAP))
+    return noised.select(*place, record.alias("record"))
 
 
 def noised_totals(df: DataFrame, key: Sequence[str], noise: Noise) -> DataFrame:

@@ -1,64 +1,42 @@
-"""From JSON text to typed records, parsing each text once."""
+"""From JSON text to typed records."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlens.functions import json_values
+from marketlens.functions import json_text
 from marketlens.schemas import QUOTE
 
-# Spark's parser stops after the first value and ignores what follows. Text is therefore parsed as
-# the first element of an array, and is one whole value only if this marker comes out second.
-_END_MARKER = "end-of-text-7f3c9a1e5b"
 
-
-def with_json(df: DataFrame, text: Column | str, name: str) -> DataFrame:
-    """Add the text as a parsed value, which is null unless the text is strict JSON.
-
-    JSON lets an object repeat a key. Spark allows that only through a session setting, which this
-    switches on; the last value wins.
-    """
-    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]')))
-    whole = F.try_variant_get("_wrapped", "$[1]", "string") == _END_MARKER
-    value = F.when(whole, F.try_variant_get("_wrapped", "$[0]", "variant"))
-    return _evaluated_once(df.withColumn("_wrapped", wrapped), {name: value}).drop("_wrapped")
-
-
-def with_fields(df: DataFrame, schema: StructType = QUOTE, record: str = "record") -> DataFrame:
-    """Add a column for each declared top-level field of a parsed record.
+def with_fields(
+    df: DataFrame, schema: StructType = QUOTE, text: Column | str = "record"
+) -> DataFrame:
+    """Add `is_object`, true if the text is a strict JSON object, and each declared field of it.
 
     A string field gives its unchanged text, or the digits of a number. A double field accepts a
     finite number, quoted or not. What is absent or doesn't fit is null and spoils nothing else.
     """
-    texts = F.col(record).try_cast(json_values.numbers_as_text(schema))
-    fields = {
-        field.name: json_values.numbers_from_text(F.col("_texts")[field.name], field.dataType)
-        for field in schema
-    }
-    return _evaluated_once(df.withColumn("_texts", texts), fields).drop("_texts")
-
+    texts = json_text.parse_object(text, json_text.numbers_as_text(schema))
+    return _converted(df.withColumn("_texts", texts), schema)
 
-def _evaluated_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Add costly columns behind a one-row generator.
 
-    Catalyst copies a column's expression into every filter that mentions it, but it can't push a
-    filter through the generator that produces the column.
-    """
-    row = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return df.select("*", F.inline(F.array(row)))
+def _converted(parsed: DataFrame, schema: StructType) -> DataFrame:
+    texts = F.col("_texts")
+    fields = [json_text.numbers_from_text(texts[f.name], f.dataType).alias(f.name) for f in schema]
+    # Catalyst would copy the parsing into every filter on a field, but it can't push a filter
+    # through the generator that produces the field.
+    row = F.inline(F.array(F.struct(texts.isNotNull().alias("is_object"), *fields)))
+    return parsed.select("*", row).drop("_texts")
 
 
 def array_elements(bodies: DataFrame) -> DataFrame:
-    """Replace `body` by one row for each element of the array in it: `pos` and `record`.
+    """Replace `body` by one row for each element of the array in it: `pos` and the text `record`.
 
     A body with no elements keeps one row with a null `pos`, and `is_array` tells whether it is an
     empty array or something else. A cut-off body has none, not even those before the cut.
     """
     others = [column for column in bodies.columns if column != "body"]
-    parsed = with_json(bodies, "body", "_value")
-    arrays = parsed.select(*others, json_values.elements("_value").alias("_elements"))
-    return arrays.select(
+    return bodies.withColumn("_elements", json_text.elements("body")).select(
         *others,
         F.col("_elements").isNotNull().alias("is_array"),
         F.posexplode_outer("_elements").alias("pos", "record"),
@@ -67,14 +45,33 @@ def array_elements(bodies: DataFrame) -> DataFrame:
 
 def only_records(elements: DataFrame) -> DataFrame:
     """Keep the rows of `array_elements` that are objects."""
-    return elements.where(json_values.is_object("record")).drop("is_array")
+    return elements.where(json_text.is_object("record")).drop("is_array")
 
 
 def archive_records(files: DataFrame) -> DataFrame:
-    """The records of JSON-array files, as `file_id`, `pos` and the parsed `record`."""
+    """The records of JSON-array files, as `file_id`, `pos` and the text `record`."""
     return only_records(array_elements(files.select("file_id", "body")))
 
 
+def archive_fields(files: DataFrame, schema: StructType = QUOTE) -> DataFrame:
+    """The same as `typed(archive_records(files))`, with each file parsed only once."""
+    objects = json_text.parse_objects("body", json_text.numbers_as_text(schema))
+    parsed = files.select("file_id", F.posexplode_outer(objects).alias("pos", "_texts"))
+    return _converted(parsed, schema).where("is_object").drop("is_object")
+
+
+def archive_faults(files: DataFrame) -> DataFrame:
+    """What `archive_records` leaves out: `file_id`, `pos`, the `fault` and the `element`.
+
+    The fault of a stray element is its JSON kind. A file that is no strict JSON array has one row,
+    with the fault unreadable_file and neither position nor element.
+    """
+    elements = array_elements(files.select("file_id", "body"))
+    faulty = elements.where(~F.col("is_array") | ~json_text.is_object("record"))
+    fault = F.when(F.col("is_array"), json_text.kind("record")).otherwise("unreadable_file")
+    return faulty.select("file_id", "pos", fault.alias("fault"), F.col("record").alias("element"))
+
+
 def place_of(records: DataFrame) -> list[str]:
     """The columns that give a record's place in its archive, which are all but `record`."""
     return [column for column in records.columns if column != "record"]
@@ -82,7 +79,12 @@ def place_of(records: DataFrame) -> list[str]:
 
 def typed(records: DataFrame, schema: StructType = QUOTE) -> DataFrame:
     """Each record's place and declared fields, without the record itself."""
-    return with_fields(records, schema).drop("record")
+    return with_fields(records, schema).drop("record", "is_object")
+
+
+def typed_with_text(records: DataFrame, schema: StructType = QUOTE) -> DataFrame:
+    """Each record's place, its declared fields and the `record` itself."""
+    return with_fields(records, schema).select(*place_of(records), *schema.names, "record")
 
 
 def line_records(lines: DataFrame, schema: StructType = QUOTE) -> DataFrame:
@@ -90,6 +92,5 @@ def line_records(lines: DataFrame, schema: StructType = QUOTE) -> DataFrame:
 
     A line that is not a JSON object is marked `corrupt` and has null fields.
     """
-    parsed = with_json(lines.where(F.col("line").rlike(r"[^ \t\r\n]")), "line", "record")
-    marked = parsed.drop("line").withColumn("corrupt", ~json_values.is_object("record"))
-    return typed(marked, schema)
+    parsed = with_fields(lines.where(F.col("line").rlike(r"[^ \t\r\n]")), schema, "line")
+    return parsed.withColumn("corrupt", ~F.col("is_object")).drop("line", "is_object")

@@ -8,32 +8,37 @@ copy, and copies are dropped after parsing, when the rows are few or narrow.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions import json_values
-from marketlens.operators.records import array_elements, with_json
+from marketlens.functions import json_text
+from marketlens.operators.records import array_elements
 
 
 def is_valid(element: Column | str) -> Column:
     """True for the elements that may be published."""
-    return json_values.has_key(element, "id")
+    return json_text.has_key(element, "id")
+
+
+def gated_elements(responses: DataFrame) -> DataFrame:
+    """The `array_elements` of the responses, with `valid` true for those that pass the gate."""
+    return array_elements(responses).withColumn("valid", is_valid("record"))
 
 
 def rejected_elements(responses: DataFrame) -> DataFrame:
     """Every element that fails the gate: `poll_id`, `pos`, its JSON `kind` and its text."""
-    elements = array_elements(responses.select("poll_id", "body"))
-    rejected = elements.where(F.col("pos").isNotNull() & ~is_valid("record"))
-    kind, text = json_values.kind("record"), F.to_json("record")
-    return rejected.select("poll_id", "pos", kind.alias("kind"), text.alias("element")).distinct()
+    elements = gated_elements(responses.select("poll_id", "body"))
+    rejected = elements.where(F.col("pos").isNotNull() & ~F.col("valid"))
+    return rejected.select(
+        "poll_id", "pos", json_text.kind("record").alias("kind"), F.col("record").alias("element")
+    ).distinct()
 
 
 def poll_outcomes(responses: DataFrame) -> DataFrame:
     """For each poll, whether its body was an array and how many elements passed and failed."""
-    parsed = with_json(responses, "body", "value")
-    arrays = parsed.withColumn("elements", json_values.elements("value"))
+    arrays = responses.withColumn("elements", json_text.elements("body"))
     counted = arrays.withColumn("valid", F.array_size(F.filter("elements", is_valid)))
     outcome = (
-        F.when(F.col("value").isNull(), "not_json")
-        .when(F.col("elements").isNull(), "not_array")
-        .otherwise("array")
+        F.when(F.col("elements").isNotNull(), "array")
+        .when(json_text.is_json("body"), "not_array")
+        .otherwise("not_json")
     )
     rejected = F.array_size("elements") - F.col("valid")
     return counted.select(

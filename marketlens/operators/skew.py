@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from marketlens.functions.hashing import priority
+from marketlens.functions.hashing import salt
 from marketlens.sources.scratch import checkpoint_measured
 
 # One tile of a many-to-many join pairs up about this many rows from each side.
@@ -34,11 +34,6 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
-def salt(row_key: Sequence[str], salts: Column | int, purpose: str = "salt") -> Column:
-    """A number below `salts` for each row, which stays the same when a task is retried."""
-    return F.pmod(priority(row_key, 0, purpose), F.lit(salts))
-
-
 class Summary:
     """A table with at most one row per key, computed once so that it can be joined back to rows.
 

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, VariantType
 
-from marketlens.functions import json_values
 from marketlens.functions.numbers import finite_or_null, parse_finite
-from marketlens.operators.records import with_fields, with_json
-from marketlens.schemas import CAP, TOTAL_COLUMNS, record_fields
+from marketlens.operators.records import with_fields
+from marketlens.schemas import CAP, struct
 from marketlens.sources.text import fits_on_a_line
 
 TOTAL = "total_market_cap"
@@ -22,14 +22,20 @@ def totals_by_name(df: DataFrame) -> DataFrame:
     )
 
 
+def merge_totals(totals: DataFrame) -> DataFrame:
+    """Add up several results of `totals_by_name`."""
+    return totals.groupBy("name").agg(F.sum("records").alias("records"), F.sum(TOTAL).alias(TOTAL))
+
+
 def pairs_from_json_lines(lines: DataFrame) -> DataFrame:
     """The `name` and cap on each JSON line, with a null name if the line is rejected.
 
     A line needs a string name that, without its leading spaces, can be written on a pair line.
     """
-    records = with_fields(with_json(lines, "line", "record"), record_fields(*TOTAL_COLUMNS))
-    is_string = json_values.kind(F.try_variant_get("record", "$.name", "variant")) == "string"
-    name = F.ltrim("name")
+    # Read as a variant, the name still shows whether it was a string.
+    records = with_fields(lines, struct(name=VariantType(), market_cap=DoubleType()), "line")
+    is_string = F.schema_of_variant("name") == "STRING"
+    name = F.ltrim(F.col("name").cast("string"))
     return records.select(F.when(is_string & fits_on_a_line(name), name).alias("name"), CAP)
 
 
@@ -39,5 +45,5 @@ def pairs_from_pair_lines(lines: DataFrame) -> DataFrame:
     Without its outer white space, a line needs exactly one tab and a finite number after it.
     """
     parts = lines.select(F.split(F.btrim("line", F.lit(" \t\r\n")), "\t", 2).alias("parts"))
-    pairs = parts.select(F.get("parts", 0).alias("name"), parse_finite(F.get("parts", 1)).alias(CAP))
+    pairs = parts.select(F.get("parts", 0), parse_finite(F.get("parts", 1))).toDF("name", CAP)
     return pairs.withColumn("name", F.when(F.col(CAP).isNotNull(), F.col("name")))

@@ -1,6 +1,6 @@
-"""Ready-made queries. Each takes a session and a folder of the standard tables and gives a DataFrame.
+"""Ready-made queries. Each takes a session and a folder of the standard tables.
 
 Queries that run a job put its output in a scratch folder and read their result back from there.
-Queries over a stream drain it and give the final state. Where SQL can state a result, the module
-ending in `_sql` beside the query has that definition in DuckDB's dialect, and tests compare the two.
+Queries over a stream drain it and give the final state. Where SQL can state a result, a constant
+ending in `_SQL` after the query defines it in DuckDB's dialect, and the tests compare the two.
 """

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.jobs import archive as jobs
-from marketlens.operators.records import archive_records, typed
+from marketlens.operators.records import typed
+from marketlens.plans import sql_terms as sql
 from marketlens.plans.inputs import observations
 from marketlens.schemas import CAP, VOLUME, record_fields
 from marketlens.sources.scratch import scratch_folder
@@ -15,7 +16,7 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _archive(spark: SparkSession, data_dir: str) -> jobs.Archive:
-    return jobs.Archive(archive_records(_files(spark, data_dir)))
+    return jobs.Archive.of_files(_files(spark, data_dir))
 
 
 def load_archive_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +46,13 @@ def archive_distinct_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.estimate_distinct(_archive(spark, data_dir))
 
 
+ARCHIVE_DISTINCT_ESTIMATE_SQL = f"""
+SELECT count(id) AS records, coalesce(max({sql.trailing_zeros("id")}), 0) AS max_zeros,
+    1::BIGINT << max_zeros AS estimate
+FROM (SELECT record ->> 'id' AS id FROM ({sql.elements_of("archive_files")}))
+"""
+
+
 def archive_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten whole records, drawn uniformly and afresh on every call."""
     return jobs.draw_sample(_archive(spark, data_dir))
@@ -57,7 +65,7 @@ def archive_explain_market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_analytics_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of the six analyses read and wrote in one run over the archive."""
-    return jobs.run_analyses(archive_records(_files(spark, data_dir)), scratch_folder(spark))
+    return jobs.run_analyses(_archive(spark, data_dir), scratch_folder(spark))
 
 
 def seen_before_probe(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from marketlens.jobs import ingest
 from marketlens.operators import responses
 from marketlens.operators.messages import decode_messages
-from marketlens.operators.records import line_records, with_fields, with_json
+from marketlens.operators.records import line_records, with_fields
 from marketlens.operators.schema_discovery import field_census
+from marketlens.plans import sql_terms as sql
 from marketlens.plans.inputs import landed_topic, observations
 from marketlens.schemas import MESSAGE_KEY, QUOTE, record_fields
 from marketlens.sources.json_arrays import read_json_arrays, write_json_arrays
@@ -27,7 +28,7 @@ def publish_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark)
     topic = FolderTopic(f"{folder}/topic")
     publish(spark, table_path(data_dir, "api_responses"), topic, folder, interval=None)
-    messages = _as_text(topic.read(spark)).withColumnsRenamed(
+    messages = _as_text(topic.published(spark)).withColumnsRenamed(
         {"msg_offset": "poll_id", "partition_no": "pos"}
     )
     return messages.select("poll_id", "pos", "msg_key", "msg_value")
@@ -44,11 +45,26 @@ def poll_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.poll_outcomes(read_table(spark, data_dir, "api_responses"))
 
 
+POLL_OUTCOMES_SQL = f"""
+WITH polls AS (
+    SELECT poll_id, http_status, {sql.strict_json("body")} AS parsed,
+        coalesce(json_extract(parsed, '$[*]'), []) AS elements
+    FROM (SELECT DISTINCT poll_id, http_status, body FROM api_responses)
+)
+SELECT poll_id, http_status,
+    CASE WHEN parsed IS NULL THEN 'not_json' WHEN json_type(parsed) = 'ARRAY' THEN 'array'
+        ELSE 'not_array' END AS outcome,
+    len([element FOR element IN elements IF json_exists(element, '$.id')]) AS valid_records,
+    len(elements) - valid_records AS rejected_elements
+FROM polls
+"""
+
+
 def encode_observation_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed history replayed as keyed JSON messages."""
     topic = FolderTopic(scratch_folder(spark))
     ingest.replay_observations(observations(spark, data_dir), topic)
-    return _as_text(topic.read(spark)).select(F.col("msg_offset").alias("seq"), "msg_key", "msg_value")
+    return _as_text(topic.published(spark)).select(F.col("msg_offset").alias("seq"), "msg_key", "msg_value")
 
 
 def decode_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,11 +72,20 @@ def decode_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_messages(read_table(spark, data_dir, "topic_messages"))
 
 
+DECODE_TOPIC_MESSAGES_SQL = f"""
+SELECT partition_no, msg_offset,
+    CASE WHEN coalesce(octet_length(msg_value), 0) = 0 THEN 'empty'
+        WHEN text IS NULL THEN 'not_utf8' WHEN record IS NULL THEN 'not_json'
+        WHEN NOT readable THEN 'not_object' ELSE 'ok' END AS status,
+    id, name, current_price, market_cap, total_volume, price_change_24h
+FROM ({sql.MESSAGES})
+"""
+
+
 def drain_topic_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each readable message's id and whole record, from the archive that a drain wrote."""
     archived = archiver(spark, landed_topic(data_dir), scratch_folder(spark)).drained()
-    with_id = with_fields(with_json(archived, "record", "parsed"), record_fields("id"), "parsed")
-    return with_id.select(*MESSAGE_KEY, "id", "record")
+    return with_fields(archived, record_fields("id")).select(*MESSAGE_KEY, "id", "record")
 
 
 def responses_to_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +94,14 @@ def responses_to_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_and_total(spark, source, FolderTopic(f"{folder}/topic"), folder)
 
 
+RESPONSES_TO_TOTALS_SQL = f"""
+WITH polls AS (SELECT DISTINCT poll_id, body FROM api_responses)
+SELECT name, count(*) AS records, sum(market_cap) AS total_market_cap
+FROM (SELECT {sql.FIELDS} FROM ({sql.elements_of("polls")}) WHERE json_exists(record, '$.id'))
+GROUP BY name
+"""
+
+
 def replace_json_array_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed history, after it replaced an archive of indented JSON arrays and was read back."""
     rows, path = observations(spark, data_dir), scratch_folder(spark)
@@ -76,6 +109,16 @@ def replace_json_array_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_json_arrays(spark, path, rows.schema).select("seq", *QUOTE.names)
 
 
+REPLACE_JSON_ARRAY_ARCHIVE_SQL = """
+SELECT seq, id, name,
+    CASE WHEN isfinite(current_price) THEN current_price END AS current_price,
+    CASE WHEN isfinite(market_cap) THEN market_cap END AS market_cap,
+    CASE WHEN isfinite(total_volume) THEN total_volume END AS total_volume,
+    CASE WHEN isfinite(price_change_24h) THEN price_change_24h END AS price_change_24h
+FROM observations
+"""
+
+
 def load_record_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """A JSON-lines export under a declared schema with nested fields, with corrupt lines marked."""
     schema = record_fields(*QUOTE.names, "roi", "tags")
@@ -88,6 +131,18 @@ def load_record_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+LOAD_RECORD_LINES_SQL = rf"""
+SELECT line_id, json_type(record) IS DISTINCT FROM 'OBJECT' AS corrupt, {sql.FIELDS},
+    {sql.finite_number("(record ->> '$.roi.times')")} AS roi_times,
+    CASE WHEN json_type(record, '$.tags') = 'ARRAY'
+        THEN json_array_length(record, '$.tags')::INTEGER END AS tag_count
+FROM (
+    SELECT line_id, {sql.strict_json("line")} AS record FROM record_lines
+    WHERE regexp_matches(line, '[^ \t\r\n]')
+)
+"""
+
+
 def infer_record_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field path in a JSON-lines export, with the kinds of value it holds and how often."""
     return field_census(read_table(spark, data_dir, "record_lines"))

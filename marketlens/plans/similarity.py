@@ -26,6 +26,18 @@ def similar_pairs_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select("seq_a", "seq_b", "id_a", "id_b", "distance")
 
 
+SIMILAR_PAIRS_EXACT_SQL = """
+WITH points AS (
+    SELECT seq, id, market_cap AS x, total_volume AS y FROM observations
+    WHERE isfinite(market_cap) AND isfinite(total_volume)
+)
+SELECT a.seq AS seq_a, b.seq AS seq_b, a.id AS id_a, b.id AS id_b,
+    sqrt(pow(a.x - b.x, 2) + pow(a.y - b.y, 2)) AS distance
+FROM points a JOIN points b ON b.x BETWEEN a.x - 1 AND a.x + 1
+WHERE distance < 0.5
+"""
+
+
 def similar_pair_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of true close pairs that one, two and four random directions find."""
     return similarity.hashing_recall(_points(spark, data_dir))
@@ -36,6 +48,17 @@ def similar_record_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return linked_groups(_points(spark, data_dir))
 
 
+SIMILAR_RECORD_GROUPS_SQL = f"""
+WITH RECURSIVE links AS MATERIALIZED ({SIMILAR_PAIRS_EXACT_SQL}),
+reached(seq, origin) AS (
+    SELECT seq_a, seq_a FROM links GROUP BY seq_a HAVING seq_a = min(seq_b)
+    UNION SELECT seq_b, origin FROM reached JOIN links ON seq_a = seq WHERE origin < seq_b
+)
+SELECT seq, min(origin) AS group_seq, count(*) OVER (PARTITION BY group_seq) AS group_size
+FROM reached GROUP BY seq
+"""
+
+
 def nearest_coins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's five most similar others by latest market cap and volume."""
     return neighbours.nearest_coins(observations(spark, data_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from marketlens.operators import distinct
 from marketlens.operators.duplicates import exact_duplicates
 from marketlens.operators.sampling import sample_per_group
+from marketlens.plans import sql_terms as sql
 from marketlens.plans.inputs import observations
 from marketlens.sources.scratch import scratch_folder
 from marketlens.sources.versions import replace_table
@@ -16,16 +17,41 @@ def exact_duplicate_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(observations(spark, data_dir).select("seq", "id"))
 
 
+EXACT_DUPLICATE_FLAGS_SQL = """
+SELECT seq, id, CASE WHEN id IS NOT NULL THEN min(seq) OVER (PARTITION BY id) END AS first_seq,
+    coalesce(seq > first_seq, false) AS duplicate
+FROM observations
+"""
+
+
 def id_hash_trailing_zeros(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin id's trailing hash zeros, showing which ids decide the distinct-count estimate."""
     return distinct.zeros_by_id(observations(spark, data_dir))
 
 
+ID_HASH_TRAILING_ZEROS_SQL = f"""
+SELECT id, {sql.trailing_zeros("id")} AS trailing_zeros,
+    trailing_zeros = max(trailing_zeros) OVER () AS sets_estimate
+FROM (SELECT DISTINCT id FROM observations WHERE id IS NOT NULL)
+"""
+
+
 def daily_distinct_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's true and estimated number of coins, and the estimate over all days so far."""
     return distinct.daily_estimates(observations(spark, data_dir))
 
 
+DAILY_DISTINCT_ESTIMATE_SQL = f"""
+SELECT *, 1::BIGINT << max_zeros AS estimate,
+    max(estimate) OVER (ORDER BY observed_day) AS running_estimate
+FROM (
+    SELECT make_timestamp(epoch_us(observed_at))::DATE AS observed_day,
+        count(DISTINCT id) AS distinct_ids, max({sql.trailing_zeros("id")}) AS max_zeros
+    FROM observations WHERE id IS NOT NULL AND observed_at IS NOT NULL GROUP BY 1
+)
+"""
+
+
 def distinct_coins_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The true number of coins beside a single register's estimate and a close one."""
     return distinct.compare_estimates(observations(spark, data_dir))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from marketlens.jobs.report import report_topic
 from marketlens.jobs.training import train_and_save
+from marketlens.plans import sql_terms as sql
 from marketlens.plans.inputs import landed_topic, observations
 from marketlens.schemas import CAP, CHART_COLUMNS, MESSAGE_KEY, PRICE, VOLUME
 from marketlens.sources.scratch import scratch_folder
@@ -21,20 +22,59 @@ def market_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_topic(spark, landed_topic(data_dir), scratch_folder(spark))
 
 
+MARKET_REPORT_SQL = f"""
+WITH records AS (SELECT * FROM ({sql.MESSAGES}) WHERE readable),
+clean AS (SELECT * FROM records WHERE {sql.IS_CLEAN}),
+charts(chart, chart_rows) AS (
+    SELECT unnest(['cap_volume', 'heatmap', 'line', 'bubble', 'shares', 'cap_change']), count(*)
+    FROM clean
+    UNION ALL SELECT 'price_density', if(count(DISTINCT current_price) > 1, 200, 0) FROM clean
+    UNION ALL SELECT 'cap_histogram', 20
+    UNION ALL SELECT 'radar', least(4 * count(*), 20) FROM clean
+    UNION ALL SELECT 'violin', 100 * count(*)
+    FROM (SELECT name FROM clean GROUP BY name HAVING count(DISTINCT total_volume) > 1)
+)
+SELECT chart, chart_rows, (SELECT count(*) FROM records) AS records,
+    (SELECT count(*) FROM clean) AS clean_records
+FROM charts WHERE EXISTS (SELECT * FROM clean)
+"""
+
+
 def stream_totals_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running market cap totals by name."""
     return summaries.running_totals(spark, landed_topic(data_dir), scratch_folder(spark)).drained()
 
 
+STREAM_TOTALS_BY_NAME_SQL = f"""
+SELECT name, count(*) AS records, sum(market_cap) AS total_market_cap
+FROM ({sql.MESSAGES}) WHERE readable GROUP BY name
+"""
+
+
 def stream_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running counts of deliveries, messages and readable records in each partition."""
-    return summaries.partition_counts(spark, landed_topic(data_dir), scratch_folder(spark)).drained()
+    table = summaries.partition_counts(spark, landed_topic(data_dir), scratch_folder(spark))
+    return table.drained()
+
+
+STREAM_PARTITION_COUNTS_SQL = f"""
+SELECT partition_no, sum(deliveries)::BIGINT AS deliveries, count(*) AS messages,
+    count(*) FILTER (readable) AS records,
+    min(msg_offset) AS first_offset, max(msg_offset) AS last_offset
+FROM ({sql.MESSAGES}) GROUP BY partition_no
+"""
 
 
 def stream_distinct_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running single-register estimate of the number of coins on the topic."""
-    table = summaries.running_distinct_estimate(spark, landed_topic(data_dir), scratch_folder(spark))
-    return table.drained()
+    topic = landed_topic(data_dir)
+    return summaries.running_distinct_estimate(spark, topic, scratch_folder(spark)).drained()
+
+
+STREAM_DISTINCT_ESTIMATE_SQL = f"""
+SELECT coalesce(max({sql.trailing_zeros("id")}), 0) AS max_zeros, 1::BIGINT << max_zeros AS estimate
+FROM ({sql.MESSAGES})
+"""
 
 
 def stream_latest_by_coin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,12 +83,29 @@ def stream_latest_by_coin(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.drained().select("id", *MESSAGE_KEY, *CHART_COLUMNS)
 
 
+STREAM_LATEST_BY_COIN_SQL = f"""
+SELECT id, partition_no, msg_offset, name, current_price, market_cap, total_volume, price_change_24h
+FROM ({sql.MESSAGES}) WHERE id IS NOT NULL
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY id ORDER BY msg_time DESC, partition_no DESC, msg_offset DESC
+)
+"""
+
+
 def stream_top_five(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five clean records on the topic with the largest market cap."""
     table = summaries.running_top(spark, landed_topic(data_dir), scratch_folder(spark))
     return table.drained().select("place", *MESSAGE_KEY, "name", PRICE, CAP, VOLUME)
 
 
+STREAM_TOP_FIVE_SQL = f"""
+SELECT row_number() OVER (ORDER BY market_cap DESC, msg_time, partition_no, msg_offset)::INTEGER
+        AS place,
+    partition_no, msg_offset, name, current_price, market_cap, total_volume
+FROM ({sql.MESSAGES}) WHERE {sql.IS_CLEAN} QUALIFY place <= 5
+"""
+
+
 def stream_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A uniform sample of ten of all the observations that have arrived."""
     table = summaries.running_sample(_arriving(spark, data_dir), scratch_folder(spark))
@@ -61,11 +118,17 @@ def stream_clean_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.drained().select(*MESSAGE_KEY, *CHART_COLUMNS)
 
 
+STREAM_CLEAN_METRICS_SQL = f"""
+SELECT partition_no, msg_offset, name, current_price, market_cap, total_volume, price_change_24h
+FROM ({sql.MESSAGES}) WHERE {sql.IS_CLEAN}
+"""
+
+
 def stream_score_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's market cap as predicted by a forest that was trained on the history and saved."""
     folder = scratch_folder(spark)
     train_and_save(observations(spark, data_dir), f"{folder}/model")
-    table = feeds.scored_feed(spark, landed_topic(data_dir), f"{folder}/model", folder)
+    table = feeds.scored_feed(spark, landed_topic(data_dir), folder, f"{folder}/model")
     return table.drained().select(*MESSAGE_KEY, CAP, "prediction")
 
 

@@ -6,6 +6,7 @@ from marketlens.jobs import totals as jobs
 from marketlens.operators.duplicates import without_repeats
 from marketlens.operators.noise import Noise, noised_totals
 from marketlens.operators.totals import totals_by_name
+from marketlens.plans import sql_terms as sql
 from marketlens.plans.inputs import observations
 from marketlens.schemas import TOTAL_COLUMNS
 from marketlens.sources.scratch import scratch_folder
@@ -17,12 +18,26 @@ def total_market_cap_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals_by_name(observations(spark, data_dir))
 
 
+TOTAL_MARKET_CAP_BY_NAME_SQL = """
+SELECT name, count(*) AS records, sum(market_cap) FILTER (isfinite(market_cap)) AS total_market_cap
+FROM observations GROUP BY name
+"""
+
+
 def totals_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market cap summed by name over each coin's first row, so that polling doesn't inflate it."""
     rows = observations(spark, data_dir).select("seq", "id", *TOTAL_COLUMNS)
     return totals_by_name(without_repeats(rows))
 
 
+TOTALS_WITHOUT_REPEATS_SQL = """
+SELECT name, count(*) AS records, sum(market_cap) FILTER (isfinite(market_cap)) AS total_market_cap
+FROM observations
+WHERE id IS NULL OR seq IN (SELECT min(seq) FROM observations GROUP BY id)
+GROUP BY name
+"""
+
+
 def noised_totals_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """What Laplace noise on every record does to each name's total."""
     return noised_totals(observations(spark, data_dir), ["seq"], Noise())
@@ -34,12 +49,36 @@ def total_market_cap_from_lines(spark: SparkSession, data_dir: str) -> DataFrame
     return jobs.total_json_lines(lines, scratch_folder(spark)).written
 
 
+TOTAL_MARKET_CAP_FROM_LINES_SQL = rf"""
+WITH lines AS (SELECT {sql.strict_json("line")} AS record FROM record_lines),
+records AS (SELECT {sql.FIELDS} FROM lines WHERE json_type(record, '$.name') = 'VARCHAR')
+SELECT ltrim(name, ' ') AS name, sum(market_cap) AS total_market_cap
+FROM records WHERE regexp_full_match(ltrim(name, ' '), '[^\t\r\n]+') GROUP BY 1
+"""
+
+
 def export_name_cap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each observation's name and cap, from the tab-separated line that it was exported as."""
     return jobs.export_pairs(observations(spark, data_dir), scratch_folder(spark)).written
 
 
+EXPORT_NAME_CAP_PAIRS_SQL = r"""
+SELECT name, market_cap FROM observations
+WHERE isfinite(market_cap) AND regexp_full_match(name, '[^\t\r\n]+')
+"""
+
+
 def reduce_pair_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tab-separated lines of a name and a cap, counted and summed by name."""
     totals = jobs.total_pair_lines(read_table(spark, data_dir, "pair_lines"), scratch_folder(spark))
     return totals.table.withColumnRenamed("records", "pairs")
+
+
+REDUCE_PAIR_LINES_SQL = rf"""
+WITH lines AS (SELECT string_split(trim(line, e' \t\r\n'), e'\t') AS parts FROM pair_lines),
+pairs AS (
+    SELECT parts[1] AS name, {sql.finite_number("parts[2]")} AS cap FROM lines WHERE len(parts) = 2
+)
+SELECT name, count(*) AS pairs, sum(cap) AS total_market_cap
+FROM pairs WHERE cap IS NOT NULL GROUP BY name
+"""

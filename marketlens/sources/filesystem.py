@@ -55,16 +55,23 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def settled_text(spark: SparkSession, path: str, proposal: str) -> str:
+    """The content of a small UTF-8 file, which is first created from `proposal` if absent."""
+    if not exists(spark, path):
+        create_text(spark, path, proposal)
+    return read_text(spark, path)
+
+
 class OwnFolder:
-    """A folder with a unique name, created by this run. Only such folders are ever removed."""
+    """A folder under a name that this run invented. Only such folders are ever removed."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
         self._system, self._location = _locate(spark, self.path)
-        self._system.mkdirs(self._location)
 
     def remove(self) -> None:
         self._system.delete(self._location, True)
 
-    def remove_at_exit(self) -> None:
+    def create_until_exit(self) -> None:
+        self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)

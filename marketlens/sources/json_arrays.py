@@ -1,19 +1,21 @@
 """Archives in which each file is one JSON array of records."""
 
-from collections.abc import Iterator
-from functools import partial
+import math
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlens.functions.json_values import to_strict_json
+from marketlens.functions.hashing import salt
+from marketlens.functions.json_text import to_strict_json
 from marketlens.sources.versions import VersionedFolder, current_path
 
 # An array can't be split between tasks, so files stay small enough to parse in one piece.
-FILE_BYTES = 16 << 20
+FILE_RECORDS = 16_000
+
+# A task holds the text of its files in memory. Very large exports give it up to this many.
+_FILES_PER_TASK = 16
 
 
 def read_array_files(spark: SparkSession, path: str) -> DataFrame:
@@ -29,38 +31,28 @@ def read_array_files(spark: SparkSession, path: str) -> DataFrame:
 
 def read_json_arrays(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The typed rows of an archive that `write_json_arrays` wrote. A damaged file is an error."""
-    reader = spark.read.schema(schema).options(multiLine=True, encoding="UTF-8", mode="FAILFAST")
+    reader = spark.read.schema(schema).options(multiLine=True, mode="FAILFAST")
     return reader.json(current_path(spark, path))
 
 
-def write_json_arrays(df: DataFrame, path: str, file_bytes: int = FILE_BYTES) -> bool:
+def write_json_arrays(
+    df: DataFrame, path: str, key: Sequence[str] = ("seq",), file_records: int = FILE_RECORDS
+) -> int:
     """Replace the archive at `path` by the rows, as JSON arrays indented by two spaces.
 
-    Without rows the archive stays as it is and the result is false. Nothing is shuffled: each
-    task packs its own rows into files of about `file_bytes`.
+    The unique `key` deals the rows into files of about `file_records`, in no particular order.
+    Gives the number of rows. Without any, the archive stays as it is.
     """
-    if df.isEmpty():
-        return False
-    record = F.replace(to_strict_json(df.schema, indented=True), F.lit("\n"), F.lit("\n  "))
-    bodies = df.select(record.alias("record")).mapInArrow(
-        partial(_pack_arrays, file_bytes=file_bytes), "body string"
-    )
-    with VersionedFolder(df.sparkSession, path).new_version() as target:
+    spark, rows = df.sparkSession, df.count()
+    if rows == 0:
+        return 0
+    files = math.ceil(rows / file_records)
+    tasks = max(math.ceil(files / _FILES_PER_TASK), min(files, spark.sparkContext.defaultParallelism))
+    # The rows are shuffled while they are compact, and spelled out afterwards.
+    dealt = df.withColumn("_file", salt(key, files, "file").cast("int")).repartitionById(tasks, "_file")
+    objects = F.concat_ws(",\n", F.collect_list(to_strict_json(df.schema, indented=True)))
+    body = F.concat(F.lit("[\n  "), F.replace(objects, F.lit("\n"), F.lit("\n  ")), F.lit("\n]"))
+    bodies = dealt.groupBy("_file").agg(body).drop("_file")
+    with VersionedFolder(spark, path).new_version() as target:
         bodies.write.option("maxRecordsPerFile", 1).text(target)
-    return True
-
-
-def _pack_arrays(batches: Iterator[pa.RecordBatch], file_bytes: int) -> Iterator[pa.RecordBatch]:
-    def as_file(parts: list[pa.Array]) -> pa.RecordBatch:
-        records = pa.concat_arrays(parts).cast(pa.string())
-        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(records)], records), ",\n  ")
-        return pa.record_batch({"body": pc.binary_join_element_wise("[\n  ", joined, "\n]", "")})
-
-    pending = []
-    for batch in batches:
-        pending.append(batch.column(0))
-        if sum(part.nbytes for part in pending) >= file_bytes:
-            yield as_file(pending)
-            pending = []
-    if pending:
-        yield as_file(pending)
+    return rows

@@ -27,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession) -> str:
     """A new empty folder in the shared one, which goes away when the application ends."""
     folder = OwnFolder(spark, shared_folder(spark), "marketlens")
-    folder.remove_at_exit()
+    folder.create_until_exit()
     return folder.path
 
 

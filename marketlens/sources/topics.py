@@ -9,10 +9,11 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from marketlens.schemas import TOPIC_MESSAGES
+from marketlens.sources import filesystem
 from marketlens.sources.tables import stream_parquet
+from marketlens.sources.versions import VersionedFolder
 
 # Kafka's name for each message column.
 KAFKA_COLUMNS = {
@@ -36,53 +37,55 @@ def to_kafka(messages: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. Needs Spark's Kafka connector and at least `kafka.bootstrap.servers`.
-
-    Spark reads each offset once. Writing is at least once: a retried task can repeat messages.
-    """
+    """A Kafka topic. Needs Spark's Kafka connector and at least `kafka.bootstrap.servers`."""
 
     name: str
     options: Mapping[str, str] = field(repr=False)
     redelivers: ClassVar[bool] = False
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        """Messages from the query's saved position, or from the earliest if it has none."""
+        """Each message once, from the query's saved position or else from the earliest."""
         options = {"startingOffsets": "earliest", **self.options, "subscribe": self.name}
         return from_kafka(spark.readStream.format("kafka").options(**options).load())
 
-    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        writer = to_kafka(messages).writeStream.format("kafka")
-        return writer.options(**self.options).option("topic", self.name)
-
-    def append(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, sender: str, batch_id: int | None = None) -> bool:
+        """Send the messages, at least once: the broker can't tell a batch that is sent again."""
         writer = to_kafka(messages).write.format("kafka")
         writer.options(**self.options).option("topic", self.name).save()
+        return True
 
 
 @dataclass(frozen=True)
 class FolderTopic:
     """Messages landed as Parquet files, where one message may have been delivered many times.
 
-    Writers number the messages themselves. A folder takes either one stream or batch appends.
+    Senders number the messages themselves. `options` go to Spark's file source.
     """
 
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
     redelivers: ClassVar[bool] = True
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Every delivery so far."""
-        return spark.read.schema(TOPIC_MESSAGES).parquet(self.path)
-
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        """Deliveries from the query's saved position, or from the earliest if it has none."""
-        return stream_parquet(spark, self.path, TOPIC_MESSAGES, **self.options)
-
-    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        return messages.writeStream.format("parquet").option("path", self.path)
-
-    def append(self, messages: DataFrame) -> None:
-        messages.write.mode("append").parquet(self.path)
+        """Deliveries from the query's saved position, or else from the earliest."""
+        options = {"recursiveFileLookup": "true", **self.options}
+        return stream_parquet(spark, self.path, TOPIC_MESSAGES, **options)
+
+    def publish(self, messages: DataFrame, sender: str, batch_id: int | None = None) -> bool:
+        """Add the messages as a batch, by default the sender's next. False if it was there."""
+        batches = VersionedFolder(messages.sparkSession, f"{self.path}/from-{sender}")
+        if batch_id is not None and batches.has(batch_id):
+            return False
+        with batches.new_version(batch_id) as path:
+            messages.write.parquet(path)
+        return True
+
+    def published(self, spark: SparkSession) -> DataFrame:
+        """The messages of every batch that `publish` completed."""
+        senders = filesystem.child_names(spark, self.path, "from-*")
+        folders = [VersionedFolder(spark, f"{self.path}/{sender}") for sender in senders]
+        paths = [batch.path for folder in folders for batch in folder.versions()]
+        return spark.read.schema(TOPIC_MESSAGES).parquet(*paths)
 
 
 Topic = KafkaTopic | FolderTopic

@@ -1,12 +1,11 @@
-"""Outputs that are replaced as a whole.
+"""Outputs that appear whole or not at all.
 
 Spark's overwrite mode deletes the old files before it writes the new ones, so a failed job leaves
-nothing and readers can see half a table. Here each write goes to a numbered subfolder that counts
-only once it is marked complete, and readers take the highest complete one.
+nothing, readers can see half a table, and a mistyped path is wiped. Here each write goes to a
+numbered subfolder that counts only once it is marked complete.
 """
 
-from collections import deque
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -16,12 +15,8 @@ from pyspark.sql import functions as F
 from marketlens.sources import filesystem
 from marketlens.sources.scratch import measured
 
-_PATTERN = "v[0-9]*-*"
+_DIGITS = 10
 _MARKER = "_COMPLETE"
-_CONTENT = "data"
-
-# A superseded version stays for a while, because readers may still be scanning it.
-KEPT_VERSIONS = 3
 
 
 class Version(NamedTuple):
@@ -30,48 +25,54 @@ class Version(NamedTuple):
 
 
 class VersionedFolder:
-    """A folder of numbered versions, with one writer at a time.
-
-    Of the versions written through this object, the last `keep` stay; `None` keeps them all.
-    Versions from earlier runs are never removed.
-    """
+    """A folder of numbered versions, with one writer at a time."""
 
-    def __init__(self, spark: SparkSession, path: str, keep: int | None = KEPT_VERSIONS):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._keep = keep
-        self._written: deque[filesystem.OwnFolder] = deque()
+        self._written: dict[int, filesystem.OwnFolder] = {}
 
     def versions(self, number: int | None = None) -> Iterator[Version]:
-        """The complete versions, newest first; only those with `number` if it is given."""
-        pattern = _PATTERN if number is None else f"{_prefix(number)}-*"
-        for name in reversed(filesystem.child_names(self.spark, self.path, pattern)):
+        """The complete versions, newest first; only the one with `number` if it is given."""
+        prefix = "v" + "[0-9]" * _DIGITS if number is None else _prefix(number)
+        for name in reversed(filesystem.child_names(self.spark, self.path, f"{prefix}-*")):
             if filesystem.exists(self.spark, f"{self.path}/{name}/{_MARKER}"):
-                yield Version(int(name[1:].split("-")[0]), f"{self.path}/{name}/{_CONTENT}")
+                yield Version(int(name[1 : 1 + _DIGITS]), f"{self.path}/{name}")
 
     def has(self, number: int) -> bool:
         return any(self.versions(number))
 
+    def path_of(self, number: int) -> str:
+        for version in self.versions(number):
+            return version.path
+        raise FileNotFoundError(f"{self.path} has no complete version {number}")
+
     def latest(self, before: int | None = None) -> Version | None:
         """The newest complete version, or the newest one numbered below `before`."""
         return next((v for v in self.versions() if before is None or v.number < before), None)
 
+    def next_number(self) -> int:
+        latest = self.latest()
+        return latest.number + 1 if latest else 0
+
     @contextmanager
     def new_version(self, number: int | None = None) -> Iterator[str]:
         """Give an unused path to write to. It becomes a version if the block doesn't fail."""
         if number is None:
-            latest = self.latest()
-            number = latest.number + 1 if latest else 0
+            number = self.next_number()
         folder = filesystem.OwnFolder(self.spark, self.path, _prefix(number))
-        yield f"{folder.path}/{_CONTENT}"
+        yield folder.path
         filesystem.create_text(self.spark, f"{folder.path}/{_MARKER}", "")
-        self._written.append(folder)
-        while self._keep is not None and len(self._written) > self._keep:
-            self._written.popleft().remove()
+        self._written[number] = folder
+
+    def retire(self, keep: Container[int]) -> None:
+        """Remove the versions that this very object wrote, but for those in `keep`."""
+        for number in [number for number in self._written if number not in keep]:
+            self._written.pop(number).remove()
 
 
 def _prefix(number: int) -> str:
-    return f"v{number:010d}"
+    return f"v{number:0{_DIGITS}d}"
 
 
 def current_path(spark: SparkSession, path: str) -> str:

@@ -1,60 +1,73 @@
 """The consumer: from a topic to a raw archive of JSON lines, which keeps every earlier drain.
 
-Each line holds a message's time and place. Under `status=ok` it also holds the `record`, spelled as
-it arrived. The other `status` folders are the quarantine, where the value is kept in Base64.
+Each line holds a message's time and place. In a batch's `kind=records` folder it also holds the
+`record`, spelled as it arrived. In `kind=quarantine` it holds a `status` and the value in Base64.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.json_values import to_strict_json
+from marketlens.functions.json_text import to_strict_json
 from marketlens.operators.messages import READABLE, parse_messages
-from marketlens.operators.records import with_json
-from marketlens.schemas import MESSAGE_ORDER
+from marketlens.schemas import MESSAGE_ORDER, record_fields
+from marketlens.sources import filesystem
+from marketlens.sources.json_lines import record_line
+from marketlens.sources.scratch import measured
 from marketlens.sources.topics import Topic
-from marketlens.streaming.deliveries import each_message_once
-from marketlens.streaming.runner import COUNTS, StreamTable
+from marketlens.sources.versions import VersionedFolder
+from marketlens.streaming.deliveries import message_inbox
+from marketlens.streaming.runner import StreamTable
 
-_LINE_SCHEMA = (
-    "msg_time timestamp, partition_no int, msg_offset bigint, "
-    "record string, msg_value binary, status string"
-)
+_PLACE = "msg_time timestamp, partition_no int, msg_offset bigint"
 
 
 def archiver(spark: SparkSession, topic: Topic, folder: str) -> StreamTable:
     """Archive each message once. A run counts its `records` and the `quarantined` messages."""
-    parsed = parse_messages(each_message_once(spark, topic))
-    readable = F.col("status") == READABLE
-    place = to_strict_json(parsed.select(*MESSAGE_ORDER).schema)
-    # In valid JSON a raw line break can only be white space between tokens.
-    record = F.regexp_replace(F.col("msg_value").cast("string"), r"[\r\n]", " ")
-    archived = F.concat(F.rtrim(place, F.lit("}")), F.lit(',"record":'), record, F.lit("}"))
-    quarantined = to_strict_json(parsed.select(*MESSAGE_ORDER, "msg_value").schema)
-    lines = parsed.select(F.when(readable, archived).otherwise(quarantined).alias("line"), "status")
-    counted = lines.observe(
-        COUNTS, F.count_if(readable).alias("records"), F.count_if(~readable).alias("quarantined")
-    )
-    writer = counted.writeStream.format("text").partitionBy("status").option("path", f"{folder}/table")
-    return StreamTable(writer, folder, lambda: read_archive(spark, folder))
+    inbox = message_inbox(spark, topic, folder)
+    batches = _batches(spark, folder)
 
+    def process(batch: DataFrame, batch_id: int) -> dict[str, int] | None:
+        only_new = inbox.receive(batch, batch_id)
+        if batches.has(batch_id):
+            return None
+        lines, counts = measured(
+            _lines(only_new(batch)),
+            records=F.count_if(F.col("kind") == "records"),
+            quarantined=F.count_if(F.col("kind") == "quarantine"),
+        )
+        with batches.new_version(batch_id) as path:
+            lines.write.partitionBy("kind").text(path)
+        return counts.get
 
-def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(_LINE_SCHEMA).json(f"{folder}/table")
+    return StreamTable(inbox.stream, process, folder, lambda: read_archive(spark, folder))
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Each archived message's time and place, and its `record` as JSON text."""
-    archived = _read_lines(spark, folder).where(F.col("status") == READABLE)
-    return archived.select(*MESSAGE_ORDER, "record")
-
-
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Like `read_archive` with each `record` parsed, which is what the archive's analyses take."""
-    texts = read_archive(spark, folder).withColumnRenamed("record", "text")
-    return with_json(texts, "text", "record").drop("text")
+    return _read(spark, folder, "records", f"{_PLACE}, record string")
 
 
 def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Each unreadable message's time, place, `status` and original bytes."""
-    set_aside = _read_lines(spark, folder).where(F.col("status") != READABLE)
-    return set_aside.select(*MESSAGE_ORDER, "status", "msg_value")
+    return _read(spark, folder, "quarantine", f"{_PLACE}, status string, msg_value binary")
+
+
+def _batches(spark: SparkSession, folder: str) -> VersionedFolder:
+    return VersionedFolder(spark, f"{folder}/table")
+
+
+def _lines(messages: DataFrame) -> DataFrame:
+    parsed = parse_messages(messages, record_fields())
+    parsed = parsed.withColumn("record", F.col("msg_value").cast("string"))
+    archived = record_line(parsed.select(*MESSAGE_ORDER, "record").schema)
+    set_aside = to_strict_json(parsed.select(*MESSAGE_ORDER, "status", "msg_value").schema)
+    readable = F.col("status") == READABLE
+    return parsed.select(
+        F.when(readable, archived).otherwise(set_aside).alias("line"),
+        F.when(readable, "records").otherwise("quarantine").alias("kind"),
+    )
+
+
+def _read(spark: SparkSession, folder: str, kind: str, schema: str) -> DataFrame:
+    paths = [f"{batch.path}/kind={kind}" for batch in _batches(spark, folder).versions()]
+    return spark.read.json([path for path in paths if filesystem.exists(spark, path)], schema)

@@ -1,88 +1,92 @@
 """Recognising rows that a stream delivers again, exactly and however much later.
 
-`dropDuplicates` would keep one state row for every message ever seen, and a watermark would lose or
-double late ones. Offsets and poll ids count upwards, so the state here is a compressed bitmap for
-each block of consecutive numbers: at most a bit per number, and a few dozen bytes for a full block.
-Blocks also spread a busy partition over many tasks.
+A streaming `dropDuplicates` keeps a state row for every message ever seen and sends all copies of
+one message to one task, and a watermark would lose or double late messages. Offsets and poll ids
+count upwards, so a ledger here keeps one bit for each, 64 to a row.
 """
 
-import zlib
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType, TimestampType
 
+from marketlens.functions.numbers import bit_at
 from marketlens.schemas import MESSAGE_KEY
 from marketlens.sources.topics import Topic
+from marketlens.streaming.tables import MergedTable
 
-_BLOCK_BITS = 16
-_BLOCK_SIZE = 1 << _BLOCK_BITS
+_WORD_BITS = 64
+_WORD_SHIFT = 6
 
+# A row without a time counts as later than all others, so its word is never skipped.
+_LAST_INSTANT = 2**63 - 1
 
-def marked_deliveries(spark: SparkSession, topic: Topic) -> DataFrame:
-    """The topic as a stream, without keys, in the form that `mark_new` gives."""
-    deliveries = topic.read_stream(spark).drop("msg_key")
-    if topic.redelivers:
-        return mark_new(deliveries, MESSAGE_KEY)
-    return deliveries.withColumns({"deliveries": F.lit(1).cast("bigint"), "is_new": F.lit(True)})
 
+class Inbox:
+    """A stream in which rows with equal keys are copies, and the ledger of the keys seen so far.
 
-def each_message_once(spark: SparkSession, topic: Topic) -> DataFrame:
-    """The topic as a stream, without keys, in which no message comes twice."""
-    return only_new(marked_deliveries(spark, topic))
-
-
-def only_new(marked: DataFrame) -> DataFrame:
-    """The first delivery of each row of a marked stream."""
-    return marked.where("is_new").drop("deliveries", "is_new")
-
-
-def mark_new(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add `is_new`, true once for each key, and the number of `deliveries` that the row stands for.
-
-    Rows with equal keys must be copies, and the key's last column is a non-null integer that
-    counts upwards. Nearby copies are folded into one row before the shuffle, so that a flood of
-    them doesn't land on one task.
+    The key's last column is an integer. The column `time` lets a batch skip the part of the ledger
+    that is older than all its rows. A stream that never repeats a row needs no `ledger_path`.
     """
-    *series, number = key
-    # pandas would take timestamps through local time, which is ambiguous when clocks go back.
-    times = [field.name for field in stream.schema if isinstance(field.dataType, TimestampType)]
-    plain = stream.withColumns({time: F.unix_micros(time) for time in times})
-    fields = [*plain.schema.toNullable(), StructField("deliveries", LongType())]
-    folded = plain.mapInArrow(partial(_fold_copies, key=list(key)), StructType(fields))
-    blocks = folded.withColumn("_block", F.shiftright(number, _BLOCK_BITS)).groupBy(*series, "_block")
-    marked = blocks.applyInPandasWithState(
-        lambda _, chunks, state: _mark_block(chunks, state, number),
-        StructType([*fields, StructField("is_new", BooleanType())]),
-        "seen binary",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    return marked.withColumns({time: F.timestamp_micros(time) for time in times})
-
-
-def _fold_copies(batches: Iterator[pa.RecordBatch], key: list[str]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = pa.table(batch.select(key)).append_column("row", pa.array(np.arange(len(batch))))
-        copies = rows.group_by(key, use_threads=False).aggregate([("row", "min"), ("row", "count")])
-        kept = batch.take(copies["row_min"].combine_chunks())
-        yield kept.append_column("deliveries", copies["row_count"].combine_chunks())
-
-
-def _mark_block(
-    chunks: Iterator[pd.DataFrame], state: GroupState, number: str
-) -> Iterator[pd.DataFrame]:
-    packed = zlib.decompress(state.get[0]) if state.exists else bytes(_BLOCK_SIZE // 8)
-    seen = np.unpackbits(np.frombuffer(packed, dtype=np.uint8)).astype(bool)
-    for chunk in chunks:
-        slots = chunk[number] % _BLOCK_SIZE
-        is_new = ~seen[slots] & ~slots.duplicated()
-        seen[slots] = True
-        yield chunk.drop(columns="_block").assign(is_new=is_new)
-    state.update((zlib.compress(np.packbits(seen).tobytes()),))
+
+    def __init__(self, stream: DataFrame, key: Sequence[str], time: str, ledger_path: str | None):
+        self.stream = stream
+        self._key = list(key)
+        self._time = time
+        *self._series, self._number = key
+        self._ledger = None
+        if ledger_path is not None:
+            schema = self._words(stream).schema
+            self._ledger = MergedTable(stream.sparkSession, ledger_path, schema, self._merge)
+
+    def receive(self, batch: DataFrame, batch_id: int) -> Callable[[DataFrame], DataFrame]:
+        """Note the batch's keys, and give a function that keeps one row for each new key.
+
+        Apply that to the batch, or better to what is left of it after parsing and projection.
+        """
+        if self._ledger is None:
+            return lambda rows: rows
+        words = self._words(batch)
+        self._ledger.add(words, batch_id)
+        if batch_id == 0:
+            return lambda rows: rows.dropDuplicates(self._key)
+        known = self._known_keys(words, self._ledger.parts_before(batch_id))
+        return lambda rows: rows.dropDuplicates(self._key).join(known, self._key, "anti")
+
+    def _words(self, rows: DataFrame) -> DataFrame:
+        number = F.col(self._number)
+        bits = rows.select(
+            *self._series,
+            F.shiftright(number, _WORD_SHIFT).alias("word"),
+            bit_at(F.pmod(number, _WORD_BITS)).alias("bits"),
+            F.coalesce(F.unix_micros(self._time), F.lit(_LAST_INSTANT)).alias("latest"),
+        )
+        return self._merge(bits.withColumn("earliest", F.col("latest")))
+
+    def _merge(self, words: DataFrame) -> DataFrame:
+        merged = words.groupBy(*self._series, "word").agg(
+            F.bit_or("bits").alias("bits"),
+            F.min("earliest").alias("earliest"),
+            F.max("latest").alias("latest"),
+        )
+        return merged.sortWithinPartitions("latest")
+
+    def _known_keys(self, words: DataFrame, ledger: DataFrame) -> DataFrame:
+        # A copy has the time of its original, so words that ended earlier can hold no original.
+        earliest = words.agg(F.min("earliest")).first()[0]
+        recent = ledger.where(F.col("latest") >= earliest)
+        seen = recent.select(*self._series, "word", F.col("bits").alias("seen"))
+        both = words.join(seen, [*self._series, "word"]).select(
+            *self._series, "word", F.col("bits").bitwiseAND(F.col("seen")).alias("again")
+        )
+        bit = F.explode(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1)))
+        bits = both.where(F.col("again") != 0).withColumn("bit", bit)
+        number = F.shiftleft("word", _WORD_SHIFT) + F.col("bit")
+        known = bits.where(F.getbit("again", "bit") == 1)
+        return known.select(*self._series, number.alias(self._number))
+
+
+def message_inbox(spark: SparkSession, topic: Topic, folder: str) -> Inbox:
+    """The topic's messages without their keys, for the job that lives in `folder`."""
+    ledger_path = f"{folder}/ledger" if topic.redelivers else None
+    return Inbox(topic.read_stream(spark).drop("msg_key"), MESSAGE_KEY, "msg_time", ledger_path)

@@ -1,6 +1,6 @@
 """Tables that gain a row for each row that arrives."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,23 +13,45 @@ from marketlens.operators.forest import Forest
 from marketlens.operators.messages import readable_records
 from marketlens.operators.noise import Noise, noised_rows
 from marketlens.schemas import CHART_COLUMNS, FEATURES, record_fields
-from marketlens.sources.tables import small_table
 from marketlens.sources.topics import Topic
 from marketlens.sources.versions import VersionedFolder
-from marketlens.streaming.deliveries import each_message_once
-from marketlens.streaming.runner import StreamTable, appended_table, lasting_seed
+from marketlens.streaming.deliveries import message_inbox
+from marketlens.streaming.runner import StreamTable, lasting_seed
+from marketlens.streaming.tables import AppendedTable
+
+
+def message_feed(
+    spark: SparkSession, topic: Topic, folder: str, decode: Callable[[DataFrame], DataFrame]
+) -> StreamTable:
+    """`decode` of each message, once. It gives at most one row for each, with the message's key."""
+    inbox = message_inbox(spark, topic, folder)
+    table = AppendedTable(spark, f"{folder}/table", decode(inbox.stream).schema)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        only_new = inbox.receive(batch, batch_id)
+        table.add(only_new(decode(batch)), batch_id)
+
+    return StreamTable(inbox.stream, process, folder, table.read)
 
 
 def clean_feed(spark: SparkSession, topic: Topic, folder: str) -> StreamTable:
     """The time, place, name and metrics of each message that has a name and all four metrics."""
-    records = readable_records(each_message_once(spark, topic), record_fields(*CHART_COLUMNS))
-    return appended_table(complete_rows(records, CHART_COLUMNS), folder)
 
+    def clean(messages: DataFrame) -> DataFrame:
+        records = readable_records(messages, record_fields(*CHART_COLUMNS))
+        return complete_rows(records, CHART_COLUMNS)
 
-def scored_feed(spark: SparkSession, topic: Topic, model_path: str, folder: str) -> StreamTable:
+    return message_feed(spark, topic, folder, clean)
+
+
+def scored_feed(spark: SparkSession, topic: Topic, folder: str, model_path: str) -> StreamTable:
     """Each message that has all features, with the `prediction` of the forest at `model_path`."""
-    records = complete_rows(readable_records(each_message_once(spark, topic)), FEATURES)
-    return appended_table(Forest.load(spark, model_path).predict(records), folder)
+    forest = Forest.load(spark, model_path)
+
+    def score(messages: DataFrame) -> DataFrame:
+        return forest.predict(complete_rows(readable_records(messages), FEATURES))
+
+    return message_feed(spark, topic, folder, score)
 
 
 def noised_feed(
@@ -40,8 +62,10 @@ def noised_feed(
     The job's own lasting seed replaces that of `noise`, so a row that is computed again after a
     failure gets the very same draw, and there is nothing to average.
     """
-    noise = replace(noise or Noise(), seed=lasting_seed(rows.sparkSession, folder))
-    return appended_table(noised_rows(rows, key, noise), folder)
+    spark = rows.sparkSession
+    noised = noised_rows(rows, key, replace(noise or Noise(), seed=lasting_seed(spark, folder)))
+    table = AppendedTable(spark, f"{folder}/table", noised.schema)
+    return StreamTable(noised, table.add, folder, table.read)
 
 
 def duplicate_flag_feed(
@@ -54,26 +78,23 @@ def duplicate_flag_feed(
     """
     spark, rows = rows.sparkSession, rows.select(*key, "id")
     filters = VersionedFolder(spark, f"{folder}/seen")
-    flags = VersionedFolder(spark, f"{folder}/table", keep=None)
-    schema = rows.withColumn("flagged", F.lit(False)).schema
+    flags = AppendedTable(spark, f"{folder}/table", rows.withColumn("flagged", F.lit(True)).schema)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def process(batch: DataFrame, batch_id: int) -> None:
         if flags.has(batch_id):
             return
         saved = filters.latest(before=batch_id)
         seen = BloomFilter.load(spark, saved.path) if saved else empty
         unseen = seen.probe(first_arrivals(batch, key), "seen").where(~F.col("seen")).persist()
         try:
-            if count := unseen.count():
+            count = unseen.count()
+            if count and not filters.has(batch_id):
                 with filters.new_version(batch_id) as path:
                     seen.add(unseen, count).save(spark, path)
-            with flags.new_version(batch_id) as path:
-                flag_all_but(batch, unseen, key).write.parquet(path)
+            flags.add(flag_all_but(batch, unseen, key), batch_id)
         finally:
             unseen.unpersist()
+        if saved:
+            filters.retire(keep={saved.number, batch_id})
 
-    def read() -> DataFrame:
-        paths = [version.path for version in flags.versions()]
-        return spark.read.schema(schema).parquet(*paths) if paths else small_table(spark, [], schema)
-
-    return StreamTable(rows.writeStream.foreachBatch(apply), folder, read)
+    return StreamTable(rows, process, folder, flags.read)

@@ -1,18 +1,20 @@
 """The producer: from landed responses of the market service to keyed messages on a topic."""
 
+import uuid
 from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators.messages import encode_elements
-from marketlens.operators.records import array_elements
-from marketlens.operators.responses import is_valid
+from marketlens.operators.responses import gated_elements
 from marketlens.schemas import API_RESPONSES
+from marketlens.sources import filesystem
+from marketlens.sources.scratch import measured
 from marketlens.sources.tables import stream_parquet
 from marketlens.sources.topics import Topic
-from marketlens.streaming.deliveries import mark_new, only_new
-from marketlens.streaming.runner import COUNTS, POLL_INTERVAL, StreamJob
+from marketlens.streaming.deliveries import Inbox
+from marketlens.streaming.runner import POLL_INTERVAL, StreamJob
 
 
 def producer(responses: DataFrame, topic: Topic, folder: str) -> StreamJob:
@@ -21,18 +23,30 @@ def producer(responses: DataFrame, topic: Topic, folder: str) -> StreamJob:
     Bad input never stops the job. It is counted as `unusable_bodies` and `skipped_elements`,
     beside the `published` messages.
     """
-    polls = only_new(mark_new(responses.select("poll_id", "fetched_at", "body"), ["poll_id"]))
-    elements = array_elements(polls).observe(
-        COUNTS,
-        F.count_if(is_valid("record")).alias("published"),
-        F.count_if(F.col("pos").isNotNull() & ~is_valid("record")).alias("skipped_elements"),
-        F.count_if(~F.col("is_array")).alias("unusable_bodies"),
-    )
-    return StreamJob(topic.stream_writer(encode_elements(elements)), folder)
+    sender = filesystem.settled_text(responses.sparkSession, f"{folder}/sender", uuid.uuid4().hex)
+    polls = responses.select("poll_id", "fetched_at", "body")
+    inbox = Inbox(polls, ["poll_id"], "fetched_at", f"{folder}/ledger")
+
+    def process(batch: DataFrame, batch_id: int) -> dict[str, int] | None:
+        only_new = inbox.receive(batch, batch_id)
+        elements, counts = measured(
+            gated_elements(only_new(batch)),
+            published=F.count_if("valid"),
+            skipped_elements=F.count_if(F.col("pos").isNotNull() & ~F.col("valid")),
+            unusable_bodies=F.count_if(~F.col("is_array")),
+        )
+        sent = topic.publish(encode_elements(elements.where("valid")), sender, batch_id)
+        return counts.get if sent else None
+
+    return StreamJob(inbox.stream, process, folder)
 
 
 def publish(
-    spark: SparkSession, source: str, topic: Topic, folder: str, interval: str | None = POLL_INTERVAL
+    spark: SparkSession,
+    source: str,
+    topic: Topic,
+    folder: str,
+    interval: str | None = POLL_INTERVAL,
 ) -> Counter:
     """Run the producer on the Parquet files that land at `source`, saving its position in `folder`.
 

@@ -1,62 +1,60 @@
-"""Starting streams, and the two kinds of table that they maintain."""
+"""Starting a stream, draining it, and going on from its saved position."""
 
 import logging
 from collections import Counter
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.hashing import fresh_seed
 from marketlens.sources import filesystem
-from marketlens.sources.tables import small_table
-from marketlens.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
 # Collectors poll the market service this often.
 POLL_INTERVAL = "60 seconds"
 
-# The name under which a stream observes the counts that it wants reported.
-COUNTS = "counts"
-
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream that is ready to start, or to go on from the position saved in its folder."""
+    """A stream and what to do with each of its batches.
+
+    `process` takes a batch and its number, and may give counts to report. After a failure Spark
+    hands it the same batch again, so it must not do anything twice. `counts` adds up what this
+    object's runs have reported.
+    """
 
-    writer: DataStreamWriter
+    stream: DataFrame
+    process: Callable[[DataFrame, int], Mapping[str, int] | None]
     folder: str
+    counts: Counter = field(default_factory=Counter, init=False)
 
     def start(self, interval: str | None = POLL_INTERVAL) -> StreamingQuery:
         """Start a batch every `interval`; with `None`, take what is waiting and then stop."""
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-        writer = self.writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.trigger(**trigger).start()
+        writer = self.stream.writeStream.foreachBatch(self._process_and_report)
+        return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def run(self, interval: str | None = POLL_INTERVAL) -> Counter:
-        """Start the stream and log each batch's counts until it stops. Gives their totals."""
-        query, totals, last_batch = self.start(interval), Counter(), -1
+        """Start the stream and wait until it stops. Gives the counts of this run."""
+        before, query = self.counts.copy(), self.start(interval)
         try:
-            while True:
-                # Spark remembers only recent batches, so they are collected along the way.
-                stopped = query.awaitTermination(1)
-                for progress in query.recentProgress:
-                    if progress.batchId > last_batch and COUNTS in progress.observedMetrics:
-                        counts = progress.observedMetrics[COUNTS].asDict()
-                        log.info("%s, batch %d: %s", self.folder, progress.batchId, counts)
-                        totals.update(counts)
-                        last_batch = progress.batchId
-                if stopped:
-                    return totals
+            query.awaitTermination()
         finally:
             query.stop()
+        return self.counts - before
 
     def drain(self) -> Counter:
         """Process what is waiting and stop."""
         return self.run(interval=None)
 
+    def _process_and_report(self, batch: DataFrame, batch_id: int) -> None:
+        if counts := self.process(batch, batch_id):
+            log.info("%s, batch %d: %s", self.folder, batch_id, counts)
+            self.counts.update(counts)
+
 
 @dataclass(frozen=True)
 class StreamTable(StreamJob):
@@ -70,42 +68,6 @@ class StreamTable(StreamJob):
         return self.read()
 
 
-def appended_table(rows: DataFrame, folder: str) -> StreamTable:
-    """Append a stream to a Parquet table. Spark's file sink shows each row exactly once."""
-    path = f"{folder}/table"
-    writer = rows.writeStream.format("parquet").option("path", path)
-    return StreamTable(writer, folder, lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
-
-
-def merged_table(rows: DataFrame, merge: Callable[[DataFrame], DataFrame], folder: str) -> StreamTable:
-    """Keep `merge` of all rows so far, as one version of a table for each batch.
-
-    `merge` is applied to the saved table together with the new rows, so its result must have the
-    stream's columns and stand for the rows that it replaces.
-    """
-    spark = rows.sparkSession
-    versions = VersionedFolder(spark, f"{folder}/table")
-    of_nothing = merge(small_table(spark, [], rows.schema))
-
-    def read() -> DataFrame:
-        latest = versions.latest()
-        return spark.read.schema(of_nothing.schema).parquet(latest.path) if latest else of_nothing
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        latest = versions.latest()
-        if latest and latest.number >= batch_id:
-            # The batch is being replayed. It must still run, for any state upstream to be saved.
-            batch.write.format("noop").mode("append").save()
-            return
-        with versions.new_version(batch_id) as path:
-            merge(batch.union(read().select(batch.columns)) if latest else batch).write.parquet(path)
-
-    return StreamTable(rows.writeStream.foreachBatch(apply), folder, read)
-
-
 def lasting_seed(spark: SparkSession, folder: str) -> int:
     """A secret seed, made on a job's first run and the same after every restart."""
-    path = f"{folder}/seed"
-    if not filesystem.exists(spark, path):
-        filesystem.create_text(spark, path, str(fresh_seed()))
-    return int(filesystem.read_text(spark, path))
+    return int(filesystem.settled_text(spark, f"{folder}/seed", str(fresh_seed())))

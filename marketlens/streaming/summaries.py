@@ -1,85 +1,111 @@
 """Summary tables that are brought up to date after every batch.
 
-Sums and counts read each message once. Maxima and rankings are not changed by a message that comes
-again, so they read the deliveries as they are and keep no state beside their table.
+Sums and counts must see each message once. Maxima and rankings are not changed by a message that
+comes again, so they read the deliveries as they are and keep nothing beside their table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from marketlens.functions import json_values
 from marketlens.functions.hashing import trailing_zeros
 from marketlens.operators.cleaning import complete_rows
-from marketlens.operators.distinct import estimate, register
-from marketlens.operators.messages import parse_messages, readable_records
+from marketlens.operators.distinct import merge_registers
+from marketlens.operators.messages import READABLE, parse_messages, readable_records
 from marketlens.operators.ranking import TOP_ROWS, latest_per_id, top_rows
 from marketlens.operators.sampling import SAMPLE_ROWS, sample
-from marketlens.operators.totals import TOTAL
-from marketlens.schemas import CAP, CHART_COLUMNS, MESSAGE_ORDER, TOTAL_COLUMNS, record_fields
+from marketlens.operators.totals import TOTAL, merge_totals, totals_by_name
+from marketlens.schemas import (
+    CAP,
+    CHART_COLUMNS,
+    MESSAGE_KEY,
+    MESSAGE_ORDER,
+    TOTAL_COLUMNS,
+    record_fields,
+)
 from marketlens.sources.topics import Topic
-from marketlens.streaming.deliveries import each_message_once, marked_deliveries
-from marketlens.streaming.runner import StreamTable, lasting_seed, merged_table
+from marketlens.streaming.deliveries import message_inbox
+from marketlens.streaming.runner import StreamTable, lasting_seed
+from marketlens.streaming.tables import MergedTable
+
+_TOTALS = f"name string, records bigint, {TOTAL} double"
+_PARTITION_COUNTS = (
+    "partition_no int, deliveries bigint, messages bigint, records bigint, "
+    "first_offset bigint, last_offset bigint"
+)
 
 
 def running_totals(spark: SparkSession, topic: Topic, folder: str) -> StreamTable:
     """Each name's number of `records` and total market cap."""
-    records = readable_records(each_message_once(spark, topic), record_fields(*TOTAL_COLUMNS))
-    rows = records.select("name", F.lit(1).cast("bigint").alias("records"), F.col(CAP).alias(TOTAL))
+    inbox = message_inbox(spark, topic, folder)
+    table = MergedTable(spark, f"{folder}/table", StructType.fromDDL(_TOTALS), merge_totals)
 
-    def merge(df: DataFrame) -> DataFrame:
-        return df.groupBy("name").agg(F.sum("records").alias("records"), F.sum(TOTAL).alias(TOTAL))
+    def process(batch: DataFrame, batch_id: int) -> None:
+        only_new = inbox.receive(batch, batch_id)
+        records = only_new(readable_records(batch, record_fields(*TOTAL_COLUMNS)))
+        table.add(totals_by_name(records), batch_id)
 
-    return merged_table(rows, merge, folder)
+    return StreamTable(inbox.stream, process, folder, table.read)
 
 
 def partition_counts(spark: SparkSession, topic: Topic, folder: str) -> StreamTable:
-    """Each partition's `deliveries`, distinct `messages`, readable `records` and range of offsets."""
-    rows = parse_messages(marked_deliveries(spark, topic)).select(
-        "partition_no",
-        "deliveries",
-        F.col("is_new").cast("bigint").alias("messages"),
-        (F.col("is_new") & json_values.is_object("record")).cast("bigint").alias("records"),
-        F.col("msg_offset").alias("first_offset"),
-        F.col("msg_offset").alias("last_offset"),
-    )
+    """Each partition's `deliveries`, distinct `messages`, readable `records` and offset range."""
+    inbox = message_inbox(spark, topic, folder)
 
     def merge(df: DataFrame) -> DataFrame:
+        counts = ("deliveries", "messages", "records")
         return df.groupBy("partition_no").agg(
-            *[F.sum(count).alias(count) for count in ("deliveries", "messages", "records")],
+            *[F.zeroifnull(F.sum(count)).alias(count) for count in counts],
             F.min("first_offset").alias("first_offset"),
             F.max("last_offset").alias("last_offset"),
         )
 
-    return merged_table(rows, merge, folder)
+    table = MergedTable(spark, f"{folder}/table", StructType.fromDDL(_PARTITION_COUNTS), merge)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        only_new = inbox.receive(batch, batch_id)
+        deliveries = batch.select(
+            "partition_no",
+            F.lit(1).alias("deliveries"),
+            F.col("msg_offset").alias("first_offset"),
+            F.col("msg_offset").alias("last_offset"),
+        )
+        messages = parse_messages(batch, record_fields()).select(
+            *MESSAGE_KEY,
+            F.lit(1).alias("messages"),
+            (F.col("status") == READABLE).cast("int").alias("records"),
+        )
+        tallies = deliveries.unionByName(only_new(messages), allowMissingColumns=True)
+        table.add(merge(tallies), batch_id)
+
+    return StreamTable(inbox.stream, process, folder, table.read)
 
 
 def running_distinct_estimate(spark: SparkSession, topic: Topic, folder: str) -> StreamTable:
     """One row: the Flajolet-Martin register `max_zeros` over all ids, and its `estimate`."""
     ids = readable_records(topic.read_stream(spark), record_fields("id"))
-
-    def merge(df: DataFrame) -> DataFrame:
-        merged = df.agg(register("max_zeros").alias("max_zeros"))
-        return merged.withColumn("estimate", estimate("max_zeros"))
-
-    return merged_table(ids.select(trailing_zeros("id").alias("max_zeros")), merge, folder)
+    registers = ids.select(trailing_zeros("id").alias("max_zeros"))
+    return _merged(registers, merge_registers, folder, small=True)
 
 
 def latest_quotes(spark: SparkSession, topic: Topic, folder: str) -> StreamTable:
     """Each coin's latest message by time, then partition, then offset, however they arrive."""
     quotes = readable_records(topic.read_stream(spark))
-    return merged_table(quotes, lambda df: latest_per_id(df, MESSAGE_ORDER), folder)
+    return _merged(quotes, lambda df: latest_per_id(df, MESSAGE_ORDER), folder, small=False)
 
 
-def running_top(spark: SparkSession, topic: Topic, folder: str, size: int = TOP_ROWS) -> StreamTable:
+def running_top(
+    spark: SparkSession, topic: Topic, folder: str, size: int = TOP_ROWS
+) -> StreamTable:
     """The clean records with the largest caps, with their `place`. The earlier one wins a tie."""
     records = readable_records(topic.read_stream(spark), record_fields(*CHART_COLUMNS))
 
     def merge(df: DataFrame) -> DataFrame:
-        return top_rows(df.distinct(), CAP, MESSAGE_ORDER, size)
+        return top_rows(df.drop("place").distinct(), CAP, MESSAGE_ORDER, size)
 
-    return merged_table(complete_rows(records, CHART_COLUMNS), merge, folder)
+    return _merged(complete_rows(records, CHART_COLUMNS), merge, folder, small=True)
 
 
 def running_sample(
@@ -87,4 +113,16 @@ def running_sample(
 ) -> StreamTable:
     """A uniform sample of whole rows. A row keeps its draw, so a replay gives no second chance."""
     seed = lasting_seed(rows.sparkSession, folder)
-    return merged_table(rows, lambda df: sample(df, key, size, seed), folder)
+    return _merged(rows, lambda df: sample(df, key, size, seed), folder, small=True)
+
+
+def _merged(
+    stream: DataFrame, merge: Callable[[DataFrame], DataFrame], folder: str, *, small: bool
+) -> StreamTable:
+    schema = merge(stream).schema
+    table = MergedTable(stream.sparkSession, f"{folder}/table", schema, merge, small=small)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        table.add(merge(batch), batch_id)
+
+    return StreamTable(stream, process, folder, table.read)
