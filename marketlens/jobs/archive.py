@@ -1,7 +1,7 @@
 """Loading the raw archive, and its six analyses."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -49,6 +49,7 @@ ANALYSIS_NEEDS = {
     "sample": (),
     "explain": METRICS,
 }
+ANALYSES = tuple(ANALYSIS_NEEDS)
 
 
 @dataclass(frozen=True)
@@ -165,9 +166,12 @@ def explain_market_cap(
 
 
 def run_analyses(
-    archive: Archive, output: str, settings: ForestSettings = ForestSettings()
+    archive: Archive,
+    output: str,
+    analyses: Sequence[str] = ANALYSES,
+    settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
-    """Run all six analyses on the raw records, each into its own subfolder of `output`.
+    """Run the analyses on the raw records, each into its own subfolder of `output`.
 
     Gives each `analysis` with the `input_records` that it could use and its `output_rows`.
     """
@@ -181,7 +185,8 @@ def run_analyses(
         "sample": lambda: replace_table(draw_sample(archive), f"{output}/sample"),
         "explain": lambda: explain_market_cap(archive, f"{output}/explain", settings).attributions,
     }
-    sizes = [(name, written.rows) for name, written in side_by_side(spark, steps).items()]
+    results = side_by_side(spark, {name: steps[name] for name in analyses})
+    sizes = [(name, written.rows) for name, written in results.items()]
     outputs = small_table(spark, sizes, "analysis string, output_rows bigint")
     inputs = rows_kept(archive.fields("id", *METRICS), ANALYSIS_NEEDS).select("job", "kept_rows")
     return inputs.toDF("analysis", "input_records").join(outputs, "analysis")

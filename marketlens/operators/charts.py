@@ -90,7 +90,8 @@ def radar_profiles(clean: DataFrame, size: int = TOP_ROWS) -> DataFrame:
 
 def price_density(clean: DataFrame, *, approximate: bool = False) -> DataFrame:
     """The density curve of price: `point`, `price`, `density` and `bandwidth`."""
-    return density(clean, PRICE, approximate=approximate).withColumnRenamed("position", "price")
+    curve = density(clean, PRICE, approximate=approximate)
+    return curve.select("point", F.col("position").alias("price"), "density", "bandwidth")
 
 
 def cap_histogram(clean: DataFrame) -> DataFrame:

@@ -4,13 +4,13 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.hashing import salt
 from marketlens.functions.numbers import is_finite
 from marketlens.operators.skew import Summary, task_count
-from marketlens.sources.scratch import checkpoint
+from marketlens.sources.tables import small_table
 
 
 class Grid(NamedTuple):
@@ -23,9 +23,17 @@ class Grid(NamedTuple):
 CURVE_GRID = Grid(points=200, margin=3)
 VIOLIN_GRID = Grid(points=100, margin=2)
 
+_CURVE_SCHEMA = "point int, position double, density double, width double, bandwidth double"
+
+# What fixes a curve's grid and kernel.
+_SHAPE = ("records", "start", "step", "bandwidth")
+
 # This many bandwidths away a kernel underflows to 0, so skipping farther points changes nothing.
 _REACH = 39
 
+# This many neighbouring points are summed side by side in one row of the aggregation.
+_BLOCK_POINTS = 20
+
 # Pooling values that lie within 1/64 of a bandwidth moves a curve by under 0.3% of its peak.
 _POOLS_PER_BANDWIDTH = 64
 
@@ -36,52 +44,38 @@ _SLICE_ROWS = 2048
 def density(
     df: DataFrame, value: str, grid: Grid = CURVE_GRID, *, approximate: bool = False
 ) -> DataFrame:
-    """One curve over finite values: `point`, `position`, `density` and `bandwidth`.
+    """One curve over finite values: `point`, `position`, `density`, `width` and `bandwidth`.
 
-    There is no curve without two different values. Equal values are evaluated once. With
-    `approximate` so are nearly equal ones, which makes the kernel's cost independent of the rows.
+    `width` is the density as a fraction of the peak. There is no curve without two different
+    values. Only partial sums are shuffled. With `approximate`, nearly equal values are pooled
+    first, so that the number of kernels to evaluate hardly grows with the rows.
     """
-    values = df.select(F.col(value).alias("value"))
-    shapes = checkpoint(_shapes(values, [], grid))
-    shape = shapes.select("shape").scalar()
+    values = df.select(F.col(value).alias("value"), F.lit(1).alias("weight"))
+    shape = _shapes(values, [], grid).first()
+    if shape is None:
+        return small_table(df.sparkSession, [], _CURVE_SCHEMA)
     if approximate:
-        pool = F.rint((F.col("value") - shape["start"]) / shape["bandwidth"] * _POOLS_PER_BANDWIDTH)
         # Averaging distances from the grid's start keeps precision when values are far from 0.
-        distance = (F.col("value") - shape["start"]).alias("distance")
-        pools = values.select(pool.alias("pool"), distance).groupBy("pool")
-        pooled = pools.agg(F.avg("distance").alias("distance"), F.count("*").alias("weight"))
-        weighted = pooled.select((shape["start"] + F.col("distance")).alias("value"), "weight")
-    else:
-        weighted = values.groupBy("value").agg(F.count("*").alias("weight"))
-        weighted = weighted.repartition(task_count(df.sparkSession))
-    return _curves(weighted.withColumn("shape", shape), shapes, [], grid)
+        distance = F.col("value") - shape.start
+        pools = values.groupBy(F.rint(distance / shape.bandwidth * _POOLS_PER_BANDWIDTH))
+        centre = shape.start + F.avg(distance)
+        values = pools.agg(centre.alias("value"), F.count("*").alias("weight"))
+    return _curves(values.withColumns({part: F.lit(shape[part]) for part in _SHAPE}), [], grid)
 
 
 def density_by(
     df: DataFrame, group: str, value: str, key: Sequence[str], grid: Grid = VIOLIN_GRID
 ) -> DataFrame:
-    """A curve for each group that has two different values, with its own grid and bandwidth.
-
-    `width` is the density as a fraction of the group's peak.
-    """
+    """Like `density` for each non-null group, which has its own grid, bandwidth and peak."""
     values = df.select(group, *key, F.col(value).alias("value"), F.lit(1).alias("weight"))
-    shapes = Summary(_shapes(values, [group], grid), [group], _sizes(values, group))
-    shaped = shapes.attach(values, key)
+    sizes = values.groupBy(group).agg(F.count("*").alias("records"))
+    shaped = Summary(_shapes(values, [group], grid), [group], sizes).attach(values, key)
     # Keeping a slice in one task lets its terms be summed there, and large groups still spread out.
     piece = salt(key, F.ceil(F.col("records") / _SLICE_ROWS), "slice")
-    sliced = shaped.repartition(task_count(df.sparkSession), group, piece)
-    peak = F.max("density").over(Window.partitionBy(group))
-    return _curves(sliced, shapes.table, [group], grid).withColumn(
-        "width", F.try_divide("density", peak)
-    )
-
-
-def _sizes(values: DataFrame, group: str) -> DataFrame:
-    return values.groupBy(group).agg(F.count("*").alias("records"))
+    return _curves(shaped.repartition(task_count(df.sparkSession), group, piece), [group], grid)
 
 
 def _shapes(values: DataFrame, by: Sequence[str], grid: Grid) -> DataFrame:
-    """For each curve, its number of `records` and the `shape` of its grid and kernel."""
     if grid.points < 2:
         raise ValueError("a grid needs at least two points")
     statistics = values.groupBy(*by).agg(
@@ -90,32 +84,49 @@ def _shapes(values: DataFrame, by: Sequence[str], grid: Grid) -> DataFrame:
         F.max("value").alias("high"),
         (F.stddev_samp("value") * F.pow(F.count("*"), -0.2)).alias("bandwidth"),
     )
-    bandwidth = F.col("bandwidth")
-    start = F.col("low") - grid.margin * bandwidth
-    step = (F.col("high") + grid.margin * bandwidth - start) / (grid.points - 1)
-    shape = F.struct(start.alias("start"), step.alias("step"), bandwidth)
-    varies = (F.col("low") < F.col("high")) & (bandwidth > 0) & is_finite(step)
-    return statistics.where(varies).select(*by, "records", shape.alias("shape"))
-
-
-def _curves(weighted: DataFrame, shapes: DataFrame, by: Sequence[str], grid: Grid) -> DataFrame:
-    """Sum the kernels of weighted values, which carry their curve's `shape`, at each grid point."""
-    start, step, bandwidth = (F.col(f"shape.{part}") for part in ("start", "step", "bandwidth"))
-    position = start + F.col("point") * step
-
-    def nearest_point(bandwidths_away: int) -> Column:
-        point = F.rint((F.col("value") - start + bandwidths_away * bandwidth) / step)
-        return F.least(F.greatest(point, F.lit(0)), F.lit(grid.points - 1)).cast("int")
-
-    in_reach = F.explode(F.sequence(nearest_point(-_REACH), nearest_point(_REACH)))
-    gaps = weighted.withColumn("point", in_reach).withColumn(
-        "gap", (position - F.col("value")) / bandwidth
+    margin = grid.margin * F.col("bandwidth")
+    start = F.col("low") - margin
+    step = (F.col("high") + margin - start) / (grid.points - 1)
+    varies = (F.col("low") < F.col("high")) & (F.col("bandwidth") > 0) & is_finite(step)
+    return statistics.where(varies).withColumns({"start": start, "step": step}).select(*by, *_SHAPE)
+
+
+def _position(point: Column) -> Column:
+    return F.col("start") + point * F.col("step")
+
+
+def _curves(weighted: DataFrame, by: Sequence[str], grid: Grid) -> DataFrame:
+    """Sum the kernels of weighted values, which carry their curve's shape, at each grid point."""
+    blocks = math.ceil(grid.points / _BLOCK_POINTS)
+    by_block = F.map_from_entries(F.collect_list(F.struct("block", "sums"))).alias("by_block")
+    gathered = _block_sums(weighted, by, blocks).groupBy(*by, *_SHAPE).agg(by_block)
+
+    zeros = F.array_repeat(F.lit(0.0), _BLOCK_POINTS)
+    in_order = [F.coalesce(F.col("by_block")[block], zeros) for block in range(blocks)]
+    curves = gathered.withColumn("masses", F.slice(F.concat(*in_order), 1, grid.points))
+    peaked = curves.withColumn("peak", F.array_max("masses"))
+    area = F.col("records") * F.col("bandwidth") * math.sqrt(math.tau)
+    return peaked.select("*", F.posexplode_outer("masses").alias("point", "mass")).select(
+        *by,
+        "point",
+        _position(F.col("point")).alias("position"),
+        (F.col("mass") / area).alias("density"),
+        F.try_divide("mass", "peak").alias("width"),
+        "bandwidth",
     )
-    kernel = F.col("weight") * F.exp(-0.5 * F.col("gap") * F.col("gap"))
-    sums = gaps.groupBy(*by, "point").agg(F.sum(kernel).alias("mass"))
 
-    points = shapes.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(grid.points - 1))))
-    height = F.zeroifnull("mass") / (F.col("records") * bandwidth * math.sqrt(math.tau))
-    return points.join(sums, [*by, "point"], "left").select(
-        *by, "point", position.alias("position"), height.alias("density"), bandwidth
-    )
+
+def _block_sums(weighted: DataFrame, by: Sequence[str], blocks: int) -> DataFrame:
+    """For each curve and each `block` of points within reach of a value, the kernels' `sums`."""
+    value, bandwidth = F.col("value"), F.col("bandwidth")
+
+    def block_at(bandwidths_away: int) -> Column:
+        point = (value - F.col("start") + bandwidths_away * bandwidth) / F.col("step")
+        return F.least(F.greatest(point / _BLOCK_POINTS, F.lit(0)), F.lit(blocks - 1)).cast("int")
+
+    in_reach = F.explode(F.sequence(block_at(-_REACH), block_at(_REACH)))
+    first_point = F.col("block") * _BLOCK_POINTS
+    gaps = [(_position(first_point + i) - value) / bandwidth for i in range(_BLOCK_POINTS)]
+    sums = [F.sum(F.col("weight") * F.exp(-0.5 * gap * gap)) for gap in gaps]
+    terms = weighted.withColumn("block", in_reach).groupBy(*by, *_SHAPE, "block")
+    return terms.agg(F.array(*sums).alias("sums"))

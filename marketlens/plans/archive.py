@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.jobs import archive as jobs
-from marketlens.operators.records import typed
+from marketlens.operators.records import archive_faults, typed
 from marketlens.plans import sql_terms as sql
-from marketlens.plans.inputs import observations
+from marketlens.plans.inputs import for_json_work, observations
 from marketlens.schemas import CAP, VOLUME, record_fields
 from marketlens.sources.scratch import scratch_folder
-from marketlens.sources.tables import read_table
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "archive_files")
+    return for_json_work(spark, data_dir, "archive_files")
 
 
 def _archive(spark: SparkSession, data_dir: str) -> jobs.Archive:
@@ -24,6 +23,11 @@ def load_archive_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.load_table(_files(spark, data_dir), scratch_folder(spark)).table
 
 
+def archive_fault_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unreadable file and stray element that the archive's jobs pass over."""
+    return archive_faults(_files(spark, data_dir))
+
+
 def archive_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record, flagged if its coin id was probably seen earlier in the archive."""
     return jobs.report_duplicates(_archive(spark, data_dir), scratch_folder(spark)).table

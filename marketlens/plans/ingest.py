@@ -9,11 +9,11 @@ from marketlens.operators.messages import decode_messages
 from marketlens.operators.records import line_records, with_fields
 from marketlens.operators.schema_discovery import field_census
 from marketlens.plans import sql_terms as sql
-from marketlens.plans.inputs import landed_topic, observations
+from marketlens.plans.inputs import for_json_work, landed_topic, observations
 from marketlens.schemas import MESSAGE_KEY, QUOTE, record_fields
 from marketlens.sources.json_arrays import read_json_arrays, write_json_arrays
 from marketlens.sources.scratch import scratch_folder
-from marketlens.sources.tables import read_table, table_path
+from marketlens.sources.tables import table_path
 from marketlens.sources.topics import FolderTopic
 from marketlens.streaming.archiver import archiver
 from marketlens.streaming.producer import publish
@@ -36,13 +36,13 @@ def publish_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_response_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every response element that the producer skips, from the quarantine table."""
-    landed = read_table(spark, data_dir, "api_responses")
+    landed = for_json_work(spark, data_dir, "api_responses")
     return ingest.quarantine_rejected(landed, scratch_folder(spark)).table
 
 
 def poll_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each poll's response could be parsed, and how many records it yielded or lost."""
-    return responses.poll_outcomes(read_table(spark, data_dir, "api_responses"))
+    return responses.poll_outcomes(for_json_work(spark, data_dir, "api_responses"))
 
 
 POLL_OUTCOMES_SQL = f"""
@@ -63,13 +63,14 @@ FROM polls
 def encode_observation_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed history replayed as keyed JSON messages."""
     topic = FolderTopic(scratch_folder(spark))
-    ingest.replay_observations(observations(spark, data_dir), topic)
-    return _as_text(topic.published(spark)).select(F.col("msg_offset").alias("seq"), "msg_key", "msg_value")
+    ingest.replay_observations(for_json_work(spark, data_dir, "observations"), topic)
+    messages = _as_text(topic.published(spark))
+    return messages.select(F.col("msg_offset").alias("seq"), "msg_key", "msg_value")
 
 
 def decode_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message as a typed record, or with a status that says what is wrong with it."""
-    return decode_messages(read_table(spark, data_dir, "topic_messages"))
+    return decode_messages(for_json_work(spark, data_dir, "topic_messages"))
 
 
 DECODE_TOPIC_MESSAGES_SQL = f"""
@@ -122,7 +123,7 @@ FROM observations
 def load_record_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """A JSON-lines export under a declared schema with nested fields, with corrupt lines marked."""
     schema = record_fields(*QUOTE.names, "roi", "tags")
-    return line_records(read_table(spark, data_dir, "record_lines"), schema).select(
+    return line_records(for_json_work(spark, data_dir, "record_lines"), schema).select(
         "line_id",
         "corrupt",
         *QUOTE.names,
@@ -145,4 +146,4 @@ FROM (
 
 def infer_record_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field path in a JSON-lines export, with the kinds of value it holds and how often."""
-    return field_census(read_table(spark, data_dir, "record_lines"))
+    return field_census(for_json_work(spark, data_dir, "record_lines"))

@@ -1,18 +1,25 @@
 """The inputs that several queries share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators.cleaning import complete_rows
-from marketlens.sources.tables import read_table, table_path
+from marketlens.sources.tables import read_table, spread, table_path
 from marketlens.sources.topics import FolderTopic
 
 
-def observations(spark: SparkSession, data_dir: str, complete_in: tuple[str, ...] = ()) -> DataFrame:
+def observations(spark: SparkSession, data_dir: str, complete_in: Sequence[str] = ()) -> DataFrame:
     """The typed history, without the rows that lack a usable value in any of `complete_in`."""
     rows = read_table(spark, data_dir, "observations")
     return complete_rows(rows, complete_in) if complete_in else rows
 
 
+def for_json_work(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A standard table whose every row is about to be parsed from JSON or written as JSON."""
+    return spread(read_table(spark, data_dir, table), table_path(data_dir, table))
+
+
 def landed_topic(data_dir: str) -> FolderTopic:
     """The table of delivered messages, as a topic."""
     return FolderTopic(table_path(data_dir, "topic_messages"))

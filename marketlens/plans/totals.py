@@ -7,7 +7,7 @@ from marketlens.operators.duplicates import without_repeats
 from marketlens.operators.noise import Noise, noised_totals
 from marketlens.operators.totals import totals_by_name
 from marketlens.plans import sql_terms as sql
-from marketlens.plans.inputs import observations
+from marketlens.plans.inputs import for_json_work, observations
 from marketlens.schemas import TOTAL_COLUMNS
 from marketlens.sources.scratch import scratch_folder
 from marketlens.sources.tables import read_table
@@ -45,7 +45,7 @@ def noised_totals_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def total_market_cap_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals of a JSON-lines export, from the tab-separated lines that they were written as."""
-    lines = read_table(spark, data_dir, "record_lines")
+    lines = for_json_work(spark, data_dir, "record_lines")
     return jobs.total_json_lines(lines, scratch_folder(spark)).written
 
 

@@ -10,6 +10,10 @@ from pyspark.sql.types import StructType
 from marketlens.schemas import TABLES
 from marketlens.sources import filesystem
 
+# For each core, a file of JSON is worth dealing out above the first size. From the second size on,
+# it has enough row groups for Spark to split it.
+_DEALT_BYTES = (64 << 10, 16 << 20)
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a standard table lies in a data folder, as one file or a folder of files."""
@@ -35,8 +39,24 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options
     return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
-    """A few rows as part of the plan itself, which reading them needs no Python worker for."""
+def spread(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out the rows of one small file, which would leave all its JSON work to one task.
+
+    Rows from a folder or a large file stay as they are, so nothing large is ever shuffled.
+    """
+    spark = rows.sparkSession
+    if not filesystem.is_file(spark, path):
+        return rows
+    size, cores = filesystem.size(spark, path), spark.sparkContext.defaultParallelism
+    least, most = _DEALT_BYTES
+    tasks = min(cores, size // least)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * most else rows
+
+
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
+    """A few rows as part of the plan itself, so that reading them needs no Python worker."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     named = [dict(zip(schema.names, row)) for row in rows]

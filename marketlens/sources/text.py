@@ -1,23 +1,29 @@
-"""Line-oriented files: JSON lines, and tab-separated pairs of a name and a number."""
+"""Text files of lines, and tab-separated pairs of a name and a number."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import as_column, parse_number
-from marketlens.sources.versions import current_path, replace_table
+from marketlens.sources.scratch import measured
+from marketlens.sources.versions import VersionedFolder, current_path
 
 # Only a line feed ends a line. By default Spark would also split at a lone carriage return.
 _LINE_END = "\n"
 
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
+# Files of pairs stay small enough to be read in one piece.
+_FILE_LINES = 2_000_000
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the text files at `path`, in the column `line`."""
+    """The lines of the text files at `path` as `line`, without a file's byte order mark."""
     return spark.read.text(current_path(spark, path), lineSep=_LINE_END).toDF("line")
 
 
 def fits_on_a_line(name: Column | str) -> Column:
     """True for names that a pair line can carry. The format has no quoting or escaping."""
-    return as_column(name).rlike(r"\A[^\t\r\n]+\z")
+    return as_column(name).rlike(r"\A[^\t\r\n]++\z")
 
 
 def write_pairs(df: DataFrame, name: str, number: str, path: str) -> DataFrame:
@@ -25,9 +31,17 @@ def write_pairs(df: DataFrame, name: str, number: str, path: str) -> DataFrame:
 
     Every name must pass `fits_on_a_line`. A null number leaves nothing after the tab.
     """
+    spark = df.sparkSession
     line = F.concat(name, F.lit("\t"), F.coalesce(F.col(number).cast("string"), F.lit("")))
-    written = replace_table(df.select(line.alias("line")), path, "text", lineSep=_LINE_END)
-    return _split_pairs(written.table, name, number)
+    rows, found = measured(df, marks=F.count_if(F.col(name).startswith(_BYTE_ORDER_MARK)))
+    with VersionedFolder(spark, path).new_version() as target:
+        rows.select(line).write.option("maxRecordsPerFile", _FILE_LINES).text(target)
+    if not found.get["marks"]:
+        return read_pairs(spark, target, name, number)
+    # Spark's line reader would strip the mark from a name that happens to start a file.
+    files = spark.read.text(target, wholetext=True)
+    lines = files.select(F.explode(F.split("value", _LINE_END)).alias("line"))
+    return _split_pairs(lines.where(F.col("line") != ""), name, number)
 
 
 def read_pairs(spark: SparkSession, path: str, name: str, number: str) -> DataFrame:

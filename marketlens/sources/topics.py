@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlens.schemas import TOPIC_MESSAGES
 from marketlens.sources import filesystem
-from marketlens.sources.tables import stream_parquet
+from marketlens.sources.tables import spread, stream_parquet
 from marketlens.sources.versions import VersionedFolder
 
 # Kafka's name for each message column.
@@ -69,7 +69,7 @@ class FolderTopic:
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """Deliveries from the query's saved position, or else from the earliest."""
         options = {"recursiveFileLookup": "true", **self.options}
-        return stream_parquet(spark, self.path, TOPIC_MESSAGES, **options)
+        return spread(stream_parquet(spark, self.path, TOPIC_MESSAGES, **options), self.path)
 
     def publish(self, messages: DataFrame, sender: str, batch_id: int | None = None) -> bool:
         """Add the messages as a batch, by default the sender's next. False if it was there."""

@@ -117,3 +117,7 @@ def assert_laplace(draws: Sequence[float], scale: float = 1.0) -> None:
         error = 5 * scale / math.sqrt(len(draws))
         assert abs(sum(draws) / len(draws)) < error * math.sqrt(2)
         assert abs(sum(map(abs, draws)) / len(draws) - scale) < error
+
+
+def assert_adds_up(terms: Sequence[float], total: float) -> None:
+    assert abs(math.fsum(terms) - total) <= 1e-9 * max(map(abs, terms)), (terms, total)
