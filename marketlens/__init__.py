@@ -1,12 +1,12 @@
 """Spark jobs that ingest, archive, analyse and chart coin-market snapshots.
 
-The package is layered, each layer using only those above it:
+The package is layered, each layer using only `schemas`, `settings` and those above it:
 
-- ``functions``: column expressions.
-- ``sources``: reading and writing tables, archives, topics and scratch data.
-- ``operators``: functions from DataFrame to DataFrame.
-- ``streaming`` and ``jobs``: runnable work, with inputs and outputs named by the caller.
-- ``plans``: ready-made queries over a folder of the standard tables.
+- `functions`: column expressions.
+- `sources`: reading and writing tables, archives, topics and scratch data.
+- `operators`: functions from DataFrame to DataFrame.
+- `streaming` and `jobs`: runnable work, with inputs and outputs named by the caller.
+- `plans`: ready-made queries over a folder of the standard tables.
 """
 
 import sys

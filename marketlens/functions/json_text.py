@@ -23,8 +23,12 @@ from marketlens.functions.numbers import as_column, finite_or_null, parse_finite
 # The first character of a JSON value tells its kind. Any other starts a number.
 _KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
-# In valid JSON, a key or a scalar.
-_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[^\s"\[\]{},:]++'
+# In valid JSON: what stands between a string's quotes, and any key or scalar.
+_IN_QUOTES = r'(?:[^"\\]++|\\.)*+'
+_TOKEN = rf'"{_IN_QUOTES}"|[-+.\w]++'
+
+# Valid JSON has no raw control characters, so this one is free to mark places in it.
+_MARK = "\x01"
 
 # Spark's parser stops after the first value and ignores what follows. Text is therefore parsed as
 # the first element of an array, and is one whole value only if this marker comes out second.
@@ -105,9 +109,11 @@ def is_object(element: Column | str) -> Column:
     return as_column(element).startswith("{")
 
 
-def has_key(text: Column | str, key: str) -> Column:
-    """True for an object with this top-level key, even if the key's value is null."""
-    return F.coalesce(F.array_contains(F.json_object_keys(text), key), F.lit(False))
+def has_key(element: Column | str, key: str) -> Column:
+    """True for those of `elements` that are objects with this top-level key, even a null one."""
+    comes_first = as_column(element).startswith(f'{{"{key}":')
+    is_listed = F.array_contains(F.json_object_keys(element), key)
+    return F.coalesce(comes_first | is_listed, F.lit(False))
 
 
 def replace_number(record: Column | str, key: str, number: Column) -> Column:
@@ -134,10 +140,18 @@ def replace_number(record: Column | str, key: str, number: Column) -> Column:
     return _once(F.split(record, rf'"{key}"\s*+:\s*+(?:{_TOKEN})?'), replaced)
 
 
+def outline(text: Column | str) -> Column:
+    """Valid JSON with its keys as they are, but each string emptied and each number made 0."""
+    key_or_value = rf'("{_IN_QUOTES}"\s*+:)|("){_IN_QUOTES}(")|[-0-9][-+.\w]*+'
+    marked = F.regexp_replace(text, key_or_value, f"$1$2$3{_MARK}")
+    # A mark that follows no key and no string is what remains of a number.
+    return _replace_each(marked, {f":{_MARK}": ":", f'"{_MARK}': '"', _MARK: "0"})
+
+
 def with_member(record: Column, key: str, value: Column | str) -> Column:
     """A compact, non-empty object with valid JSON text added under `key`, all on one line."""
     # In valid JSON a raw line break can only be white space between tokens.
-    one_line = F.replace(F.replace(value, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    one_line = _replace_each(value, {"\n": " ", "\r": " "})
     return F.concat(F.left(record, F.length(record) - 1), F.lit(f',"{key}":'), one_line, F.lit("}"))
 
 
@@ -164,8 +178,9 @@ def numbers_as_text(declared: DataType) -> DataType:
             values = numbers_as_text(declared.valueType)
             return MapType(declared.keyType, values, declared.valueContainsNull)
         case StructType():
-            fields = [StructField(f.name, numbers_as_text(f.dataType), f.nullable) for f in declared]
-            return StructType(fields)
+            return StructType(
+                [StructField(f.name, numbers_as_text(f.dataType), f.nullable) for f in declared]
+            )
     return declared
 
 
@@ -223,13 +238,16 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
+def _replace_each(text: Column | str, replacements: dict[str, str]) -> Column:
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
 def _quote_tokens(text: Column | str) -> Column:
     """Valid JSON with each key and scalar turned into a string that holds its own spelling."""
-    # Valid JSON has no raw control characters, so one can stand in for the new quotes.
-    fenced = F.regexp_replace(text, _TOKEN, "\x01$0\x01")
-    for old, new in (("\\", "\\\\"), ('"', '\\"'), ("\x01", '"')):
-        fenced = F.replace(fenced, F.lit(old), F.lit(new))
-    return fenced
+    marked = F.regexp_replace(text, _TOKEN, f"{_MARK}$0{_MARK}")
+    return _replace_each(marked, {"\\": "\\\\", '"': '\\"', _MARK: '"'})
 
 
 def _unquote_tokens(value: Column) -> Column:

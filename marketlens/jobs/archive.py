@@ -201,7 +201,7 @@ def summarise_ids(archive: Archive, output: str, empty: BloomFilter = BloomFilte
 
 
 def probe_ids(observations: DataFrame, summary: str) -> DataFrame:
-    """Each observed id's number of `records`, and whether the saved summary has probably seen it."""
+    """Each observed id's number of `records`, and whether the saved summary probably has it."""
     spark = observations.sparkSession
     ids = observations.dropna(subset=["id"]).groupBy("id").agg(F.count("*").alias("records"))
     return BloomFilter.load(spark, current_path(spark, summary)).probe(ids, "probably_archived")

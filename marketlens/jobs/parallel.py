@@ -10,10 +10,11 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 
-def side_by_side(spark: SparkSession, steps: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
+def side_by_side(
+    spark: SparkSession, steps: Mapping[str, Callable[[], Result]]
+) -> dict[str, Result]:
     """Submit all steps at once, so that one's short stages don't leave the cluster idle."""
+    in_this_job = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(steps)) as pool:
-        started = {
-            name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()
-        }
+        started = {name: pool.submit(in_this_job(step)) for name, step in steps.items()}
     return {name: step.result() for name, step in started.items()}

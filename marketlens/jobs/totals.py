@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 
 
 class Totals(NamedTuple):
-    """The totals with their numbers of `records`, their lines as read back, and the lines rejected."""
+    """The totals with their `records`, their lines as read back, and the lines rejected."""
 
     table: DataFrame
     written: DataFrame

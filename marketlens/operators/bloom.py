@@ -83,7 +83,7 @@ class BloomFilter:
     table: DataFrame | None = None
 
     def add(self, ids: DataFrame, count: int | None = None) -> "BloomFilter":
-        """A filter that also holds the distinct non-null values of `id`, of which there are `count`."""
+        """A filter that also holds the `count` values of `id`, all distinct and not null."""
         if count is None:
             ids, size = checkpoint_measured(ids.select("id"), count=F.count("*"))
             count = size["count"]

@@ -60,7 +60,7 @@ def row_shares(clean: DataFrame) -> DataFrame:
 
 
 def top_scaled(clean: DataFrame, size: int = TOP_ROWS) -> DataFrame:
-    """The rows with the largest caps, with each compared metric scaled by its maximum among them."""
+    """The rows with the largest caps, each compared metric scaled by its maximum among them."""
     chosen = Window.partitionBy()
     scaled = [F.try_divide(metric, F.max(metric).over(chosen)) for metric in COMPARED]
     return top_rows(clean, CAP, ["seq"], size).withColumns(dict(zip(SCALED, scaled)))
@@ -74,7 +74,7 @@ def top_coins(clean: DataFrame, size: int = TOP_ROWS) -> DataFrame:
 
 
 def radar_profiles(clean: DataFrame, size: int = TOP_ROWS) -> DataFrame:
-    """An outline for each of the rows with the largest caps, closed by repeating its first vertex."""
+    """The outlines of the rows with the largest caps, each closed by repeating its start."""
     spokes = [
         F.struct(
             F.lit(metric).alias("metric"),

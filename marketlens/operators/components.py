@@ -21,14 +21,17 @@ CHUNK_EDGES = 500_000
 
 
 def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
-    """Give each `node` of the edges, which are two bigint columns, a label for its `component`.
+    """Give each `node` of the edges a label for its `component`.
 
-    The first pass keeps the partitioning of `edges`, so bring neighbouring edges together first.
+    The last two columns are an edge's bigint ends. Edges that agree in the first column are merged
+    in one task, so put a column in front that neighbouring edges share, if there is one.
     """
-    passes = []
+    passes, edges = [], edges.repartition(edges.columns[0])
     while True:
-        contract = partial(_contract, chunk_edges=chunk_edges, attempt=len(passes))
-        roots = edges.mapInArrow(contract, "node bigint, root bigint")
+        # A retried task must cut the same chunks, as part of its earlier output may be in use.
+        ends = edges.sortWithinPartitions(edges.columns).select(edges.columns[-2:])
+        merge = partial(_merge_chunks, chunk_edges=chunk_edges, attempt=len(passes))
+        roots = ends.mapInArrow(merge, "node bigint, root bigint")
         # A node has one row for each chunk that saw it.
         of_node = Window.partitionBy("node").orderBy("root")
         labelled = roots.withColumns(
@@ -49,7 +52,7 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     return labels
 
 
-def _contract(
+def _merge_chunks(
     batches: Iterator[pa.RecordBatch], chunk_edges: int, attempt: int
 ) -> Iterator[pa.RecordBatch]:
     chunk = []

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.hashing import salt
 from marketlens.functions.numbers import is_finite
-from marketlens.operators.skew import Summary, task_count
+from marketlens.operators.skew import Summary
+from marketlens.settings import task_count
 from marketlens.sources.tables import small_table
 
 
@@ -51,7 +52,7 @@ def density(
     first, so that the number of kernels to evaluate hardly grows with the rows.
     """
     values = df.select(F.col(value).alias("value"), F.lit(1).alias("weight"))
-    shape = _shapes(values, [], grid).first()
+    shape = _shapes(values, [], grid).where("varies").first()
     if shape is None:
         return small_table(df.sparkSession, [], _CURVE_SCHEMA)
     if approximate:
@@ -68,14 +69,14 @@ def density_by(
 ) -> DataFrame:
     """Like `density` for each non-null group, which has its own grid, bandwidth and peak."""
     values = df.select(group, *key, F.col(value).alias("value"), F.lit(1).alias("weight"))
-    sizes = values.groupBy(group).agg(F.count("*").alias("records"))
-    shaped = Summary(_shapes(values, [group], grid), [group], sizes).attach(values, key)
+    shaped = Summary(_shapes(values, [group], grid), [group]).attach(values, key).where("varies")
     # Keeping a slice in one task lets its terms be summed there, and large groups still spread out.
     piece = salt(key, F.ceil(F.col("records") / _SLICE_ROWS), "slice")
     return _curves(shaped.repartition(task_count(df.sparkSession), group, piece), [group], grid)
 
 
 def _shapes(values: DataFrame, by: Sequence[str], grid: Grid) -> DataFrame:
+    """Each group's shape, and whether it `varies` enough to have a curve."""
     if grid.points < 2:
         raise ValueError("a grid needs at least two points")
     statistics = values.groupBy(*by).agg(
@@ -88,7 +89,8 @@ def _shapes(values: DataFrame, by: Sequence[str], grid: Grid) -> DataFrame:
     start = F.col("low") - margin
     step = (F.col("high") + margin - start) / (grid.points - 1)
     varies = (F.col("low") < F.col("high")) & (F.col("bandwidth") > 0) & is_finite(step)
-    return statistics.where(varies).withColumns({"start": start, "step": step}).select(*by, *_SHAPE)
+    shaped = statistics.withColumns({"start": start, "step": step, "varies": varies})
+    return shaped.select(*by, *_SHAPE, "varies")
 
 
 def _position(point: Column) -> Column:

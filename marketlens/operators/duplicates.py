@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators import bloom
-from marketlens.operators.skew import Summary
+from marketlens.operators.skew import Summary, broadcast_if_small
 from marketlens.sources.scratch import checkpoint_measured
 
 
@@ -48,7 +48,8 @@ def probable_duplicates(
     on_arrival = firsts.withColumn("block", bloom.block_of(blocks)).withColumns(
         {word: F.bit_or(bit).over(earlier) for word, bit in bloom.bits_of().items()}
     )
-    return flag_all_but(df, on_arrival.where(~bloom.all_bits_set()), key)
+    new_rows = on_arrival.where(~bloom.all_bits_set()).select(*key)
+    return flag_all_but(df, broadcast_if_small(new_rows), key)
 
 
 def exact_duplicates(df: DataFrame, seq: str = "seq") -> DataFrame:

@@ -35,7 +35,7 @@ def histogram(df: DataFrame, value: str, bins: int = BINS) -> DataFrame:
         reaches = (higher < bins) & (edge(higher) <= F.col(value))
         placed = placed.withColumn("bin", F.when(reaches, higher).otherwise(F.col("bin")))
 
-    every_bin = df.sparkSession.range(bins, numPartitions=1).select(F.col("id").cast("int"), F.lit(0))
+    every_bin = small_table(df.sparkSession, [(n, 0) for n in range(bins)], "bin int, records int")
     tallies = placed.select("bin", F.lit(1).alias("records")).union(every_bin)
     counts = tallies.groupBy("bin").agg(F.sum("records").alias("records"))
     upper = F.when(F.col("bin") == bins - 1, high).otherwise(edge(F.col("bin") + 1))

@@ -9,7 +9,7 @@ import numpy as np
 
 
 def norms(offsets: np.ndarray) -> np.ndarray:
-    """Euclidean lengths along the last axis, rounded exactly as the column expression rounds."""
+    """Euclidean lengths along the last axis."""
     return np.sqrt(offsets[..., 0] * offsets[..., 0] + offsets[..., 1] * offsets[..., 1])
 
 
@@ -30,7 +30,7 @@ class Boxes:
     high: np.ndarray
 
     def within(self, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each pair of a point's index and a leaf whose box is no farther than the point's reach."""
+        """Each pair of a point's index and a leaf whose box lies within the point's reach."""
         index, node = np.arange(len(points)), np.ones(len(points), dtype=np.int64)
         for _ in range(self.depth):
             index, node = np.repeat(index, 2), (2 * node[:, None] + [0, 1]).ravel()
@@ -42,7 +42,7 @@ class Boxes:
 
 @dataclass(frozen=True)
 class KdTree:
-    """The splits of a tree: each inner node's axis, and the point at which its right half starts."""
+    """A tree's splits: each inner node's axis, and the point at which its right half starts."""
 
     depth: int
     axis: np.ndarray

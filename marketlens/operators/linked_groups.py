@@ -18,7 +18,7 @@ from marketlens.schemas import SIMILARITY_AXES
 from marketlens.sources.scratch import checkpoint, checkpoint_measured
 
 _CORNER = ("corner_x", "corner_y")
-_LINK = ("cell_a", "cell_b", "district")
+_LINK = ("district", "cell_a", "cell_b")
 
 # Links are first merged within square districts this many cells wide.
 _DISTRICT_CELLS = 256
@@ -45,8 +45,7 @@ def linked_groups(
         )
     )
 
-    links = _links(placed, cells, side, radius).repartition("district").select("cell_a", "cell_b")
-    labels = connected_components(links).toDF("cell", "component")
+    labels = connected_components(_links(placed, cells, side, radius)).toDF("cell", "component")
     # Most points are alone, and need no place in the summaries.
     labelled = cells.drop("box").join(labels, "cell", "left")
     shared = labelled.where(F.col("component").isNotNull() | (F.col("records") > 1))
@@ -162,7 +161,8 @@ def _witnessed(contenders: DataFrame, radius: float) -> DataFrame:
 
 def _compared(contenders: DataFrame, radius: float) -> DataFrame:
     """The links shown by any two contenders."""
-    points = checkpoint(contenders.select(F.struct(*_LINK).alias("link"), "end", "x", "y").distinct())
+    link = F.struct(*_LINK).alias("link")
+    points = checkpoint(contenders.select(link, "end", "x", "y").distinct())
     a, b = (
         points.where(F.col("end") == end).drop("end").toDF("link", f"x_{end}", f"y_{end}")
         for end in "ab"

@@ -18,8 +18,9 @@ from marketlens.functions.hashing import salt
 from marketlens.operators.cleaning import complete_rows
 from marketlens.operators.kd_tree import Boxes, KdTree, norms
 from marketlens.operators.ranking import first_per_group, latest_per_id
-from marketlens.operators.skew import Summary, task_count
+from marketlens.operators.skew import Summary
 from marketlens.schemas import SIMILARITY_AXES
+from marketlens.settings import task_count
 from marketlens.sources.scratch import checkpoint, checkpoint_measured
 
 NEIGHBOURS = 5
@@ -45,7 +46,8 @@ def nearest_coins(observations: DataFrame, count: int = NEIGHBOURS) -> DataFrame
         **{axis: F.max(axis) for axis in SIMILARITY_AXES},
     )
     scaled = [F.col(axis) / (maxima[axis] or 1.0) for axis in SIMILARITY_AXES]
-    return nearest_neighbours(latest.select("id", "seq", *scaled).toDF("id", "seq", "x", "y"), count)
+    points = latest.select("id", "seq", *scaled).toDF("id", "seq", "x", "y")
+    return nearest_neighbours(points, count)
 
 
 def nearest_neighbours(
@@ -151,8 +153,8 @@ def _plan_visits(sites: pa.Table, boxes: Boxes, wanted: int) -> pa.Table:
 
 def _search(visitors: pa.Table, hosts: pa.Table, wanted: int) -> pa.Table:
     """Each visitor's nearest sites among the hosts, and perhaps a few more."""
-    region, points, sites = _Region(hosts, wanted), _coordinates(visitors), np.asarray(hosts["site"])
-    limits = np.asarray(visitors["reach"])
+    region, sites = _Region(hosts, wanted), np.asarray(hosts["site"])
+    points, limits = _coordinates(visitors), np.asarray(visitors["reach"])
     matches = [np.empty((2, 0), dtype=np.int64)]
     for group in _slices(len(points), _VISITORS_AT_ONCE):
         reach = np.minimum(limits[group], region.reach(points[group]))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators.ranking import with_position
-from marketlens.operators.skew import Summary
+from marketlens.operators.skew import Summary, broadcast_if_small
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 
@@ -48,12 +48,13 @@ def _from_ranges(
     values: DataFrame, group: str, key: Sequence[str], levels: Mapping[str, float]
 ) -> DataFrame:
     ordered = with_position(values, [group, "value", *key])
-    spans = ordered.groupBy(group).agg(F.count("*").alias("records"), F.min("position").alias("first"))
+    spans = ordered.groupBy(group).agg(
+        F.count("*").alias("records"), F.min("position").alias("first")
+    )
     ranks = [rounded(_rank(level)) for level in levels.values() for rounded in (F.floor, F.ceil)]
     wanted = spans.withColumn("rank", F.explode(F.array_distinct(F.array(*ranks))))
-    found = wanted.withColumn("position", F.col("first") + F.col("rank")).join(
-        ordered.select("position", "value"), "position"
-    )
+    wanted = wanted.withColumn("position", F.col("first") + F.col("rank"))
+    found = ordered.select("position", "value").join(broadcast_if_small(wanted), "position")
     # At most two values for each level.
     by_rank = F.map_from_entries(F.collect_list(F.struct("rank", "value")))
     groups = found.groupBy(group, "records").agg(by_rank.alias("by_rank"))
@@ -65,7 +66,9 @@ def _rank(level: float) -> Column:
     return level * (F.col("records") - 1)
 
 
-def _interpolated(levels: Mapping[str, float], value_at: Callable[[Column], Column]) -> list[Column]:
+def _interpolated(
+    levels: Mapping[str, float], value_at: Callable[[Column], Column]
+) -> list[Column]:
     def quantile(rank: Column) -> Column:
         below, above = value_at(F.floor(rank)), value_at(F.ceil(rank))
         return below + (above - below) * (rank - F.floor(rank))
@@ -80,7 +83,7 @@ def approximate_quantiles_by(
     levels: Mapping[str, float] = QUARTILES,
     rank_error: float = 0.0005,
 ) -> DataFrame:
-    """Like `quantiles_by` in one pass, from a sketch that errs by `rank_error` of a group's size."""
+    """Like `quantiles_by` in one pass, from a sketch that errs by `rank_error` of the ranks."""
     sketch = F.percentile_approx(value, list(levels.values()), round(1 / rank_error))
     groups = df.where(F.col(group).isNotNull()).groupBy(group)
     sketched = groups.agg(F.count("*").alias("records"), sketch.alias("found"))

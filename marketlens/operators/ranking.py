@@ -24,6 +24,19 @@ def top_rows(df: DataFrame, by: str, key: Sequence[str], size: int = TOP_ROWS) -
     return df.orderBy(*order).limit(size).withColumn("place", place)
 
 
+def top_distinct_rows(
+    df: DataFrame, by: str, key: Sequence[str], size: int = TOP_ROWS
+) -> DataFrame:
+    """Like `top_rows` where rows with equal keys are copies, which take only one place.
+
+    Each task picks its own leaders first, so that only those are shuffled to find the copies.
+    """
+    in_task = F.dense_rank().over(Window.partitionBy("_task").orderBy(F.desc(by), *key))
+    ranked = df.withColumn("_task", F.spark_partition_id()).withColumn("_rank", in_task)
+    leaders = ranked.where(F.col("_rank") <= size).select(df.columns).distinct()
+    return top_rows(leaders, by, key, size)
+
+
 def first_per_group(
     df: DataFrame, group: Sequence[str], order: Sequence[Column | str], size: int
 ) -> DataFrame:

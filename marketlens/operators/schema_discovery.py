@@ -8,11 +8,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions import json_text
+from marketlens.schemas import record_fields
+
 _KINDS = {
     dict: "object",
     list: "array",
     str: "string",
-    float: "number",
+    int: "number",
     bool: "boolean",
     type(None): "null",
 }
@@ -22,52 +25,44 @@ def field_census(lines: DataFrame) -> DataFrame:
     """For each `path` and `kind` of value in JSON lines, count `occurrences` and `records`.
 
     Paths look like `roi.times` and `tags[]`. Lines that are not JSON objects are ignored. Records
-    nest to any depth, which no column expression can follow, so each Arrow batch is walked in
-    Python. Only the batch's counts are shuffled.
+    nest to any depth, which no column expression can follow. But most differ only in their values,
+    so they are counted by outline first, and only the distinct outlines are walked in Python.
     """
-    partial_counts = lines.select(F.col("line").cast("binary")).mapInArrow(
+    objects = lines.where(json_text.parse_object("line", record_fields()).isNotNull())
+    outlines = objects.groupBy(json_text.outline("line").alias("outline")).count()
+    counts = outlines.mapInArrow(
         _count_fields, "path string, kind string, occurrences bigint, records bigint"
     )
-    return partial_counts.groupBy("path", "kind").agg(
+    return counts.groupBy("path", "kind").agg(
         F.sum("occurrences").alias("occurrences"), F.sum("records").alias("records")
     )
 
 
 def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    decoder = json.JSONDecoder(parse_int=float, parse_constant=_refuse)
     for batch in batches:
         occurrences, records = Counter(), Counter()
-        for line in batch.column(0).drop_null().to_pylist():
-            try:
-                record = decoder.decode(line.decode())
-            except (ValueError, RecursionError):
-                continue
-            if isinstance(record, dict):
-                found = _fields(record)
-                occurrences.update(found)
-                records.update(set(found))
-        if occurrences:
+        for row in batch.to_pylist():
+            for field, times in Counter(_fields(json.loads(row["outline"]))).items():
+                occurrences[field] += times * row["count"]
+                records[field] += row["count"]
+        if records:
             yield pa.record_batch(
                 {
-                    "path": [path.encode(errors="replace").decode() for path, _ in occurrences],
-                    "kind": [_KINDS[kind] for _, kind in occurrences],
-                    "occurrences": list(occurrences.values()),
-                    "records": [records[field] for field in occurrences],
+                    # A key may hold half a surrogate pair, which UTF-8 can't.
+                    "path": [path.encode(errors="replace").decode() for path, _ in records],
+                    "kind": [kind for _, kind in records],
+                    "occurrences": [occurrences[field] for field in records],
+                    "records": list(records.values()),
                 }
             )
 
 
-def _refuse(constant: str):
-    raise ValueError(f"{constant} is not strict JSON")
-
-
-def _fields(record: dict) -> list[tuple[str, type]]:
-    found, pending = [], list(record.items())
+def _fields(record: dict) -> Iterator[tuple[str, str]]:
+    pending = list(record.items())
     while pending:
         path, value = pending.pop()
-        found.append((path, type(value)))
+        yield path, _KINDS[type(value)]
         if isinstance(value, dict):
             pending.extend((f"{path}.{key}", child) for key, child in value.items())
         elif isinstance(value, list):
             pending.extend((f"{path}[]", child) for child in value)
-    return found

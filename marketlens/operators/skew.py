@@ -1,14 +1,14 @@
 """Joins that stay spread out when one key holds a large share of the rows."""
 
 import math
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from marketlens.functions.hashing import salt
+from marketlens.settings import broadcast_limit, task_count
 from marketlens.sources.scratch import checkpoint_measured
 
 # One tile of a many-to-many join pairs up about this many rows from each side.
@@ -18,22 +18,6 @@ TILE_ROWS = 1024
 _SAMPLED_PER_TILE = 16
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to give a step whose work is much larger than its input.
-
-    Adaptive execution sizes tasks by their input, so such a step must ask for a number.
-    """
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative if broadcasting is off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
-
-
 class Summary:
     """A table with at most one row per key, computed once so that it can be joined back to rows.
 
@@ -54,9 +38,13 @@ class Summary:
     def is_empty(self) -> bool:
         return self.bytes == 0
 
+    @property
+    def is_small(self) -> bool:
+        return self.bytes <= broadcast_limit(self.table.sparkSession)
+
     def attach(self, rows: DataFrame, row_key: Sequence[str], how: str = "inner") -> DataFrame:
         """Join each row to the summary of its key. `row_key` tells the rows of a key apart."""
-        if self.bytes <= broadcast_limit(rows.sparkSession):
+        if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
         hot = self._hot_keys()
 
@@ -78,6 +66,12 @@ class Summary:
         return by_hash.agg(F.ceil(F.sum("records") / share).alias("_salts"))
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """The table, computed once and measured, for a join on a key that can't be hot."""
+    measured = Summary(table, [])
+    return F.broadcast(measured.table) if measured.is_small else measured.table
+
+
 def _bytes(value: Column, data_type: DataType) -> Column:
     word = F.lit(8).cast("bigint")
     match data_type:

@@ -125,7 +125,7 @@ FROM ({sql.MESSAGES}) WHERE {sql.IS_CLEAN}
 
 
 def stream_score_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each message's market cap as predicted by a forest that was trained on the history and saved."""
+    """Each message's market cap as predicted by a saved forest that learned from the history."""
     folder = scratch_folder(spark)
     train_and_save(observations(spark, data_dir), f"{folder}/model")
     table = feeds.scored_feed(spark, landed_topic(data_dir), folder, f"{folder}/model")

@@ -9,13 +9,11 @@ from pyspark.sql.types import StructType
 
 from marketlens.functions.hashing import salt
 from marketlens.functions.json_text import to_strict_json
+from marketlens.settings import task_count
 from marketlens.sources.versions import VersionedFolder, current_path
 
 # An array can't be split between tasks, so files stay small enough to parse in one piece.
-FILE_RECORDS = 16_000
-
-# A task holds the text of its files in memory. Very large exports give it up to this many.
-_FILES_PER_TASK = 16
+FILE_RECORDS = 4000
 
 
 def read_array_files(spark: SparkSession, path: str) -> DataFrame:
@@ -47,9 +45,9 @@ def write_json_arrays(
     if rows == 0:
         return 0
     files = math.ceil(rows / file_records)
-    tasks = max(math.ceil(files / _FILES_PER_TASK), min(files, spark.sparkContext.defaultParallelism))
     # The rows are shuffled while they are compact, and spelled out afterwards.
-    dealt = df.withColumn("_file", salt(key, files, "file").cast("int")).repartitionById(tasks, "_file")
+    numbered = df.withColumn("_file", salt(key, files, "file").cast("int"))
+    dealt = numbered.repartitionById(min(files, task_count(spark)), "_file")
     objects = F.concat_ws(",\n", F.collect_list(to_strict_json(df.schema, indented=True)))
     body = F.concat(F.lit("[\n  "), F.replace(objects, F.lit("\n"), F.lit("\n  ")), F.lit("\n]"))
     bodies = dealt.groupBy("_file").agg(body).drop("_file")

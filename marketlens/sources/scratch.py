@@ -5,7 +5,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from marketlens.sources.filesystem import OwnFolder
+from marketlens.sources.filesystem import OwnFolder, qualified
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -14,19 +14,24 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="marketlens-")
-    if context.getCheckpointDir() is None:
+        folder = _folder_until_exit(spark, tempfile.gettempdir())
+    if not f"{in_use}/".startswith(f"{qualified(spark, folder)}/"):
         context.setCheckpointDir(folder)
     return folder
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new empty folder in the shared one, which goes away when the application ends."""
-    folder = OwnFolder(spark, shared_folder(spark), "marketlens")
+    return _folder_until_exit(spark, shared_folder(spark))
+
+
+def _folder_until_exit(spark: SparkSession, parent: str) -> str:
+    folder = OwnFolder(spark, parent, "marketlens")
     folder.create_until_exit()
     return folder.path
 

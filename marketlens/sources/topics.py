@@ -43,6 +43,9 @@ class KafkaTopic:
     options: Mapping[str, str] = field(repr=False)
     redelivers: ClassVar[bool] = False
 
+    def create(self, spark: SparkSession) -> None:
+        """Do nothing, since the broker manages its topics."""
+
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """Each message once, from the query's saved position or else from the earliest."""
         options = {"startingOffsets": "earliest", **self.options, "subscribe": self.name}
@@ -66,6 +69,10 @@ class FolderTopic:
     options: Mapping[str, str] = field(default_factory=dict)
     redelivers: ClassVar[bool] = True
 
+    def create(self, spark: SparkSession) -> None:
+        """Make the folder if it is absent, so that consumers can start before the first message."""
+        filesystem.make_folder(spark, self.path)
+
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """Deliveries from the query's saved position, or else from the earliest."""
         options = {"recursiveFileLookup": "true", **self.options}

@@ -27,15 +27,14 @@ def archiver(spark: SparkSession, topic: Topic, folder: str) -> StreamTable:
     batches = _batches(spark, folder)
 
     def process(batch: DataFrame, batch_id: int) -> dict[str, int] | None:
-        only_new = inbox.receive(batch, batch_id)
         if batches.has(batch_id):
             return None
-        lines, counts = measured(
-            _lines(only_new(batch)),
-            records=F.count_if(F.col("kind") == "records"),
-            quarantined=F.count_if(F.col("kind") == "quarantine"),
-        )
-        with batches.new_version(batch_id) as path:
+        with inbox.receive(batch, batch_id) as only_new, batches.new_version(batch_id) as path:
+            lines, counts = measured(
+                _lines(only_new(batch)),
+                records=F.count_if(F.col("kind") == "records"),
+                quarantined=F.count_if(F.col("kind") == "quarantine"),
+            )
             lines.write.partitionBy("kind").text(path)
         return counts.get
 

@@ -5,7 +5,8 @@ one message to one task, and a watermark would lose or double late messages. Off
 count upwards, so a ledger here keeps one bit for each, 64 to a row.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ _WORD_SHIFT = 6
 # A row without a time counts as later than all others, so its word is never skipped.
 _LAST_INSTANT = 2**63 - 1
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
 
 class Inbox:
     """A stream in which rows with equal keys are copies, and the ledger of the keys seen so far.
@@ -39,19 +42,25 @@ class Inbox:
             schema = self._words(stream).schema
             self._ledger = MergedTable(stream.sparkSession, ledger_path, schema, self._merge)
 
-    def receive(self, batch: DataFrame, batch_id: int) -> Callable[[DataFrame], DataFrame]:
+    @contextmanager
+    def receive(self, batch: DataFrame, batch_id: int) -> Iterator[RowFilter]:
         """Note the batch's keys, and give a function that keeps one row for each new key.
 
         Apply that to the batch, or better to what is left of it after parsing and projection.
         """
         if self._ledger is None:
-            return lambda rows: rows
-        words = self._words(batch)
-        self._ledger.add(words, batch_id)
-        if batch_id == 0:
-            return lambda rows: rows.dropDuplicates(self._key)
-        known = self._known_keys(words, self._ledger.parts_before(batch_id))
-        return lambda rows: rows.dropDuplicates(self._key).join(known, self._key, "anti")
+            yield lambda rows: rows
+        elif batch_id == 0:
+            self._ledger.add(self._words(batch), batch_id)
+            yield lambda rows: rows.dropDuplicates(self._key)
+        else:
+            words = self._words(batch).persist()
+            try:
+                self._ledger.add(words, batch_id)
+                known = self._known_keys(words, self._ledger.parts_before(batch_id))
+                yield lambda rows: rows.dropDuplicates(self._key).join(known, self._key, "anti")
+            finally:
+                words.unpersist()
 
     def _words(self, rows: DataFrame) -> DataFrame:
         number = F.col(self._number)

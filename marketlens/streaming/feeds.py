@@ -28,8 +28,8 @@ def message_feed(
     table = AppendedTable(spark, f"{folder}/table", decode(inbox.stream).schema)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        only_new = inbox.receive(batch, batch_id)
-        table.add(only_new(decode(batch)), batch_id)
+        with inbox.receive(batch, batch_id) as only_new:
+            table.add(only_new(decode(batch)), batch_id)
 
     return StreamTable(inbox.stream, process, folder, table.read)
 

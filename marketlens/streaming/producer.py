@@ -23,19 +23,21 @@ def producer(responses: DataFrame, topic: Topic, folder: str) -> StreamJob:
     Bad input never stops the job. It is counted as `unusable_bodies` and `skipped_elements`,
     beside the `published` messages.
     """
-    sender = filesystem.settled_text(responses.sparkSession, f"{folder}/sender", uuid.uuid4().hex)
+    spark = responses.sparkSession
+    topic.create(spark)
+    sender = filesystem.settled_text(spark, f"{folder}/sender", uuid.uuid4().hex)
     polls = responses.select("poll_id", "fetched_at", "body")
     inbox = Inbox(polls, ["poll_id"], "fetched_at", f"{folder}/ledger")
 
     def process(batch: DataFrame, batch_id: int) -> dict[str, int] | None:
-        only_new = inbox.receive(batch, batch_id)
-        elements, counts = measured(
-            gated_elements(only_new(batch)),
-            published=F.count_if("valid"),
-            skipped_elements=F.count_if(F.col("pos").isNotNull() & ~F.col("valid")),
-            unusable_bodies=F.count_if(~F.col("is_array")),
-        )
-        sent = topic.publish(encode_elements(elements.where("valid")), sender, batch_id)
+        with inbox.receive(batch, batch_id) as only_new:
+            elements, counts = measured(
+                gated_elements(only_new(batch)),
+                published=F.count_if("valid"),
+                skipped_elements=F.count_if(F.col("pos").isNotNull() & ~F.col("valid")),
+                unusable_bodies=F.count_if(~F.col("is_array")),
+            )
+            sent = topic.publish(encode_elements(elements.where("valid")), sender, batch_id)
         return counts.get if sent else None
 
     return StreamJob(inbox.stream, process, folder)

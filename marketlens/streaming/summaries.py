@@ -14,7 +14,7 @@ from marketlens.functions.hashing import trailing_zeros
 from marketlens.operators.cleaning import complete_rows
 from marketlens.operators.distinct import merge_registers
 from marketlens.operators.messages import READABLE, parse_messages, readable_records
-from marketlens.operators.ranking import TOP_ROWS, latest_per_id, top_rows
+from marketlens.operators.ranking import TOP_ROWS, latest_per_id, top_distinct_rows
 from marketlens.operators.sampling import SAMPLE_ROWS, sample
 from marketlens.operators.totals import TOTAL, merge_totals, totals_by_name
 from marketlens.schemas import (
@@ -43,9 +43,9 @@ def running_totals(spark: SparkSession, topic: Topic, folder: str) -> StreamTabl
     table = MergedTable(spark, f"{folder}/table", StructType.fromDDL(_TOTALS), merge_totals)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        only_new = inbox.receive(batch, batch_id)
-        records = only_new(readable_records(batch, record_fields(*TOTAL_COLUMNS)))
-        table.add(totals_by_name(records), batch_id)
+        records = readable_records(batch, record_fields(*TOTAL_COLUMNS))
+        with inbox.receive(batch, batch_id) as only_new:
+            table.add(totals_by_name(only_new(records)), batch_id)
 
     return StreamTable(inbox.stream, process, folder, table.read)
 
@@ -62,10 +62,10 @@ def partition_counts(spark: SparkSession, topic: Topic, folder: str) -> StreamTa
             F.max("last_offset").alias("last_offset"),
         )
 
-    table = MergedTable(spark, f"{folder}/table", StructType.fromDDL(_PARTITION_COUNTS), merge)
+    schema = StructType.fromDDL(_PARTITION_COUNTS)
+    table = MergedTable(spark, f"{folder}/table", schema, merge, small=True)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        only_new = inbox.receive(batch, batch_id)
         deliveries = batch.select(
             "partition_no",
             F.lit(1).alias("deliveries"),
@@ -77,8 +77,9 @@ def partition_counts(spark: SparkSession, topic: Topic, folder: str) -> StreamTa
             F.lit(1).alias("messages"),
             (F.col("status") == READABLE).cast("int").alias("records"),
         )
-        tallies = deliveries.unionByName(only_new(messages), allowMissingColumns=True)
-        table.add(merge(tallies), batch_id)
+        with inbox.receive(batch, batch_id) as only_new:
+            tallies = deliveries.unionByName(only_new(messages), allowMissingColumns=True)
+            table.add(merge(tallies), batch_id)
 
     return StreamTable(inbox.stream, process, folder, table.read)
 
@@ -103,7 +104,7 @@ def running_top(
     records = readable_records(topic.read_stream(spark), record_fields(*CHART_COLUMNS))
 
     def merge(df: DataFrame) -> DataFrame:
-        return top_rows(df.drop("place").distinct(), CAP, MESSAGE_ORDER, size)
+        return top_distinct_rows(df.drop("place"), CAP, MESSAGE_ORDER, size)
 
     return _merged(complete_rows(records, CHART_COLUMNS), merge, folder, small=True)
 

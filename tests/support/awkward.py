@@ -15,14 +15,14 @@ FIRST_ID = 2**33
 START = datetime(2025, 3, 8, 20, tzinfo=UTC)
 
 LABELS = [
-    None, "", " ", "a", "A", " a", "a ", "None", "null", "café", "café", "\U0001f315",
-    'say "hi"', "back\\slash", "a,b", "tab\tbed", "two\nlines", "cr\r", " ", "﻿mark",
+    None, "", " ", "a", "A", " a", "a ", "None", "null", "caf\u00e9", "cafe\u0301", "\U0001f315",
+    'say "hi"', "back\\slash", "a,b", "tab\tbed", "two\nlines", "cr\r", "\u2028", "\ufeffmark",
     '{"id":1}', "Infinity", "x" * 500,
 ]
 ODD_DOUBLES = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -7.25, 1e-8, 3e12]
 ODD_TEXTS = [
     "", " ", " 12 ", "+5", "-.5", "12.", "007", "1.2e+03", "1E-2", "1e", ".", "inf", "-Infinity",
-    "+INF", "NaN", "n/a", "1,000", "1_000", "7d", "1f", "0x1f", "$14.20", "4%", "١٢",
+    "+INF", "NaN", "n/a", "1,000", "1_000", "7d", "1f", "0x1f", "$14.20", "4%", "\u0661\u0662",
     "\t3", "3\n", "1 2", "--1",
 ]
 STRAYS = [
@@ -73,7 +73,8 @@ class _Maker(random.Random):
         return self.choice([self.randrange(16) / 4, round(self.uniform(0, 9), 2)])
 
     def metrics(self, odd_values: list) -> dict:
-        return {m: self.choice(odd_values) if self.random() < 0.15 else self.amount() for m in METRICS}
+        odd = {name: self.choice(odd_values) for name in METRICS if self.random() < 0.15}
+        return {name: self.amount() for name in METRICS} | odd
 
     def observation(self, seq: int) -> dict:
         roi = {"times": self.choice(ODD_DOUBLES), "currency": self.label(), "percentage": None}
@@ -87,7 +88,7 @@ class _Maker(random.Random):
             "symbol": self.label(),
             "roi": self.choice([None, roi]),
             "tags": self.choice([None, [], ["one", None, 'quo"te']]),
-            "notice": self.choice([None] * 30 + ["\x00\x1f  long\n" * 4000]),
+            "notice": self.choice([None] * 30 + ["\x00\x1f\u2029 long\n" * 4000]),
         }
 
     def record(self, indent: int | None = None) -> str:
@@ -102,7 +103,7 @@ class _Maker(random.Random):
         }
         kept = self.sample(list(fields), len(fields) - self.choice([0, 0, 1, 2]))
         ascii_only = self.random() < 0.5
-        return json.dumps({key: fields[key] for key in kept}, indent=indent, ensure_ascii=ascii_only)
+        return json.dumps({k: fields[k] for k in kept}, indent=indent, ensure_ascii=ascii_only)
 
     def texts(self) -> list[str]:
         padded = [f" \t{self.record()}\r\n", self.record(indent=2)]
@@ -119,7 +120,10 @@ class _Maker(random.Random):
     def responses(self) -> list[dict]:
         polls = self.numbered("poll_id", "body", [*self.bodies(), None])
         statuses = [200, 429, None]
-        return [p | {"fetched_at": self.time(), "http_status": self.choice(statuses)} for p in polls]
+        return [
+            poll | {"fetched_at": self.time(), "http_status": self.choice(statuses)}
+            for poll in polls
+        ]
 
     def messages(self) -> list[dict]:
         not_utf8 = [b'{"id": "caf\xe9"}', b'{"id": "\xed\xa0\x80"}', '{"id": 1}'.encode("utf-16")]

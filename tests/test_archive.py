@@ -50,7 +50,10 @@ def test_the_typed_table_keeps_places_and_whole_records(spark, data_dir):
 
 def test_fields_are_the_same_from_files_and_from_records(awkward_files, awkward_dir):
     of_files = jobs.Archive.of_files(awkward_files)
-    expected = [{"file_id": f, "pos": pos, **quote} for (f, pos), quote in quotes(awkward_dir).items()]
+    expected = [
+        {"file_id": file_id, "pos": pos, **quote}
+        for (file_id, pos), quote in quotes(awkward_dir).items()
+    ]
     for source in (of_files, jobs.Archive.of_records(of_files.records)):
         assert_same_rows(rows_of(source.fields(*QUOTE.names)), expected)
 
@@ -157,7 +160,7 @@ def test_ten_whole_records_are_drawn(spark, data_dir):
 
 
 def test_the_explanation_ranks_features_and_adds_up(spark, data_dir):
-    rows = sorted(archive.archive_explain_market_cap(spark, data_dir).collect(), key=lambda r: r.place)
+    rows = archive.archive_explain_market_cap(spark, data_dir).orderBy("place").collect()
     usable = plain.complete(quotes(data_dir).values())
     if not usable:
         assert rows == []

@@ -52,7 +52,8 @@ def test_a_group_that_is_sliced_keeps_one_curve(spark, any_join):
     table = values_table(spark, hot=hot, flat=[3.0] * 4000, lone=[1.0])
     curve = sorted(density_by(table, "name", "x", ["seq"]).collect())
     _, heights = numpy_curve(hot, Grid(100, 2))
-    assert [row.width for row in curve] == pytest.approx(heights / heights.max(), abs=1e-280, rel=1e-8)
+    widths = heights / heights.max()
+    assert [row.width for row in curve] == pytest.approx(widths, rel=1e-8, abs=1e-280)
 
 
 def test_the_approximate_density_is_close_to_the_exact_one(spark, data_dir):

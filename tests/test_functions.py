@@ -18,7 +18,7 @@ from tests.support import plain
 from tests.support.awkward import BROKEN, ODD_TEXTS, STRAYS
 from tests.support.tables import rows_of
 
-TRICKY_TEXT = st.text('{}[]",:\\ \nid1é\U0001f315\x00', max_size=6)
+TRICKY_TEXT = st.text('{}[]",:\\ \nid1\u00e9\U0001f315\x00', max_size=6)
 JSON_VALUES = st.recursive(
     st.none()
     | st.booleans()
@@ -92,7 +92,7 @@ def test_any_json_value_is_read(spark, values, ascii_only, indent):
 
 
 def test_long_strings_full_of_escapes_are_taken_whole(spark):
-    assert_read_like_python(spark, [json.dumps([{"notice": '"\\\né' * 50_000}, 1])])
+    assert_read_like_python(spark, [json.dumps([{"notice": '"\\\n\u00e9' * 50_000}, 1])])
 
 
 @pytest.mark.parametrize(
@@ -122,7 +122,7 @@ def test_numbers_are_plain_ascii_decimals(spark):
 
 
 def test_infinities_are_numbers_in_any_case(spark):
-    texts = ["inf", " -Infinity ", "+INF", "infinit", "ınf", "nan"]
+    texts = ["inf", " -Infinity ", "+INF", "infinit", "\u0131nf", "nan"]
     assert evaluate(spark, parse_number, texts) == [math.inf, -math.inf, math.inf, None, None, None]
 
 
@@ -132,9 +132,10 @@ def test_floor_holds_beyond_64_bits(spark):
 
 
 def test_trailing_zeros_are_those_of_sha256(spark):
-    ids = ["", "café", *(f"coin-{number}" for number in range(3000))]
+    ids = ["", "caf\u00e9", *(f"coin-{number}" for number in range(3000))]
     assert evaluate(spark, trailing_zeros, ids) == list(map(plain.trailing_zeros, ids))
-    assert evaluate(spark, trailing_zeros, ["coin-0", "coin-3", "coin-121", None]) == [0, 4, 7, None]
+    known = ["coin-0", "coin-3", "coin-121", None]
+    assert evaluate(spark, trailing_zeros, known) == [0, 4, 7, None]
 
 
 def test_draws_follow_the_laplace_distribution(spark):

@@ -1,6 +1,5 @@
 """Responses, messages and lines, against Python's JSON parser."""
 
-import json
 from collections import Counter
 
 import pytest
@@ -63,7 +62,7 @@ def test_each_readable_message_is_archived_whole_and_once(spark, data_dir):
         for row in read_rows(data_dir, "topic_messages")
     }
     expected = [
-        {"partition_no": part, "msg_offset": offset, "id": plain.quote(value)["id"], "record": value}
+        dict(partition_no=part, msg_offset=offset, id=plain.quote(value)["id"], record=value)
         for (part, offset), value in values.items()
         if isinstance(value, dict)
     ]
@@ -107,6 +106,7 @@ def test_strict_decoding_accepts_any_json(spark):
 
 
 def test_the_last_of_a_repeated_key_wins_and_case_matters(spark):
-    lines = small_table(spark, [('{"id":"a","id":"b","NAME":"n","x":{"k":1,"k":2}}',)], "line string")
+    line = '{"id":"a","id":"b","NAME":"n","x":{"k":1,"k":2}}'
+    lines = small_table(spark, [(line,)], "line string")
     [record] = line_records(lines).collect()
     assert (record.corrupt, record.id, record.name) == (False, "b", None)

@@ -104,12 +104,13 @@ def test_a_saved_forest_predicts_the_same(spark, tmp_path):
     forest = fit_forest(rows, ["seq"], settings=SMALL)
     forest.save(spark, str(tmp_path))
     loaded = Forest.load(spark, str(tmp_path))
-    assert sorted(loaded.predict(rows).collect()) == sorted(forest.predict_many(rows, ["seq"]).collect())
+    expected = forest.predict_many(rows, ["seq"])
+    assert sorted(loaded.predict(rows).collect()) == sorted(expected.collect())
 
 
 @pytest.mark.parametrize("rows", [1, 2])
 def test_training_needs_two_rows(spark, tmp_path, rows):
-    observations = [{"seq": n, "id": str(n), **dict.fromkeys(METRICS, n + 1.0)} for n in range(rows)]
+    observations = [dict.fromkeys(METRICS, n + 1.0) | {"seq": n, "id": str(n)} for n in range(rows)]
     folder = write_tables(tmp_path, observations=observations)
     expected = (0, 0, 0) if rows == 1 else (2, 3, 2)
     queries = (model.forest_predictions, model.forest_attributions, model.forest_unseen_coin_error)

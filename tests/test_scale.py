@@ -54,7 +54,8 @@ def test_a_plan_has_few_shuffles_no_python_and_no_nested_loops(plan_of, name, sh
 
 
 def test_a_scan_reads_only_the_columns_it_needs(plan_of):
-    assert "ReadSchema: struct<name:string,market_cap:double>" in plan_of("total_market_cap_by_name")
+    plan = plan_of("total_market_cap_by_name")
+    assert "ReadSchema: struct<name:string,market_cap:double>" in plan
 
 
 def test_the_tests_for_clean_rows_reach_the_scan(plan_of):

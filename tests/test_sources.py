@@ -34,7 +34,8 @@ def test_json_arrays_are_strict_indented_and_complete(spark, awkward_dir, tmp_pa
     bodies = current_files(spark, path)
     assert len(bodies) == 24
     assert sum(len(plain.parse(body)) for body in bodies) == 600
-    assert all(body.startswith('[\n  {\n    "seq"') and body.endswith("\n  }\n]\n") for body in bodies)
+    assert all(body.startswith('[\n  {\n    "seq"') for body in bodies)
+    assert all(body.endswith("\n  }\n]\n") for body in bodies)
     expected = map(plain.without_non_finite, read_rows(awkward_dir, "observations"))
     assert_same_rows(rows_of(read_json_arrays(spark, path, rows.schema)), list(expected))
     assert archive_records(read_array_files(spark, path)).count() == 600
@@ -44,12 +45,14 @@ def test_an_export_replaces_the_last_one_unless_it_is_empty(spark, tmp_path):
     (tmp_path / "older.json").write_text('[{"id": -1}]')
     for rows in (spark.range(50), spark.range(3), spark.range(0)):
         write_json_arrays(rows, str(tmp_path), ["id"])
-    assert sorted(read_json_arrays(spark, str(tmp_path), rows.schema).collect()) == [(0,), (1,), (2,)]
+    current = read_json_arrays(spark, str(tmp_path), rows.schema)
+    assert sorted(current.collect()) == [(0,), (1,), (2,)]
 
 
 def test_archive_files_sort_in_order_of_writing(spark, tmp_path):
     # The last body is corrupted on purpose.
-    for time, (name, body) in enumerate([("z", b"[1]"), ("a", b"[2]"), ("m", b'["\xff"]')], start=1):
+    bodies = {"z": b"[1]", "a": b"[2]", "m": b'["\xff"]'}
+    for time, (name, body) in enumerate(bodies.items(), start=1):
         (tmp_path / name).write_bytes(body)
         os.utime(tmp_path / name, (time, time))
     files = sorted(read_array_files(spark, str(tmp_path)).collect())
@@ -58,8 +61,9 @@ def test_archive_files_sort_in_order_of_writing(spark, tmp_path):
 
 def test_a_failed_write_leaves_the_last_output_in_place(spark, tmp_path):
     replace_table(spark.range(3), str(tmp_path))
+    failing = spark.range(3).select(F.raise_error("made-up failure").cast("int"))
     with pytest.raises(Exception, match="made-up failure"):
-        replace_table(spark.range(3).select(F.raise_error("made-up failure").cast("int")), str(tmp_path))
+        replace_table(failing, str(tmp_path))
     assert spark.read.parquet(current_path(spark, str(tmp_path))).count() == 3
 
 
@@ -87,7 +91,8 @@ def test_json_lines_are_totalled_into_plain_pair_lines(spark, tmp_path):
 
 def test_the_reducer_sums_what_the_mapper_exported(spark, tmp_path):
     rows = [("a", 0.1), ("a", 1e22), ("b,", -1e-8), ("", 1.0), (None, 1.0), ("c", math.inf)]
-    export = totals.export_pairs(small_table(spark, rows, f"name string, {CAP} double"), f"{tmp_path}/m")
+    table = small_table(spark, rows, f"name string, {CAP} double")
+    export = totals.export_pairs(table, f"{tmp_path}/m")
     assert export.rejected == 3
     totals.total_pair_lines(read_lines(spark, f"{tmp_path}/m"), f"{tmp_path}/r")
     summed = read_pairs(spark, f"{tmp_path}/r", "name", "total")
@@ -95,7 +100,7 @@ def test_the_reducer_sums_what_the_mapper_exported(spark, tmp_path):
 
 
 def test_a_name_that_starts_with_a_byte_order_mark_can_start_a_file(spark, tmp_path):
-    rows = [("﻿mark", 1.0), ("﻿", 2.0)]
+    rows = [("\ufeffmark", 1.0), ("\ufeff", 2.0)]
     table = small_table(spark, rows, f"name string, {CAP} double")
     assert sorted(totals.export_pairs(table, str(tmp_path)).written.collect()) == sorted(rows)
 
