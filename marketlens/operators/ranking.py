@@ -68,7 +68,8 @@ def latest_per_id(df: DataFrame, order: Sequence[str]) -> DataFrame:
     """For each non-null `id`, the whole row that comes last in the order, nulls being oldest."""
     others = [column for column in df.columns if column != "id"]
     latest = F.max_by(F.struct(*others), F.struct(*order)).alias("latest")
-    return df.where(F.col("id").isNotNull()).groupBy("id").agg(latest).select("id", "latest.*")
+    by_id = df.where(F.col("id").isNotNull()).groupBy("id").agg(latest)
+    return by_id.select("id", "latest.*").select(df.columns)
 
 
 def with_position(df: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:

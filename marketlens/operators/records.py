@@ -36,11 +36,10 @@ def array_elements(bodies: DataFrame) -> DataFrame:
     empty array or something else. A cut-off body has none, not even those before the cut.
     """
     others = [column for column in bodies.columns if column != "body"]
-    return bodies.withColumn("_elements", json_text.elements("body")).select(
-        *others,
-        F.col("_elements").isNotNull().alias("is_array"),
-        F.posexplode_outer("_elements").alias("pos", "record"),
-    )
+    arrays = bodies.withColumn("_elements", json_text.elements("body"))
+    marked = arrays.withColumn("is_array", F.col("_elements").isNotNull())
+    each_element = F.posexplode_outer("_elements").alias("pos", "record")
+    return marked.select(*others, "is_array", each_element)
 
 
 def only_records(elements: DataFrame) -> DataFrame:

@@ -91,7 +91,7 @@ class FolderTopic:
         """The messages of every batch that `publish` completed."""
         senders = filesystem.child_names(spark, self.path, "from-*")
         folders = [VersionedFolder(spark, f"{self.path}/{sender}") for sender in senders]
-        paths = [batch.path for folder in folders for batch in folder.versions()]
+        paths = [path for folder in folders for path in folder.paths()]
         return spark.read.schema(TOPIC_MESSAGES).parquet(*paths)
 
 

@@ -39,6 +39,10 @@ class VersionedFolder:
             if filesystem.exists(self.spark, f"{self.path}/{name}/{_MARKER}"):
                 yield Version(int(name[1 : 1 + _DIGITS]), f"{self.path}/{name}")
 
+    def paths(self) -> list[str]:
+        """Where to read a table that gains a version with every batch."""
+        return [version.path for version in self.versions()]
+
     def has(self, number: int) -> bool:
         return any(self.versions(number))
 

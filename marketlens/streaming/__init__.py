@@ -2,5 +2,6 @@
 
 Each job keeps its saved position and its output in one folder, so jobs never share a position and
 each resumes on its own. Results don't depend on batch boundaries, arrival order or restarts, and
-there are no watermarks: a record counts however late it is.
+there are no watermarks: a record counts however late it is. After a failure Spark runs the last
+batch again, so every write is tied to its batch number and happens only once.
 """

@@ -16,7 +16,7 @@ from marketlens.sources.scratch import measured
 from marketlens.sources.topics import Topic
 from marketlens.sources.versions import VersionedFolder
 from marketlens.streaming.deliveries import message_inbox
-from marketlens.streaming.runner import StreamTable
+from marketlens.streaming.runner import Counts, StreamTable
 
 _PLACE = "msg_time timestamp, partition_no int, msg_offset bigint"
 
@@ -24,21 +24,22 @@ _PLACE = "msg_time timestamp, partition_no int, msg_offset bigint"
 def archiver(spark: SparkSession, topic: Topic, folder: str) -> StreamTable:
     """Archive each message once. A run counts its `records` and the `quarantined` messages."""
     inbox = message_inbox(spark, topic, folder)
-    batches = _batches(spark, folder)
+    batches, counts = _batches(spark, folder), Counts()
 
-    def process(batch: DataFrame, batch_id: int) -> dict[str, int] | None:
+    def process(batch: DataFrame, batch_id: int) -> None:
         if batches.has(batch_id):
-            return None
+            return
         with inbox.receive(batch, batch_id) as only_new, batches.new_version(batch_id) as path:
-            lines, counts = measured(
+            lines, found = measured(
                 _lines(only_new(batch)),
                 records=F.count_if(F.col("kind") == "records"),
                 quarantined=F.count_if(F.col("kind") == "quarantine"),
             )
             lines.write.partitionBy("kind").text(path)
-        return counts.get
+        counts.report(batch_id, found.get)
 
-    return StreamTable(inbox.stream, process, folder, lambda: read_archive(spark, folder))
+    writer = inbox.stream.writeStream.foreachBatch(process)
+    return StreamTable(writer, folder, lambda: read_archive(spark, folder), counts=counts)
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,5 +69,5 @@ def _lines(messages: DataFrame) -> DataFrame:
 
 
 def _read(spark: SparkSession, folder: str, kind: str, schema: str) -> DataFrame:
-    paths = [f"{batch.path}/kind={kind}" for batch in _batches(spark, folder).versions()]
+    paths = [f"{batch}/kind={kind}" for batch in _batches(spark, folder).paths()]
     return spark.read.json([path for path in paths if filesystem.exists(spark, path)], schema)

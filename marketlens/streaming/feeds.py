@@ -31,7 +31,7 @@ def message_feed(
         with inbox.receive(batch, batch_id) as only_new:
             table.add(only_new(decode(batch)), batch_id)
 
-    return StreamTable(inbox.stream, process, folder, table.read)
+    return StreamTable(inbox.stream.writeStream.foreachBatch(process), folder, table.read)
 
 
 def clean_feed(spark: SparkSession, topic: Topic, folder: str) -> StreamTable:
@@ -64,8 +64,9 @@ def noised_feed(
     """
     spark = rows.sparkSession
     noised = noised_rows(rows, key, replace(noise or Noise(), seed=lasting_seed(spark, folder)))
-    table = AppendedTable(spark, f"{folder}/table", noised.schema)
-    return StreamTable(noised, table.add, folder, table.read)
+    path = f"{folder}/table"
+    writer = noised.writeStream.format("parquet").option("path", path)
+    return StreamTable(writer, folder, lambda: spark.read.schema(noised.schema).parquet(path))
 
 
 def duplicate_flag_feed(
@@ -97,4 +98,4 @@ def duplicate_flag_feed(
         if saved:
             filters.retire(keep={saved.number, batch_id})
 
-    return StreamTable(rows, process, folder, flags.read)
+    return StreamTable(rows.writeStream.foreachBatch(process), folder, flags.read)

@@ -14,7 +14,7 @@ from marketlens.sources.scratch import measured
 from marketlens.sources.tables import stream_parquet
 from marketlens.sources.topics import Topic
 from marketlens.streaming.deliveries import Inbox
-from marketlens.streaming.runner import POLL_INTERVAL, StreamJob
+from marketlens.streaming.runner import POLL_INTERVAL, Counts, StreamJob
 
 
 def producer(responses: DataFrame, topic: Topic, folder: str) -> StreamJob:
@@ -28,19 +28,20 @@ def producer(responses: DataFrame, topic: Topic, folder: str) -> StreamJob:
     sender = filesystem.settled_text(spark, f"{folder}/sender", uuid.uuid4().hex)
     polls = responses.select("poll_id", "fetched_at", "body")
     inbox = Inbox(polls, ["poll_id"], "fetched_at", f"{folder}/ledger")
+    counts = Counts()
 
-    def process(batch: DataFrame, batch_id: int) -> dict[str, int] | None:
+    def process(batch: DataFrame, batch_id: int) -> None:
         with inbox.receive(batch, batch_id) as only_new:
-            elements, counts = measured(
+            elements, found = measured(
                 gated_elements(only_new(batch)),
                 published=F.count_if("valid"),
                 skipped_elements=F.count_if(F.col("pos").isNotNull() & ~F.col("valid")),
                 unusable_bodies=F.count_if(~F.col("is_array")),
             )
-            sent = topic.publish(encode_elements(elements.where("valid")), sender, batch_id)
-        return counts.get if sent else None
+            if topic.publish(encode_elements(elements.where("valid")), sender, batch_id):
+                counts.report(batch_id, found.get)
 
-    return StreamJob(inbox.stream, process, folder)
+    return StreamJob(polls.writeStream.foreachBatch(process), folder, counts=counts)
 
 
 def publish(

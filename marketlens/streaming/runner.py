@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marketlens.functions.hashing import fresh_seed
 from marketlens.sources import filesystem
@@ -17,25 +17,26 @@ log = logging.getLogger(__name__)
 POLL_INTERVAL = "60 seconds"
 
 
+class Counts(Counter):
+    """The sums of what a job's batches have reported."""
+
+    def report(self, batch_id: int, counts: Mapping[str, int]) -> None:
+        log.info("batch %d: %s", batch_id, counts)
+        self.update(counts)
+
+
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream and what to do with each of its batches.
+    """A stream that is ready to start, or to go on from the position saved in its folder."""
 
-    `process` takes a batch and its number, and may give counts to report. After a failure Spark
-    hands it the same batch again, so it must not do anything twice. `counts` adds up what this
-    object's runs have reported.
-    """
-
-    stream: DataFrame
-    process: Callable[[DataFrame, int], Mapping[str, int] | None]
+    writer: DataStreamWriter
     folder: str
-    counts: Counter = field(default_factory=Counter, init=False)
+    counts: Counts = field(default_factory=Counts, kw_only=True)
 
     def start(self, interval: str | None = POLL_INTERVAL) -> StreamingQuery:
         """Start a batch every `interval`; with `None`, take what is waiting and then stop."""
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-        writer = self.stream.writeStream.foreachBatch(self._process_and_report)
-        return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
+        return self.writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def run(self, interval: str | None = POLL_INTERVAL) -> Counter:
         """Start the stream and wait until it stops. Gives the counts of this run."""
@@ -50,11 +51,6 @@ class StreamJob:
         """Process what is waiting and stop."""
         return self.run(interval=None)
 
-    def _process_and_report(self, batch: DataFrame, batch_id: int) -> None:
-        if counts := self.process(batch, batch_id):
-            log.info("%s, batch %d: %s", self.folder, batch_id, counts)
-            self.counts.update(counts)
-
 
 @dataclass(frozen=True)
 class StreamTable(StreamJob):

@@ -5,6 +5,7 @@ comes again, so they read the deliveries as they are and keep nothing beside the
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from marketlens.schemas import (
     CHART_COLUMNS,
     MESSAGE_KEY,
     MESSAGE_ORDER,
+    QUOTE,
+    TOPIC_MESSAGES,
     TOTAL_COLUMNS,
     record_fields,
 )
@@ -40,14 +43,19 @@ _PARTITION_COUNTS = (
 def running_totals(spark: SparkSession, topic: Topic, folder: str) -> StreamTable:
     """Each name's number of `records` and total market cap."""
     inbox = message_inbox(spark, topic, folder)
-    table = MergedTable(spark, f"{folder}/table", StructType.fromDDL(_TOTALS), merge_totals)
+    table = totals_table(spark, folder)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         records = readable_records(batch, record_fields(*TOTAL_COLUMNS))
         with inbox.receive(batch, batch_id) as only_new:
             table.add(totals_by_name(only_new(records)), batch_id)
 
-    return StreamTable(inbox.stream, process, folder, table.read)
+    return StreamTable(inbox.stream.writeStream.foreachBatch(process), folder, table.read)
+
+
+def totals_table(spark: SparkSession, folder: str) -> MergedTable:
+    """The table that `running_totals` keeps in its folder."""
+    return MergedTable(spark, f"{folder}/table", _TOTALS, merge_totals)
 
 
 def partition_counts(spark: SparkSession, topic: Topic, folder: str) -> StreamTable:
@@ -62,8 +70,7 @@ def partition_counts(spark: SparkSession, topic: Topic, folder: str) -> StreamTa
             F.max("last_offset").alias("last_offset"),
         )
 
-    schema = StructType.fromDDL(_PARTITION_COUNTS)
-    table = MergedTable(spark, f"{folder}/table", schema, merge, small=True)
+    table = MergedTable(spark, f"{folder}/table", _PARTITION_COUNTS, merge, small=True)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         deliveries = batch.select(
@@ -81,20 +88,27 @@ def partition_counts(spark: SparkSession, topic: Topic, folder: str) -> StreamTa
             tallies = deliveries.unionByName(only_new(messages), allowMissingColumns=True)
             table.add(merge(tallies), batch_id)
 
-    return StreamTable(inbox.stream, process, folder, table.read)
+    return StreamTable(inbox.stream.writeStream.foreachBatch(process), folder, table.read)
 
 
 def running_distinct_estimate(spark: SparkSession, topic: Topic, folder: str) -> StreamTable:
     """One row: the Flajolet-Martin register `max_zeros` over all ids, and its `estimate`."""
     ids = readable_records(topic.read_stream(spark), record_fields("id"))
     registers = ids.select(trailing_zeros("id").alias("max_zeros"))
-    return _merged(registers, merge_registers, folder, small=True)
+    return _small_summary(registers, merge_registers, folder)
 
 
 def latest_quotes(spark: SparkSession, topic: Topic, folder: str) -> StreamTable:
     """Each coin's latest message by time, then partition, then offset, however they arrive."""
     quotes = readable_records(topic.read_stream(spark))
-    return _merged(quotes, lambda df: latest_per_id(df, MESSAGE_ORDER), folder, small=False)
+    return _merged_into(quotes_table(spark, folder), quotes, folder)
+
+
+def quotes_table(spark: SparkSession, folder: str) -> MergedTable:
+    """The table that `latest_quotes` keeps in its folder."""
+    schema = StructType([*(TOPIC_MESSAGES[name] for name in MESSAGE_ORDER), *QUOTE])
+    merge = partial(latest_per_id, order=MESSAGE_ORDER)
+    return MergedTable(spark, f"{folder}/table", schema, merge)
 
 
 def running_top(
@@ -106,7 +120,7 @@ def running_top(
     def merge(df: DataFrame) -> DataFrame:
         return top_distinct_rows(df.drop("place"), CAP, MESSAGE_ORDER, size)
 
-    return _merged(complete_rows(records, CHART_COLUMNS), merge, folder, small=True)
+    return _small_summary(complete_rows(records, CHART_COLUMNS), merge, folder)
 
 
 def running_sample(
@@ -114,16 +128,19 @@ def running_sample(
 ) -> StreamTable:
     """A uniform sample of whole rows. A row keeps its draw, so a replay gives no second chance."""
     seed = lasting_seed(rows.sparkSession, folder)
-    return _merged(rows, lambda df: sample(df, key, size, seed), folder, small=True)
+    return _small_summary(rows, lambda df: sample(df, key, size, seed), folder)
 
 
-def _merged(
-    stream: DataFrame, merge: Callable[[DataFrame], DataFrame], folder: str, *, small: bool
+def _small_summary(
+    stream: DataFrame, merge: Callable[[DataFrame], DataFrame], folder: str
 ) -> StreamTable:
     schema = merge(stream).schema
-    table = MergedTable(stream.sparkSession, f"{folder}/table", schema, merge, small=small)
+    table = MergedTable(stream.sparkSession, f"{folder}/table", schema, merge, small=True)
+    return _merged_into(table, stream, folder)
+
 
+def _merged_into(table: MergedTable, stream: DataFrame, folder: str) -> StreamTable:
     def process(batch: DataFrame, batch_id: int) -> None:
-        table.add(merge(batch), batch_id)
+        table.add(table.merge(batch), batch_id)
 
-    return StreamTable(stream, process, folder, table.read)
+    return StreamTable(stream.writeStream.foreachBatch(process), folder, table.read)

@@ -27,7 +27,7 @@ class AppendedTable:
                 rows.write.parquet(path)
 
     def read(self) -> DataFrame:
-        return self._reader.parquet(*[batch.path for batch in self._batches.versions()])
+        return self._reader.parquet(*self._batches.paths())
 
 
 class MergedTable:
@@ -44,14 +44,14 @@ class MergedTable:
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType,
+        schema: StructType | str,
         merge: Callable[[DataFrame], DataFrame],
         *,
         small: bool = False,
     ):
         self._parts = VersionedFolder(spark, path)
         self._reader = spark.read.schema(schema)
-        self._merge = merge
+        self.merge = merge
         self._small = small
 
     def add(self, merged: DataFrame, batch_id: int) -> None:
@@ -59,7 +59,7 @@ class MergedTable:
         if self._parts.has(batch_id):
             return
         if absorbed := self._covering(batch_id) - self._covering(batch_id + 1):
-            merged = self._merge(merged.unionByName(self._read(absorbed)))
+            merged = self.merge(merged.unionByName(self._read(absorbed)))
         with self._parts.new_version(batch_id) as path:
             merged.write.parquet(path)
         recent = [self._covering(batch_id + 1 - age) for age in range(KEPT_BATCHES)]
@@ -67,7 +67,7 @@ class MergedTable:
 
     def read(self) -> DataFrame:
         parts = self._covering(self._parts.next_number())
-        return self._read(parts) if len(parts) == 1 else self._merge(self._read(parts))
+        return self._read(parts) if len(parts) == 1 else self.merge(self._read(parts))
 
     def parts_before(self, batch_id: int) -> DataFrame:
         """Rows whose merge is the table as it stood before this batch."""

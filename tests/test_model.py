@@ -1,6 +1,7 @@
 """The forest by its held-out accuracy, and Shapley values against their definition."""
 
 import math
+import sys
 from collections import Counter, defaultdict
 from itertools import permutations
 from statistics import fmean
@@ -108,6 +109,11 @@ def test_a_saved_forest_predicts_the_same(spark, tmp_path):
     assert sorted(loaded.predict(rows).collect()) == sorted(expected.collect())
 
 
+def test_the_largest_double_is_a_feature_like_any_other(spark):
+    rows = made_up_market(spark, 50).withColumn(VOLUME, F.lit(sys.float_info.max))
+    assert fit_forest(rows, ["seq"], settings=SMALL).predict(rows).dropna().count() == 50
+
+
 @pytest.mark.parametrize("rows", [1, 2])
 def test_training_needs_two_rows(spark, tmp_path, rows):
     observations = [dict.fromkeys(METRICS, n + 1.0) | {"seq": n, "id": str(n)} for n in range(rows)]
