@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators import bloom
-from marketlens.operators.skew import Summary, broadcast_if_small
+from marketlens.operators.skew import Summary, sized
 from marketlens.sources.scratch import checkpoint_measured
 
 
@@ -49,7 +49,7 @@ def probable_duplicates(
         {word: F.bit_or(bit).over(earlier) for word, bit in bloom.bits_of().items()}
     )
     new_rows = on_arrival.where(~bloom.all_bits_set()).select(*key)
-    return flag_all_but(df, broadcast_if_small(new_rows), key)
+    return flag_all_but(df, sized(new_rows).broadcast_if_small(), key)
 
 
 def exact_duplicates(df: DataFrame, seq: str = "seq") -> DataFrame:

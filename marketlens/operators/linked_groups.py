@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.numbers import length
 from marketlens.operators.components import connected_components
 from marketlens.operators.similarity import RADIUS, Axes, close_pairs, pair_distance
-from marketlens.operators.skew import Summary, tiled_join
+from marketlens.operators.skew import TILE_ROWS, Summary, tiled_join
 from marketlens.schemas import SIMILARITY_AXES
 from marketlens.sources.scratch import checkpoint, checkpoint_measured
 
@@ -99,10 +99,13 @@ def _links(placed: DataFrame, cells: DataFrame, side: float, radius: float) -> D
     if doubt["work"] is None:
         return links
     unsure = judged.where(~F.col("sure"))
-    if doubt["work"] > _FEW_COMPARISONS:
-        witnessed = checkpoint(_witnessed(_contenders(placed, cells, unsure, side, radius), radius))
-        links, unsure = links.union(witnessed), unsure.join(witnessed, list(_LINK), "anti")
-    return links.union(_compared(_contenders(placed, cells, unsure, side, radius), radius))
+    contenders = _contenders(placed, cells, unsure, side, radius)
+    if doubt["work"] <= _FEW_COMPARISONS:
+        return links.union(_compared(contenders, radius, tile_rows=None))
+    witnessed = checkpoint(_witnessed(contenders, radius))
+    unsure = unsure.join(witnessed, list(_LINK), "anti")
+    remaining = _contenders(placed, cells, unsure, side, radius).drop("other").distinct()
+    return links.union(witnessed).union(_compared(checkpoint(remaining), radius, TILE_ROWS))
 
 
 def _judged_by_boxes(cells: DataFrame, side: float, radius: float) -> DataFrame:
@@ -159,13 +162,12 @@ def _witnessed(contenders: DataFrame, radius: float) -> DataFrame:
     return contenders.groupBy(*_LINK).agg(*witnesses).where(distance < radius).select(*_LINK)
 
 
-def _compared(contenders: DataFrame, radius: float) -> DataFrame:
+def _compared(contenders: DataFrame, radius: float, tile_rows: int | None) -> DataFrame:
     """The links shown by any two contenders."""
-    link = F.struct(*_LINK).alias("link")
-    points = checkpoint(contenders.select(link, "end", "x", "y").distinct())
+    points = contenders.select(F.struct(*_LINK).alias("link"), "end", "x", "y")
     a, b = (
         points.where(F.col("end") == end).drop("end").toDF("link", f"x_{end}", f"y_{end}")
         for end in "ab"
     )
-    met = tiled_join(a, b, "link", ["x_a", "y_a"], ["x_b", "y_b"])
+    met = tiled_join(a, b, "link", ["x_a", "y_a"], ["x_b", "y_b"], tile_rows)
     return met.where(pair_distance(("x", "y")) < radius).select("link.*").distinct()

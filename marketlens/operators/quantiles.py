@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators.ranking import with_position
-from marketlens.operators.skew import Summary, broadcast_if_small
+from marketlens.operators.skew import Summary, sized
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 
@@ -53,8 +53,8 @@ def _from_ranges(
     )
     ranks = [rounded(_rank(level)) for level in levels.values() for rounded in (F.floor, F.ceil)]
     wanted = spans.withColumn("rank", F.explode(F.array_distinct(F.array(*ranks))))
-    wanted = wanted.withColumn("position", F.col("first") + F.col("rank"))
-    found = ordered.select("position", "value").join(broadcast_if_small(wanted), "position")
+    located = sized(wanted.withColumn("position", F.col("first") + F.col("rank")))
+    found = ordered.select("position", "value").join(located.broadcast_if_small(), "position")
     # At most two values for each level.
     by_rank = F.map_from_entries(F.collect_list(F.struct("rank", "value")))
     groups = found.groupBy(group, "records").agg(by_rank.alias("by_rank"))

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,60 +19,72 @@ TILE_ROWS = 1024
 _SAMPLED_PER_TILE = 16
 
 
+class Sized(NamedTuple):
+    """A table that was computed once, with its measured size."""
+
+    table: DataFrame
+    rows: int
+    bytes: int
+
+    @property
+    def is_small(self) -> bool:
+        return self.bytes <= broadcast_limit(self.table.sparkSession)
+
+    def broadcast_if_small(self) -> DataFrame:
+        """The table for a join on a key that can't be hot."""
+        return F.broadcast(self.table) if self.is_small else self.table
+
+
+def sized(df: DataFrame) -> Sized:
+    """Compute a table and measure it on the way. Spark's own estimates can be far off."""
+    row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in df.schema)
+    table, size = checkpoint_measured(df, rows=F.count("*"), bytes=F.zeroifnull(F.sum(row_bytes)))
+    return Sized(table, **size)
+
+
 class Summary:
     """A table with at most one row per key, computed once so that it can be joined back to rows.
 
-    Its size is measured as it is computed. Within the session's threshold it is broadcast. Beyond
-    that both sides are shuffled, and each key with more than half a task's fair share of the rows
-    is salted. Those shares come from the column `records` of `counts`, which by default is the
-    table itself; pass another if the table leaves out keys that may be hot.
+    Within the session's threshold it is broadcast. Beyond that both sides are shuffled, and each
+    key with more than half a task's fair share of the rows is salted. Those shares come from the
+    column `records` of `counts`, which by default is the table itself; pass another if the table
+    leaves out keys that may be hot.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], counts: DataFrame | None = None):
-        row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in table.schema)
-        self.table, size = checkpoint_measured(table, bytes=F.zeroifnull(F.sum(row_bytes)))
-        self.keys = list(keys)
-        self.bytes = size["bytes"]
-        self._counts = self.table if counts is None else counts
+        self._size = sized(table)
+        self._table = self._size.table
+        self._keys = list(keys)
+        self._counts = self._table if counts is None else counts
 
     @property
     def is_empty(self) -> bool:
-        return self.bytes == 0
-
-    @property
-    def is_small(self) -> bool:
-        return self.bytes <= broadcast_limit(self.table.sparkSession)
+        return self._size.rows == 0
 
     def attach(self, rows: DataFrame, row_key: Sequence[str], how: str = "inner") -> DataFrame:
         """Join each row to the summary of its key. `row_key` tells the rows of a key apart."""
-        if self.is_small:
-            return rows.join(F.broadcast(self.table), self.keys, how)
+        if self._size.is_small:
+            return rows.join(F.broadcast(self._table), self._keys, how)
         hot = self._hot_keys()
 
         def with_salts(df: DataFrame) -> DataFrame:
-            hashed = df.withColumn("_hash", F.xxhash64(*self.keys))
+            hashed = df.withColumn("_hash", F.xxhash64(*self._keys))
             return hashed.join(F.broadcast(hot), "_hash", "left").fillna({"_salts": 1})
 
         salted = with_salts(rows).withColumn("_salt", salt(row_key, F.col("_salts")))
-        copies = with_salts(self.table).withColumn("_salt", _each_below(F.col("_salts")))
-        joined = salted.join(copies.drop("_hash", "_salts"), [*self.keys, "_salt"], how)
+        copies = with_salts(self._table).withColumn("_salt", _each_below(F.col("_salts")))
+        joined = salted.join(copies.drop("_hash", "_salts"), [*self._keys, "_salt"], how)
         return joined.drop("_hash", "_salts", "_salt")
 
     def _hot_keys(self) -> DataFrame:
         """The hash and number of salts of each hot key: at most two rows per task."""
         total = self._counts.agg(F.zeroifnull(F.sum("records"))).first()[0]
-        share = max(1, math.ceil(total / (2 * task_count(self.table.sparkSession))))
+        share = max(1, math.ceil(total / (2 * task_count(self._table.sparkSession))))
         hot = self._counts.where(F.col("records") > share)
-        by_hash = hot.groupBy(F.xxhash64(*self.keys).alias("_hash"))
+        by_hash = hot.groupBy(F.xxhash64(*self._keys).alias("_hash"))
         return by_hash.agg(F.ceil(F.sum("records") / share).alias("_salts"))
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """The table, computed once and measured, for a join on a key that can't be hot."""
-    measured = Summary(table, [])
-    return F.broadcast(measured.table) if measured.is_small else measured.table
-
-
 def _bytes(value: Column, data_type: DataType) -> Column:
     word = F.lit(8).cast("bigint")
     match data_type:

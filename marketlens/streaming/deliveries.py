@@ -5,14 +5,14 @@ one message to one task, and a watermark would lose or double late messages. Off
 count upwards, so a ledger here keeps one bit for each, 64 to a row.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import bit_at
 from marketlens.schemas import MESSAGE_KEY
+from marketlens.sources.scratch import checkpoint_measured
 from marketlens.sources.topics import Topic
 from marketlens.streaming.tables import MergedTable
 
@@ -22,8 +22,6 @@ _WORD_SHIFT = 6
 # A row without a time counts as later than all others, so its word is never skipped.
 _LAST_INSTANT = 2**63 - 1
 
-RowFilter = Callable[[DataFrame], DataFrame]
-
 
 class Inbox:
     """A stream in which rows with equal keys are copies, and the ledger of the keys seen so far.
@@ -42,27 +40,25 @@ class Inbox:
             schema = self._words(stream).schema
             self._ledger = MergedTable(stream.sparkSession, ledger_path, schema, self._merge)
 
-    @contextmanager
-    def receive(self, batch: DataFrame, batch_id: int) -> Iterator[RowFilter]:
+    def receive(self, batch: DataFrame, batch_id: int) -> Callable[[DataFrame], DataFrame]:
         """Note the batch's keys, and give a function that keeps one row for each new key.
 
         Apply that to the batch, or better to what is left of it after parsing and projection.
         """
         if self._ledger is None:
-            yield lambda rows: rows
-        elif batch_id == 0:
+            return lambda rows: rows
+        if batch_id == 0:
             self._ledger.add(self._words(batch), batch_id)
-            yield lambda rows: rows.dropDuplicates(self._key)
-        else:
-            words = self._words(batch).persist()
-            try:
-                self._ledger.add(words, batch_id)
-                known = self._known_keys(words, self._ledger.parts_before(batch_id))
-                yield lambda rows: rows.dropDuplicates(self._key).join(known, self._key, "anti")
-            finally:
-                words.unpersist()
+            return lambda rows: rows.dropDuplicates(self._key)
+        words, times = checkpoint_measured(self._words(batch), earliest=F.min("earliest"))
+        self._ledger.add(words, batch_id)
+        # A copy has the time of its original, so words that ended earlier can hold no original.
+        recent = self._ledger.parts_before(batch_id).where(F.col("latest") >= times["earliest"])
+        known = self._known_keys(words, recent)
+        return lambda rows: rows.dropDuplicates(self._key).join(known, self._key, "anti")
 
     def _words(self, rows: DataFrame) -> DataFrame:
+        """For each `word` of 64 numbers, the `bits` of those present and their times."""
         number = F.col(self._number)
         bits = rows.select(
             *self._series,
@@ -81,10 +77,8 @@ class Inbox:
         return merged.sortWithinPartitions("latest")
 
     def _known_keys(self, words: DataFrame, ledger: DataFrame) -> DataFrame:
-        # A copy has the time of its original, so words that ended earlier can hold no original.
-        earliest = words.agg(F.min("earliest")).first()[0]
-        recent = ledger.where(F.col("latest") >= earliest)
-        seen = recent.select(*self._series, "word", F.col("bits").alias("seen"))
+        """The keys whose bits are set both in the words and in the ledger."""
+        seen = ledger.select(*self._series, "word", F.col("bits").alias("seen"))
         both = words.join(seen, [*self._series, "word"]).select(
             *self._series, "word", F.col("bits").bitwiseAND(F.col("seen")).alias("again")
         )

@@ -12,6 +12,7 @@ from marketlens.operators.duplicates import first_arrivals, flag_all_but
 from marketlens.operators.forest import Forest
 from marketlens.operators.messages import readable_records
 from marketlens.operators.noise import Noise, noised_rows
+from marketlens.operators.skew import sized
 from marketlens.schemas import CHART_COLUMNS, FEATURES, record_fields
 from marketlens.sources.topics import Topic
 from marketlens.sources.versions import VersionedFolder
@@ -28,8 +29,8 @@ def message_feed(
     table = AppendedTable(spark, f"{folder}/table", decode(inbox.stream).schema)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        with inbox.receive(batch, batch_id) as only_new:
-            table.add(only_new(decode(batch)), batch_id)
+        only_new = inbox.receive(batch, batch_id)
+        table.add(only_new(decode(batch)), batch_id)
 
     return StreamTable(inbox.stream.writeStream.foreachBatch(process), folder, table.read)
 
@@ -86,15 +87,11 @@ def duplicate_flag_feed(
             return
         saved = filters.latest(before=batch_id)
         seen = BloomFilter.load(spark, saved.path) if saved else empty
-        unseen = seen.probe(first_arrivals(batch, key), "seen").where(~F.col("seen")).persist()
-        try:
-            count = unseen.count()
-            if count and not filters.has(batch_id):
-                with filters.new_version(batch_id) as path:
-                    seen.add(unseen, count).save(spark, path)
-            flags.add(flag_all_but(batch, unseen, key), batch_id)
-        finally:
-            unseen.unpersist()
+        unseen = sized(seen.probe(first_arrivals(batch, key), "seen").where(~F.col("seen")))
+        if unseen.rows and not filters.has(batch_id):
+            with filters.new_version(batch_id) as path:
+                seen.add(unseen.table, unseen.rows).save(spark, path)
+        flags.add(flag_all_but(batch, unseen.broadcast_if_small(), key), batch_id)
         if saved:
             filters.retire(keep={saved.number, batch_id})
 
