@@ -1,5 +1,6 @@
 """The command line: one command for each job. Every location is an argument."""
 
+import dataclasses
 import json
 import logging
 from argparse import ArgumentParser, Namespace
@@ -8,21 +9,26 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.jobs import archive, totals
+from marketlens.jobs import totals
+from marketlens.jobs.analyses import ANALYSES, Tuning, run_analyses
+from marketlens.jobs.archive import Archive, load_table, probe_ids, summarise_ids
+from marketlens.jobs.ingest import replay_observations
 from marketlens.jobs.report import report_topic
 from marketlens.jobs.training import train_and_save
 from marketlens.plans.catalogue import QUERIES
-from marketlens.sources.json_arrays import read_array_files
+from marketlens.schemas import OBSERVATIONS
+from marketlens.sources.json_arrays import read_array_files, write_json_arrays
+from marketlens.sources.tables import stream_parquet
 from marketlens.sources.text import read_lines
 from marketlens.sources.topics import FolderTopic, KafkaTopic, Topic
 from marketlens.sources.versions import replace_table
 from marketlens.streaming import feeds, summaries
 from marketlens.streaming.archiver import archiver, read_archive
 from marketlens.streaming.producer import publish
-from marketlens.streaming.runner import POLL_INTERVAL
+from marketlens.streaming.runner import POLL_INTERVAL, StreamTable
 
-# The tables that `follow` can keep up to date.
-LIVE_TABLES = {
+# The live tables that can be kept from a topic, and from arriving observations.
+TOPIC_TABLES = {
     "totals": summaries.running_totals,
     "partitions": summaries.partition_counts,
     "distinct": summaries.running_distinct_estimate,
@@ -30,6 +36,13 @@ LIVE_TABLES = {
     "top": summaries.running_top,
     "clean": feeds.clean_feed,
 }
+OBSERVATION_TABLES = {
+    "sample": summaries.running_sample,
+    "duplicates": feeds.duplicate_flag_feed,
+    "noised": feeds.noised_feed,
+}
+
+EXPORTS = {"arrays": write_json_arrays, "pairs": totals.export_pairs}
 
 # Spark settings that hold unless `--conf` says otherwise.
 _SETTINGS = {
@@ -40,7 +53,13 @@ _SETTINGS = {
 
 def produce(spark: SparkSession, args: Namespace) -> None:
     """Publish each valid record of the landed responses as a keyed message."""
-    print(dict(publish(spark, args.responses, _topic(args), args.folder, args.interval)))
+    options = _file_options(args)
+    print(dict(publish(spark, args.responses, _topic(args), args.folder, args.interval, **options)))
+
+
+def replay(spark: SparkSession, args: Namespace) -> None:
+    """Publish every row of a table of observations as a keyed message."""
+    replay_observations(spark.read.parquet(args.observations), _topic(args))
 
 
 def consume(spark: SparkSession, args: Namespace) -> None:
@@ -48,6 +67,16 @@ def consume(spark: SparkSession, args: Namespace) -> None:
     print(dict(archiver(spark, _topic(args), args.folder).drain()))
 
 
+def load(spark: SparkSession, args: Namespace) -> None:
+    """Load JSON-array files into a typed table."""
+    _show(load_table(read_array_files(spark, args.archive), args.output).table)
+
+
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Write a table of observations as JSON arrays, or as lines of a name and a cap."""
+    EXPORTS[args.form](spark.read.parquet(args.observations), args.output)
+
+
 def total(spark: SparkSession, args: Namespace) -> None:
     """Sum market cap by name over text files and write tab-separated totals."""
     job = totals.total_pair_lines if args.pairs else totals.total_json_lines
@@ -56,11 +85,19 @@ def total(spark: SparkSession, args: Namespace) -> None:
 
 def analyse(spark: SparkSession, args: Namespace) -> None:
     """Run the analyses of the raw archive."""
-    if args.drained:
-        source = archive.Archive.of_records(read_archive(spark, args.archive))
-    else:
-        source = archive.Archive.of_files(read_array_files(spark, args.archive))
-    _show(archive.run_analyses(source, args.output, args.only))
+    tuning = Tuning(*(getattr(args, field.name) for field in dataclasses.fields(Tuning)))
+    _show(run_analyses(_archive(spark, args), args.output, tuning, args.only))
+
+
+def summarise(spark: SparkSession, args: Namespace) -> None:
+    """Save a compact summary of the archive's coin ids."""
+    summarise_ids(_archive(spark, args), args.summary)
+
+
+def probe(spark: SparkSession, args: Namespace) -> None:
+    """Test the coins in a table of observations against a saved summary."""
+    probed = probe_ids(spark.read.parquet(args.observations), args.summary)
+    _show(replace_table(probed, args.output).table)
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
@@ -70,9 +107,13 @@ def report(spark: SparkSession, args: Namespace) -> None:
 
 def follow(spark: SparkSession, args: Namespace) -> None:
     """Keep a table up to date as messages arrive."""
-    job = LIVE_TABLES[args.table](spark, _topic(args), args.folder)
-    job.run(args.interval)
-    _show(job.read())
+    _maintain(TOPIC_TABLES[args.table](spark, _topic(args), args.folder), args)
+
+
+def watch(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table up to date as files of observations land."""
+    rows = stream_parquet(spark, args.observations, OBSERVATIONS, **_file_options(args))
+    _maintain(OBSERVATION_TABLES[args.table](rows, args.folder), args)
 
 
 def train(spark: SparkSession, args: Namespace) -> None:
@@ -82,9 +123,7 @@ def train(spark: SparkSession, args: Namespace) -> None:
 
 def score(spark: SparkSession, args: Namespace) -> None:
     """Predict the market cap of each arriving message with a saved forest."""
-    job = feeds.scored_feed(spark, _topic(args), args.folder, args.model)
-    job.run(args.interval)
-    _show(job.read())
+    _maintain(feeds.scored_feed(spark, _topic(args), args.folder, args.model), args)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -93,61 +132,93 @@ def query(spark: SparkSession, args: Namespace) -> None:
     _show(replace_table(result, args.output).table if args.output else result)
 
 
+def _file_options(args: Namespace) -> dict[str, str]:
+    return {"maxBytesPerTrigger": str(args.batch_bytes)} if args.batch_bytes else {}
+
+
 def _topic(args: Namespace) -> Topic:
     if args.kafka_options is None:
-        return FolderTopic(args.topic)
+        return FolderTopic(args.topic, _file_options(args))
     return KafkaTopic(args.topic, json.loads(args.kafka_options.read_text()))
 
 
+def _archive(spark: SparkSession, args: Namespace) -> Archive:
+    if args.drained:
+        return Archive.of_records(read_archive(spark, args.archive))
+    return Archive.of_files(read_array_files(spark, args.archive))
+
+
+def _maintain(table: StreamTable, args: Namespace) -> None:
+    table.run(args.interval)
+    _show(table.read())
+
+
 def _show(df: DataFrame) -> None:
     df.show(truncate=40)
 
 
-def _parser() -> ArgumentParser:
-    session = ArgumentParser(add_help=False)
-    session.add_argument("--conf", action="append", default=[], help="a Spark setting, KEY=VALUE")
+def _locations(**meanings: str) -> ArgumentParser:
+    """A group of options that commands can share, starting with some required ones."""
+    options = ArgumentParser(add_help=False)
+    for name, meaning in meanings.items():
+        options.add_argument(f"--{name}", required=True, help=meaning)
+    return options
 
-    topic = ArgumentParser(add_help=False)
-    topic.add_argument("--topic", required=True, help="a folder of messages, or a Kafka topic")
-    topic.add_argument("--kafka-options", type=Path, help="a JSON file of Spark's Kafka options")
-    topic.add_argument("--folder", required=True, help="holds this job's position and output")
-
-    pace = ArgumentParser(add_help=False)
-    pace.add_argument("--interval", default=POLL_INTERVAL, help="the time between batches")
-    pace.add_argument(
-        "--once", dest="interval", action="store_const", help="stop when nothing is waiting"
-    )
 
+def _parser() -> ArgumentParser:
     parser = ArgumentParser("marketlens")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(run: Callable, *shared: ArgumentParser, **locations: str) -> ArgumentParser:
-        added = commands.add_parser(
-            run.__name__, parents=[session, *shared], help=run.__doc__, description=run.__doc__
-        )
-        added.set_defaults(run=run)
-        for name, meaning in locations.items():
-            added.add_argument(f"--{name}", required=True, help=meaning)
+    def command(run: Callable, *groups: ArgumentParser, **own: str) -> ArgumentParser:
+        name, about, parents = run.__name__, run.__doc__, [*groups, _locations(**own)]
+        added = commands.add_parser(name, parents=parents, help=about, description=about)
+        added.add_argument("--conf", action="append", default=[], help="a Spark setting, KEY=VALUE")
+        added.set_defaults(run=run, batch_bytes=None)
         return added
 
-    command(produce, topic, pace, responses="the folder where responses land as Parquet files")
-    command(consume, topic)
+    observations = _locations(observations="a Parquet table of observations")
+    output = _locations(output="a folder for the results")
 
-    added = command(total, lines="text files of JSON lines", output="a folder for the totals")
-    added.add_argument("--pairs", action="store_true", help="each line is a name, a tab and a cap")
+    topic = _locations(topic="a folder of messages, or the name of a Kafka topic")
+    topic.add_argument("--kafka-options", type=Path, help="a JSON file of Spark's Kafka options")
 
-    added = command(analyse, archive="JSON-array files", output="a folder for the results")
-    added.add_argument("--drained", action="store_true", help="the archive is a consumer's folder")
-    added.add_argument("--only", nargs="+", choices=archive.ANALYSES, default=archive.ANALYSES)
+    archive = _locations(archive="JSON-array files")
+    archive.add_argument("--drained", action="store_true", help="it is a consumer's folder instead")
 
-    command(report, topic)
-    command(follow, topic, pace).add_argument("table", choices=LIVE_TABLES)
-    command(train, observations="a Parquet table", model="an unused folder for the forest")
-    command(score, topic, pace, model="the folder that `train` wrote")
+    stream = _locations(folder="holds this job's position and output")
+    stream.add_argument("--batch-bytes", type=int, help="the most that a batch reads from files")
 
-    added = command(query, data="the folder of the standard tables")
-    added.add_argument("name", choices=QUERIES, metavar="name", help="one of %(choices)s")
-    added.add_argument("--output", help="a folder for the whole result")
+    pace = _locations()
+    pace.add_argument("--interval", default=POLL_INTERVAL, help="the time between batches")
+    pace.add_argument(
+        "--once", dest="interval", action="store_const", help="stop when nothing is waiting"
+    )
+
+    tuning = _locations()
+    tuning.add_argument("--only", nargs="+", choices=ANALYSES, default=ANALYSES)
+    for field in dataclasses.fields(Tuning):
+        flag, default = f"--{field.name.replace('_', '-')}", field.default
+        tuning.add_argument(flag, type=field.type, default=default, help=f"by default {default}")
+
+    command(produce, topic, stream, pace, responses="where responses land as Parquet files")
+    command(replay, observations, topic)
+    command(consume, topic, stream)
+    command(load, output, archive="JSON-array files")
+    command(export, observations, output).add_argument("form", choices=EXPORTS)
+    command(total, output, lines="text files of JSON lines").add_argument(
+        "--pairs", action="store_true", help="each line is a name, a tab and a cap instead"
+    )
+    command(analyse, archive, output, tuning)
+    command(summarise, archive, summary="a folder for the summary")
+    command(probe, observations, output, summary="the folder that `summarise` wrote")
+    command(report, topic, stream)
+    command(follow, topic, stream, pace).add_argument("table", choices=TOPIC_TABLES)
+    command(watch, observations, stream, pace).add_argument("table", choices=OBSERVATION_TABLES)
+    command(train, observations, model="an unused folder for the forest")
+    command(score, topic, stream, pace, model="the folder that `train` wrote")
+    queries = command(query, data="the folder of the standard tables")
+    queries.add_argument("name", choices=QUERIES, metavar="name", help="one of %(choices)s")
+    queries.add_argument("--output", help="a folder for the whole result")
     return parser
 
 

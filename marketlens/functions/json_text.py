@@ -7,18 +7,10 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DataType,
-    DoubleType,
-    FloatType,
-    MapType,
-    StringType,
-    StructField,
-    StructType,
-)
-
-from marketlens.functions.numbers import as_column, finite_or_null, parse_finite
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+
+from marketlens.functions.nested_numbers import convert_numbers
+from marketlens.functions.numbers import as_column, finite_or_null
 
 # The first character of a JSON value tells its kind. Any other starts a number.
 _KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
@@ -84,6 +76,7 @@ def parse_objects(text: Column | str, schema: StructType) -> Column:
 def elements(text: Column | str) -> Column:
     """The text of each element of a strict JSON array, or null if the text is anything else."""
     text = as_column(text)
+    # Slower, but exact whatever the elements are.
     as_spelled = F.transform(F.from_json(_quote_tokens(text), _TEXTS), _unquote_tokens)
 
     def texts(parsed: Column) -> Column:
@@ -148,11 +141,9 @@ def outline(text: Column | str) -> Column:
     return _replace_each(marked, {f":{_MARK}": ":", f'"{_MARK}': '"', _MARK: "0"})
 
 
-def with_member(record: Column, key: str, value: Column | str) -> Column:
-    """A compact, non-empty object with valid JSON text added under `key`, all on one line."""
-    # In valid JSON a raw line break can only be white space between tokens.
-    one_line = _replace_each(value, {"\n": " ", "\r": " "})
-    return F.concat(F.left(record, F.length(record) - 1), F.lit(f',"{key}":'), one_line, F.lit("}"))
+def on_one_line(text: Column | str) -> Column:
+    """Valid JSON without its line breaks, which can only be white space between tokens."""
+    return _replace_each(text, {"\n": " ", "\r": " "})
 
 
 def to_strict_json(columns: StructType, *, indented: bool = False) -> Column:
@@ -161,55 +152,12 @@ def to_strict_json(columns: StructType, *, indented: bool = False) -> Column:
     Nulls are written out. JSON can't spell NaN or infinity, so they become null at any depth.
     """
     fields = [
-        _convert_numbers(F.col(f"`{f.name}`"), f.dataType, finite_or_null).alias(f.name)
+        convert_numbers(F.col(f"`{f.name}`"), f.dataType, finite_or_null).alias(f.name)
         for f in columns
     ]
     return F.to_json(F.struct(*fields), _WRITE_OPTIONS | {"pretty": str(indented).lower()})
 
 
-def numbers_as_text(declared: DataType) -> DataType:
-    """The declared type with strings in place of floats, to read values before judging them."""
-    match declared:
-        case DoubleType() | FloatType():
-            return StringType()
-        case ArrayType():
-            return ArrayType(numbers_as_text(declared.elementType), declared.containsNull)
-        case MapType():
-            values = numbers_as_text(declared.valueType)
-            return MapType(declared.keyType, values, declared.valueContainsNull)
-        case StructType():
-            return StructType(
-                [StructField(f.name, numbers_as_text(f.dataType), f.nullable) for f in declared]
-            )
-    return declared
-
-
-def numbers_from_text(value: Column, declared: DataType) -> Column:
-    """Turn a value of type `numbers_as_text(declared)` into one that holds finite doubles."""
-    return _convert_numbers(value, declared, parse_finite)
-
-
-def _convert_numbers(
-    value: Column, declared: DataType, convert: Callable[[Column], Column]
-) -> Column:
-    """Apply `convert` wherever the declared type has a float, however deeply nested."""
-
-    def visit(part: Column, part_type: DataType) -> Column:
-        return _convert_numbers(part, part_type, convert)
-
-    if numbers_as_text(declared) == declared:
-        return value
-    match declared:
-        case ArrayType():
-            return F.transform(value, lambda element: visit(element, declared.elementType))
-        case MapType():
-            return F.transform_values(value, lambda _, entry: visit(entry, declared.valueType))
-        case StructType():
-            fields = [visit(value[f.name], f.dataType).alias(f.name) for f in declared]
-            return F.when(value.isNotNull(), F.struct(*fields))
-    return convert(value)
-
-
 def _parse(text: Column | str, value_type: DataType, end: str) -> Column:
     """The `values` of the text and of the end marker, and a `fault` if anything went wrong."""
     framed = F.concat(F.lit('{"values":['), text, F.lit(f",{end}]}}"))
@@ -245,7 +193,10 @@ def _replace_each(text: Column | str, replacements: dict[str, str]) -> Column:
 
 
 def _quote_tokens(text: Column | str) -> Column:
-    """Valid JSON with each key and scalar turned into a string that holds its own spelling."""
+    """Valid JSON with each key and scalar turned into a string that holds its own spelling.
+
+    [1e999, "a"] becomes ["1e999", "\\"a\\""], in which a parser finds nothing to reinterpret.
+    """
     marked = F.regexp_replace(text, _TOKEN, f"{_MARK}$0{_MARK}")
     return _replace_each(marked, {"\\": "\\\\", '"': '\\"', _MARK: '"'})
 

@@ -1,7 +1,7 @@
-"""Loading the raw archive, and its six analyses."""
+"""The raw archive: reading it, loading it into a typed table, and summarising its ids."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -11,14 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlens.functions import json_text
-from marketlens.jobs.parallel import side_by_side
-from marketlens.operators import cap_model
 from marketlens.operators.bloom import BloomFilter
-from marketlens.operators.cleaning import complete_rows, rows_kept
-from marketlens.operators.distinct import distinct_estimate
-from marketlens.operators.duplicates import probable_duplicates
-from marketlens.operators.forest import ForestSettings
-from marketlens.operators.noise import Noise, noised_records
 from marketlens.operators.records import (
     archive_fields,
     archive_records,
@@ -28,29 +21,12 @@ from marketlens.operators.records import (
     typed,
     typed_with_text,
 )
-from marketlens.operators.sampling import SAMPLE_ROWS, sample
-from marketlens.operators.similarity import BUCKET_LENGTH, RADIUS, hashed_pairs
-from marketlens.schemas import METRICS, SIMILARITY_AXES, record_fields
-from marketlens.sources.json_lines import replace_records
+from marketlens.schemas import record_fields
 from marketlens.sources.scratch import measured, stash
-from marketlens.sources.tables import small_table
-from marketlens.sources.versions import VersionedFolder, Written, current_path, replace_table
+from marketlens.sources.versions import VersionedFolder, current_path, replace_table
 
 log = logging.getLogger(__name__)
 
-PREVIEW_PAIRS = 20
-
-# The fields that a record needs to take part in each analysis.
-ANALYSIS_NEEDS = {
-    "duplicates": (),
-    "similarity": SIMILARITY_AXES,
-    "noise": (),
-    "distinct": ("id",),
-    "sample": (),
-    "explain": METRICS,
-}
-ANALYSES = tuple(ANALYSIS_NEEDS)
-
 
 @dataclass(frozen=True)
 class Archive:
@@ -58,7 +34,7 @@ class Archive:
 
     records: DataFrame
     read_fields: Callable[[StructType], DataFrame]
-    is_prepared: bool = False
+    prepared_fields: tuple[str, ...] = ()
 
     @classmethod
     def of_files(cls, files: DataFrame) -> "Archive":
@@ -79,14 +55,16 @@ class Archive:
         return self.read_fields(record_fields(*names))
 
     def prepared(self, *names: str) -> "Archive":
-        """The same archive with these fields parsed once, for analyses that take many passes."""
-        if self.is_prepared:
+        """The archive with just these fields, parsed once for analyses that take many passes."""
+        if set(names) <= set(self.prepared_fields):
             return self
         table = stash(self.fields(*names))
-        return Archive(self.records, lambda schema: table.select(*self.place, *schema.names), True)
+        return Archive(self.records, lambda schema: table.select(*self.place, *schema.names), names)
 
 
 class Load(NamedTuple):
+    """The typed table as read back, and counts of what was left out."""
+
     table: DataFrame
     unreadable_files: int
     stray_elements: int
@@ -104,94 +82,6 @@ def load_table(files: DataFrame, output: str) -> Load:
     return Load(written.table, **faults.get)
 
 
-def report_duplicates(archive: Archive, output: str) -> Written:
-    """Write every record's flag to `flags`, and how often each id was flagged to `flagged_ids`."""
-    flags = probable_duplicates(archive.prepared("id").fields("id"), archive.place)
-    written = replace_table(flags, f"{output}/flags")
-    by_id = written.table.where("flagged").groupBy("id").agg(F.count("*").alias("flagged_records"))
-    log.info("%d ids were flagged", replace_table(by_id, f"{output}/flagged_ids").rows)
-    return written
-
-
-def _complete(archive: Archive, names: tuple[str, ...]) -> DataFrame:
-    return complete_rows(archive.prepared(*names).fields(*names), names)
-
-
-def find_similar_pairs(
-    archive: Archive, output: str, radius: float = RADIUS, bucket_length: float = BUCKET_LENGTH
-) -> Written:
-    """Write the pairs that hashing finds close in cap and volume, and log a preview of them."""
-    points = _complete(archive, SIMILARITY_AXES)
-    pairs = hashed_pairs(points, archive.place, radius=radius, bucket_length=bucket_length)
-    written = replace_table(pairs, output)
-    preview = [str(pair.asDict()) for pair in written.table.take(PREVIEW_PAIRS)]
-    log.info("found %d pairs, among them:\n%s", written.rows, "\n".join(preview))
-    return written
-
-
-def release_noised(archive: Archive, output: str, noise: Noise | None = None) -> Written:
-    """Write a processed copy as JSON lines: each whole `record`, its cap noised, and its place."""
-    return replace_records(noised_records(archive.records, noise or Noise()), output)
-
-
-def estimate_distinct(archive: Archive) -> DataFrame:
-    """The single-register estimate of the number of coins."""
-    return distinct_estimate(archive.fields("id"))
-
-
-def draw_sample(archive: Archive, size: int = SAMPLE_ROWS, seed: int | None = None) -> DataFrame:
-    """Uniformly drawn records, with their places, their ids and their whole JSON text."""
-    return typed_with_text(sample(archive.records, archive.place, size, seed), record_fields("id"))
-
-
-class Explanation(NamedTuple):
-    attributions: Written
-    ranking: DataFrame
-
-
-def explain_market_cap(
-    archive: Archive, output: str, settings: ForestSettings = ForestSettings()
-) -> Explanation:
-    """Train a forest. Write the held-out records' `attributions` and the features' `ranking`."""
-    trial = cap_model.hold_out_rows(_complete(archive, METRICS), archive.place, settings)
-    attributions = replace_table(trial.attributions().drop(*METRICS), f"{output}/attributions")
-    ranked = cap_model.ranked_with_example(attributions.table, archive.place)
-    ranking = ranked.select(
-        "feature",
-        F.lit(trial.split.train_size).cast("bigint").alias("train_rows"),
-        F.lit(trial.split.test_size).cast("bigint").alias("test_rows"),
-        *ranked.columns[1:],
-    )
-    return Explanation(attributions, replace_table(ranking, f"{output}/ranking").table)
-
-
-def run_analyses(
-    archive: Archive,
-    output: str,
-    analyses: Sequence[str] = ANALYSES,
-    settings: ForestSettings = ForestSettings(),
-) -> DataFrame:
-    """Run the analyses on the raw records, each into its own subfolder of `output`.
-
-    Gives each `analysis` with the `input_records` that it could use and its `output_rows`.
-    """
-    spark = archive.records.sparkSession
-    archive = archive.prepared("id", *METRICS)
-    steps = {
-        "duplicates": lambda: report_duplicates(archive, f"{output}/duplicates"),
-        "similarity": lambda: find_similar_pairs(archive, f"{output}/similarity"),
-        "noise": lambda: release_noised(archive, f"{output}/noise"),
-        "distinct": lambda: replace_table(estimate_distinct(archive), f"{output}/distinct"),
-        "sample": lambda: replace_table(draw_sample(archive), f"{output}/sample"),
-        "explain": lambda: explain_market_cap(archive, f"{output}/explain", settings).attributions,
-    }
-    results = side_by_side(spark, {name: steps[name] for name in analyses})
-    sizes = [(name, written.rows) for name, written in results.items()]
-    outputs = small_table(spark, sizes, "analysis string, output_rows bigint")
-    inputs = rows_kept(archive.fields("id", *METRICS), ANALYSIS_NEEDS).select("job", "kept_rows")
-    return inputs.toDF("analysis", "input_records").join(outputs, "analysis")
-
-
 def summarise_ids(archive: Archive, output: str, empty: BloomFilter = BloomFilter()) -> None:
     """Save a Bloom filter of the archive's ids, so that later tests don't need the archive."""
     spark = archive.records.sparkSession

@@ -22,12 +22,12 @@ def encode_elements(elements: DataFrame) -> DataFrame:
 
 
 def encode_observations(observations: DataFrame) -> DataFrame:
-    """One message for each observation, at offset `seq` of partition 0.
+    """One message for each observation, at offset `seq` of partition -1, which no poll uses.
 
     The value holds every column but the three that describe the arrival and not the coin.
     """
     value = json_text.to_strict_json(observations.drop("seq", "snapshot_id", "observed_at").schema)
-    return observations.select(_message(F.lit(0), "seq", "observed_at", F.col("id"), value))
+    return observations.select(_message(F.lit(-1), "seq", "observed_at", F.col("id"), value))
 
 
 def _message(partition: Column, offset: str, time: str, key: Column, value: Column) -> list[Column]:

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlens.functions import json_text
+from marketlens.functions.nested_numbers import convert_numbers, numbers_as_text
+from marketlens.functions.numbers import parse_finite
 from marketlens.schemas import QUOTE
 
 
@@ -16,13 +18,16 @@ def with_fields(
     A string field gives its unchanged text, or the digits of a number. A double field accepts a
     finite number, quoted or not. What is absent or doesn't fit is null and spoils nothing else.
     """
-    texts = json_text.parse_object(text, json_text.numbers_as_text(schema))
+    texts = json_text.parse_object(text, numbers_as_text(schema))
     return _converted(df.withColumn("_texts", texts), schema)
 
 
 def _converted(parsed: DataFrame, schema: StructType) -> DataFrame:
     texts = F.col("_texts")
-    fields = [json_text.numbers_from_text(texts[f.name], f.dataType).alias(f.name) for f in schema]
+    fields = [
+        convert_numbers(texts[field.name], field.dataType, parse_finite).alias(field.name)
+        for field in schema
+    ]
     # Catalyst would copy the parsing into every filter on a field, but it can't push a filter
     # through the generator that produces the field.
     row = F.inline(F.array(F.struct(texts.isNotNull().alias("is_object"), *fields)))
@@ -54,7 +59,7 @@ def archive_records(files: DataFrame) -> DataFrame:
 
 def archive_fields(files: DataFrame, schema: StructType = QUOTE) -> DataFrame:
     """The same as `typed(archive_records(files))`, with each file parsed only once."""
-    objects = json_text.parse_objects("body", json_text.numbers_as_text(schema))
+    objects = json_text.parse_objects("body", numbers_as_text(schema))
     parsed = files.select("file_id", F.posexplode_outer(objects).alias("pos", "_texts"))
     return _converted(parsed, schema).where("is_object").drop("is_object")
 

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.jobs import archive as jobs
+from marketlens.jobs import analyses
+from marketlens.jobs.archive import Archive, load_table, probe_ids, summarise_ids
 from marketlens.operators.records import archive_faults, typed
 from marketlens.plans import sql_terms as sql
 from marketlens.plans.inputs import for_json_work, observations
@@ -14,13 +15,13 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_json_work(spark, data_dir, "archive_files")
 
 
-def _archive(spark: SparkSession, data_dir: str) -> jobs.Archive:
-    return jobs.Archive.of_files(_files(spark, data_dir))
+def _archive(spark: SparkSession, data_dir: str) -> Archive:
+    return Archive.of_files(_files(spark, data_dir))
 
 
 def load_archive_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive as a typed table that keeps each record's place and its whole text."""
-    return jobs.load_table(_files(spark, data_dir), scratch_folder(spark)).table
+    return load_table(_files(spark, data_dir), scratch_folder(spark)).table
 
 
 def archive_fault_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,24 +31,24 @@ def archive_fault_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record, flagged if its coin id was probably seen earlier in the archive."""
-    return jobs.report_duplicates(_archive(spark, data_dir), scratch_folder(spark)).table
+    return analyses.report_duplicates(_archive(spark, data_dir), scratch_folder(spark)).table
 
 
 def archive_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of records that hashing finds close together in market cap and volume."""
-    pairs = jobs.find_similar_pairs(_archive(spark, data_dir), scratch_folder(spark)).table
+    pairs = analyses.find_similar_pairs(_archive(spark, data_dir), scratch_folder(spark)).table
     return pairs.select("file_id_a", "pos_a", "file_id_b", "pos_b", "distance")
 
 
 def archive_noised_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's id, noised cap and volume, from the processed copy of the archive."""
-    released = jobs.release_noised(_archive(spark, data_dir), scratch_folder(spark)).table
+    released = analyses.release_noised(_archive(spark, data_dir), scratch_folder(spark)).table
     return typed(released, record_fields("id", CAP, VOLUME))
 
 
 def archive_distinct_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A single-register estimate of the number of different coins in the archive."""
-    return jobs.estimate_distinct(_archive(spark, data_dir))
+    return analyses.estimate_distinct(_archive(spark, data_dir), scratch_folder(spark)).table
 
 
 ARCHIVE_DISTINCT_ESTIMATE_SQL = f"""
@@ -59,21 +60,23 @@ FROM (SELECT record ->> 'id' AS id FROM ({sql.elements_of("archive_files")}))
 
 def archive_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten whole records, drawn uniformly and afresh on every call."""
-    return jobs.draw_sample(_archive(spark, data_dir))
+    return analyses.draw_sample(_archive(spark, data_dir), scratch_folder(spark)).table
 
 
 def archive_explain_market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of a market cap forest ranked by Shapley importance, with one worked example."""
-    return jobs.explain_market_cap(_archive(spark, data_dir), scratch_folder(spark)).ranking
+    output = scratch_folder(spark)
+    analyses.explain_market_cap(_archive(spark, data_dir), output)
+    return analyses.read_ranking(spark, output)
 
 
 def archive_analytics_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of the six analyses read and wrote in one run over the archive."""
-    return jobs.run_analyses(_archive(spark, data_dir), scratch_folder(spark))
+    return analyses.run_analyses(_archive(spark, data_dir), scratch_folder(spark))
 
 
 def seen_before_probe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each observed coin, tested against a saved summary of the archive's ids."""
     summary = scratch_folder(spark)
-    jobs.summarise_ids(_archive(spark, data_dir), summary)
-    return jobs.probe_ids(observations(spark, data_dir), summary)
+    summarise_ids(_archive(spark, data_dir), summary)
+    return probe_ids(observations(spark, data_dir), summary)

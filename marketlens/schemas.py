@@ -76,3 +76,4 @@ TABLES = {
 # A message is identified by its place in the topic and ordered by its time first.
 MESSAGE_KEY = ("partition_no", "msg_offset")
 MESSAGE_ORDER = ("msg_time", *MESSAGE_KEY)
+MESSAGE_PLACE = StructType([TOPIC_MESSAGES[name] for name in MESSAGE_ORDER])

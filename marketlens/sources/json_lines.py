@@ -1,30 +1,48 @@
-"""JSON lines: plain ones, and those that hold a whole `record` beside its place in an archive."""
+"""JSON lines: plain ones, and those that hold a whole `record` beside its place in an archive.
+
+A line of the second kind looks like {"file_id":7,"pos":0,"record":{"id":"a"}}. The record comes
+last, so its text goes in and out without being parsed.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlens.functions.json_text import to_strict_json, with_member
+from marketlens.functions.json_text import on_one_line, to_strict_json
 from marketlens.sources.versions import VersionedFolder, Written, current_path, write_table
 
+_RECORD_KEY = ',"record":'
 
-def read_json_lines(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """The lines as a table. Without a schema, Spark infers one in an extra pass over all lines.
 
-    A field that is declared as a string but holds an object, such as `record`, gives its text.
-    """
+def read_json_lines(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The lines as a table. Without a schema, Spark infers one in an extra pass over all lines."""
     return spark.read.json(current_path(spark, path), schema)
 
 
-def record_line(columns: StructType) -> Column:
-    """The given columns as one line, in which the text of `record` is a nested value."""
-    place = StructType([field for field in columns if field.name != "record"])
-    return with_member(to_strict_json(place), "record", "record")
+def record_line(place: StructType) -> Column:
+    """The line for a row that has the columns of `place` and the JSON text `record`."""
+    opened = _without_last_brace(to_strict_json(place))
+    return F.concat(opened, F.lit(_RECORD_KEY), on_one_line("record"), F.lit("}"))
+
+
+def read_records(spark: SparkSession, paths: Sequence[str], place: StructType) -> DataFrame:
+    """The rows whose `record_line` is in the text files at the paths."""
+    parts = F.split("value", _RECORD_KEY, 2)
+    placed = F.from_json(F.concat(parts[0], F.lit("}")), place, {"mode": "FAILFAST"})
+    rows = spark.read.text(list(paths)).select(placed, _without_last_brace(parts[1]))
+    return rows.toDF("place", "record").select("place.*", "record")
 
 
 def replace_records(records: DataFrame, path: str) -> Written:
     """Make the records, each on a line with its place, the new version of `path`."""
-    spark = records.sparkSession
-    lines = records.select(record_line(records.schema).alias("line"))
+    spark, place = records.sparkSession, records.drop("record").schema
+    lines = records.select(record_line(place).alias("line"))
     with VersionedFolder(spark, path).new_version() as target:
         rows = write_table(lines, target, "text").rows
-    return Written(spark.read.json(target, records.schema), rows)
+    return Written(read_records(spark, [target], place), rows)
+
+
+def _without_last_brace(text: Column) -> Column:
+    return F.left(text, F.length(text) - 1)

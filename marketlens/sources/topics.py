@@ -62,7 +62,8 @@ class KafkaTopic:
 class FolderTopic:
     """Messages landed as Parquet files, where one message may have been delivered many times.
 
-    Senders number the messages themselves. `options` go to Spark's file source.
+    Senders choose partitions and offsets themselves, so different messages must not share them.
+    `options` go to Spark's file source.
     """
 
     path: str

@@ -6,19 +6,20 @@ Each line holds a message's time and place. In a batch's `kind=records` folder i
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketlens.functions.json_text import to_strict_json
 from marketlens.operators.messages import READABLE, parse_messages
-from marketlens.schemas import MESSAGE_ORDER, record_fields
+from marketlens.schemas import MESSAGE_PLACE, record_fields
 from marketlens.sources import filesystem
-from marketlens.sources.json_lines import record_line
+from marketlens.sources.json_lines import read_records, record_line
 from marketlens.sources.scratch import measured
 from marketlens.sources.topics import Topic
 from marketlens.sources.versions import VersionedFolder
 from marketlens.streaming.deliveries import message_inbox
 from marketlens.streaming.runner import Counts, StreamTable
 
-_PLACE = "msg_time timestamp, partition_no int, msg_offset bigint"
+_SET_ASIDE = StructType([*MESSAGE_PLACE]).add("status", "string").add("msg_value", "binary")
 
 
 def archiver(spark: SparkSession, topic: Topic, folder: str) -> StreamTable:
@@ -45,12 +46,12 @@ def archiver(spark: SparkSession, topic: Topic, folder: str) -> StreamTable:
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Each archived message's time and place, and its `record` as JSON text."""
-    return _read(spark, folder, "records", f"{_PLACE}, record string")
+    return read_records(spark, _paths(spark, folder, "records"), MESSAGE_PLACE)
 
 
 def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Each unreadable message's time, place, `status` and original bytes."""
-    return _read(spark, folder, "quarantine", f"{_PLACE}, status string, msg_value binary")
+    return spark.read.json(_paths(spark, folder, "quarantine"), _SET_ASIDE)
 
 
 def _batches(spark: SparkSession, folder: str) -> VersionedFolder:
@@ -60,15 +61,12 @@ def _batches(spark: SparkSession, folder: str) -> VersionedFolder:
 def _lines(messages: DataFrame) -> DataFrame:
     parsed = parse_messages(messages, record_fields())
     parsed = parsed.withColumn("record", F.col("msg_value").cast("string"))
-    archived = record_line(parsed.select(*MESSAGE_ORDER, "record").schema)
-    set_aside = to_strict_json(parsed.select(*MESSAGE_ORDER, "status", "msg_value").schema)
     readable = F.col("status") == READABLE
-    return parsed.select(
-        F.when(readable, archived).otherwise(set_aside).alias("line"),
-        F.when(readable, "records").otherwise("quarantine").alias("kind"),
-    )
+    line = F.when(readable, record_line(MESSAGE_PLACE)).otherwise(to_strict_json(_SET_ASIDE))
+    kind = F.when(readable, "records").otherwise("quarantine")
+    return parsed.select(line.alias("line"), kind.alias("kind"))
 
 
-def _read(spark: SparkSession, folder: str, kind: str, schema: str) -> DataFrame:
+def _paths(spark: SparkSession, folder: str, kind: str) -> list[str]:
     paths = [f"{batch}/kind={kind}" for batch in _batches(spark, folder).paths()]
-    return spark.read.json([path for path in paths if filesystem.exists(spark, path)], schema)
+    return [path for path in paths if filesystem.exists(spark, path)]

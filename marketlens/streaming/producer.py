@@ -50,9 +50,11 @@ def publish(
     topic: Topic,
     folder: str,
     interval: str | None = POLL_INTERVAL,
+    **source_options: str,
 ) -> Counter:
     """Run the producer on the Parquet files that land at `source`, saving its position in `folder`.
 
     With an `interval` of `None` it stops once nothing is waiting.
     """
-    return producer(stream_parquet(spark, source, API_RESPONSES), topic, folder).run(interval)
+    responses = stream_parquet(spark, source, API_RESPONSES, **source_options)
+    return producer(responses, topic, folder).run(interval)

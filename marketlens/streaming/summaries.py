@@ -23,8 +23,8 @@ from marketlens.schemas import (
     CHART_COLUMNS,
     MESSAGE_KEY,
     MESSAGE_ORDER,
+    MESSAGE_PLACE,
     QUOTE,
-    TOPIC_MESSAGES,
     TOTAL_COLUMNS,
     record_fields,
 )
@@ -106,7 +106,7 @@ def latest_quotes(spark: SparkSession, topic: Topic, folder: str) -> StreamTable
 
 def quotes_table(spark: SparkSession, folder: str) -> MergedTable:
     """The table that `latest_quotes` keeps in its folder."""
-    schema = StructType([*(TOPIC_MESSAGES[name] for name in MESSAGE_ORDER), *QUOTE])
+    schema = StructType([*MESSAGE_PLACE, *QUOTE])
     merge = partial(latest_per_id, order=MESSAGE_ORDER)
     return MergedTable(spark, f"{folder}/table", schema, merge)
 

@@ -8,8 +8,8 @@ from pathlib import Path
 
 import pytest
 
-from marketlens.jobs import archive as jobs
-from marketlens.operators.noise import Noise
+from marketlens.jobs import analyses
+from marketlens.jobs.archive import Archive, load_table
 from marketlens.plans import archive
 from marketlens.schemas import CAP, FEATURES, QUOTE, SIMILARITY_AXES, VOLUME
 from marketlens.sources.tables import read_table
@@ -49,12 +49,12 @@ def test_the_typed_table_keeps_places_and_whole_records(spark, data_dir):
 
 
 def test_fields_are_the_same_from_files_and_from_records(awkward_files, awkward_dir):
-    of_files = jobs.Archive.of_files(awkward_files)
+    of_files = Archive.of_files(awkward_files)
     expected = [
         {"file_id": file_id, "pos": pos, **quote}
         for (file_id, pos), quote in quotes(awkward_dir).items()
     ]
-    for source in (of_files, jobs.Archive.of_records(of_files.records)):
+    for source in (of_files, Archive.of_records(of_files.records)):
         assert_same_rows(rows_of(source.fields(*QUOTE.names)), expected)
 
 
@@ -63,7 +63,7 @@ def test_a_second_load_doubles_nothing_and_reports_faults(spark, awkward_files,
     elements = [element for value in values if isinstance(value, list) for element in value]
     records = sum(isinstance(element, dict) for element in elements)
     for _ in range(2):
-        load = jobs.load_table(awkward_files, str(tmp_path))
+        load = load_table(awkward_files, str(tmp_path))
     assert spark.read.parquet(current_path(spark, str(tmp_path))).count() == records
     assert load.unreadable_files == sum(not isinstance(value, list) for value in values)
     assert load.stray_elements == len(elements) - records
@@ -96,7 +96,7 @@ def test_every_repeat_is_flagged_and_hardly_anything_else(spark, data_dir):
 
 
 def test_flagged_ids_are_written_beside_the_flags(spark, awkward_files, tmp_path):
-    flags = jobs.report_duplicates(jobs.Archive.of_files(awkward_files), str(tmp_path)).table
+    flags = analyses.report_duplicates(Archive.of_files(awkward_files), str(tmp_path)).table
     reported = spark.read.parquet(current_path(spark, f"{tmp_path}/flagged_ids"))
     assert dict(reported.collect()) == Counter(row.id for row in flags.collect() if row.flagged)
 
@@ -114,7 +114,7 @@ def test_hashing_finds_only_true_pairs_and_all_equal_ones(spark, data_dir):
 
 def test_twenty_pairs_are_previewed(awkward_files, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "marketlens"):
-        jobs.find_similar_pairs(jobs.Archive.of_files(awkward_files), str(tmp_path))
+        analyses.find_similar_pairs(Archive.of_files(awkward_files), str(tmp_path))
     assert caplog.text.count("'distance'") == 20
 
 
@@ -134,7 +134,8 @@ def test_every_released_cap_carries_its_own_noise(spark, data_dir):
 
 def test_the_processed_copy_differs_only_in_its_caps(spark, awkward_files, awkward_dir, tmp_path):
     for epsilon in (1.0, 0.01):
-        jobs.release_noised(jobs.Archive.of_files(awkward_files), str(tmp_path), Noise(epsilon))
+        tuning = analyses.Tuning(epsilon=epsilon)
+        analyses.release_noised(Archive.of_files(awkward_files), str(tmp_path), tuning)
     files = Path(current_path(spark, str(tmp_path))).glob("part-*")
     lines = [plain.parse(line) for file in files for line in file.read_bytes().splitlines()]
     originals, draws = plain.archive(awkward_dir), []

@@ -40,6 +40,31 @@ def test_one_analysis_runs_on_a_json_array_file(run, tmp_path):
     assert [folder.name for folder in results.iterdir()] == ["distinct"]
 
 
+def test_an_export_is_loaded_sampled_and_summarised(spark, run, awkward_dir, tmp_path):
+    def written(name):
+        return spark.read.parquet(current_path(spark, f"{tmp_path}/{name}"))
+
+    observations, archive = table_path(awkward_dir, "observations"), tmp_path / "archive"
+    run("export", "arrays", observations=observations, output=archive)
+    run("load", archive=archive, output=tmp_path / "table")
+    assert written("table").count() == 600
+    run("analyse", "--sample-size=7", archive=archive, output=tmp_path, only="sample")
+    assert written("sample").count() == 7
+    run("summarise", archive=archive, summary=tmp_path / "ids")
+    run("probe", observations=observations, summary=tmp_path / "ids", output=tmp_path / "probed")
+    assert {row.probably_archived for row in written("probed").collect()} == {True}
+
+
+def test_observations_are_replayed_and_watched(run, awkward_dir, tmp_path):
+    observations, topic = table_path(awkward_dir, "observations"), tmp_path / "topic"
+    for _ in range(2):
+        run("replay", observations=observations, topic=topic)
+    drained = run("consume", "--batch-bytes=1024", topic=topic, folder=tmp_path / "archive")
+    assert "'records': 600" in drained
+    watched = run("watch", "duplicates", "--once", observations=observations, folder=tmp_path / "w")
+    assert "flagged" in watched
+
+
 def test_pair_lines_are_totalled(spark, run, tmp_path):
     (tmp_path / "in.tsv").write_text("a\t1\na\t2\nno number\n")
     assert "1" in run("total", "--pairs", lines=tmp_path / "in.tsv", output=tmp_path / "out")
