@@ -3,7 +3,7 @@
 import dataclasses
 import json
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -217,8 +217,10 @@ def _parser() -> ArgumentParser:
     command(train, observations, model="an unused folder for the forest")
     command(score, topic, stream, pace, model="the folder that `train` wrote")
     queries = command(query, data="the folder of the standard tables")
-    queries.add_argument("name", choices=QUERIES, metavar="name", help="one of %(choices)s")
+    queries.add_argument("name", choices=QUERIES, metavar="name", help="one of those below")
     queries.add_argument("--output", help="a folder for the whole result")
+    queries.formatter_class = RawDescriptionHelpFormatter
+    queries.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in QUERIES.items())
     return parser
 
 

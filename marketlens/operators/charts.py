@@ -61,6 +61,7 @@ def row_shares(clean: DataFrame) -> DataFrame:
 
 def top_scaled(clean: DataFrame, size: int = TOP_ROWS) -> DataFrame:
     """The rows with the largest caps, each compared metric scaled by its maximum among them."""
+    # The window sees only the chosen rows.
     chosen = Window.partitionBy()
     scaled = [F.try_divide(metric, F.max(metric).over(chosen)) for metric in COMPARED]
     return top_rows(clean, CAP, ["seq"], size).withColumns(dict(zip(SCALED, scaled)))

@@ -41,6 +41,7 @@ class KafkaTopic:
 
     name: str
     options: Mapping[str, str] = field(repr=False)
+    connector: str = "kafka"
     redelivers: ClassVar[bool] = False
 
     def create(self, spark: SparkSession) -> None:
@@ -49,11 +50,11 @@ class KafkaTopic:
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """Each message once, from the query's saved position or else from the earliest."""
         options = {"startingOffsets": "earliest", **self.options, "subscribe": self.name}
-        return from_kafka(spark.readStream.format("kafka").options(**options).load())
+        return from_kafka(spark.readStream.format(self.connector).options(**options).load())
 
     def publish(self, messages: DataFrame, sender: str, batch_id: int | None = None) -> bool:
         """Send the messages, at least once: the broker can't tell a batch that is sent again."""
-        writer = to_kafka(messages).write.format("kafka")
+        writer = to_kafka(messages).write.format(self.connector).mode("append")
         writer.options(**self.options).option("topic", self.name).save()
         return True
 

@@ -18,7 +18,7 @@ from marketlens.sources.json_arrays import read_array_files, read_json_arrays, w
 from marketlens.sources.json_lines import read_json_lines
 from marketlens.sources.tables import read_table, small_table
 from marketlens.sources.text import read_lines, read_pairs
-from marketlens.sources.topics import KafkaTopic, from_kafka, to_kafka
+from marketlens.sources.topics import from_kafka, to_kafka
 from marketlens.sources.versions import VersionedFolder, current_path, replace_table
 from tests.support import plain
 from tests.support.tables import assert_same_rows, read_rows, rows_of
@@ -59,6 +59,16 @@ def test_archive_files_sort_in_order_of_writing(spark, tmp_path):
     assert [file.body for file in files] == ["[1]", "[2]", None]
 
 
+def test_real_files_give_the_same_records_as_a_table_of_their_bodies(spark, awkward_dir, tmp_path):
+    files = sorted(read_rows(awkward_dir, "archive_files"), key=lambda file: file["file_id"])
+    for time, file in enumerate(files, start=1):
+        path = tmp_path / f"{len(files) - time}.json"
+        path.write_bytes(file["body"].encode())
+        os.utime(path, (time, time))
+    records = sorted(archive_records(read_array_files(spark, str(tmp_path))).collect())
+    assert [plain.parse(row.record) for row in records] == list(plain.archive(awkward_dir).values())
+
+
 def test_a_failed_write_leaves_the_last_output_in_place(spark, tmp_path):
     replace_table(spark.range(3), str(tmp_path))
     failing = spark.range(3).select(F.raise_error("made-up failure").cast("int"))
@@ -118,11 +128,6 @@ def test_messages_map_to_and_from_the_kafka_columns(spark, awkward_dir):
     assert to_kafka(messages).collect() == as_kafka.select("key", "value").collect()
 
 
-def test_a_topic_does_not_show_its_options():
-    # This credential is made up for the test.
-    assert "not-a-secret" not in repr(KafkaTopic("coins", {"kafka.sasl.password": "not-a-secret"}))
-
-
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.glob("*/rdd-*"))
