@@ -5,7 +5,7 @@ radius; every point pairs with itself and other pairs come in both orders. Each
 comes back twice, with the suffixes `_a` and `_b`, beside the `distance`.
 
 Points only meet in shared buckets, and crowded buckets are tiled across tasks. Still, c equal
-points are c * c pairs by definition; `linked_groups` describes the same data in one row per point.
+points are c * c pairs by definition. Data with many copies calls for `close_distinct_pairs`.
 """
 
 import math
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.numbers import floor_double, length
 from marketlens.operators.skew import TILE_ROWS, tiled_join
 from marketlens.schemas import SIMILARITY_AXES
+from marketlens.sources.scratch import stash
 
 RADIUS = 0.5
 BUCKET_LENGTH = 1.0
@@ -89,6 +90,17 @@ def close_pairs(
     return _pairs_in_buckets(points, key, axes, radius, visited, home, tile_rows).drop("_bucket")
 
 
+def close_distinct_pairs(
+    points: DataFrame, axes: Axes = SIMILARITY_AXES, radius: float = RADIUS
+) -> DataFrame:
+    """Like `close_pairs` with equal points folded into one, which counts its `records`.
+
+    A row stands for `records_a` * `records_b` pairs, so no number of copies makes the result grow.
+    """
+    distinct = stash(points.groupBy(*axes).agg(F.count("*").alias("records")))
+    return close_pairs(distinct, axes, axes, radius)
+
+
 def hashed_pairs(
     points: DataFrame,
     key: Sequence[str],
@@ -150,7 +162,7 @@ def hashing_recall(
 ) -> DataFrame:
     """For each number of `directions`, how many close pairs of different points share a bucket."""
     a, b = suffixed(axes, "a"), suffixed(axes, "b")
-    pairs = close_pairs(points.select(*axes).distinct(), axes, axes, radius)
+    pairs = close_distinct_pairs(points, axes, radius)
     shares = [
         _bucket(a, direction, bucket_length) == _bucket(b, direction, bucket_length)
         for direction in random_directions(max(direction_counts), seed)

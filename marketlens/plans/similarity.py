@@ -38,6 +38,24 @@ WHERE distance < 0.5
 """
 
 
+def similar_point_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The close pairs with equal observations folded and counted, so that copies cost nothing."""
+    return similarity.close_distinct_pairs(_points(spark, data_dir))
+
+
+SIMILAR_POINT_PAIRS_SQL = """
+WITH points AS (
+    SELECT market_cap AS x, total_volume AS y, count(*) AS records FROM observations
+    WHERE isfinite(market_cap) AND isfinite(total_volume) GROUP BY x, y
+)
+SELECT a.x AS market_cap_a, a.y AS total_volume_a, a.records AS records_a,
+    b.x AS market_cap_b, b.y AS total_volume_b, b.records AS records_b,
+    sqrt(pow(a.x - b.x, 2) + pow(a.y - b.y, 2)) AS distance
+FROM points a JOIN points b ON b.x BETWEEN a.x - 1 AND a.x + 1
+WHERE distance < 0.5
+"""
+
+
 def similar_pair_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of true close pairs that one, two and four random directions find."""
     return similarity.hashing_recall(_points(spark, data_dir))

@@ -58,8 +58,28 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file, which appears whole or not at all."""
+class OwnPath:
+    """A file or folder that this run made. Nothing else is ever removed."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self.name = path.rpartition("/")[2]
+        self._system, self._location = _locate(spark, path)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._location)
+
+
+def unused_path(spark: SparkSession, parent: str, prefix: str) -> OwnPath:
+    """A path under a newly invented name, so that whatever appears there is this run's."""
+    return OwnPath(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> OwnPath:
+    """Create a small UTF-8 file, which appears whole or not at all. It must not exist yet."""
     system, location = _locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
@@ -69,6 +89,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(path)
+    return OwnPath(spark, path)
 
 
 def settled_text(spark: SparkSession, path: str, proposal: str) -> str:
@@ -76,18 +97,3 @@ def settled_text(spark: SparkSession, path: str, proposal: str) -> str:
     if not exists(spark, path):
         create_text(spark, path, proposal)
     return read_text(spark, path)
-
-
-class OwnFolder:
-    """A folder under a name that this run invented. Only such folders are ever removed."""
-
-    def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-        self._system, self._location = _locate(spark, self.path)
-
-    def remove(self) -> None:
-        self._system.delete(self._location, True)
-
-    def create_until_exit(self) -> None:
-        self._system.mkdirs(self._location)
-        self._system.deleteOnExit(self._location)

@@ -5,7 +5,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from marketlens.sources.filesystem import OwnFolder, qualified
+from marketlens.sources import filesystem
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = _folder_until_exit(spark, tempfile.gettempdir())
-    if not f"{in_use}/".startswith(f"{qualified(spark, folder)}/"):
+    if not f"{in_use}/".startswith(f"{filesystem.qualified(spark, folder)}/"):
         context.setCheckpointDir(folder)
     return folder
 
@@ -31,8 +31,9 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def _folder_until_exit(spark: SparkSession, parent: str) -> str:
-    folder = OwnFolder(spark, parent, "marketlens")
-    folder.create_until_exit()
+    folder = filesystem.unused_path(spark, parent, "marketlens")
+    filesystem.make_folder(spark, folder.path)
+    folder.remove_at_exit()
     return folder.path
 
 

@@ -1,8 +1,8 @@
 """Outputs that appear whole or not at all.
 
 Spark's overwrite mode deletes the old files before it writes the new ones, so a failed job leaves
-nothing, readers can see half a table, and a mistyped path is wiped. Here each write goes to a
-numbered subfolder that counts only once it is marked complete.
+nothing, readers can see half a table, and a mistyped path is wiped. Here each write goes to a new
+subfolder, which counts only once a numbered marker file beside it names it.
 """
 
 from collections.abc import Container, Iterator
@@ -16,12 +16,6 @@ from marketlens.sources import filesystem
 from marketlens.sources.scratch import measured
 
 _DIGITS = 10
-_MARKER = "_COMPLETE"
-
-
-class Version(NamedTuple):
-    number: int
-    path: str
 
 
 class VersionedFolder:
@@ -30,59 +24,55 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._written: dict[int, filesystem.OwnFolder] = {}
+        self._written: dict[int, list[filesystem.OwnPath]] = {}
 
-    def versions(self, number: int | None = None) -> Iterator[Version]:
-        """The complete versions, newest first; only the one with `number` if it is given."""
-        prefix = "v" + "[0-9]" * _DIGITS if number is None else _prefix(number)
-        for name in reversed(filesystem.child_names(self.spark, self.path, f"{prefix}-*")):
-            if filesystem.exists(self.spark, f"{self.path}/{name}/{_MARKER}"):
-                yield Version(int(name[1 : 1 + _DIGITS]), f"{self.path}/{name}")
+    def numbers(self) -> list[int]:
+        """The numbers of the complete versions, oldest first."""
+        markers = filesystem.child_names(self.spark, self.path, "_v" + "[0-9]" * _DIGITS)
+        return [int(marker[-_DIGITS:]) for marker in markers]
 
-    def paths(self) -> list[str]:
-        """Where to read a table that gains a version with every batch."""
-        return [version.path for version in self.versions()]
+    def next_number(self) -> int:
+        return max(self.numbers(), default=-1) + 1
 
     def has(self, number: int) -> bool:
-        return any(self.versions(number))
+        return filesystem.exists(self.spark, self._marker(number))
 
     def path_of(self, number: int) -> str:
-        for version in self.versions(number):
-            return version.path
-        raise FileNotFoundError(f"{self.path} has no complete version {number}")
+        return f"{self.path}/{filesystem.read_text(self.spark, self._marker(number))}"
 
-    def latest(self, before: int | None = None) -> Version | None:
-        """The newest complete version, or the newest one numbered below `before`."""
-        return next((v for v in self.versions() if before is None or v.number < before), None)
-
-    def next_number(self) -> int:
-        latest = self.latest()
-        return latest.number + 1 if latest else 0
+    def paths(self) -> list[str]:
+        """Where to read a table that gains a version with every batch."""
+        return [self.path_of(number) for number in self.numbers()]
 
     @contextmanager
     def new_version(self, number: int | None = None) -> Iterator[str]:
         """Give an unused path to write to. It becomes a version if the block doesn't fail."""
         if number is None:
             number = self.next_number()
-        folder = filesystem.OwnFolder(self.spark, self.path, _prefix(number))
+        folder = filesystem.unused_path(self.spark, self.path, _label(number))
         yield folder.path
-        filesystem.create_text(self.spark, f"{folder.path}/{_MARKER}", "")
-        self._written[number] = folder
+        marker = filesystem.create_text(self.spark, self._marker(number), folder.name)
+        self._written[number] = [marker, folder]
 
-    def retire(self, keep: Container[int]) -> None:
+    def retire(self, keep: Container[int | None]) -> None:
         """Remove the versions that this very object wrote, but for those in `keep`."""
         for number in [number for number in self._written if number not in keep]:
-            self._written.pop(number).remove()
+            for own in self._written.pop(number):
+                own.remove()
+
+    def _marker(self, number: int) -> str:
+        return f"{self.path}/_{_label(number)}"
 
 
-def _prefix(number: int) -> str:
+def _label(number: int) -> str:
     return f"v{number:0{_DIGITS}d}"
 
 
 def current_path(spark: SparkSession, path: str) -> str:
     """Where to read `path`: its newest version, or the path itself if it has no versions."""
-    latest = VersionedFolder(spark, path).latest()
-    return latest.path if latest else path
+    folder = VersionedFolder(spark, path)
+    numbers = folder.numbers()
+    return folder.path_of(numbers[-1]) if numbers else path
 
 
 class Written(NamedTuple):

@@ -85,14 +85,13 @@ def duplicate_flag_feed(
     def process(batch: DataFrame, batch_id: int) -> None:
         if flags.has(batch_id):
             return
-        saved = filters.latest(before=batch_id)
-        seen = BloomFilter.load(spark, saved.path) if saved else empty
+        saved = max((number for number in filters.numbers() if number < batch_id), default=None)
+        seen = empty if saved is None else BloomFilter.load(spark, filters.path_of(saved))
         unseen = sized(seen.probe(first_arrivals(batch, key), "seen").where(~F.col("seen")))
         if unseen.rows and not filters.has(batch_id):
             with filters.new_version(batch_id) as path:
                 seen.add(unseen.table, unseen.rows).save(spark, path)
         flags.add(flag_all_but(batch, unseen.broadcast_if_small(), key), batch_id)
-        if saved:
-            filters.retire(keep={saved.number, batch_id})
+        filters.retire(keep={saved, batch_id})
 
     return StreamTable(rows.writeStream.foreachBatch(process), folder, flags.read)

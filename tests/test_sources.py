@@ -85,10 +85,17 @@ def test_only_versions_of_the_same_run_are_ever_removed(spark, tmp_path):
         with folder.new_version() as path:
             spark.range(1).write.parquet(path)
     folder.retire(keep={2})
-    assert [version.number for version in folder.versions()] == [2, 0]
+    assert folder.numbers() == [0, 2]
+    assert sorted(map(str, tmp_path.glob("v*"))) == folder.paths()
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_the_second_of_two_writers_of_a_version_fails(spark, tmp_path):
+    with pytest.raises(FileExistsError), VersionedFolder(spark, str(tmp_path)).new_version():
+        replace_table(spark.range(3), str(tmp_path))
+    assert spark.read.parquet(current_path(spark, str(tmp_path))).count() == 3
+
+
 def test_json_lines_are_totalled_into_plain_pair_lines(spark, tmp_path):
     records = [(' say "hi"\\ ', 1), ('say "hi"\\ ', " 2.5"), ("none", "n/a"), (7, 1), ("a\tb", 1)]
     lines = [json.dumps({"name": name, CAP: cap}) for name, cap in records]
