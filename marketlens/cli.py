@@ -143,9 +143,12 @@ def _topic(args: Namespace) -> Topic:
 
 
 def _archive(spark: SparkSession, args: Namespace) -> Archive:
-    if args.drained:
-        return Archive.of_records(read_archive(spark, args.archive))
-    return Archive.of_files(read_array_files(spark, args.archive))
+    if not args.drained:
+        return Archive.of_files(read_array_files(spark, args.archive))
+    records = read_archive(spark, args.archive)
+    if records.isEmpty():
+        raise SystemExit(f"no consumer has archived any records in {args.archive}")
+    return Archive.of_records(records)
 
 
 def _maintain(table: StreamTable, args: Namespace) -> None:

@@ -27,6 +27,7 @@ from marketlens.sources.versions import Written, current_path, replace_table
 
 log = logging.getLogger(__name__)
 
+# This many of the similar pairs are shown in the log. All of them are written.
 PREVIEW_PAIRS = 20
 
 

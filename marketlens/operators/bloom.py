@@ -20,6 +20,7 @@ from marketlens.functions.numbers import bit_at
 from marketlens.sources import filesystem
 from marketlens.sources.scratch import checkpoint_measured
 
+# By default a filter has room for this many ids, and takes this share of new ids for seen ones.
 CAPACITY = 10_000
 ERROR_RATE = 0.01
 
@@ -68,6 +69,8 @@ def all_bits_set(layer: int = 0) -> Column:
 
 
 class Layer(NamedTuple):
+    """How many ids a layer has room for, in how many blocks, and how many it holds."""
+
     capacity: int
     blocks: int
     ids: int

@@ -21,6 +21,7 @@ class Grid(NamedTuple):
     margin: float
 
 
+# The grids of the density chart and of each violin.
 CURVE_GRID = Grid(points=200, margin=3)
 VIOLIN_GRID = Grid(points=100, margin=2)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from marketlens.sources.tables import small_table
 
+# The number of bars on the market cap histogram.
 BINS = 20
 
 _SCHEMA = "bin int, lower_edge double, upper_edge double, records bigint"

@@ -23,15 +23,18 @@ from marketlens.schemas import SIMILARITY_AXES
 from marketlens.settings import task_count
 from marketlens.sources.scratch import checkpoint, checkpoint_measured
 
+# The number of similar coins that is listed for each.
 NEIGHBOURS = 5
 
 # One task searches one region, which holds between this many sites and twice as many.
 REGION_SITES = 100_000
 
-# The regions are planned from a sample, whose size is bounded by the product of these two.
+# The regions are planned from a sample, whose size is bounded by the product of these two. It
+# decides only how the work is divided, and has no bearing on the result.
 _MAX_REGIONS = 2**16
 _SAMPLED_PER_REGION = 32
 
+# Within a region: the least size of a leaf, and how much is compared in one step.
 _LEAF_SITES = 8
 _VISITORS_AT_ONCE = 2048
 _LEAVES_AT_ONCE = 65_536
@@ -92,6 +95,7 @@ def _nearest_sites(sites: DataFrame, total: int, wanted: int, region_sites: int)
 
     schema = "x double, y double, site bigint, region bigint"
     located = checkpoint(sites.mapInArrow(partial(_locate, plan=plan), schema))
+    # One row per region.
     corners = [F.min("x"), F.min("y"), F.max("x"), F.max("y")]
     region, *bounds = map(np.asarray, located.groupBy("region").agg(*corners).toArrow().columns)
     boxes = plan.boxes(region, np.column_stack(bounds[:2]), np.column_stack(bounds[2:]))
@@ -124,6 +128,7 @@ class _Region:
 
     def __init__(self, sites: pa.Table, wanted: int):
         self.points, self.wanted = _coordinates(sites), wanted
+        self.labels = np.asarray(sites["site"])
         self.tree = KdTree.fit(self.points, max(_LEAF_SITES, wanted))
         leaf = self.tree.leaves(self.points)
         self.boxes = self.tree.boxes(leaf, self.points, self.points)
@@ -142,8 +147,21 @@ class _Region:
         in_own_leaf = np.sort(self.distances(points, self.tree.leaves(points)), axis=1)
         return np.fmin(in_own_leaf[:, self.wanted - 1], np.inf)
 
+    def candidates(self, points: np.ndarray, limits: np.ndarray) -> Iterator[np.ndarray]:
+        """Pairs of indexes of a point and a site, which include its nearest within its limit."""
+        reach = np.minimum(limits, self.reach(points))
+        asking, leaves = self.boxes.within(points, reach)
+        for part in _slices(len(leaves), _LEAVES_AT_ONCE):
+            distances = self.distances(points[asking[part]], leaves[part])
+            pair, slot = np.nonzero(distances <= reach[asking[part], None])
+            point, site = asking[part][pair], self.slots[leaves[part][pair], slot]
+            order = np.lexsort((self.labels[site], distances[pair, slot], point))
+            place = np.arange(len(order)) - np.searchsorted(point[order], point[order])
+            yield np.column_stack([point, site])[order[place < self.wanted]]
+
 
 def _plan_visits(sites: pa.Table, boxes: Boxes, wanted: int) -> pa.Table:
+    """For each site of one region, the regions in which its nearest sites could lie."""
     home = _Region(sites, wanted)
     reach = home.reach(home.points)
     site, region = boxes.within(home.points, reach)
@@ -153,22 +171,15 @@ def _plan_visits(sites: pa.Table, boxes: Boxes, wanted: int) -> pa.Table:
 
 def _search(visitors: pa.Table, hosts: pa.Table, wanted: int) -> pa.Table:
     """Each visitor's nearest sites among the hosts, and perhaps a few more."""
-    region, sites = _Region(hosts, wanted), np.asarray(hosts["site"])
+    region = _Region(hosts, wanted)
     points, limits = _coordinates(visitors), np.asarray(visitors["reach"])
-    matches = [np.empty((2, 0), dtype=np.int64)]
+    matches = [np.empty((0, 2), dtype=np.int64)]
     for group in _slices(len(points), _VISITORS_AT_ONCE):
-        reach = np.minimum(limits[group], region.reach(points[group]))
-        asking, leaves = region.boxes.within(points[group], reach)
-        for part in _slices(len(leaves), _LEAVES_AT_ONCE):
-            distances = region.distances(points[group][asking[part]], leaves[part])
-            pair, slot = np.nonzero(distances <= reach[asking[part], None])
-            visitor, host = asking[part][pair] + group.start, region.slots[leaves[part][pair], slot]
-            order = np.lexsort((sites[host], distances[pair, slot], visitor))
-            place = np.arange(len(order)) - np.searchsorted(visitor[order], visitor[order])
-            matches.append(np.stack([visitor, host])[:, order[place < wanted]])
-    visitor, host = np.concatenate(matches, axis=1)
+        for pairs in region.candidates(points[group], limits[group]):
+            matches.append(pairs + [group.start, 0])
+    visitor, host = np.concatenate(matches).T
     here, there = points[visitor], region.points[host]
-    columns = [*here.T, *there.T, sites[host], norms(there - here)]
+    columns = [*here.T, *there.T, region.labels[host], norms(there - here)]
     return pa.table(columns, ["x", "y", "near_x", "near_y", "site", "distance"])
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from marketlens.sources.scratch import checkpoint
 from marketlens.sources.tables import small_table
 
+# The number of rows on the radar chart, and on one page of a snapshot.
 TOP_ROWS = 5
 PAGE_ROWS = 10
 

@@ -17,6 +17,7 @@ from marketlens.functions.hashing import fresh_seed, priority
 from marketlens.operators.ranking import first_per_group
 from marketlens.sources.scratch import checkpoint
 
+# The size of a sample, the share of rows held out from training, and the seed that picks them.
 SAMPLE_ROWS = 10
 TEST_SHARE = 0.2
 SPLIT_SEED = 42

@@ -22,8 +22,10 @@ from marketlens.operators.skew import TILE_ROWS, tiled_join
 from marketlens.schemas import SIMILARITY_AXES
 from marketlens.sources.scratch import stash
 
+# In dollars: the distance below which points are close, and the width of a hash bucket.
 RADIUS = 0.5
 BUCKET_LENGTH = 1.0
+
 DIRECTION_SEED = 42
 
 # With grid cells this many radii wide, a point's disc touches 2.25 of them on average.

@@ -40,6 +40,11 @@ def test_one_analysis_runs_on_a_json_array_file(run, tmp_path):
     assert [folder.name for folder in results.iterdir()] == ["distinct"]
 
 
+def test_a_mistyped_archive_is_not_taken_for_an_empty_one(run, tmp_path):
+    with pytest.raises(SystemExit, match="no consumer"):
+        run("analyse", "--drained", archive=tmp_path / "typo", output=tmp_path / "results")
+
+
 def test_an_export_is_loaded_sampled_and_summarised(spark, run, awkward_dir, tmp_path):
     def written(name):
         return spark.read.parquet(current_path(spark, f"{tmp_path}/{name}"))
