@@ -17,10 +17,9 @@ from marketlens.operators.distinct import distinct_estimate
 from marketlens.operators.duplicates import probable_duplicates
 from marketlens.operators.forest import ForestSettings
 from marketlens.operators.noise import Noise, noised_records
-from marketlens.operators.records import typed_with_text
-from marketlens.operators.sampling import SAMPLE_ROWS, sample
+from marketlens.operators.sampling import SAMPLE_ROWS
 from marketlens.operators.similarity import BUCKET_LENGTH, RADIUS, hashed_pairs
-from marketlens.schemas import METRICS, SIMILARITY_AXES, record_fields
+from marketlens.schemas import METRICS, SIMILARITY_AXES
 from marketlens.sources.json_lines import replace_records
 from marketlens.sources.tables import small_table
 from marketlens.sources.versions import Written, current_path, replace_table
@@ -84,9 +83,8 @@ def estimate_distinct(archive: Archive, output: str, tuning: Tuning = Tuning())
 
 
 def draw_sample(archive: Archive, output: str, tuning: Tuning = Tuning()) -> Written:
-    """Write uniformly drawn records, with their places, their ids and their whole JSON text."""
-    drawn = sample(archive.records, archive.place, tuning.sample_size)
-    return replace_table(typed_with_text(drawn, record_fields("id")), output)
+    """Write uniformly drawn whole records."""
+    return replace_table(archive.sample(tuning.sample_size), output)
 
 
 def explain_market_cap(archive: Archive, output: str, tuning: Tuning = Tuning()) -> Written:

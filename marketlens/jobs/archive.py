@@ -21,6 +21,7 @@ from marketlens.operators.records import (
     typed,
     typed_with_text,
 )
+from marketlens.operators.sampling import SAMPLE_ROWS, sample
 from marketlens.schemas import record_fields
 from marketlens.sources.scratch import measured, stash
 from marketlens.sources.versions import VersionedFolder, current_path, replace_table
@@ -54,6 +55,10 @@ class Archive:
         """Each record's place and the named fields."""
         return self.read_fields(record_fields(*names))
 
+    def sample(self, size: int = SAMPLE_ROWS) -> DataFrame:
+        """Uniformly drawn records, with their places, their ids and their whole JSON text."""
+        return typed_with_text(sample(self.records, self.place, size), record_fields("id"))
+
     def prepared(self, *names: str) -> "Archive":
         """The archive with just these fields, parsed once for analyses that take many passes."""
         if set(names) <= set(self.prepared_fields):

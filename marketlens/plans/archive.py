@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.jobs import analyses
 from marketlens.jobs.archive import Archive, load_table, probe_ids, summarise_ids
+from marketlens.operators.distinct import distinct_estimate
 from marketlens.operators.records import archive_faults, typed
 from marketlens.plans import sql_terms as sql
 from marketlens.plans.inputs import for_json_work, observations
@@ -48,7 +49,7 @@ def archive_noised_release(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_distinct_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A single-register estimate of the number of different coins in the archive."""
-    return analyses.estimate_distinct(_archive(spark, data_dir), scratch_folder(spark)).table
+    return distinct_estimate(_archive(spark, data_dir).fields("id"))
 
 
 ARCHIVE_DISTINCT_ESTIMATE_SQL = f"""
@@ -60,7 +61,7 @@ FROM (SELECT record ->> 'id' AS id FROM ({sql.elements_of("archive_files")}))
 
 def archive_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten whole records, drawn uniformly and afresh on every call."""
-    return analyses.draw_sample(_archive(spark, data_dir), scratch_folder(spark)).table
+    return _archive(spark, data_dir).sample()
 
 
 def archive_explain_market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
