@@ -73,19 +73,28 @@ def parse_objects(text: Column | str, schema: StructType) -> Column:
     return _once(_parse(text, ArrayType(marked), f"[{_END_OBJECT}]"), objects)
 
 
-def elements(text: Column | str) -> Column:
-    """The text of each element of a strict JSON array, or null if the text is anything else."""
+def elements(text: Column | str, *, keep_strays: bool = False) -> Column:
+    """The text of each element of a strict JSON array, or null if the text is anything else.
+
+    Strays, the elements that are no objects, become JSON nulls unless they are to be kept.
+    """
     text = as_column(text)
-    # Slower, but exact whatever the elements are.
+    # Several times slower, but exact whatever the elements are.
     as_spelled = F.transform(F.from_json(_quote_tokens(text), _TEXTS), _unquote_tokens)
 
+    # The parser strips strings of their quotes, so that one may pass for an object, and it turns
+    # numbers beyond a double into the word Infinity.
+    string_like_object = text.contains('"{') | text.contains('"\\u007')
+
+    def is_usable(found: Column) -> Column:
+        return F.when(is_object(found), ~found.contains("Infinity")).otherwise(not keep_strays)
+
     def texts(parsed: Column) -> Column:
-        # The parser strips strings of their quotes and turns numbers beyond a double into the word
-        # Infinity. Its texts serve only if all elements are surely objects with no such number.
         found = _first(parsed)
-        intact = F.forall(found, lambda one: is_object(one) & ~one.contains("Infinity"))
-        string_like_object = text.contains('"{') | text.contains('"\\u007')
-        chosen = F.when(intact & ~string_like_object, found).otherwise(as_spelled)
+        is_intact = F.forall(found, is_usable) & ~string_like_object
+        chosen = F.when(is_intact, found).otherwise(as_spelled)
+        if not keep_strays:
+            chosen = F.transform(chosen, lambda one: F.when(is_object(one), one).otherwise("null"))
         return F.when(_is_whole(parsed, F.get(_second(parsed), 0)) & found.isNotNull(), chosen)
 
     return _once(_parse(text, _TEXTS, f'["{_END}"]'), texts)

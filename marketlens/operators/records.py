@@ -34,14 +34,15 @@ def _converted(parsed: DataFrame, schema: StructType) -> DataFrame:
     return parsed.select("*", row).drop("_texts")
 
 
-def array_elements(bodies: DataFrame) -> DataFrame:
+def array_elements(bodies: DataFrame, *, keep_strays: bool = False) -> DataFrame:
     """Replace `body` by one row for each element of the array in it: `pos` and the text `record`.
 
     A body with no elements keeps one row with a null `pos`, and `is_array` tells whether it is an
     empty array or something else. A cut-off body has none, not even those before the cut.
+    Without `keep_strays`, an element that is no object has a JSON null for its text.
     """
     others = [column for column in bodies.columns if column != "body"]
-    arrays = bodies.withColumn("_elements", json_text.elements("body"))
+    arrays = bodies.withColumn("_elements", json_text.elements("body", keep_strays=keep_strays))
     marked = arrays.withColumn("is_array", F.col("_elements").isNotNull())
     each_element = F.posexplode_outer("_elements").alias("pos", "record")
     return marked.select(*others, "is_array", each_element)
@@ -70,7 +71,7 @@ def archive_faults(files: DataFrame) -> DataFrame:
     The fault of a stray element is its JSON kind. A file that is no strict JSON array has one row,
     with the fault unreadable_file and neither position nor element.
     """
-    elements = array_elements(files.select("file_id", "body"))
+    elements = array_elements(files.select("file_id", "body"), keep_strays=True)
     faulty = elements.where(~F.col("is_array") | ~json_text.is_object("record"))
     fault = F.when(F.col("is_array"), json_text.kind("record")).otherwise("unreadable_file")
     return faulty.select("file_id", "pos", fault.alias("fault"), F.col("record").alias("element"))

@@ -24,8 +24,8 @@ def gated_elements(responses: DataFrame) -> DataFrame:
 
 def rejected_elements(responses: DataFrame) -> DataFrame:
     """Every element that fails the gate: `poll_id`, `pos`, its JSON `kind` and its text."""
-    elements = gated_elements(responses.select("poll_id", "body"))
-    rejected = elements.where(F.col("pos").isNotNull() & ~F.col("valid"))
+    elements = array_elements(responses.select("poll_id", "body"), keep_strays=True)
+    rejected = elements.where(F.col("pos").isNotNull() & ~is_valid("record"))
     return rejected.select(
         "poll_id", "pos", json_text.kind("record").alias("kind"), F.col("record").alias("element")
     ).distinct()

@@ -23,7 +23,7 @@ TEST_SHARE = 0.2
 SPLIT_SEED = 42
 
 # Each counting pass tells apart this many more leading bits of the priorities.
-_BUCKET_BITS = 12
+_BUCKET_BITS = 8
 
 
 def sample(

@@ -28,6 +28,7 @@ ODD_TEXTS = [
 STRAYS = [
     "null", "3", "-1.5e3", "true", '""', '"text"', '"{\\"id\\": 1}"', '"\\u007b}"', '[{"id":"x"}]',
     "[]", "{}", '{"ID": "upper"}', '{"heartbeat": 1}', '{"platform": {"id": "inner", "name": "N"}}',
+    '" {\\"id\\": 1}"',
 ]
 BROKEN = [
     "", " ", "\t \r", "<html>busy</html>", "{'id': 'a'}", '{"id": "a"', '{"id": "a"} x', "NaN",

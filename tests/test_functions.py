@@ -58,7 +58,8 @@ def assert_read_like_python(spark, texts):
             json_text.is_json(text).alias("is_json"),
             json_text.parse_object(text, schema).alias("object"),
             json_text.parse_objects(text, schema).alias("objects"),
-            json_text.elements(text).alias("elements"),
+            json_text.elements(text).alias("records"),
+            json_text.elements(text, keep_strays=True).alias("elements"),
         )
 
     for text, read in zip(texts, evaluate(spark, everything, texts)):
@@ -67,10 +68,12 @@ def assert_read_like_python(spark, texts):
         assert (read["object"] is not None) == isinstance(value, dict), text
         if isinstance(value, list):
             assert repr([json.loads(element) for element in read["elements"]]) == repr(value), text
+            records = [element if isinstance(element, dict) else None for element in value]
+            assert repr([json.loads(record) for record in read["records"]]) == repr(records), text
             found = [fields is not None for fields in read["objects"]]
             assert found == [isinstance(element, dict) for element in value], text
         else:
-            assert read["elements"] is None and read["objects"] is None, text
+            assert read["elements"] is read["records"] is read["objects"] is None, text
 
 
 def test_only_strict_json_is_read(spark):
