@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from marketlens.functions.hashing import salt
@@ -26,8 +26,10 @@ from marketlens.sources.scratch import checkpoint, checkpoint_measured
 # The number of similar coins that is listed for each.
 NEIGHBOURS = 5
 
-# One task searches one region, which holds between this many sites and twice as many.
+# One task searches one region, which holds between this many sites and twice as many. Where that
+# would leave tasks idle regions are smaller, down to the second number.
 REGION_SITES = 100_000
+_LEAST_REGION_SITES = 512
 
 # The regions are planned from a sample, whose size is bounded by the product of these two. It
 # decides only how the work is divided, and has no bearing on the result.
@@ -87,7 +89,7 @@ def nearest_neighbours(
 
 def _nearest_sites(sites: DataFrame, total: int, wanted: int, region_sites: int) -> DataFrame:
     """For each site `x`, `y`, the `wanted` nearest `near_x`, `near_y`, itself included."""
-    tasks = task_count(sites.sparkSession)
+    tasks = max(1, min(task_count(sites.sparkSession), total // _LEAST_REGION_SITES))
     regions = min(max(total // region_sites, tasks), _MAX_REGIONS)
     stride = max(1, total // (regions * _SAMPLED_PER_REGION))
     sample = sites.where(salt(["site"], stride, "regions") == 0).toArrow()
@@ -100,12 +102,12 @@ def _nearest_sites(sites: DataFrame, total: int, wanted: int, region_sites: int)
     region, *bounds = map(np.asarray, located.groupBy("region").agg(*corners).toArrow().columns)
     boxes = plan.boxes(region, np.column_stack(bounds[:2]), np.column_stack(bounds[2:]))
 
-    residents = located.repartition(tasks, "region").groupBy("region")
+    residents = _by_region(located, tasks)
     visits = residents.applyInArrow(
         lambda own: _plan_visits(own, boxes, wanted),
         "region bigint, x double, y double, reach double",
     )
-    found = visits.repartition(tasks, "region").groupBy("region").cogroup(residents)
+    found = _by_region(visits, tasks).cogroup(residents)
     candidates = found.applyInArrow(
         lambda visitors, hosts: _search(visitors, hosts, wanted),
         "x double, y double, near_x double, near_y double, site bigint, distance double",
@@ -114,6 +116,12 @@ def _nearest_sites(sites: DataFrame, total: int, wanted: int, region_sites: int)
     return nearest.drop("site", "place")
 
 
+def _by_region(df: DataFrame, tasks: int) -> GroupedData:
+    """Regions go to the tasks in turn, since hashing so few keys would load them unevenly."""
+    numbered = df.withColumn("region", F.col("region").cast("int"))
+    return numbered.repartitionById(tasks, "region").groupBy("region")
+
+
 def _coordinates(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.column_stack([np.asarray(rows["x"]), np.asarray(rows["y"])])
 
