@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from marketlens.operators import bloom
 from marketlens.operators.skew import Summary, sized
@@ -61,7 +62,13 @@ def exact_duplicates(df: DataFrame, seq: str = "seq") -> DataFrame:
 
 
 def without_repeats(df: DataFrame, seq: str = "seq") -> DataFrame:
-    """Keep the first row of each id, and every row that has none."""
+    """Keep the first row of each id by the number `seq`, and every row that has none."""
     on_its_own = F.when(F.col("id").isNull(), F.col(seq))
+    # Picking a whole row makes Spark sort its input, while picking numbers needs only a hash table.
+    # A coin's other columns hardly vary, so grouping by them first leaves little to sort.
+    numbers = [f.name for f in df.drop("id").schema if isinstance(f.dataType, NumericType)]
+    variants = df.groupBy(*df.drop(*numbers).columns, on_its_own).agg(
+        *[F.min_by(number, seq).alias(number) for number in numbers]
+    )
     first = F.min_by(F.struct(*df.columns), seq).alias("first")
-    return df.groupBy("id", on_its_own).agg(first).select("first.*")
+    return variants.groupBy("id", on_its_own).agg(first).select("first.*")

@@ -3,7 +3,8 @@
 import pytest
 
 from marketlens.plans.catalogue import QUERIES, sql_definition
-from tests.support.tables import assert_matches_sql
+from marketlens.schemas import METRICS
+from tests.support.tables import assert_matches_sql, write_tables
 
 JOINING_A_SUMMARY = [
     "exact_duplicate_flags",
@@ -11,6 +12,13 @@ JOINING_A_SUMMARY = [
     "volume_density_by_name",
     "similar_record_groups",
 ]
+DIVIDING_BY_A_STATISTIC = [
+    "heatmap_values",
+    "top_five_coins",
+    "price_density",
+    "market_cap_histogram",
+    "volume_density_by_name",
+]
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_definition(name)])
@@ -22,3 +30,11 @@ def test_query_matches_its_definition(spark, data_dir, name):
 def test_query_matches_when_no_summary_fits_a_broadcast(spark, configure, awkward_dir, name):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, sql_definition(name))
+
+
+@pytest.mark.parametrize("value", [0.0, 0.1])
+@pytest.mark.parametrize("name", DIVIDING_BY_A_STATISTIC)
+def test_query_matches_when_all_rows_are_alike(spark, tmp_path, name, value):
+    quote = {"id": "a", "name": "A", **dict.fromkeys(METRICS, value)}
+    folder = write_tables(tmp_path, observations=[quote | {"seq": seq} for seq in range(7)])
+    assert_matches_sql(QUERIES[name](spark, folder), folder, sql_definition(name))
