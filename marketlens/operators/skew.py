@@ -32,7 +32,7 @@ class Sized(NamedTuple):
 
     def broadcast_if_small(self) -> DataFrame:
         """The table for a join on a key that can't be hot."""
-        return F.broadcast(self.table) if self.is_small else self.table
+        return F.broadcast(self.table) if self.is_small else self.table.hint("merge")
 
 
 def sized(df: DataFrame) -> Sized:
@@ -73,8 +73,8 @@ class Summary:
 
         salted = with_salts(rows).withColumn("_salt", salt(row_key, F.col("_salts")))
         copies = with_salts(self._table).withColumn("_salt", _each_below(F.col("_salts")))
-        joined = salted.join(copies.drop("_hash", "_salts"), [*self._keys, "_salt"], how)
-        return joined.drop("_hash", "_salts", "_salt")
+        copies = copies.drop("_hash", "_salts").hint("merge")
+        return salted.join(copies, [*self._keys, "_salt"], how).drop("_hash", "_salts", "_salt")
 
     def _hot_keys(self) -> DataFrame:
         """The hash and number of salts of each hot key: at most two rows per task."""
@@ -139,8 +139,8 @@ def tiled_join(
     tile = [on, "_row", "_column"]
 
     def placed(side: DataFrame, key: Sequence[str], own: str, across: str) -> DataFrame:
-        sized = crowded.attach(side, key, "left").fillna({"_rows": 1, "_columns": 1})
-        lined_up = sized.withColumn(own, salt(key, F.col(f"{own}s"), "tile"))
+        counted = crowded.attach(side, key, "left").fillna({"_rows": 1, "_columns": 1})
+        lined_up = counted.withColumn(own, salt(key, F.col(f"{own}s"), "tile"))
         copied = lined_up.withColumn(across, _each_below(F.col(f"{across}s")))
         kept = copied.select(*side.columns, "_row", "_column")
         return kept.repartition(task_count(side.sparkSession), *tile)

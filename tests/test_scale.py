@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.operators.skew import Summary
+from marketlens.operators.skew import Summary, sized
 from marketlens.plans.catalogue import QUERIES
 
 
@@ -80,3 +80,11 @@ def test_a_large_summary_is_joined_without_a_hot_spot(spark, configure, hot_key)
     loads = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("records")).collect()
     assert sum(load[1] for load in loads) == 30_000
     assert max(load[1] for load in loads) < 30_000 / 10
+
+
+def test_a_table_that_spark_underestimates_is_not_broadcast(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "100k")
+    text = F.repeat(F.col("id").cast("string"), 1000)
+    table = spark.range(1000).select("id", text.alias("text"))
+    spark.range(10**6).join(sized(table).broadcast_if_small(), "id").explain("formatted")
+    assert "BroadcastExchange" not in steps(capsys.readouterr().out)
