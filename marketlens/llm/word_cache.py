@@ -1,0 +1,45 @@
+"""Doing per-word work once for each distinct word of a stream of texts."""
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+# A cache is emptied once it holds more words, or more bytes of results, than this.
+_MAX_WORDS = 600_000
+_MAX_BYTES = 32 << 20
+
+
+class WordCache(dict):
+    """The bytes that `compute` gives for each word, remembered."""
+
+    def __init__(self, compute: Callable[[str], bytes]):
+        self._compute, self._bytes = compute, 0
+
+    def __missing__(self, word: str) -> bytes:
+        result = self[word] = self._compute(word)
+        self._bytes += len(result)
+        return result
+
+    def clear_if_full(self) -> bool:
+        is_full = len(self) > _MAX_WORDS or self._bytes > _MAX_BYTES
+        if is_full:
+            self.clear()
+            self._bytes = 0
+        return is_full
+
+    def joined(self, words: pa.ListArray) -> pa.BinaryArray:
+        """For each list of words, their results end to end."""
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        results = pa.array(list(map(self.__getitem__, distinct)), pa.binary())
+        bounds = pa.array(words.offsets.to_numpy() - words.offsets[0].as_py(), pa.int32())
+        return pc.binary_join(pa.ListArray.from_arrays(bounds, results.take(coded.indices)), b"")
+
+
+def unpack_numbers(packed: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The little-endian 32-bit numbers in binary values, and the bounds of each value's."""
+    _, offsets, content = packed.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(packed) + 1, 4 * packed.offset) // 4
+    return np.frombuffer(content or b"", "<i4", bounds[-1])[bounds[0] :], bounds - bounds[0]
