@@ -8,13 +8,14 @@ by column expressions within a row, so nothing is shuffled.
 """
 
 import hashlib
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.expressions import constant, total, words_of
+from marketlens.llm.expressions import constant, let, total, words_of
 from marketlens.llm.frames import computed_once, given_columns, restored, set_aside
 
 # So many probes nearly always find a filled bin, and are tried before searching the whole order.
@@ -42,12 +43,15 @@ class OnePermutationMinHash:
         a single shingle, and null is the empty text. Rows are independent, so null or repeated ids
         don't matter. Other columns stay, unless `name` replaces one.
         """
-        rows = computed_once(set_aside(docs, text=F.col(text)), words=words_of("text")).drop("text")
-        rows = computed_once(rows, hashes=self._shingle_hashes(F.col("words"))).drop("words")
-        rows = computed_once(rows, ordered=F.sort_array("hashes")).drop("hashes")
-        rows = computed_once(rows, minima=self._bin_minima(F.col("ordered"))).drop("ordered")
-        rows = computed_once(rows, filled=F.transform("minima", lambda least: self._bin(least)))
-        rows = computed_once(rows, bins=self._by_bin(F.col("filled"), F.col("minima")))
+        shifted = {
+            f"from_{place}": F.slice("words", place + 1, F.size("words"))
+            for place in range(self.shingle_words)
+        }
+        rows = computed_once(set_aside(docs, text=F.col(text)), words=words_of("text"))
+        rows = computed_once(rows, **shifted)
+        rows = computed_once(rows, hashes=_shingle_hashes(list(shifted)))
+        rows = computed_once(rows, ordered=F.sort_array("hashes"))
+        rows = computed_once(rows, bins=let(self._bin_minima(F.col("ordered")), self._by_bin))
         rows = computed_once(rows, samples=self._densified(F.col("bins")))
         rows = computed_once(rows, packed=self._packed(F.col("samples")))
         return restored(rows.select(*given_columns(rows), F.col("packed").alias(name)), name)
@@ -68,13 +72,6 @@ class OnePermutationMinHash:
         estimate = (agreement - chance) / (1 - chance)
         return F.when(estimate < 0, 0.0).otherwise(estimate)
 
-    def _shingle_hashes(self, words: Column) -> Column:
-        last = F.greatest(F.size(words) - self.shingle_words, F.lit(0))
-        return F.transform(
-            F.sequence(F.lit(0), last),
-            lambda start: F.xxhash64(*(F.get(words, start + i) for i in range(self.shingle_words))),
-        )
-
     def _bin(self, shingle: Column) -> Column:
         """The highest bits of a hash, so that sorting brings each bin's shingles together."""
         return F.shiftrightunsigned(shingle, 65 - self.bins.bit_length())
@@ -85,11 +82,11 @@ class OnePermutationMinHash:
 
         return F.filter(ordered, opens_bin)
 
-    def _by_bin(self, filled: Column, minima: Column) -> Column:
-        return F.transform(
-            constant(list(range(self.bins)), "array<bigint>"),
-            lambda number: F.get(minima, F.array_position(filled, number).cast("int") - 1),
-        )
+    def _by_bin(self, minima: Column) -> Column:
+        """Each bin's minimum at the bin's own place, and null for an empty bin."""
+        numbers = constant(list(range(self.bins)), "array<bigint>")
+        filled = F.map_from_arrays(F.transform(minima, lambda least: self._bin(least)), minima)
+        return let(filled, lambda filled: F.transform(numbers, lambda number: filled[number]))
 
     def _densified(self, bins: Column) -> Column:
         def sample(probes: Column, number: Column) -> Column:
@@ -126,7 +123,13 @@ def as_hex(fingerprint: Column) -> Column:
     return F.lower(F.array_join(digits, ""))
 
 
-def _any_bit(numbers) -> Column:
+def _shingle_hashes(shifted: list[str]) -> Column:
+    """The hash of each shingle, from columns of the words from the first on, the second on, etc."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size(shifted[-1]) - 1, F.lit(0)))
+    return F.transform(starts, lambda start: F.xxhash64(*(F.get(own, start) for own in shifted)))
+
+
+def _any_bit(numbers: Iterable[Column]) -> Column:
     return reduce(lambda a, b: a.bitwiseOR(b), numbers)
 
 
