@@ -1,7 +1,5 @@
 """Training the forest that scores arriving messages."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from marketlens.operators.cleaning import complete_rows
@@ -10,15 +8,11 @@ from marketlens.schemas import METRICS
 
 
 def train_and_save(
-    history: DataFrame,
-    model_path: str,
-    key: Sequence[str] = ("seq",),
-    settings: ForestSettings = ForestSettings(),
+    history: DataFrame, model_path: str, settings: ForestSettings = ForestSettings()
 ) -> None:
     """Train on all complete rows and save the forest.
 
     The path must be unused. A saved model is never replaced, so a stream that names it scores with
     the same model after every restart.
     """
-    forest = fit_forest(complete_rows(history, METRICS), key, settings=settings)
-    forest.save(history.sparkSession, model_path)
+    fit_forest(complete_rows(history, METRICS), settings=settings).save(model_path)

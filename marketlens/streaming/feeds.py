@@ -13,7 +13,8 @@ from marketlens.operators.forest import Forest
 from marketlens.operators.messages import readable_records
 from marketlens.operators.noise import Noise, noised_rows
 from marketlens.operators.skew import sized
-from marketlens.schemas import CHART_COLUMNS, FEATURES, record_fields
+from marketlens.schemas import CHART_COLUMNS, FEATURES, MESSAGE_KEY, record_fields
+from marketlens.sources.scratch import checkpoint
 from marketlens.sources.topics import Topic
 from marketlens.sources.versions import VersionedFolder
 from marketlens.streaming.deliveries import message_inbox
@@ -47,12 +48,17 @@ def clean_feed(spark: SparkSession, topic: Topic, folder: str) -> StreamTable:
 
 def scored_feed(spark: SparkSession, topic: Topic, folder: str, model_path: str) -> StreamTable:
     """Each message that has all features, with the `prediction` of the forest at `model_path`."""
-    forest = Forest.load(spark, model_path)
+    forest, inbox = Forest.load(spark, model_path), message_inbox(spark, topic, folder)
+    schema = readable_records(inbox.stream).withColumn("prediction", F.lit(0.0)).schema
+    table = AppendedTable(spark, f"{folder}/table", schema)
 
-    def score(messages: DataFrame) -> DataFrame:
-        return forest.predict(complete_rows(readable_records(messages), FEATURES))
+    def process(batch: DataFrame, batch_id: int) -> None:
+        only_new = inbox.receive(batch, batch_id)
+        if not table.has(batch_id):
+            quotes = checkpoint(only_new(complete_rows(readable_records(batch), FEATURES)))
+            table.add(forest.predict(quotes, MESSAGE_KEY), batch_id)
 
-    return message_feed(spark, topic, folder, score)
+    return StreamTable(inbox.stream.writeStream.foreachBatch(process), folder, table.read)
 
 
 def noised_feed(

@@ -4,21 +4,21 @@ import math
 import sys
 from collections import Counter, defaultdict
 from itertools import permutations
-from statistics import fmean
+from statistics import fmean, median
 
 import pytest
 from pyspark.sql import functions as F
 
 from marketlens.operators import cap_model
 from marketlens.operators.forest import Forest, ForestSettings, fit_forest
-from marketlens.operators.shapley import shapley_values
+from marketlens.operators.shapley import shapley_values, worths_by_scoring
 from marketlens.plans import model, streams
 from marketlens.schemas import CAP, CHANGE, FEATURES, METRICS, PRICE, VOLUME
 from marketlens.sources.tables import small_table
 from tests.support import plain
 from tests.support.tables import read_rows, write_tables
 
-SMALL = ForestSettings(trees=8, depth=5, bins=16)
+SMALL = ForestSettings(trees=8, cell_rows=40)
 
 
 def made_up_market(spark, rows=1000):
@@ -67,7 +67,8 @@ def test_shapley_values_follow_their_definition(spark, any_join):
     background = [(0, 0, 0), (2, 2, 2), (2, 2, 2), (1, 7, 2)]
     schema = "a double, b double, c double"
     table = small_table(spark, [(n, *row) for n, row in enumerate(rows)], f"seq int, {schema}")
-    found = shapley_values(table, ["seq"], small_table(spark, background, schema), "abc", predict)
+    others = small_table(spark, background, schema)
+    found = shapley_values(table, ["seq"], others, "abc", worths_by_scoring(predict))
     for row, explained in zip(rows, sorted(found.select("seq", "*").collect()), strict=True):
         assert explained.attributions == pytest.approx(by_definition(formula, row, background))
         assert explained.base_value == pytest.approx(fmean(formula(*b) for b in background))
@@ -100,18 +101,63 @@ def test_held_out_labels_never_reach_the_forest(spark, hold_out):
     assert predictions[1] == pytest.approx(predictions[0])
 
 
+def test_often_repeated_polls_are_learned_exactly(spark):
+    seq = F.col("seq")
+    rows = made_up_market(spark, 20_000).withColumns(
+        {VOLUME: seq % 10 * 1.0, PRICE: F.lit(1.0), CAP: F.when(seq % 2 == 0, 1e6).otherwise(1e12)}
+    )
+    predicted = fit_forest(rows).predict(rows, ["seq"]).select(CAP, "prediction").distinct()
+    assert all(row.prediction == pytest.approx(row[CAP], rel=1e-3) for row in predicted.collect())
+
+
+def test_the_forest_does_not_depend_on_partitions(spark, configure):
+    rows = made_up_market(spark).withColumn(CAP, F.col(CAP) + F.col("seq") % 13)
+    forests = [fit_forest(rows, settings=SMALL)]
+    configure("spark.sql.shuffle.partitions", "29")
+    forests.append(fit_forest(rows.repartition(5), settings=SMALL))
+    assert forests[0].branches.select("cell").distinct().count() > 1
+    assert sorted(forests[0].branches.collect()) == sorted(forests[1].branches.collect())
+
+
+def test_worths_from_boxes_are_those_from_scoring_every_mixed_point(spark):
+    noise = {name: F.hash("seq", F.lit(name)) % 50 * 1.0 for name in FEATURES}
+    rows = made_up_market(spark, 400).withColumns(noise)
+    forest, asked = fit_forest(rows.where("seq >= 40"), settings=SMALL), rows.where("seq < 50")
+    by_boxes, by_scoring = (
+        shapley_values(asked, ["seq"], rows.where("seq >= 330"), FEATURES, worths).sort("seq")
+        for worths in (forest.worths, worths_by_scoring(lambda df: forest.predict(df, FEATURES)))
+    )
+    for fast, slow in zip(by_boxes.collect(), by_scoring.collect(), strict=True):
+        assert fast.attributions == pytest.approx(slow.attributions)
+        assert fast[-2:] == pytest.approx(slow[-2:])
+
+
+def test_each_coins_latest_row_is_explained(spark, data_dir):
+    def age(row):
+        return (row["observed_at"] is not None, row["observed_at"] or 0, row["seq"])
+
+    latest = {row["id"]: row["seq"] for row in sorted(complete_by_seq(data_dir).values(), key=age)}
+    latest.pop(None, None)
+    rows = model.explain_latest_by_coin(spark, data_dir).collect()
+    assert sorted(row[:2] for row in rows) == sorted(latest.items())
+    for row in rows:
+        plain.assert_adds_up(row[4:], row.prediction)
+    errors = [abs(row.prediction / row[CAP] - 1) for row in rows if row[CAP]]
+    assert len(errors) < 100 or median(errors) < 0.03
+
+
 def test_a_saved_forest_predicts_the_same(spark, tmp_path):
     rows = made_up_market(spark)
-    forest = fit_forest(rows, ["seq"], settings=SMALL)
-    forest.save(spark, str(tmp_path))
+    forest = fit_forest(rows, settings=SMALL)
+    forest.save(str(tmp_path))
     loaded = Forest.load(spark, str(tmp_path))
-    expected = forest.predict_many(rows, ["seq"])
-    assert sorted(loaded.predict(rows).collect()) == sorted(expected.collect())
+    expected = forest.predict(rows, ["seq"])
+    assert sorted(loaded.predict(rows, ["seq"]).collect()) == sorted(expected.collect())
 
 
 def test_the_largest_double_is_a_feature_like_any_other(spark):
     rows = made_up_market(spark, 50).withColumn(VOLUME, F.lit(sys.float_info.max))
-    assert fit_forest(rows, ["seq"], settings=SMALL).predict(rows).dropna().count() == 50
+    assert fit_forest(rows, settings=SMALL).predict(rows, ["seq"]).dropna().count() == 50
 
 
 @pytest.mark.parametrize("rows", [1, 2])
@@ -139,14 +185,15 @@ def test_the_forest_is_far_better_than_the_mean_on_held_out_rows(spark, market_d
     scores = {row.side: row for row in model.forest_holdout_scores(spark, market_dir).collect()}
     assert scores["train"].records + scores["test"].records == len(complete_by_seq(market_dir))
     assert scores["test"].rmse < scores["test"].baseline_rmse / 4
+    assert scores["test"].median_relative_error < 0.02
 
 
 def test_scores_compare_each_side_with_the_mean_training_label(spark):
     rows = [("train", 1, 1), ("train", 3, 5), ("test", 5, 2), ("test", 6, 10)]
     predictions = small_table(spark, rows, f"side string, {CAP} double, prediction double")
     assert sorted(cap_model.scores_by_side(predictions).collect()) == [
-        pytest.approx(("test", 2, 3.5, rmse([2, 10], [5, 6]), rmse([2, 2], [5, 6]))),
-        pytest.approx(("train", 2, 1, rmse([1, 5], [1, 3]), 1)),
+        pytest.approx(("test", 2, 3.5, rmse([2, 10], [5, 6]), rmse([2, 2], [5, 6]), 0.6)),
+        pytest.approx(("train", 2, 1, rmse([1, 5], [1, 3]), 1, 0)),
     ]
 
 
