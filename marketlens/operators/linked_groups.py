@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import length
 from marketlens.operators.components import connected_components
-from marketlens.operators.similarity import RADIUS, Axes, close_pairs, pair_distance
+from marketlens.operators.similarity import RADIUS, Axes, grid_pairs, pair_distance
 from marketlens.operators.skew import TILE_ROWS, Summary, tiled_join
 from marketlens.schemas import SIMILARITY_AXES
 from marketlens.sources.scratch import checkpoint, checkpoint_measured
@@ -111,7 +111,7 @@ def _links(placed: DataFrame, cells: DataFrame, side: float, radius: float) -> D
 def _judged_by_boxes(cells: DataFrame, side: float, radius: float) -> DataFrame:
     """The pairs of cells that may be linked, marked `sure` where all their points are close."""
     # Only so many cells fit in a bucket, so this join needs no tiles.
-    near = close_pairs(cells, ["cell"], _CORNER, radius + 1.5 * side, tile_rows=None)
+    near = grid_pairs(cells, ["cell"], _CORNER, radius + 1.5 * side, tile_rows=None)
     a, b = F.col("box_a"), F.col("box_b")
     possible = near.where((F.col("cell_a") < F.col("cell_b")) & (_least_distance(a, b) < radius))
     district = [F.rint(F.col(f"{corner}_a") / (_DISTRICT_CELLS * side)) for corner in _CORNER]

@@ -4,14 +4,15 @@ Points must have finite coordinates. A pair is two points at a Euclidean distanc
 radius; every point pairs with itself and other pairs come in both orders. Each column of the points
 comes back twice, with the suffixes `_a` and `_b`, beside the `distance`.
 
-Points only meet in shared buckets, and crowded buckets are tiled across tasks. Still, c equal
-points are c * c pairs by definition. Data with many copies calls for `close_distinct_pairs`.
+Only distinct points are compared. They meet in shared buckets, crowded buckets are tiled across
+tasks, and the matches are then expanded to rows. Still, c equal points are c * c pairs by
+definition. Data with many copies calls for `close_distinct_pairs`.
 """
 
 import math
 import random
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.numbers import floor_double, length
 from marketlens.operators.skew import TILE_ROWS, tiled_join
 from marketlens.schemas import SIMILARITY_AXES
-from marketlens.sources.scratch import stash
+from marketlens.sources.scratch import checkpoint_measured, stash
 
 # In dollars: the distance below which points are close, and the width of a hash bucket.
 RADIUS = 0.5
@@ -32,7 +33,7 @@ DIRECTION_SEED = 42
 _CELL_RADII = 4
 
 # A bucket is an endless strip of the plane. Cutting it into pieces this many radii long keeps
-# far-apart points from meeting, and parts at most one close pair in sixteen.
+# far-apart points from meeting. A point near a cut visits both pieces, so no pair is lost.
 _PIECE_RADII = 16
 
 Axes = tuple[str, str]
@@ -72,14 +73,17 @@ def pair_distance(axes: Axes) -> Column:
     return length(*[F.col(f"{axis}_a") - F.col(f"{axis}_b") for axis in axes])
 
 
-def close_pairs(
+def grid_pairs(
     points: DataFrame,
     key: Sequence[str],
     axes: Axes = SIMILARITY_AXES,
     radius: float = RADIUS,
     tile_rows: int | None = TILE_ROWS,
 ) -> DataFrame:
-    """Every close pair. A point lives in one grid cell and visits those that its disc touches."""
+    """Every close pair of points that have no copies.
+
+    A point lives in one grid cell and visits those that its disc touches.
+    """
 
     def cells(axis: str, shifts: Sequence[float]) -> list[Column]:
         return [F.rint((F.col(axis) + shift) / (_CELL_RADII * radius)) for shift in shifts]
@@ -92,6 +96,18 @@ def close_pairs(
     return _pairs_in_buckets(points, key, axes, radius, visited, home, tile_rows).drop("_bucket")
 
 
+def close_pairs(
+    points: DataFrame,
+    key: Sequence[str],
+    axes: Axes = SIMILARITY_AXES,
+    radius: float = RADIUS,
+    tile_rows: int | None = TILE_ROWS,
+) -> DataFrame:
+    """Every close pair of rows."""
+    pair_up = partial(grid_pairs, key=axes, axes=axes, radius=radius, tile_rows=tile_rows)
+    return _through_distinct_points(points, key, axes, pair_up, tile_rows)
+
+
 def close_distinct_pairs(
     points: DataFrame, axes: Axes = SIMILARITY_AXES, radius: float = RADIUS
 ) -> DataFrame:
@@ -100,7 +116,7 @@ def close_distinct_pairs(
     A row stands for `records_a` * `records_b` pairs, so no number of copies makes the result grow.
     """
     distinct = stash(points.groupBy(*axes).agg(F.count("*").alias("records")))
-    return close_pairs(distinct, axes, axes, radius)
+    return grid_pairs(distinct, axes, axes, radius)
 
 
 def hashed_pairs(
@@ -113,24 +129,58 @@ def hashed_pairs(
     seed: int = DIRECTION_SEED,
     tile_rows: int | None = TILE_ROWS,
 ) -> DataFrame:
-    """The close pairs that share a bucket along any of some random directions, each once.
+    """Exactly the close pairs that share a bucket along any of some random directions, each once.
 
-    Pairs may be missed, except those of equal points. Scale `bucket_length` with the radius.
+    Equal points always do. Scale `bucket_length` with the radius.
     """
-    pieces = [
-        F.xxhash64(
-            F.lit(number),
-            _bucket(axes, (dx, dy), bucket_length),
-            _bucket(axes, (-dy, dx), _PIECE_RADII * radius),
-        )
-        for number, (dx, dy) in enumerate(random_directions(directions, seed))
-    ]
-    hashed, buckets = points.withColumn("_buckets", F.array(*pieces)), F.col("_buckets")
-    pairs = _pairs_in_buckets(hashed, key, axes, radius, buckets, buckets, tile_rows)
-    if directions > 1:
+    x, y = map(F.col, axes)
+    # The second term covers the rounding of a projection far from the origin.
+    reach = radius + (F.abs(x) + F.abs(y)) * 2.0**-50
+
+    def pieces(shifts: Sequence[int]) -> Column:
+        hashes = [
+            F.xxhash64(
+                F.lit(number),
+                _bucket(axes, (dx, dy), bucket_length),
+                floor_double((y * dx - x * dy + shift * reach) / (_PIECE_RADII * radius)),
+            )
+            for number, (dx, dy) in enumerate(random_directions(directions, seed))
+            for shift in shifts
+        ]
+        return F.array_distinct(F.array(*hashes))
+
+    def pair_up(distinct: DataFrame) -> DataFrame:
+        placed = distinct.withColumns({"_visited": pieces([-1, 0, 1]), "_home": pieces([0])})
+        visited, home = F.col("_visited"), F.col("_home")
+        pairs = _pairs_in_buckets(placed, axes, axes, radius, visited, home, tile_rows)
+        if directions == 1:
+            return pairs
         # A pair counts in the first bucket that it shares, which saves a shuffle for repeats.
-        pairs = pairs.where(F.col("_bucket") == F.array_intersect("_buckets_a", "_buckets_b")[0])
-    return pairs.drop("_bucket", "_buckets_a", "_buckets_b")
+        return pairs.where(F.col("_bucket") == F.array_intersect("_visited_a", "_home_b")[0])
+
+    return _through_distinct_points(points, key, axes, pair_up, tile_rows)
+
+
+def _through_distinct_points(
+    points: DataFrame,
+    key: Sequence[str],
+    axes: Axes,
+    pair_up: Callable[[DataFrame], DataFrame],
+    tile_rows: int | None,
+) -> DataFrame:
+    """Pair up the distinct points, and repeat each match for every two rows that it stands for."""
+    distinct, found = checkpoint_measured(points.groupBy(*axes).count(), copies=F.max("count"))
+    ends = [F.array(*suffixed(axes, side)).alias(f"_point_{side}") for side in "ab"]
+    pairs = pair_up(distinct.drop("count")).select(*ends, "distance")
+    is_crowded = tile_rows is not None and (found["copies"] or 0) > tile_rows
+    for side in "ab":
+        point, own_key = f"_point_{side}", suffixed(key, side)
+        rows = points.select(F.array(*axes), "*").toDF(point, *suffixed(points.columns, side))
+        if is_crowded:
+            pairs = tiled_join(stash(pairs), rows, point, pairs.columns, own_key, tile_rows)
+        else:
+            pairs = pairs.join(rows, point)
+    return pairs.select(*suffixed(points.columns, "a"), *suffixed(points.columns, "b"), "distance")
 
 
 def _pairs_in_buckets(

@@ -44,7 +44,8 @@ def steps(plan):
         ("archive_distinct_estimate", 1),
         ("top_page_per_snapshot", 1),
         ("market_cap_histogram", 1),
-        ("similar_pairs_exact", 2),
+        ("similar_point_pairs", 2),
+        ("similar_pairs_exact", 6),
     ],
 )
 def test_a_plan_has_few_shuffles_no_python_and_no_nested_loops(plan_of, name, shuffles):
