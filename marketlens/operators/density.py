@@ -42,6 +42,9 @@ _POOLS_PER_BANDWIDTH = 64
 # A group's values are evaluated in slices of about this many.
 _SLICE_ROWS = 2048
 
+# Values beyond the first size, or below its inverse, are scaled by the second before squaring.
+_SQUARABLE, _RESCALE = 2.0**400, 2.0**600
+
 
 def density(
     df: DataFrame, value: str, grid: Grid = CURVE_GRID, *, approximate: bool = False
@@ -84,16 +87,26 @@ def _shapes(values: DataFrame, by: Sequence[str], grid: Grid) -> DataFrame:
         F.count("*").alias("records"),
         F.min("value").alias("low"),
         F.max("value").alias("high"),
-        (F.stddev_samp("value") * F.pow(F.count("*"), -0.2)).alias("bandwidth"),
+        (_deviation(F.col("value")) * F.pow(F.count("*"), -0.2)).alias("bandwidth"),
     )
     margin = grid.margin * F.col("bandwidth")
     start = F.col("low") - margin
-    step = (F.col("high") + margin - start) / (grid.points - 1)
+    step = ((F.col("high") + margin) / 2 - start / 2) / (grid.points - 1) * 2
     varies = (F.col("low") < F.col("high")) & (F.col("bandwidth") > 0) & is_finite(step)
     shaped = statistics.withColumns({"start": start, "step": step, "varies": varies})
     return shaped.select(*by, *_SHAPE, "varies")
 
 
+def _deviation(value: Column) -> Column:
+    """The sample standard deviation, also of values whose squares no double can hold."""
+    largest = F.max(F.abs(value))
+    return (
+        F.when(largest > _SQUARABLE, F.stddev_samp(value / _RESCALE) * _RESCALE)
+        .when(largest < 1 / _SQUARABLE, F.stddev_samp(value * _RESCALE) / _RESCALE)
+        .otherwise(F.stddev_samp(value))
+    )
+
+
 def _position(point: Column) -> Column:
     return F.col("start") + point * F.col("step")
 
@@ -108,12 +121,12 @@ def _curves(weighted: DataFrame, by: Sequence[str], grid: Grid) -> DataFrame:
     in_order = [F.coalesce(F.col("by_block")[block], zeros) for block in range(blocks)]
     curves = gathered.withColumn("masses", F.slice(F.concat(*in_order), 1, grid.points))
     peaked = curves.withColumn("peak", F.array_max("masses"))
-    area = F.col("records") * F.col("bandwidth") * math.sqrt(math.tau)
+    height = F.col("mass") / (F.col("records") * math.sqrt(math.tau))
     return peaked.select("*", F.posexplode_outer("masses").alias("point", "mass")).select(
         *by,
         "point",
         _position(F.col("point")).alias("position"),
-        (F.col("mass") / area).alias("density"),
+        (height / F.col("bandwidth")).alias("density"),
         F.try_divide("mass", "peak").alias("width"),
         "bandwidth",
     )

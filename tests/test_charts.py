@@ -126,3 +126,13 @@ def test_positions_run_on_across_tasks(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(5000).select((F.col("id") * 37 % 5000).alias("rank"))
     assert sorted(with_position(rows, ["rank"]).collect()) == [(n, n) for n in range(5000)]
+
+
+@pytest.mark.parametrize(("values", "unit"), [([0, 0, 0, 1], 1e160), ([1, 2], 1e-170)])
+def test_a_curve_survives_values_whose_squares_no_double_holds(spark, values, unit):
+    table = values_table(spark, a=[value * unit for value in values])
+    positions, heights = numpy_curve(np.array(values, float), Grid(200, 3))
+    for curve in (density(table, "x"), density_by(table, "name", "x", ["seq"], Grid(200, 3))):
+        rows = curve.orderBy("point").collect()
+        assert [row.position / unit for row in rows] == pytest.approx(positions)
+        assert [row.density * unit for row in rows] == pytest.approx(heights)
