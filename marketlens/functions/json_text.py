@@ -3,7 +3,11 @@
 Records travel as text, so fields that no job knows pass through untouched.
 """
 
-from collections.abc import Callable
+import re
+import secrets
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,10 +27,14 @@ _TOKEN = rf'"{_IN_QUOTES}"|[-+.\w]++'
 _MARK = "\x01"
 
 # Spark's parser stops after the first value and ignores what follows. Text is therefore parsed as
-# the first element of an array, and is one whole value only if this marker comes out second.
-_END = "end-of-text-7f3c9a1e5b"
+# the first element of an array, and is one whole value only if an end marker comes out second. The
+# marker and the array's key are secrets, so that no text can close this frame and open it again.
+_END, _VALUES = (f"{role}{secrets.token_hex(8)}" for role in ("end", "values"))
 _END_OBJECT = f'{{"{_END}":"{_END}"}}'
 
+# What the parser makes of a number with a fraction or an exponent, and of -0.
+_RESPELLED = r'-?[0-9]++\.[-0-9E]++|"-?Infinity"|0'
+
 _TEXTS = ArrayType(StringType())
 
 _READ_OPTIONS = {
@@ -46,37 +54,47 @@ def is_json(text: Column | str) -> Column:
     return _once(_parse(text, StringType(), f'"{_END}"'), lambda p: _is_whole(p, _second(p)))
 
 
-def parse_object(text: Column | str, schema: StructType) -> Column:
+def parse_object(text: Column | str, schema: StructType, spelled: Sequence[str] = ()) -> Column:
     """The declared fields of a strict JSON object, or null if the text is anything else.
 
-    A field that doesn't fit its type is null and spoils no other.
+    A field that doesn't fit its type is null and spoils no other. In the `spelled` string fields a
+    number keeps its very digits, where the parser would respell 1.50 as 1.5.
     """
     text = as_column(text)
     # Spark reports a field that doesn't fit as it does bad syntax. A second look tells which.
     only_misfits = text.rlike(r"\A\s*+\{") & is_json(text)
 
     def fields(parsed: Column) -> Column:
-        return F.when(_is_whole(parsed, _second(parsed)[_END]) | only_misfits, _first(parsed))
+        is_whole = _is_whole(parsed, _second(parsed)[_END])
+        return F.when(is_whole | only_misfits, _with_digits(_first(parsed), text, spelled))
 
     return _once(_parse(text, _with_marker(schema), _END_OBJECT), fields)
 
 
-def parse_objects(text: Column | str, schema: StructType) -> Column:
+def parse_objects(text: Column | str, schema: StructType, spelled: Sequence[str] = ()) -> Column:
     """Like `parse_object` on each of `elements`, but in one pass if nothing is out of place."""
     marked = _with_marker(schema)
-    one_by_one = F.transform(elements(text), lambda e: F.when(is_object(e), F.from_json(e, marked)))
+
+    def alone(element: Column) -> Column:
+        fields = _once(F.from_json(element, marked), lambda f: _with_digits(f, element, spelled))
+        return F.when(is_object(element), fields)
 
     def objects(parsed: Column) -> Column:
         is_whole = _is_whole(parsed, F.get(_second(parsed), 0)[_END])
-        return F.when(is_whole, _first(parsed)).otherwise(one_by_one)
+        is_exact = ~F.exists(_first(parsed), lambda fields: _may_be_respelled(fields, spelled))
+        one_by_one = F.transform(elements(text, spelled=spelled), alone)
+        return F.when(is_whole & is_exact, _first(parsed)).otherwise(one_by_one)
 
     return _once(_parse(text, ArrayType(marked), f"[{_END_OBJECT}]"), objects)
 
 
-def elements(text: Column | str, *, keep_strays: bool = False) -> Column:
+def elements(
+    text: Column | str, *, keep_strays: bool = False, spelled: Sequence[str] = ()
+) -> Column:
     """The text of each element of a strict JSON array, or null if the text is anything else.
 
-    Strays, the elements that are no objects, become JSON nulls unless they are to be kept.
+    Strays, the elements that are no objects, become JSON nulls unless they are to be kept. Numbers
+    under the `spelled` keys keep their very digits, and others their value.
     """
     text = as_column(text)
     # Several times slower, but exact whatever the elements are.
@@ -87,7 +105,9 @@ def elements(text: Column | str, *, keep_strays: bool = False) -> Column:
     string_like_object = text.contains('"{') | text.contains('"\\u007')
 
     def is_usable(found: Column) -> Column:
-        return F.when(is_object(found), ~found.contains("Infinity")).otherwise(not keep_strays)
+        respelled = [found.rlike(f'"{re.escape(key)}":(?:{_RESPELLED})[,}}]') for key in spelled]
+        is_changed = reduce(or_, respelled, found.contains("Infinity"))
+        return F.when(is_object(found), ~is_changed).otherwise(not keep_strays)
 
     def texts(parsed: Column) -> Column:
         found = _first(parsed)
@@ -168,22 +188,43 @@ def to_strict_json(columns: StructType, *, indented: bool = False) -> Column:
 
 
 def _parse(text: Column | str, value_type: DataType, end: str) -> Column:
-    """The `values` of the text and of the end marker, and a `fault` if anything went wrong."""
-    framed = F.concat(F.lit('{"values":['), text, F.lit(f",{end}]}}"))
-    frame = StructType().add("values", ArrayType(value_type)).add("fault", StringType())
+    """The values of the text and of the end marker, and a `fault` if anything went wrong."""
+    framed = F.concat(F.lit(f'{{"{_VALUES}":['), text, F.lit(f",{end}]}}"))
+    frame = StructType().add(_VALUES, ArrayType(value_type)).add("fault", StringType())
     return F.from_json(framed, frame, _READ_OPTIONS)
 
 
+def _may_be_respelled(fields: Column, names: Sequence[str]) -> Column:
+    alike = [fields[name].rlike(rf"\A(?:{_RESPELLED})\z").eqNullSafe(True) for name in names]
+    return reduce(or_, alike, F.lit(False))
+
+
+def _with_digits(fields: Column, text: Column, names: Sequence[str]) -> Column:
+    """The fields of a valid object, with numbers in the named ones as its text spells them."""
+
+    def restored(tokens: Column) -> Column:
+        result = fields
+        for name in names:
+            named = F.filter(tokens, lambda entry: F.get_json_object(entry["key"], "$") == name)
+            token = F.try_element_at(named, F.lit(-1))["value"]
+            digits = F.when(token.rlike(r"\A[-0-9]"), token).otherwise(fields[name])
+            result = result.withField(f"`{name}`", digits)
+        return result
+
+    tokens = F.map_entries(F.from_json(_quote_tokens(text), "map<string, string>"))
+    return F.when(_may_be_respelled(fields, names), _once(tokens, restored)).otherwise(fields)
+
+
 def _with_marker(schema: StructType) -> StructType:
     return StructType([*schema, StructField(_END, StringType())])
 
 
 def _first(parsed: Column) -> Column:
-    return F.get(parsed["values"], 0)
+    return F.get(parsed[_VALUES], 0)
 
 
 def _second(parsed: Column) -> Column:
-    return F.get(parsed["values"], 1)
+    return F.get(parsed[_VALUES], 1)
 
 
 def _is_whole(parsed: Column, marker: Column) -> Column:

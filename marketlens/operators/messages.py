@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from marketlens.functions import json_text
 from marketlens.operators.records import with_fields
-from marketlens.schemas import MESSAGE_KEY, MESSAGE_ORDER, QUOTE
+from marketlens.schemas import MESSAGE_KEY, MESSAGE_ORDER, QUOTE, record_fields
 
 READABLE = "ok"
 
@@ -17,7 +17,7 @@ def encode_elements(elements: DataFrame) -> DataFrame:
     The element's position serves as partition and its poll as offset, so encoding a poll again
     gives the same messages and not new ones.
     """
-    key = F.from_json("record", "id string")["id"]
+    key = json_text.parse_object("record", record_fields("id"), spelled=["id"])["id"]
     return elements.select(_message(F.col("pos"), "poll_id", "fetched_at", key, F.col("record")))
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from marketlens.functions import json_text
 from marketlens.functions.nested_numbers import convert_numbers, numbers_as_text
@@ -18,10 +18,14 @@ def with_fields(
     A string field gives its unchanged text, or the digits of a number. A double field accepts a
     finite number, quoted or not. What is absent or doesn't fit is null and spoils nothing else.
     """
-    texts = json_text.parse_object(text, numbers_as_text(schema))
+    texts = json_text.parse_object(text, numbers_as_text(schema), _text_fields(schema))
     return _converted(df.withColumn("_texts", texts), schema)
 
 
+def _text_fields(schema: StructType) -> list[str]:
+    return [field.name for field in schema if isinstance(field.dataType, StringType)]
+
+
 def _converted(parsed: DataFrame, schema: StructType) -> DataFrame:
     texts = F.col("_texts")
     fields = [
@@ -42,7 +46,8 @@ def array_elements(bodies: DataFrame, *, keep_strays: bool = False) -> DataFrame
     Without `keep_strays`, an element that is no object has a JSON null for its text.
     """
     others = [column for column in bodies.columns if column != "body"]
-    arrays = bodies.withColumn("_elements", json_text.elements("body", keep_strays=keep_strays))
+    elements = json_text.elements("body", keep_strays=keep_strays, spelled=_text_fields(QUOTE))
+    arrays = bodies.withColumn("_elements", elements)
     marked = arrays.withColumn("is_array", F.col("_elements").isNotNull())
     each_element = F.posexplode_outer("_elements").alias("pos", "record")
     return marked.select(*others, "is_array", each_element)
@@ -60,7 +65,7 @@ def archive_records(files: DataFrame) -> DataFrame:
 
 def archive_fields(files: DataFrame, schema: StructType = QUOTE) -> DataFrame:
     """The same as `typed(archive_records(files))`, with each file parsed only once."""
-    objects = json_text.parse_objects("body", numbers_as_text(schema))
+    objects = json_text.parse_objects("body", numbers_as_text(schema), _text_fields(schema))
     parsed = files.select("file_id", F.posexplode_outer(objects).alias("pos", "_texts"))
     return _converted(parsed, schema).where("is_object").drop("is_object")
 

@@ -28,13 +28,14 @@ ODD_TEXTS = [
 STRAYS = [
     "null", "3", "-1.5e3", "true", '""', '"text"', '"{\\"id\\": 1}"', '"\\u007b}"', '[{"id":"x"}]',
     "[]", "{}", '{"ID": "upper"}', '{"heartbeat": 1}', '{"platform": {"id": "inner", "name": "N"}}',
-    '" {\\"id\\": 1}"',
+    '" {\\"id\\": 1}"', '{"id": 12345678.5, "name": 0.0001, "market_cap": 2}',
 ]
 BROKEN = [
     "", " ", "\t \r", "<html>busy</html>", "{'id': 'a'}", '{"id": "a"', '{"id": "a"} x', "NaN",
     '{"id": "a"}{"id": "b"}', '{"id": "a"},{"id": "b"}', '{"id": "a",}', '{"id": "a", "x": NaN}',
     '{"id": "a", "x": 01}', '{"id": "raw\ttab"}', '{"id": "\\q"}', '[{"id": "a"}, {"id"',
     '[{"id": "a"}]]', '[{"id": "a"},]', '[{"id": "a"}] []', '[{"id": "a", "x": -Infinity}]',
+    '],"values":[{"id":"c"}', '],"values":[[{"id":"c"}]', '1]}', '{"id":"c"}],"fault":[1',
 ]
 
 

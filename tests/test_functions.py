@@ -86,6 +86,21 @@ def test_elements_keep_what_a_double_or_utf8_could_not(spark):
     assert_read_like_python(spark, texts)
 
 
+def test_a_number_in_a_text_field_keeps_its_digits(spark):
+    numbers = ["12345678.5", "0.0001", "1.50", "-0", "0", "1e3", "1E+400", "7", "1" * 30]
+    records = [f'{{"x": {{"id": 2.50}}, "\\u0069d" : {n}, "name": "1.5"}}' for n in numbers]
+    schema, spelled = record_fields("id", "name"), ["id", "name"]
+
+    def every_way(record):
+        body = F.concat(F.lit("["), record, F.lit("]"))
+        element = json_text.elements(body, spelled=spelled)[0]
+        parsed = [json_text.parse_object(text, schema, spelled) for text in (record, element)]
+        parsed.append(json_text.parse_objects(body, schema, spelled)[0])
+        return F.array(*(fields[name] for fields in parsed for name in spelled))
+
+    assert evaluate(spark, every_way, records) == [[number, "1.5"] * 3 for number in numbers]
+
+
 @settings(max_examples=12, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(JSON_VALUES, min_size=30, max_size=30), st.booleans(), st.sampled_from([None, 2]))
 def test_any_json_value_is_read(spark, values, ascii_only, indent):
