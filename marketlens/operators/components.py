@@ -20,12 +20,19 @@ from marketlens.sources.scratch import checkpoint_measured
 CHUNK_EDGES = 500_000
 
 
-def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
+def connected_components(
+    edges: DataFrame, chunk_edges: int = CHUNK_EDGES, edge_count: int | None = None
+) -> DataFrame:
     """Give each `node` of the edges a label for its `component`.
 
     The last two columns are an edge's bigint ends. Edges that agree in the first column are merged
-    in one task, so put a column in front that neighbouring edges share, if there is one.
+    in one task, so put a column in front that neighbouring edges share, if there is one. A graph
+    whose `edge_count` is known to fit one chunk needs no contraction.
     """
+    if edge_count is not None and edge_count < chunk_edges:
+        merge = partial(_merge_chunks, chunk_edges=chunk_edges, attempt=0)
+        ends = edges.select(edges.columns[-2:]).coalesce(1)
+        return ends.mapInArrow(merge, "node bigint, component bigint")
     passes, edges = [], edges.repartition(edges.columns[0])
     while True:
         # A retried task must cut the same chunks, as part of its earlier output may be in use.

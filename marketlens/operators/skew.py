@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from marketlens.functions.hashing import salt
 from marketlens.settings import broadcast_limit, task_count
@@ -92,6 +92,8 @@ def _bytes(value: Column, data_type: DataType) -> Column:
             return word + F.zeroifnull(F.octet_length(value))
         case StructType():
             return sum((_bytes(value[field.name], field.dataType) for field in data_type), word)
+        case ArrayType(elementType=NumericType()):
+            return word + word * F.zeroifnull(F.array_size(value))
         case ArrayType():
             sizes = F.transform(value, lambda element: _bytes(element, data_type.elementType))
             return F.coalesce(F.aggregate(sizes, word, lambda total, size: total + size), word)
