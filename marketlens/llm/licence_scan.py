@@ -38,9 +38,9 @@ def scan_licences(
     """Give each row's `doc_id`, its `n_words` and the `matches` in its whole `text`, in text order.
 
     A match has its `start` in words from 0, the number of its `template`, that one's `label`, and
-    a `score`: the share of the template's weight that stands there. It needs `min_votes` of the
-    template's `indexed_words` rarest words in their exact places, every key phrase, and
-    `min_score`. Words of equal weight are indexed in the template's order.
+    a `score`: the share of the template's weight that stands there. The rarer half of a template's
+    words is indexed, up to `indexed_words`, the earlier first in a tie. A match needs `min_votes`
+    of those in their exact places, or all if they are fewer, every key phrase, and `min_score`.
 
     Each input row gives one row, also if its id is null or repeated. A null text has no words and
     no matches. Other columns are ignored. A template without words is an error.
@@ -91,7 +91,8 @@ def _index_entry(
     number: int, template: Template, weights: dict[str, int], indexed_words: int, min_votes: int
 ) -> dict:
     words = _split(template.wording)
-    rarest = sorted(enumerate(words), key=lambda placed: -weights[placed[1]])[:indexed_words]
+    by_rarity = sorted(enumerate(words), key=lambda placed: -weights[placed[1]])
+    rarest = by_rarity[: max(1, min(indexed_words, len(words) // 2))]
     phrases = template.key_phrases or [template.wording]
     return {
         "template": number,

@@ -58,7 +58,7 @@ NOTICES = (
         ("with or without fee",),
     ),
     Template("lgpl", "under the GNU Lesser General Public License", ("lesser general public",)),
-    Template("mit", "under the MIT License", ("mit license",)),
+    Template("mit", "MIT License"),
     Template("mit", "SPDX-License-Identifier: MIT"),
     Template(
         "mit",
