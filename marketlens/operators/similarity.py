@@ -170,12 +170,12 @@ def _through_distinct_points(
 ) -> DataFrame:
     """Pair up the distinct points, and repeat each match for every two rows that it stands for."""
     distinct, found = checkpoint_measured(points.groupBy(*axes).count(), copies=F.max("count"))
-    ends = [F.array(*suffixed(axes, side)).alias(f"_point_{side}") for side in "ab"]
+    ends = [_point_key(suffixed(axes, side)).alias(f"_point_{side}") for side in "ab"]
     pairs = pair_up(distinct.drop("count")).select(*ends, "distance")
     is_crowded = tile_rows is not None and (found["copies"] or 0) > tile_rows
     for side in "ab":
         point, own_key = f"_point_{side}", suffixed(key, side)
-        rows = points.select(F.array(*axes), "*").toDF(point, *suffixed(points.columns, side))
+        rows = points.select(_point_key(axes), "*").toDF(point, *suffixed(points.columns, side))
         if is_crowded:
             pairs = tiled_join(stash(pairs), rows, point, pairs.columns, own_key, tile_rows)
         else:
@@ -183,6 +183,11 @@ def _through_distinct_points(
     return pairs.select(*suffixed(points.columns, "a"), *suffixed(points.columns, "b"), "distance")
 
 
+def _point_key(axes: Sequence[str]) -> Column:
+    """A point as exact text. Spark would normalise a key of doubles, and shuffle its tiles anew."""
+    return F.concat_ws(" ", *[(F.col(axis) + 0.0).cast("string") for axis in axes])
+
+
 def _pairs_in_buckets(
     points: DataFrame,
     key: Sequence[str],

@@ -13,6 +13,7 @@ from marketlens.operators import cap_model
 from marketlens.operators.forest import Forest, ForestSettings, fit_forest
 from marketlens.operators.shapley import shapley_values, worths_by_scoring
 from marketlens.plans import model, streams
+from marketlens.plans.inputs import observations
 from marketlens.schemas import CAP, CHANGE, FEATURES, METRICS, PRICE, VOLUME
 from marketlens.sources.tables import small_table
 from tests.support import plain
@@ -142,8 +143,16 @@ def test_each_coins_latest_row_is_explained(spark, data_dir):
     assert sorted(row[:2] for row in rows) == sorted(latest.items())
     for row in rows:
         plain.assert_adds_up(row[4:], row.prediction)
-    errors = [abs(row.prediction / row[CAP] - 1) for row in rows if row[CAP]]
-    assert len(errors) < 100 or median(errors) < 0.03
+
+
+def test_a_shared_trunk_is_as_accurate_as_the_textbook_forest(spark, market_dir):
+    rows = observations(spark, market_dir, METRICS).select("seq", "id", "observed_at", *METRICS)
+
+    def median_error(cell_rows):
+        found = cap_model.explain_latest(rows, ForestSettings(cell_rows=cell_rows)).collect()
+        return median(abs(row.prediction / row[CAP] - 1) for row in found if row[CAP])
+
+    assert median_error(cell_rows=2000) < 1.5 * median_error(cell_rows=10**6) < 0.15
 
 
 def test_a_saved_forest_predicts_the_same(spark, tmp_path):
