@@ -3,7 +3,7 @@
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -45,7 +45,22 @@ def escape_glob(path: str) -> str:
 def child_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names in a folder that match a glob pattern; none if the folder is absent."""
     system, location = _locate(spark, f"{escape_glob(folder)}/{pattern}")
-    return sorted(status.getPath().getName() for status in system.globStatus(location) or [])
+    found = system.globStatus(location)
+    if not found:
+        return []
+    paths = _texts(spark, spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found))
+    return sorted(path.rpartition("/")[2] for path in paths)
+
+
+def listed_files(files: DataFrame) -> list[str]:
+    """The URL of every file behind a table, also of the empty ones that Spark's readers skip."""
+    return _texts(files.sparkSession, files._jdf.inputFiles())
+
+
+def _texts(spark: SparkSession, java_array) -> list[str]:
+    """A Java array in one call, where iterating over it would take several for each element."""
+    joined = spark._jvm.scala.runtime.ScalaRunTime.genericWrapArray(java_array).mkString("\0")
+    return joined.split("\0") if joined else []
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 from marketlens.functions.hashing import salt
 from marketlens.functions.json_text import to_strict_json
 from marketlens.settings import task_count
+from marketlens.sources import filesystem
+from marketlens.sources.tables import small_table
+from marketlens.sources.text import file_id
 from marketlens.sources.versions import VersionedFolder, current_path
 
 # An array can't be split between tasks, so files stay small enough to parse in one piece.
@@ -19,12 +22,23 @@ FILE_RECORDS = 4000
 def read_array_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per file: `file_id`, which sorts in order of writing, and its whole text as `body`.
 
-    The body of a file that is not UTF-8 is null.
+    The body of a file that is not UTF-8 is null. Empty files come first.
     """
     files = spark.read.format("binaryFile").load(current_path(spark, path))
-    file_id = F.format_string("%015d %s", F.unix_millis("modificationTime"), "path")
     body = F.try_validate_utf8(F.col("content").cast("string"))
-    return files.select(file_id.alias("file_id"), body.alias("body"))
+    bodies = files.select(file_id("modificationTime", "path"), body.alias("body"))
+    long_ago = F.timestamp_millis(F.lit(0))
+    return bodies.union(_empty_files(files).select(file_id(long_ago, "url"), F.lit("")))
+
+
+def _empty_files(files: DataFrame) -> DataFrame:
+    """The `url` of each file that is listed but gives no row. No content is read for this."""
+
+    def urls(df: DataFrame, column: str) -> DataFrame:
+        return df.select(F.regexp_replace(column, ":/+", ":/").alias("url"))
+
+    listed = small_table(files.sparkSession, zip(filesystem.listed_files(files)), "url string")
+    return urls(listed, "url").join(urls(files, "_metadata.file_path"), "url", "anti")
 
 
 def read_json_arrays(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -4,8 +4,6 @@ A line of the second kind looks like {"file_id":7,"pos":0,"record":{"id":"a"}}.
 last, so its text goes in and out without being parsed.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,11 +25,11 @@ def record_line(place: StructType) -> Column:
     return F.concat(opened, F.lit(_RECORD_KEY), on_one_line("record"), F.lit("}"))
 
 
-def read_records(spark: SparkSession, paths: Sequence[str], place: StructType) -> DataFrame:
-    """The rows whose `record_line` is in the text files at the paths."""
+def records_on(lines: DataFrame, place: StructType) -> DataFrame:
+    """The rows whose `record_line` is the `value` of the lines."""
     parts = F.split("value", _RECORD_KEY, 2)
     placed = F.from_json(F.concat(parts[0], F.lit("}")), place, {"mode": "FAILFAST"})
-    rows = spark.read.text(list(paths)).select(placed, _without_last_brace(parts[1]))
+    rows = lines.select(placed, _without_last_brace(parts[1]))
     return rows.toDF("place", "record").select("place.*", "record")
 
 
@@ -41,7 +39,7 @@ def replace_records(records: DataFrame, path: str) -> Written:
     lines = records.select(record_line(place).alias("line"))
     with VersionedFolder(spark, path).new_version() as target:
         rows = write_table(lines, target, "text").rows
-    return Written(read_records(spark, [target], place), rows)
+    return Written(records_on(spark.read.text(target), place), rows)
 
 
 def _without_last_brace(text: Column) -> Column:

@@ -1,10 +1,10 @@
 """Text files of lines, and tab-separated pairs of a name and a number."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import as_column, parse_number
-from marketlens.sources.scratch import measured
+from marketlens.sources.scratch import checkpoint, stash
 from marketlens.sources.versions import VersionedFolder, current_path
 
 # Only a line feed ends a line. By default Spark would also split at a lone carriage return.
@@ -12,8 +12,13 @@ _LINE_END = "\n"
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-# Files of pairs stay small enough to be read in one piece.
-_FILE_LINES = 2_000_000
+# monotonically_increasing_id() counts a task's rows below this number.
+_TASK_ROWS = 2**33
+
+
+def file_id(written_at: Column | str, path: str) -> Column:
+    """A name for a file that sorts in order of writing."""
+    return F.format_string("%015d %s", F.unix_millis(written_at), path).alias("file_id")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -21,6 +26,43 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(current_path(spark, path), lineSep=_LINE_END).toDF("line")
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each `line` of the text files at `path`, with its `file_id` and its `pos` there, from 0.
+
+    Any usual line break ends a line. Large files are still read by many tasks: each numbers its own
+    part, and the sizes of the parts before it are added.
+    """
+    lines = stash(
+        spark.read.text(current_path(spark, path)).select(
+            file_id("_metadata.file_modification_time", "_metadata.file_path"),
+            F.col("_metadata.file_block_start").alias("part"),
+            F.monotonically_increasing_id().alias("number"),
+            F.col("value").alias("line"),
+        )
+    )
+    parts = lines.groupBy("file_id", "part").agg(
+        F.count("*").alias("lines"), F.max("number").alias("last")
+    )
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_id").orderBy("part"))
+    shifts = parts.select("file_id", "part", (lines_so_far - 1 - F.col("last")).alias("shift"))
+    # One row for each part, and the driver holds the list of parts anyway.
+    shifted = lines.join(F.broadcast(checkpoint(shifts)), ["file_id", "part"])
+    return shifted.select("file_id", (F.col("number") + F.col("shift")).alias("pos"), "line")
+
+
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Write the column `line` as text files to an unused path.
+
+    Readers strip a byte order mark from the start of a file, so a first line that begins with that
+    character gets a mark in front of it. Each task writes one file.
+    """
+    # Without a generator in between, Catalyst would number a local table as if it were one task.
+    lines = lines.select(F.explode(F.array("line")).alias("line"))
+    is_first = F.monotonically_increasing_id() % _TASK_ROWS == 0
+    mark = F.when(is_first & F.col("line").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
+    lines.select(F.concat_ws("", mark, "line")).write.option("maxRecordsPerFile", 0).text(path)
+
+
 def fits_on_a_line(name: Column | str) -> Column:
     """True for names that a pair line can carry. The format has no quoting or escaping."""
     return as_column(name).rlike(r"\A[^\t\r\n]++\z")
@@ -33,24 +75,14 @@ def write_pairs(df: DataFrame, name: str, number: str, path: str) -> DataFrame:
     """
     spark = df.sparkSession
     line = F.concat(name, F.lit("\t"), F.coalesce(F.col(number).cast("string"), F.lit("")))
-    rows, found = measured(df, marks=F.count_if(F.col(name).startswith(_BYTE_ORDER_MARK)))
     with VersionedFolder(spark, path).new_version() as target:
-        rows.select(line).write.option("maxRecordsPerFile", _FILE_LINES).text(target)
-    if not found.get["marks"]:
-        return read_pairs(spark, target, name, number)
-    # Spark's line reader would strip the mark from a name that happens to start a file.
-    files = spark.read.text(target, wholetext=True)
-    lines = files.select(F.explode(F.split("value", _LINE_END)).alias("line"))
-    return _split_pairs(lines.where(F.col("line") != ""), name, number)
+        write_lines(df.select(line.alias("line")), target)
+    return read_pairs(spark, target, name, number)
 
 
 def read_pairs(spark: SparkSession, path: str, name: str, number: str) -> DataFrame:
     """The pairs that `write_pairs` wrote, under the given column names."""
-    return _split_pairs(read_lines(spark, path), name, number)
-
-
-def _split_pairs(lines: DataFrame, name: str, number: str) -> DataFrame:
-    return lines.select(
+    return read_lines(spark, path).select(
         F.substring_index("line", "\t", 1).alias(name),
         parse_number(F.substring_index("line", "\t", -1)).alias(number),
     )

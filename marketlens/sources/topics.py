@@ -5,7 +5,6 @@ Both read as the columns of `TOPIC_MESSAGES`. Broker addresses and credentials c
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,24 +14,34 @@ from marketlens.sources import filesystem
 from marketlens.sources.tables import spread, stream_parquet
 from marketlens.sources.versions import VersionedFolder
 
-# Kafka's name for each message column.
-KAFKA_COLUMNS = {
-    "msg_offset": "offset",
-    "partition_no": "partition",
-    "msg_time": "timestamp",
-    "msg_key": "key",
-    "msg_value": "value",
-}
+# A broker gives a message that is sent again a new offset and time. This header holds the sender's
+# own, by which consumers recognise the copy.
+ORIGIN_HEADER = "marketlens-origin"
+
+# Added to the senders' partition numbers, so that they can't be mistaken for the broker's.
+SENDER_PARTITIONS = 1_000_000
 
 
 def from_kafka(rows: DataFrame) -> DataFrame:
-    """Rows of Spark's Kafka source as messages."""
-    return rows.select(*[F.col(theirs).alias(ours) for ours, theirs in KAFKA_COLUMNS.items()])
+    """Rows of Spark's Kafka source as messages, placed by their origin or else by the broker."""
+    header = F.get(F.filter("headers", lambda header: header["key"] == ORIGIN_HEADER), 0)
+    origin = F.from_csv(header["value"].cast("string"), "number int, offset bigint, time bigint")
+    return rows.select(
+        F.coalesce(origin["offset"], "offset").alias("msg_offset"),
+        F.coalesce(origin["number"] + SENDER_PARTITIONS, "partition").alias("partition_no"),
+        F.when(origin["offset"].isNotNull(), F.timestamp_micros(origin["time"]))
+        .otherwise(F.col("timestamp"))
+        .alias("msg_time"),
+        F.col("key").alias("msg_key"),
+        F.col("value").alias("msg_value"),
+    )
 
 
 def to_kafka(messages: DataFrame) -> DataFrame:
-    """Messages as rows for Spark's Kafka sink. The broker assigns partitions and offsets."""
-    return messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+    """Messages as rows for Spark's Kafka sink, each with its origin in a header."""
+    origin = F.concat_ws(",", "partition_no", "msg_offset", F.unix_micros("msg_time"))
+    header = F.struct(F.lit(ORIGIN_HEADER).alias("key"), origin.cast("binary").alias("value"))
+    return messages.select("msg_key", "msg_value", F.array(header)).toDF("key", "value", "headers")
 
 
 @dataclass(frozen=True)
@@ -42,18 +51,18 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(repr=False)
     connector: str = "kafka"
-    redelivers: ClassVar[bool] = False
 
     def create(self, spark: SparkSession) -> None:
         """Do nothing, since the broker manages its topics."""
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        """Each message once, from the query's saved position or else from the earliest."""
-        options = {"startingOffsets": "earliest", **self.options, "subscribe": self.name}
+        """Deliveries from the query's saved position, or else from the earliest."""
+        fixed = {"subscribe": self.name, "includeHeaders": "true"}
+        options = {"startingOffsets": "earliest", **self.options, **fixed}
         return from_kafka(spark.readStream.format(self.connector).options(**options).load())
 
     def publish(self, messages: DataFrame, sender: str, batch_id: int | None = None) -> bool:
-        """Send the messages, at least once: the broker can't tell a batch that is sent again."""
+        """Send the messages. A batch that is sent again arrives twice, and counts once."""
         writer = to_kafka(messages).write.format(self.connector).mode("append")
         writer.options(**self.options).option("topic", self.name).save()
         return True
@@ -69,7 +78,6 @@ class FolderTopic:
 
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
-    redelivers: ClassVar[bool] = True
 
     def create(self, spark: SparkSession) -> None:
         """Make the folder if it is absent, so that consumers can start before the first message."""

@@ -2,9 +2,12 @@
 
 Spark's overwrite mode deletes the old files before it writes the new ones, so a failed job leaves
 nothing, readers can see half a table, and a mistyped path is wiped. Here each write goes to a new
-subfolder, which counts only once a numbered marker file beside it names it.
+subfolder, which counts only once a numbered marker file beside it names it. Nothing of an earlier
+run is ever deleted, so a folder that mixes versions with other data is an error.
 """
 
+import re
+from collections import defaultdict
 from collections.abc import Container, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -16,6 +19,8 @@ from marketlens.sources import filesystem
 from marketlens.sources.scratch import measured
 
 _DIGITS = 10
+_MARKER = re.compile(rf"_v[0-9]{{{_DIGITS}}}")
+_ATTEMPT = re.compile(rf"v[0-9]{{{_DIGITS}}}-[0-9a-f]+")
 
 
 class VersionedFolder:
@@ -41,13 +46,30 @@ class VersionedFolder:
         return f"{self.path}/{filesystem.read_text(self.spark, self._marker(number))}"
 
     def paths(self) -> list[str]:
-        """Where to read a table that gains a version with every batch."""
-        return [self.path_of(number) for number in self.numbers()]
+        """Where to read a table that gains a version with every batch.
+
+        One listing tells. A marker is opened only where a failed attempt left a second subfolder.
+        """
+        names, attempts = filesystem.child_names(self.spark, self.path), defaultdict(list)
+        for name in filter(_ATTEMPT.fullmatch, names):
+            attempts[int(name[1 : _DIGITS + 1])].append(f"{self.path}/{name}")
+        numbers = (int(marker[-_DIGITS:]) for marker in filter(_MARKER.fullmatch, names))
+        return [attempts[n][0] if len(attempts[n]) == 1 else self.path_of(n) for n in numbers]
+
+    def refuse_other_data(self) -> None:
+        """Fail if the folder holds data beside its versions, which readers would never see."""
+        names = filesystem.child_names(self.spark, self.path, "[^_.]*")
+        if others := [name for name in names if not _ATTEMPT.fullmatch(name)]:
+            raise FileExistsError(
+                f"{self.path} holds {others[0]}, which is no version of it and would be ignored; "
+                "move such files away or choose another folder"
+            )
 
     @contextmanager
     def new_version(self, number: int | None = None) -> Iterator[str]:
         """Give an unused path to write to. It becomes a version if the block doesn't fail."""
         if number is None:
+            self.refuse_other_data()
             number = self.next_number()
         folder = filesystem.unused_path(self.spark, self.path, _label(number))
         yield folder.path
@@ -71,8 +93,10 @@ def _label(number: int) -> str:
 def current_path(spark: SparkSession, path: str) -> str:
     """Where to read `path`: its newest version, or the path itself if it has no versions."""
     folder = VersionedFolder(spark, path)
-    numbers = folder.numbers()
-    return folder.path_of(numbers[-1]) if numbers else path
+    if not (numbers := folder.numbers()):
+        return path
+    folder.refuse_other_data()
+    return folder.path_of(numbers[-1])
 
 
 class Written(NamedTuple):

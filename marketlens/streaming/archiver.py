@@ -11,8 +11,7 @@ from pyspark.sql.types import StructType
 from marketlens.functions.json_text import to_strict_json
 from marketlens.operators.messages import READABLE, parse_messages
 from marketlens.schemas import MESSAGE_PLACE, record_fields
-from marketlens.sources import filesystem
-from marketlens.sources.json_lines import read_records, record_line
+from marketlens.sources.json_lines import record_line, records_on
 from marketlens.sources.scratch import measured
 from marketlens.sources.topics import Topic
 from marketlens.sources.versions import VersionedFolder
@@ -30,9 +29,8 @@ def archiver(spark: SparkSession, topic: Topic, folder: str) -> StreamTable:
     def process(batch: DataFrame, batch_id: int) -> None:
         if batches.has(batch_id):
             return
-        only_new = inbox.receive(batch, batch_id)
         lines, found = measured(
-            _lines(only_new(batch)),
+            _lines(inbox.receive_whole(batch, batch_id)),
             records=F.count_if(F.col("kind") == "records"),
             quarantined=F.count_if(F.col("kind") == "quarantine"),
         )
@@ -46,12 +44,12 @@ def archiver(spark: SparkSession, topic: Topic, folder: str) -> StreamTable:
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Each archived message's time and place, and its `record` as JSON text."""
-    return read_records(spark, _paths(spark, folder, "records"), MESSAGE_PLACE)
+    return records_on(_read_kind(spark, folder, "records", format="text"), MESSAGE_PLACE)
 
 
 def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Each unreadable message's time, place, `status` and original bytes."""
-    return spark.read.json(_paths(spark, folder, "quarantine"), _SET_ASIDE)
+    return _read_kind(spark, folder, "quarantine", format="json", schema=_SET_ASIDE)
 
 
 def _batches(spark: SparkSession, folder: str) -> VersionedFolder:
@@ -67,6 +65,7 @@ def _lines(messages: DataFrame) -> DataFrame:
     return parsed.select(line.alias("line"), kind.alias("kind"))
 
 
-def _paths(spark: SparkSession, folder: str, kind: str) -> list[str]:
-    paths = [f"{batch}/kind={kind}" for batch in _batches(spark, folder).paths()]
-    return [path for path in paths if filesystem.exists(spark, path)]
+def _read_kind(spark: SparkSession, folder: str, kind: str, **source) -> DataFrame:
+    """The filter prunes Spark's own listing, so files of the other kind are never opened."""
+    files = spark.read.load(_batches(spark, folder).paths(), recursiveFileLookup=True, **source)
+    return files.where(F.col("_metadata.file_path").rlike(f"/kind={kind}/[^/]*$"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import bit_at
+from marketlens.operators.skew import sized
 from marketlens.schemas import MESSAGE_KEY
 from marketlens.sources.scratch import checkpoint_measured
 from marketlens.sources.topics import Topic
@@ -27,35 +28,57 @@ class Inbox:
     """A stream in which rows with equal keys are copies, and the ledger of the keys seen so far.
 
     The key's last column is an integer. The column `time` lets a batch skip the part of the ledger
-    that is older than all its rows. A stream that never repeats a row needs no `ledger_path`.
+    that is older than all its rows.
     """
 
-    def __init__(self, stream: DataFrame, key: Sequence[str], time: str, ledger_path: str | None):
+    def __init__(self, stream: DataFrame, key: Sequence[str], time: str, ledger_path: str):
         self.stream = stream
         self._key = list(key)
         self._time = time
         *self._series, self._number = key
-        self._ledger = None
-        if ledger_path is not None:
-            schema = self._words(stream).schema
-            self._ledger = MergedTable(stream.sparkSession, ledger_path, schema, self._merge)
+        schema = self._words(stream).schema
+        self._ledger = MergedTable(stream.sparkSession, ledger_path, schema, self._merge)
 
     def receive(self, batch: DataFrame, batch_id: int) -> Callable[[DataFrame], DataFrame]:
         """Note the batch's keys, and give a function that keeps one row for each new key.
 
-        Apply that to the batch, or better to what is left of it after parsing and projection.
+        That function shuffles, so apply it to the little that is left after parsing and projection.
         """
-        if self._ledger is None:
-            return lambda rows: rows
+        known = self._note(batch, batch_id)
+        return lambda rows: self._one_of_each_new(rows, known)
+
+    def receive_whole(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Note the batch's keys, and give one whole row for each new key.
+
+        The keys alone are counted first. While the repeated ones are few enough to broadcast, all
+        other rows pass straight through, and their payloads are never shuffled.
+        """
+        known = self._note(batch, batch_id)
+        twice = batch.groupBy(*self._key).count().where(F.col("count") > 1).select(*self._key)
+        repeated = sized(twice if known is None else twice.union(known))
+        if not repeated.rows:
+            return batch
+        if not repeated.is_small:
+            return self._one_of_each_new(batch, known)
+        single, copies = (
+            batch.join(F.broadcast(repeated.table), self._key, how) for how in ("anti", "semi")
+        )
+        return single.unionByName(self._one_of_each_new(copies, known))
+
+    def _note(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
+        """Add the batch's keys to the ledger, and give those that an earlier batch had."""
         if batch_id == 0:
             self._ledger.add(self._words(batch), batch_id)
-            return lambda rows: rows.dropDuplicates(self._key)
+            return None
         words, times = checkpoint_measured(self._words(batch), earliest=F.min("earliest"))
         self._ledger.add(words, batch_id)
         # A copy has the time of its original, so words that ended earlier can hold no original.
         recent = self._ledger.parts_before(batch_id).where(F.col("latest") >= times["earliest"])
-        known = self._known_keys(words, recent)
-        return lambda rows: rows.dropDuplicates(self._key).join(known, self._key, "anti")
+        return self._known_keys(words, recent)
+
+    def _one_of_each_new(self, rows: DataFrame, known: DataFrame | None) -> DataFrame:
+        distinct = rows.dropDuplicates(self._key)
+        return distinct if known is None else distinct.join(known, self._key, "anti")
 
     def _words(self, rows: DataFrame) -> DataFrame:
         """For each `word` of 64 numbers, the `bits` of those present and their times."""
@@ -91,5 +114,5 @@ class Inbox:
 
 def message_inbox(spark: SparkSession, topic: Topic, folder: str) -> Inbox:
     """The topic's messages without their keys, for the job that lives in `folder`."""
-    ledger_path = f"{folder}/ledger" if topic.redelivers else None
-    return Inbox(topic.read_stream(spark).drop("msg_key"), MESSAGE_KEY, "msg_time", ledger_path)
+    messages = topic.read_stream(spark).drop("msg_key")
+    return Inbox(messages, MESSAGE_KEY, "msg_time", f"{folder}/ledger")

@@ -31,9 +31,8 @@ def producer(responses: DataFrame, topic: Topic, folder: str) -> StreamJob:
     counts = Counts()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        only_new = inbox.receive(batch, batch_id)
         elements, found = measured(
-            gated_elements(only_new(batch)),
+            gated_elements(inbox.receive_whole(batch, batch_id)),
             published=F.count_if("valid"),
             skipped_elements=F.count_if(F.col("pos").isNotNull() & ~F.col("valid")),
             unusable_bodies=F.count_if(~F.col("is_array")),

@@ -29,10 +29,14 @@ OPTIONS = {"kafka.bootstrap.servers": "broker.invalid:9092", "kafka.sasl.passwor
 def topic(spark, tmp_path):
     """A topic of one partition, kept in a file that one task writes."""
     log, expected = str(tmp_path / "log.json"), OPTIONS
+    sent = "key:binary,value:binary,headers:array<struct<key:string,value:binary>>"
 
     class Writer(DataSourceWriter):
         def write(self, rows):
-            Path(log).write_text(json.dumps([row.value.decode() for row in rows]))
+            with open(log, "a") as file:
+                for row in rows:
+                    headers = {key: value.decode() for key, value in row.headers}
+                    print(json.dumps([row.value.decode(), headers]), file=file)
             return WriterCommitMessage()
 
     class Reader(SimpleDataSourceStreamReader):
@@ -40,37 +44,38 @@ def topic(spark, tmp_path):
             return {"offset": 0}
 
         def read(self, start):
-            rows = [
-                (None, value.encode(), 0, offset, datetime.now(UTC))
-                for offset, value in enumerate(json.loads(Path(log).read_text()))
-            ]
+            rows = []
+            for value, headers in map(json.loads, Path(log).read_text().splitlines()):
+                encoded = [(key, text.encode()) for key, text in headers.items()]
+                rows.append((None, value.encode(), encoded, 0, len(rows), datetime.now(UTC)))
             return iter(rows[start["offset"] :]), {"offset": len(rows)}
 
     class StandIn(DataSource):
         def schema(self):
-            return "key binary, value binary, partition int, offset bigint, timestamp timestamp"
+            return f"struct<{sent},partition:int,offset:bigint,timestamp:timestamp>"
 
         def expect(self, **options):
             assert all(self.options[name] == value for name, value in (expected | options).items())
 
         def writer(self, schema, overwrite):
             self.expect(topic="coins")
-            assert schema.simpleString() == "struct<key:binary,value:binary>"
+            assert schema.simpleString() == f"struct<{sent}>"
             return Writer()
 
         def simpleStreamReader(self, schema):
-            self.expect(subscribe="coins", startingOffsets="earliest")
+            self.expect(subscribe="coins", startingOffsets="earliest", includeHeaders="true")
             return Reader()
 
     spark.dataSource.register(StandIn)
     return KafkaTopic("coins", OPTIONS, connector=StandIn.name())
 
 
-def test_published_observations_come_back_as_their_totals(spark, topic, awkward_dir, tmp_path):
-    replay_observations(observations(spark, awkward_dir).coalesce(1), topic)
-    totals = running_totals(spark, topic, f"{tmp_path}/job").drained()
-    assert_matches_sql(totals, awkward_dir, TOTAL_MARKET_CAP_BY_NAME_SQL)
-    assert not (tmp_path / "job" / "ledger").exists()
+def test_a_batch_that_is_sent_again_counts_once(spark, topic, awkward_dir, tmp_path):
+    for _ in range(2):
+        replay_observations(observations(spark, awkward_dir).coalesce(1), topic)
+        totals = running_totals(spark, topic, f"{tmp_path}/job").drained()
+        assert_matches_sql(totals, awkward_dir, TOTAL_MARKET_CAP_BY_NAME_SQL)
+    assert len((tmp_path / "log.json").read_text().splitlines()) == 2 * 600
 
 
 def test_a_topic_does_not_show_its_options():

@@ -10,15 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.jobs import totals
+from marketlens.jobs.archive import load_table
 from marketlens.operators.records import archive_records
 from marketlens.plans.inputs import observations
-from marketlens.schemas import CAP, TOPIC_MESSAGES
+from marketlens.schemas import CAP
 from marketlens.sources import scratch
 from marketlens.sources.json_arrays import read_array_files, read_json_arrays, write_json_arrays
 from marketlens.sources.json_lines import read_json_lines
 from marketlens.sources.tables import read_table, small_table
-from marketlens.sources.text import read_lines, read_pairs
-from marketlens.sources.topics import from_kafka, to_kafka
+from marketlens.sources.text import read_lines, read_numbered_lines, read_pairs
+from marketlens.sources.topics import SENDER_PARTITIONS, from_kafka, to_kafka
 from marketlens.sources.versions import VersionedFolder, current_path, replace_table
 from tests.support import plain
 from tests.support.tables import assert_same_rows, read_rows, rows_of
@@ -42,13 +43,41 @@ def test_json_arrays_are_strict_indented_and_complete(spark, awkward_dir, tmp_pa
 
 
 def test_an_export_replaces_the_last_one_unless_it_is_empty(spark, tmp_path):
-    (tmp_path / "older.json").write_text('[{"id": -1}]')
     for rows in (spark.range(50), spark.range(3), spark.range(0)):
         write_json_arrays(rows, str(tmp_path), ["id"])
     current = read_json_arrays(spark, str(tmp_path), rows.schema)
     assert sorted(current.collect()) == [(0,), (1,), (2,)]
 
 
+def test_versions_never_hide_other_files(spark, tmp_path):
+    write_json_arrays(spark.range(3), str(tmp_path), ["id"])
+    (tmp_path / "landed.json").write_text('[{"id": -1}]')
+    with pytest.raises(FileExistsError, match="landed.json"):
+        write_json_arrays(spark.range(5), str(tmp_path), ["id"])
+    with pytest.raises(FileExistsError, match="landed.json"):
+        read_array_files(spark, str(tmp_path))
+    assert (tmp_path / "landed.json").exists()
+
+
+def test_empty_files_are_reported_as_unreadable(spark, tmp_path):
+    (folder := tmp_path / "raw 100%").mkdir()
+    # The second body is cut off on purpose.
+    for name, body in {"an empty one": "", "cut": '[{"id":', "a good one": '[{"id":1}]'}.items():
+        (folder / name).write_text(body)
+    load = load_table(read_array_files(spark, str(folder)), f"{tmp_path}/table")
+    assert (load.table.count(), load.unreadable_files) == (1, 2)
+
+
+def test_lines_are_numbered_across_the_parts_of_a_file(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", "300")
+    lines = [f"line {number}" for number in range(200)]
+    for time, (name, line_break) in enumerate({"z": "\n", "a": "\r\n"}.items(), start=1):
+        (tmp_path / name).write_bytes(line_break.join(lines).encode())
+        os.utime(tmp_path / name, (time, time))
+    numbered = sorted(read_numbered_lines(spark, str(tmp_path)).collect())
+    assert [row[1:] for row in numbered] == 2 * list(enumerate(lines))
+
+
 def test_archive_files_sort_in_order_of_writing(spark, tmp_path):
     # The last body is corrupted on purpose.
     bodies = {"z": b"[1]", "a": b"[2]", "m": b'["\xff"]'}
@@ -78,12 +107,12 @@ def test_a_failed_write_leaves_the_last_output_in_place(spark, tmp_path):
 
 
 def test_only_versions_of_the_same_run_are_ever_removed(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("mine")
     replace_table(spark.range(1), str(tmp_path))
     folder = VersionedFolder(spark, str(tmp_path))
     for _ in range(2):
         with folder.new_version() as path:
             spark.range(1).write.parquet(path)
+    (tmp_path / "notes.txt").write_text("mine")
     folder.retire(keep={2})
     assert folder.numbers() == [0, 2]
     assert sorted(map(str, tmp_path.glob("v*"))) == folder.paths()
@@ -116,10 +145,13 @@ def test_the_reducer_sums_what_the_mapper_exported(spark, tmp_path):
     assert sorted(summed.collect()) == [("a", 1e22), ("b,", -1e-8)]
 
 
-def test_a_name_that_starts_with_a_byte_order_mark_can_start_a_file(spark, tmp_path):
-    rows = [("\ufeffmark", 1.0), ("\ufeff", 2.0)]
+@pytest.mark.parametrize("files", [1, 3])
+def test_a_name_that_starts_with_a_byte_order_mark_can_start_a_file(spark, tmp_path, files):
+    rows = [("\ufeffmark", 1.0), ("\ufeff", 2.0), ("\ufeff\ufeff", 3.0)]
     table = small_table(spark, rows, f"name string, {CAP} double")
-    assert sorted(totals.export_pairs(table, str(tmp_path)).written.collect()) == sorted(rows)
+    export = totals.export_pairs(table.coalesce(1) if files == 1 else table, str(tmp_path))
+    assert sorted(export.written.collect()) == sorted(rows)
+    assert sorted(read_pairs(spark, str(tmp_path), "name", CAP).collect()) == sorted(rows)
 
 
 def test_a_schema_is_inferred_when_none_is_declared(spark, tmp_path):
@@ -130,9 +162,13 @@ def test_a_schema_is_inferred_when_none_is_declared(spark, tmp_path):
 
 def test_messages_map_to_and_from_the_kafka_columns(spark, awkward_dir):
     messages = read_table(spark, awkward_dir, "topic_messages")
-    as_kafka = messages.toDF("offset", "partition", "timestamp", "key", "value")
-    assert from_kafka(as_kafka.withColumn("topic", F.lit("t"))).schema == TOPIC_MESSAGES
-    assert to_kafka(messages).collect() == as_kafka.select("key", "value").collect()
+    by_broker = {"offset": F.lit(2**40), "partition": F.lit(3), "timestamp": F.current_timestamp()}
+    sent = to_kafka(messages).withColumns(by_broker)
+    expected = messages.withColumn("partition_no", F.col("partition_no") + SENDER_PARTITIONS)
+    assert from_kafka(sent).dtypes == messages.dtypes
+    assert from_kafka(sent).collect() == expected.collect()
+    foreign = from_kafka(sent.withColumn("headers", F.slice("headers", 1, 0)))
+    assert foreign.select("partition_no", "msg_offset").distinct().collect() == [(3, 2**40)]
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
