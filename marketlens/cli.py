@@ -19,7 +19,7 @@ from marketlens.plans.catalogue import QUERIES
 from marketlens.schemas import OBSERVATIONS
 from marketlens.sources.json_arrays import read_array_files, write_json_arrays
 from marketlens.sources.tables import stream_parquet
-from marketlens.sources.text import read_lines
+from marketlens.sources.text import read_lines, read_numbered_lines
 from marketlens.sources.topics import FolderTopic, KafkaTopic, Topic
 from marketlens.sources.versions import replace_table
 from marketlens.streaming import feeds, summaries
@@ -143,6 +143,8 @@ def _topic(args: Namespace) -> Topic:
 
 
 def _archive(spark: SparkSession, args: Namespace) -> Archive:
+    if args.lines:
+        return Archive.of_lines(read_numbered_lines(spark, args.archive))
     if not args.drained:
         return Archive.of_files(read_array_files(spark, args.archive))
     records = read_archive(spark, args.archive)
@@ -186,7 +188,9 @@ def _parser() -> ArgumentParser:
     topic.add_argument("--kafka-options", type=Path, help="a JSON file of Spark's Kafka options")
 
     archive = _locations(archive="JSON-array files")
-    archive.add_argument("--drained", action="store_true", help="it is a consumer's folder instead")
+    form = archive.add_mutually_exclusive_group()
+    form.add_argument("--drained", action="store_true", help="it is a consumer's folder instead")
+    form.add_argument("--lines", action="store_true", help="it is plain JSON lines instead")
 
     stream = _locations(folder="holds this job's position and output")
     stream.add_argument("--batch-bytes", type=int, help="the most that a batch reads from files")

@@ -44,8 +44,10 @@ def laplace(key: Sequence[str], seed: int, scale: float) -> Column:
     """A draw from the Laplace distribution of mean 0 for each key.
 
     The hash is cryptographic, so learning some draws doesn't give away the seed or other draws.
+    Another scale gives independent draws, since two multiples of one draw would reveal it.
     """
-    digest = F.sha2(F.concat(F.lit(f"noise:{seed}:"), F.xxhash64(*key).cast("string")), 256)
+    secret = F.lit(f"noise:{seed}:{float(scale)}:")
+    digest = F.sha2(F.concat(secret, F.xxhash64(*key).cast("string")), 256)
     bits = F.conv(F.substring(digest, 1, _UNIFORM_DIGITS), 16, 10).cast("bigint")
     centred = (bits + 0.5) / 16.0**_UNIFORM_DIGITS - 0.5
     return -scale * F.signum(centred) * F.log1p(-2 * F.abs(centred))

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +17,14 @@ from marketlens.operators.distinct import distinct_estimate
 from marketlens.operators.duplicates import probable_duplicates
 from marketlens.operators.forest import ForestSettings
 from marketlens.operators.noise import Noise, noised_records
+from marketlens.operators.records import typed
 from marketlens.operators.sampling import SAMPLE_ROWS
-from marketlens.operators.similarity import BUCKET_LENGTH, RADIUS, hashed_pairs
-from marketlens.schemas import METRICS, SIMILARITY_AXES
-from marketlens.sources.json_lines import replace_records
+from marketlens.operators.similarity import BUCKET_LENGTH, RADIUS, hashed_pairs, suffixed
+from marketlens.schemas import FEATURES, METRICS, SIMILARITY_AXES, record_fields
+from marketlens.sources.json_lines import records_on, replace_records
 from marketlens.sources.tables import small_table
 from marketlens.sources.versions import Written, current_path, replace_table
+from marketlens.streaming.runner import lasting_seed
 
 log = logging.getLogger(__name__)
 
@@ -72,8 +74,13 @@ def find_similar_pairs(archive: Archive, output: str, tuning: Tuning = Tuning())
 
 
 def release_noised(archive: Archive, output: str, tuning: Tuning = Tuning()) -> Written:
-    """Write a processed copy as JSON lines: each whole `record`, its cap noised, and its place."""
-    noise = Noise(tuning.epsilon, tuning.sensitivity)
+    """Write a processed copy as JSON lines: each whole `record`, its cap noised, and its place.
+
+    The secret seed is kept in `<output>-secret`, which must never be shared. A later release thus
+    repeats a record's draw, and comparing it with earlier ones gives nothing to average.
+    """
+    seed = lasting_seed(archive.records.sparkSession, f"{output.rstrip('/')}-secret")
+    noise = Noise(tuning.epsilon, tuning.sensitivity, seed)
     return replace_records(noised_records(archive.records, noise), output)
 
 
@@ -145,3 +152,30 @@ def run_analyses(
     kept = rows_kept(archive.fields("id", *METRICS), {name: ANALYSES[name].needs for name in runs})
     inputs = kept.select("job", "kept_rows").toDF("analysis", "input_records")
     return inputs.join(outputs, "analysis")
+
+
+def findings_by_coin(spark: SparkSession, output: str) -> DataFrame:
+    """Sum up by `id` what a run of all analyses wrote to `output`.
+
+    Gives each coin's `records` in the noised copy, how many of them were `flagged`, `sampled` and
+    `explained`, and the `close_pairs` that start at one of them.
+    """
+
+    def written(name: str) -> DataFrame:
+        return spark.read.parquet(current_path(spark, f"{output}/{name}"))
+
+    flags = written("duplicates/flags")
+    place = flags.drop("id", "flagged").schema
+    released = records_on(spark.read.text(current_path(spark, f"{output}/noise")), place)
+    findings = {
+        "records": typed(released, record_fields("id")),
+        "flagged": flags.where("flagged").select(place.names),
+        "sampled": written("sample").select(place.names),
+        "explained": written("explain/attributions").where(F.col("feature") == FEATURES[0]),
+        "close_pairs": written("similarity").select(suffixed(place.names, "a")).toDF(*place.names),
+    }
+    tallies = [rows.withColumn(name, F.lit(1)) for name, rows in findings.items()]
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in findings]
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tallies)
+    by_record = together.groupBy(place.names).agg(F.max("id").alias("id"), *sums)
+    return by_record.groupBy("id").agg(*sums)

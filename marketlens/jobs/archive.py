@@ -20,6 +20,7 @@ from marketlens.operators.records import (
     place_of,
     typed,
     typed_with_text,
+    with_fields,
 )
 from marketlens.operators.sampling import SAMPLE_ROWS, sample
 from marketlens.schemas import record_fields
@@ -47,6 +48,12 @@ class Archive:
         """The archive that the consumer or the noise job wrote."""
         return cls(records, partial(typed, records))
 
+    @classmethod
+    def of_lines(cls, lines: DataFrame) -> "Archive":
+        """The archive in plain JSON lines, given as `line` and a place. Only objects count."""
+        objects = with_fields(lines, record_fields(), "line").where("is_object").drop("is_object")
+        return cls.of_records(objects.withColumnRenamed("line", "record"))
+
     @property
     def place(self) -> list[str]:
         return place_of(self.records)

@@ -44,9 +44,10 @@ def noised_records(records: DataFrame, noise: Noise) -> DataFrame:
     """Add noise to the cap inside each record and keep its other fields as they are.
 
     A cap that is no number becomes null, since text like "1,250,000" would give the true one away.
+    Under one seed and scale a record keeps its draw for as long as its place and cap stay the same.
     """
     place = place_of(records)
-    noised = noised_rows(with_fields(records, record_fields(CAP)), place, noise)
+    noised = noised_rows(with_fields(records, record_fields(CAP)), [*place, CAP], noise)
     record = json_text.replace_number("record", CAP, F.col(CAP))
     return noised.select(*place, record.alias("record"))
 

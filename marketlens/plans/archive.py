@@ -6,10 +6,14 @@ from marketlens.jobs import analyses
 from marketlens.jobs.archive import Archive, load_table, probe_ids, summarise_ids
 from marketlens.operators.distinct import distinct_estimate
 from marketlens.operators.records import archive_faults, typed
+from marketlens.operators.totals import totals_by_name
 from marketlens.plans import sql_terms as sql
 from marketlens.plans.inputs import for_json_work, observations
-from marketlens.schemas import CAP, VOLUME, record_fields
+from marketlens.plans.totals import TOTAL_MARKET_CAP_BY_NAME_SQL
+from marketlens.schemas import CAP, TOTAL_COLUMNS, VOLUME, record_fields
+from marketlens.sources.json_arrays import read_array_files, write_json_arrays
 from marketlens.sources.scratch import scratch_folder
+from marketlens.sources.text import read_numbered_lines, write_lines
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +47,8 @@ def archive_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_noised_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's id, noised cap and volume, from the processed copy of the archive."""
-    released = analyses.release_noised(_archive(spark, data_dir), scratch_folder(spark)).table
+    output = f"{scratch_folder(spark)}/release"
+    released = analyses.release_noised(_archive(spark, data_dir), output).table
     return typed(released, record_fields("id", CAP, VOLUME))
 
 
@@ -76,6 +81,25 @@ def archive_analytics_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.run_analyses(_archive(spark, data_dir), scratch_folder(spark))
 
 
+def lines_analytics_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the six analyses find for each coin in a folder of plain JSON-lines files."""
+    folder = scratch_folder(spark)
+    write_lines(for_json_work(spark, data_dir, "record_lines"), f"{folder}/lines")
+    archive = Archive.of_lines(read_numbered_lines(spark, f"{folder}/lines"))
+    analyses.run_analyses(archive, f"{folder}/results")
+    return analyses.findings_by_coin(spark, f"{folder}/results")
+
+
+def exported_archive_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market cap totals by name from the history's export as array files, read as a raw archive."""
+    folder = scratch_folder(spark)
+    write_json_arrays(observations(spark, data_dir), folder)
+    return totals_by_name(Archive.of_files(read_array_files(spark, folder)).fields(*TOTAL_COLUMNS))
+
+
+EXPORTED_ARCHIVE_TOTALS_SQL = TOTAL_MARKET_CAP_BY_NAME_SQL
+
+
 def seen_before_probe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each observed coin, tested against a saved summary of the archive's ids."""
     summary = scratch_folder(spark)

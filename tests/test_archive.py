@@ -152,6 +152,33 @@ def test_the_processed_copy_differs_only_in_its_caps(spark, awkward_files, awkwa
     plain.assert_laplace(draws, scale=100)
 
 
+def test_releasing_again_gives_nothing_to_average(spark, awkward_files, tmp_path):
+    def release(output):
+        released = analyses.release_noised(Archive.of_files(awkward_files), output)
+        return sorted(released.table.collect())
+
+    assert release(f"{tmp_path}/one") == release(f"{tmp_path}/one") != release(f"{tmp_path}/other")
+    assert not list((tmp_path / "one").rglob("seed"))
+
+
+def test_findings_in_json_lines_are_summed_up_by_coin(spark, data_dir):
+    lines = (row["line"].encode().splitlines() for row in read_rows(data_dir, "record_lines"))
+    values = [plain.parse(line) for pieces in lines for line in pieces]
+    records = [plain.quote(value) for value in values if isinstance(value, dict)]
+    points = plain.complete(records, SIMILARITY_AXES)
+    pairs = plain.close_pairs({n: (point[CAP], point[VOLUME]) for n, point in enumerate(points)})
+    close = Counter(points[a]["id"] for a, _ in pairs)
+    equal = Counter(points[a]["id"] for (a, _), distance in pairs.items() if distance == 0)
+    rows = archive.lines_analytics_run(spark, data_dir).collect()
+    assert {row.id: row.records for row in rows} == Counter(record["id"] for record in records)
+    assert sum(row.sampled for row in rows) == min(10, len(records))
+    assert sum(row.explained for row in rows) == math.ceil(len(plain.complete(records)) / 5)
+    assert sum(row.flagged == row.records for row in rows) <= 0.01 * len(rows) + 3
+    for row in rows:
+        assert row.flagged == 0 if row.id is None else row.flagged >= row.records - 1
+        assert equal[row.id] <= row.close_pairs <= close[row.id]
+
+
 def test_ten_whole_records_are_drawn(spark, data_dir):
     drawn, records = by_place(archive.archive_sample(spark, data_dir)), plain.archive(data_dir)
     assert len(drawn) == min(10, len(records))

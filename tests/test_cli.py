@@ -40,6 +40,14 @@ def test_one_analysis_runs_on_a_json_array_file(run, tmp_path):
     assert [folder.name for folder in results.iterdir()] == ["distinct"]
 
 
+def test_one_analysis_runs_on_a_json_lines_file(spark, run, tmp_path):
+    lines, results = tmp_path / "raw.jsonl", tmp_path / "results"
+    lines.write_text('{"id": "a"}\n\n[]\n{"id": "b"}\r\n{"id": "a"}')
+    run("analyse", "--lines", archive=lines, output=results, only="duplicates")
+    flags = spark.read.parquet(current_path(spark, f"{results}/duplicates/flags"))
+    assert sorted(flags.select("pos", "flagged").collect()) == [(0, False), (3, False), (4, True)]
+
+
 def test_a_mistyped_archive_is_not_taken_for_an_empty_one(run, tmp_path):
     with pytest.raises(SystemExit, match="no consumer"):
         run("analyse", "--drained", archive=tmp_path / "typo", output=tmp_path / "results")
