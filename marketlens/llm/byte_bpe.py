@@ -16,38 +16,33 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.expressions import constant, let
-from marketlens.llm.word_arrays import (
-    bounds_of,
-    from_lists,
-    ranges,
-    text_blocks,
-    text_bytes,
-    to_lists,
-)
-from marketlens.llm.word_cache import WordCache, unpack_numbers
+from marketlens.llm.word_arrays import text_blocks, to_lists
+from marketlens.llm.word_numbers import WordIds, WordNumbers
+from marketlens.llm.word_split import SPLIT_PATTERN, WordSplitter
 
 Ranks = dict[bytes, int]
 
-# The usual split pattern of byte-level vocabularies. Merges never cross its matches.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# The bytes with which a white-space character can start in UTF-8.
-_SPACE_LEADS = b" \t\n\v\f\r\xc2\xe1\xe2\xe3"
-
-_BLOCK_BYTES = 2 << 20
+# A task folds each of its distinct words once, so small partitions are joined up to this size.
+_TASK_BYTES = 128 << 20
+_BLOCK_BYTES = 6 << 20
 
 # The fold takes time in the square of a word's length, so a longer word is merged through a heap.
 _LONGEST_FOLDED = 250
 
-# A part of a word is one int: the rank of its merge with the next part, and below that its start.
-_STARTS = 256
-_NO_RANK = 1 << 22
+# Spark searches a map key by key, so the rank map is cut into this many by a hash of the token.
+_RANK_SHARDS = 1 << 14
+
+# A part of a word is one number. Its lowest byte is where it starts, from 1, the next is its index
+# among the parts, and above lies the rank of its merge with the next part. So the least part tells
+# which merge comes next.
+_START_MASK, _INDEX_SHIFT, _RANK_SHIFT = 0xFF, 8, 16
+_NO_RANK = 2**31 << _RANK_SHIFT
 
 
 def read_ranks(path: str) -> Ranks:
@@ -66,18 +61,25 @@ def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataF
     """
     if not all(bytes([byte]) in ranks for byte in range(256)) or b"" in ranks:
         raise ValueError("the ranks must hold every single byte and no empty token")
-    if not all(0 <= rank < _NO_RANK for rank in ranks.values()):
-        raise ValueError(f"ranks must lie between 0 and {_NO_RANK - 1}")
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    blocks = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
-        partial(_number_words, ranks=shared, pattern=pattern),
-        "doc_ids array<bigint>, numbers array<binary>, known int, new_words array<binary>",
+    if not all(0 <= rank < 2**31 for rank in ranks.values()):
+        raise ValueError("ranks must be non-negative ints")
+    context, text = docs.sparkSession.sparkContext, F.make_valid_utf8(F.col("text").cast("string"))
+    stored_bytes = docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    tasks = min(max(context.defaultParallelism, stored_bytes // _TASK_BYTES), 2**31 - 1)
+    texts = docs.select(F.col("doc_id").cast("bigint"), text.alias("text")).coalesce(tasks)
+    splitter = context.broadcast(WordSplitter.of(pattern))
+    blocks = texts.mapInArrow(
+        partial(_number_words, splitter=splitter, ranks=context.broadcast(ranks)),
+        "doc_ids array<bigint>, bounds array<int>, numbers binary, known int, "
+        "new_words array<binary>, new_ids array<array<int>>",
     )
 
     def encode_new_words(rank_map: Column) -> Column:
-        return F.transform("new_words", lambda word: _word_ids(word, rank_map))
+        return F.zip_with(
+            "new_words", "new_ids", lambda word, ids: F.coalesce(ids, _word_ids(word, rank_map))
+        )
 
-    merged = blocks.withColumn("new_words", let(_rank_map(ranks), encode_new_words))
+    merged = blocks.withColumn("new_ids", let(_rank_map(ranks), encode_new_words)).drop("new_words")
     return merged.mapInArrow(_spell_out, "doc_id bigint, token_ids array<int>")
 
 
@@ -106,57 +108,67 @@ def _base64(piece: bytes) -> str:
 
 
 def _rank_map(ranks: Ranks) -> Column:
-    """The ranks as a literal. Spark searches a map key by key, so it is cut into many by a hash."""
-    shards = [[] for _ in range(len(ranks) // 4)]
+    """The shards of the map from a token's bytes to its rank, which is shifted as in a part."""
+    shards = [[] for _ in range(_RANK_SHARDS)]
     for token, rank in ranks.items():
-        shards[zlib.crc32(token) % len(shards)].append({"t": _base64(token), "r": rank})
-    entries = constant(shards, "array<array<struct<t: binary, r: int>>>")
+        entry = {"t": _base64(token), "r": rank << _RANK_SHIFT}
+        shards[zlib.crc32(token) % _RANK_SHARDS].append(entry)
+    entries = constant(shards, "array<array<struct<t: binary, r: bigint>>>")
     return F.transform(entries, lambda shard: F.map_from_entries(shard))
 
 
 def _word_ids(word: Column, rank_map: Column) -> Column:
-    """Fold the merges over a word. Its parts stand between two markers that never merge."""
-    size, unmergeable = F.length(word), _NO_RANK * _STARTS
+    """Fold the merges over a word's parts: at first its bytes, and one more that marks the end."""
+    size, index_unit = F.length(word), 1 << _INDEX_SHIFT
 
     def rank(token: Column) -> Column:
-        shard = rank_map[(F.crc32(token) % F.size(rank_map)).cast("int")]
-        return shard[token]
+        return rank_map[F.crc32(token).bitwiseAND(_RANK_SHARDS - 1)][token]
 
-    def rank_between(start: Column, end: Column) -> Column:
-        return rank(F.substring(word, start + 1, end - start))
+    def start(part: Column) -> Column:
+        return part.bitwiseAND(_START_MASK).cast("int")
 
-    def part(start: Column, pair_end: Column) -> Column:
-        return F.coalesce(rank_between(start, pair_end), F.lit(_NO_RANK)) * _STARTS + start
+    def rank_between(first: Column, end: Column) -> Column:
+        return let(F.substring(word, start(first), start(end - first)), rank)
 
-    def merge_best(parts: Column, _: Column) -> Column:
-        def merge_at(best: Column) -> Column:
-            def start(step: int) -> Column:
-                return F.get(parts, best + (step - 1)) % _STARTS
+    def ranked(part: Column, pair_rank: Column) -> Column:
+        place = part.bitwiseAND((1 << _RANK_SHIFT) - 1)
+        return F.coalesce(pair_rank, F.lit(_NO_RANK)).bitwiseOR(place)
+
+    def merge_at(parts: Column, index: Column) -> Column:
+        def updated(part: Column, i: Column) -> Column:
+            rescored = ranked(part, rank_between(part, F.get(parts, i + 3)))
+            untouched = F.when(i > index, part - index_unit).when(i < index - 1, part)
+            return untouched.otherwise(rescored)
+
+        return F.transform(F.array_remove(parts, parts[index + 1]), updated)
 
-            rescored = F.array(part(start(-1), start(2)), part(start(0), start(3)))
-            return F.concat(F.slice(parts, 1, best - 2), rescored, F.slice(parts, best + 2, size))
+    def merge_best(parts: Column, _: Column) -> Column:
+        def merge(best: Column) -> Column:
+            merged = let(start(F.shiftright(best, _INDEX_SHIFT)), partial(merge_at, parts))
+            return F.when(best < _NO_RANK, merged).otherwise(parts)
 
-        merged = let(F.array_position(parts, F.array_min(parts)).cast("int"), merge_at)
-        return F.when(F.array_min(parts) < unmergeable, merged).otherwise(parts)
+        return let(F.array_min(parts), merge)
 
     def ids(parts: Column) -> Column:
-        return F.transform(
-            F.slice(parts, 2, F.size(parts) - 2),
-            lambda own, i: rank_between(own % _STARTS, parts[i + 2] % _STARTS),
-        )
+        def token_id(part: Column, i: Column) -> Column:
+            return F.shiftright(rank_between(part, parts[i + 1]), _RANK_SHIFT).cast("int")
 
-    pairs = F.sequence(F.lit(0), size - 2)
-    single_bytes = F.concat(
-        F.array(F.lit(unmergeable + _STARTS - 1)),
-        F.transform(pairs, lambda start: part(start, start + 2)),
-        F.array(size + (unmergeable - 1), size + unmergeable),
-    )
-    folded = F.aggregate(pairs, single_bytes.cast("array<int>"), merge_best, ids)
-    return F.when(rank(word).isNull(), folded).otherwise(F.array(rank(word)))
+        return F.transform(F.slice(parts, 1, F.size(parts) - 1), token_id)
+
+    def byte_pair(part: Column, i: Column) -> Column:
+        return ranked(part, F.when(i + 1 < size, let(F.substring(word, i + 1, 2), rank)))
 
+    step = F.lit(index_unit + 1).cast("bigint")
+    single_bytes = F.transform(F.sequence(F.lit(1), size * step + 1, step), byte_pair)
+    folded = F.aggregate(F.sequence(F.lit(2), size), single_bytes, merge_best, ids)
+    whole = F.array(F.shiftright(rank(word), _RANK_SHIFT).cast("int"))
+    return F.when(rank(word).isNull(), folded).otherwise(whole)
 
-def _merge_by_heap(word: bytes, ranks: Ranks) -> list[bytes]:
-    """The tokens of a long word, by the same rule as the fold."""
+
+def _merge_by_heap(word: bytes, ranks: Ranks) -> list[int]:
+    """The ids of a long word, by the same rule as the fold."""
+    if word in ranks:
+        return [ranks[word]]
     following, preceding = list(range(1, len(word) + 3)), list(range(-1, len(word)))
     heap = []
 
@@ -175,77 +187,45 @@ def _merge_by_heap(word: bytes, ranks: Ranks) -> list[bytes]:
             offer(start)
             if start:
                 offer(preceding[start])
-    return [word[start:end] for start, end in enumerate(following[: len(word)]) if end]
+    return [ranks[word[start:end]] for start, end in enumerate(following[: len(word)]) if end]
 
 
 def _number_words(
-    batches: Iterator[pa.RecordBatch], ranks: Broadcast, pattern: str
+    batches: Iterator[pa.RecordBatch], splitter: Broadcast, ranks: Broadcast
 ) -> Iterator[pa.RecordBatch]:
-    """One row for each block of texts, with each text as the numbers of its words.
+    """One row for each block of texts, with the `numbers` of its words and each text's `bounds`.
 
-    The numbers below `known` mean what they meant in the row before; `new_words` are the rest.
+    The numbers below `known` mean what they meant in the row before, and `new_words` are the rest.
+    Their `new_ids` are null, but for those that are too long to fold.
     """
-    split, numbers, new_words = regex.compile(pattern).finditer, {}, []
-
-    def number_stretch(stretch: str) -> bytes:
-        found = []
-        for match in split(stretch):
-            whole = match[0].encode()
-            is_long = len(whole) > _LONGEST_FOLDED and whole not in ranks.value
-            for word in _merge_by_heap(whole, ranks.value) if is_long else (whole,):
-                if (number := numbers.get(word)) is None:
-                    number = numbers[word] = len(numbers).to_bytes(4, "little")
-                    new_words.append(word)
-                found.append(number)
-        return b"".join(found)
-
-    cache = WordCache(number_stretch)
+    numbering = WordNumbers()
     for block in text_blocks(batches, _BLOCK_BYTES):
-        if cache.clear_if_full():
-            numbers.clear()
-        known, all_rows = len(numbers), [0, len(block)]
-        new_words.clear()
-        numbered = cache.joined(_stretches(block["text"], pattern))
+        words = splitter.value.split(block["text"])
+        numbers, known, new_words = numbering.number(words.values)
+        new_ids = [None] * len(new_words)
+        for place in np.flatnonzero(pc.binary_length(new_words).to_numpy() > _LONGEST_FOLDED):
+            new_ids[place] = _merge_by_heap(new_words[place].as_py(), ranks.value)
         yield pa.record_batch(
             {
-                "doc_ids": to_lists(block["doc_id"], all_rows),
-                "numbers": to_lists(numbered, all_rows),
+                "doc_ids": _as_one_row(block["doc_id"]),
+                "bounds": _as_one_row(words.offsets),
+                "numbers": [numbers.tobytes()],
                 "known": pa.array([known], pa.int32()),
-                "new_words": pa.array([new_words], pa.list_(pa.binary())),
+                "new_words": _as_one_row(new_words.cast(pa.binary())),
+                "new_ids": _as_one_row(pa.array(new_ids, pa.list_(pa.int32()))),
             }
         )
 
 
-def _stretches(texts: pa.Array, pattern: str) -> pa.ListArray:
-    """Cut texts where a match is sure to start, so that the pattern sees each stretch only once.
-
-    For the usual pattern that is at a space before anything but white space, and at a line break
-    after visible ASCII. For any other, texts stay whole.
-    """
-    data, text_bounds = text_bytes(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    if pattern == SPLIT_PATTERN and len(data):
-        first, second = data[:-1], data[1:]
-        is_cut[:-2] = (first == 32) & ~np.isin(np.arange(256), list(_SPACE_LEADS))[second]
-        is_cut[1:-1] |= (second == 10) & (first > 32) & (first < 127)
-    is_cut[text_bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-    stretches = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
-    return to_lists(stretches, np.searchsorted(cuts, text_bounds))
+def _as_one_row(values: pa.Array) -> pa.ListArray:
+    return to_lists(values, [0, len(values)])
 
 
 def _spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace word numbers by ids. The rows come from this same task, in their order."""
-    word_ids, word_bounds = np.empty(0, np.int32), np.zeros(1, np.int64)
+    word_ids = WordIds()
     for batch in batches:
-        for doc_ids, numbered, known, new_words in zip(*batch.columns):
-            new_ids, new_bounds = from_lists(new_words.values)
-            end = word_bounds[known.as_py()]
-            word_ids = np.concatenate([word_ids[:end], new_ids])
-            word_bounds = np.concatenate([word_bounds[: known.as_py()], end + new_bounds])
-            numbers, bounds = unpack_numbers(numbered.values.cast(pa.binary()))
-            starts = word_bounds[numbers]
-            counts = word_bounds[numbers + 1] - starts
-            ids = to_lists(word_ids[ranges(starts, counts)], bounds_of(counts)[bounds])
+        for doc_ids, bounds, numbers, known, new_ids in zip(*batch.columns):
+            word_ids.learn(known.as_py(), new_ids.values)
+            ids = word_ids.spell_out(np.frombuffer(numbers.as_py(), np.int32), bounds.values)
             yield pa.record_batch({"doc_id": doc_ids.values, "token_ids": ids})

@@ -32,7 +32,7 @@ def total(numbers: Column) -> Column:
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` evaluated once however often the body refers to it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def constant(values: list, data_type: str) -> Column:

@@ -64,6 +64,14 @@ def split_words(texts: pa.Array) -> Words:
     return Words(data, text_bounds, starts, ends, np.searchsorted(starts, text_bounds))
 
 
+def words_between(data: np.ndarray, is_cut: np.ndarray, text_bounds: np.ndarray) -> pa.ListArray:
+    """For each text, its bytes from cut to cut, without a copy. Every bound must be a cut."""
+    cuts = np.flatnonzero(is_cut)
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+    return to_lists(words, np.searchsorted(cuts, text_bounds))
+
+
 def hash_words(words: Words, seed: int = 0) -> np.ndarray:
     """A 64-bit hash of each word. Different seeds give independent hashes."""
     eight_bytes = np.ndarray(len(words.data) + 1, "<u8", np.pad(words.data, (0, 8)), strides=(1,))
