@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.frames import side_table
 from marketlens.llm.tokenizer import TextTokenizer
-from marketlens.llm.word_arrays import bounds_of, text_blocks
-from marketlens.llm.word_cache import unpack_numbers
+from marketlens.llm.word_arrays import bounds_of, from_lists, text_blocks
 from marketlens.sources.scratch import checkpoint, stash
 
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 8 << 20
 
 _PIECE_SCHEMA = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, token_ids binary, place bigint"
@@ -47,7 +46,8 @@ def pack_documents(
     tokenizer = TextTokenizer(Path(tokenizer_file).read_text("utf-8"))
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     cut = partial(_cut_pieces, tokenizer=shared, end_id=end_id, max_length=max_length)
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    text = F.make_valid_utf8(F.col("text").cast("string")).alias("text")
+    texts = docs.select(F.col("doc_id").cast("bigint"), text)
     pieces = stash(texts.mapInArrow(cut, _PIECE_SCHEMA).withColumn("task", F.spark_partition_id()))
     return pieces.join(side_table(_first_ids(pieces)), ["length", "task"]).select(
         "doc_id",
@@ -81,8 +81,8 @@ def _cut_pieces(
     powers = max_length >> np.arange(max_length.bit_length())
     placed = np.zeros(len(powers), np.int64)
     for block in text_blocks(batches, _BLOCK_BYTES):
-        ids, bounds = unpack_numbers(tokenizer.value.encode(block["text"]))
-        ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds).astype(np.int64) + 1
+        ids, bounds = from_lists(tokenizer.value.encode(block["text"]))
+        ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
         counts = sizes[:, None] // powers
         counts[:, 1:] %= 2
         doc, bucket = np.divmod(np.repeat(np.arange(counts.size), counts.ravel()), len(powers))

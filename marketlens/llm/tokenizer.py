@@ -1,15 +1,17 @@
 """Token ids from a `tokenizers` file, several times faster than by encoding whole texts."""
 
 import json
-import struct
+import re
+import string
 from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
-from marketlens.llm.word_cache import WordCache
+from marketlens.llm.word_arrays import text_bytes, words_between
+from marketlens.llm.word_numbers import WordIds, WordNumbers
 
 # A tokenizer that starts with these steps lower-cases, drops white space and splits by this
 # pattern. Nothing reaches across white space, so its words can be encoded one by one.
@@ -27,37 +29,39 @@ _WORDWISE_SPLITTERS = [
 # Up to Latin Extended-A, text is composed already and all Unicode versions agree on case and class.
 _BEYOND_LATIN = "[^\x00-\u017f]"
 
+_IDS = pa.list_(pa.int32())
+
 
 class TextTokenizer:
     """Encodes exactly as the library does without special tokens added. It is loaded on first use.
 
-    Word-by-word tokenizers encode each distinct word, and each distinct piece of one, only once.
-    All others are given whole texts.
+    Word-by-word tokenizers encode each distinct word only once. All others are given whole texts.
     """
 
     def __init__(self, definition: str):
         self._definition = definition
         parsed = json.loads(definition)
-        added = parsed["added_tokens"]
+        added = [token["content"] for token in parsed["added_tokens"]]
         self._is_wordwise = (
             (parsed["normalizer"] or {}).get("normalizers") == _WORDWISE_NORMALIZERS
             and (parsed["pre_tokenizer"] or {}).get("pretokenizers") == _WORDWISE_SPLITTERS
-            and not any(token["normalized"] for token in added)
-            and not any(regex.search(r"\s", token["content"]) for token in added)
-        )
-        self._unusual = regex.compile(
-            "|".join([_BEYOND_LATIN, *(regex.escape(token["content"]) for token in added)])
+            and not any(own["normalized"] or own["single_word"] for own in parsed["added_tokens"])
+            and not re.search(r"\s", "".join(added))
         )
-        self._piece = regex.compile(_PIECE)
+        self._unusual = re.compile("|".join([_BEYOND_LATIN, *map(re.escape, added)]))
+        marks = set(string.punctuation).difference(*added)
+        self._is_mark = np.array([chr(byte) in marks for byte in range(256)])
+        self._numbering, self._word_ids = WordNumbers(), WordIds()
 
-    def encode(self, texts: pa.Array) -> pa.BinaryArray:
-        """Each text's ids as little-endian unsigned 32-bit numbers. Null is the empty text."""
-        texts = texts.fill_null("")
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """Each text's ids. Null is the empty text."""
         if not self._is_wordwise:
-            return pa.array(map(self._encode_whole, texts.to_pylist()), pa.binary())
-        self._words.clear_if_full()
-        self._pieces.clear_if_full()
-        return self._words.joined(pc.ascii_split_whitespace(texts))
+            return pa.array(map(self._encode_whole, texts.fill_null("").to_pylist()), _IDS)
+        words = self._words(texts)
+        numbers, known, new_words = self._numbering.number(words.values)
+        spelled = new_words.cast(pa.large_string()).to_numpy(zero_copy_only=False)
+        self._word_ids.learn(known, self._encode_words(spelled))
+        return self._word_ids.spell_out(numbers, words.offsets)
 
     @cached_property
     def _library(self) -> Tokenizer:
@@ -66,36 +70,34 @@ class TextTokenizer:
         library.no_padding()
         return library
 
-    @cached_property
-    def _words(self) -> WordCache:
-        is_unusual, split, pieces = self._unusual.search, self._piece.findall, self._pieces
-
-        def encode_word(word: str) -> bytes:
-            if is_unusual(word):
-                return self._encode_whole(word)
-            lowered = word.lower()
-            if lowered.isalpha():
-                return pieces[lowered]
-            return b"".join([pieces[piece] for piece in split(lowered)])
-
-        return WordCache(encode_word)
-
-    @cached_property
-    def _pieces(self) -> WordCache:
+    def _words(self, texts: pa.Array) -> pa.ListArray:
+        """Cut where a piece is sure to end: before white space, and at a mark after a letter."""
+        data, text_bounds = text_bytes(texts)
+        is_cut = np.append((data == ord(" ")) | (data == ord("\n")), True)
+        lowered = data[:-1] | 0x20
+        is_cut[1:-1] |= (lowered >= ord("a")) & (lowered <= ord("z")) & self._is_mark[data[1:]]
+        is_cut[text_bounds] = True
+        return words_between(data, is_cut, text_bounds)
+
+    def _encode_words(self, words: np.ndarray) -> pa.ListArray:
+        is_unusual, split = self._unusual.search, regex.compile(_PIECE).findall
         tokenize, symbols = self._library.model.tokenize, _byte_symbols()
-
-        def encode_piece(piece: str) -> bytes:
-            tokens = tokenize(piece.encode().decode("latin-1").translate(symbols))
-            return _packed([token.id for token in tokens])
-
-        return WordCache(encode_piece)
-
-    def _encode_whole(self, text: str) -> bytes:
-        return _packed(self._library.encode(text, add_special_tokens=False).ids)
-
-
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+        ids, bounds = [], [0]
+        for word in words:
+            lowered = word.lstrip(" \n").lower()
+            if is_unusual(word):
+                ids += self._encode_whole(word)
+            elif lowered.isascii() and lowered.isalpha():
+                ids += [token.id for token in tokenize(lowered)]
+            else:
+                for piece in split(lowered):
+                    spelled = piece.encode().decode("latin-1").translate(symbols)
+                    ids += [token.id for token in tokenize(spelled)]
+            bounds.append(len(ids))
+        return pa.ListArray.from_arrays(bounds, pa.array(ids, pa.int32()))
+
+    def _encode_whole(self, text: str) -> list[int]:
+        return self._library.encode(text, add_special_tokens=False).ids
 
 
 def _byte_symbols() -> list[int]:
