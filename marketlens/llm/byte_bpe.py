@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.expressions import constant, let
+from marketlens.llm.frames import bound_arrow_batches
 from marketlens.llm.word_arrays import text_blocks, to_lists
 from marketlens.llm.word_numbers import WordIds, WordNumbers
 from marketlens.llm.word_split import SPLIT_PATTERN, WordSplitter
@@ -30,7 +31,7 @@ Ranks = dict[bytes, int]
 
 # A task folds each of its distinct words once, so small partitions are joined up to this size.
 _TASK_BYTES = 128 << 20
-_BLOCK_BYTES = 6 << 20
+_BLOCK_BYTES = 4 << 20
 
 # The fold takes time in the square of a word's length, so a longer word is merged through a heap.
 _LONGEST_FOLDED = 250
@@ -63,6 +64,7 @@ def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataF
         raise ValueError("the ranks must hold every single byte and no empty token")
     if not all(0 <= rank < 2**31 for rank in ranks.values()):
         raise ValueError("ranks must be non-negative ints")
+    bound_arrow_batches(docs.sparkSession)
     context, text = docs.sparkSession.sparkContext, F.make_valid_utf8(F.col("text").cast("string"))
     stored_bytes = docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     tasks = min(max(context.defaultParallelism, stored_bytes // _TASK_BYTES), 2**31 - 1)

@@ -1,6 +1,6 @@
 """Plan-building steps that the corpus operators share."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators.skew import sized
@@ -9,9 +9,22 @@ from marketlens.settings import broadcast_limit
 # Up to this measured size, broadcasting a table is far cheaper than shuffling the texts it joins.
 SIDE_TABLE_BYTES = 32 << 20
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BATCH_BYTES = 4 << 20
+
 _GIVEN = "given:"
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Lower the size of the batches that Python gets, unless the session has chosen one.
+
+    Several copies of a batch lie outside the heap, and with long texts Spark's default makes that
+    hundreds of megabytes for each task. No result depends on it.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, str(_ARROW_BATCH_BYTES))
+
+
 def set_aside(df: DataFrame, **inputs: Column) -> DataFrame:
     """The named inputs, beside the caller's columns under names with which nothing can clash."""
     renamed = [_GIVEN + name for name in df.columns]

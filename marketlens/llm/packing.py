@@ -15,12 +15,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.frames import side_table
+from marketlens.llm.frames import bound_arrow_batches, side_table
 from marketlens.llm.tokenizer import TextTokenizer
 from marketlens.llm.word_arrays import bounds_of, from_lists, text_blocks
 from marketlens.sources.scratch import checkpoint, stash
 
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 4 << 20
 
 _PIECE_SCHEMA = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, token_ids binary, place bigint"
@@ -43,6 +43,7 @@ def pack_documents(
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("max_length must be a power of two")
+    bound_arrow_batches(docs.sparkSession)
     tokenizer = TextTokenizer(Path(tokenizer_file).read_text("utf-8"))
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     cut = partial(_cut_pieces, tokenizer=shared, end_id=end_id, max_length=max_length)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.attention_pooling import GatedAttention, train
-from marketlens.llm.frames import computed_once, restored, set_aside
+from marketlens.llm.frames import bound_arrow_batches, computed_once, restored, set_aside
 from marketlens.llm.passage_features import FEATURES, describe_passages
 from marketlens.llm.word_arrays import (
     block_slices,
@@ -95,6 +95,7 @@ def classify(docs: DataFrame, model: QualityClassifier, threshold: float = 0.3)
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(model.score_texts(texts))
 
+    bound_arrow_batches(docs.sparkSession)
     scored = computed_once(set_aside(docs, text=F.col("text").cast("string")), score=score("text"))
     predicted = (F.col("score") >= threshold).cast("int")
     return restored(scored.withColumn("predicted", predicted), "score", "predicted")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from marketlens.llm.expressions import or_empty
-from marketlens.llm.frames import computed_once, side_table
+from marketlens.llm.frames import bound_arrow_batches, computed_once, side_table
 from marketlens.llm.warc_format import gzip_member, labelled_digest, read_records, record_bytes
 from marketlens.llm.word_arrays import block_slices
 
@@ -70,6 +70,7 @@ def write_warc(
 
     The files are plain compressed WARC, but carry the names that Spark's text sink gives them.
     """
+    bound_arrow_batches(pages.sparkSession)
     payload = or_empty("html").cast("binary").alias("payload")
     rows = computed_once(
         pages.select("page_id", "url", payload), digest=F.unhex(F.sha2("payload", 256))

@@ -30,7 +30,7 @@ class WordNumbers:
         numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
         new_words = coded.dictionary.filter(numbers < 0)
         numbers[numbers < 0] = len(known) + np.arange(len(new_words))
-        self._known = pa.concat_arrays([known, new_words])
+        self._known = _extended(known, new_words)
         return Numbered(numbers[coded.indices.to_numpy()], len(known), new_words)
 
 
@@ -41,9 +41,15 @@ class WordIds:
         self._ids = pa.array([], pa.list_(pa.int32()))
 
     def learn(self, known: int, new_ids: pa.ListArray) -> None:
-        self._ids = pa.concat_arrays([self._ids[:known], new_ids.cast(self._ids.type)])
+        self._ids = _extended(self._ids[:known], new_ids.cast(self._ids.type))
 
     def spell_out(self, numbers: np.ndarray, bounds: pa.Array) -> pa.ListArray:
         """The ids of texts that are given as word numbers, with the bounds of each text's."""
         by_word = self._ids.take(numbers)
         return pa.ListArray.from_arrays(by_word.offsets.take(bounds), by_word.values)
+
+
+def _extended(values: pa.Array, more: pa.Array) -> pa.Array:
+    # Earlier, shorter copies are too small to be used again, and the allocator would keep them.
+    pa.default_memory_pool().release_unused()
+    return pa.concat_arrays([values, more])
