@@ -7,17 +7,14 @@ and names the places whose estimate is 2 or more. Estimates are never too low (C
 Muthukrishnan, "An Improved Data Stream Summary", 2005), so no repeated window is missed.
 """
 
-import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from marketlens.llm import parcels
 from marketlens.llm.word_arrays import (
     hash_windows,
     hash_words,
@@ -35,20 +32,19 @@ _COUNTERS_PER_KEY = 4
 
 _BLOCK_BYTES = 4 << 20
 
-# An entry of a sparse sketch. Ids and starts are stored as differences from the entry before.
-_ENTRY = np.dtype([("key", "<u4"), ("count", "u1"), ("doc_id", "<i8"), ("start", "<i4")])
+_UPDATE = np.dtype([("key", "<u4"), ("count", "u1"), ("doc_id", "<i8"), ("start", "<i4")])
+_PLACE = np.dtype([("doc_id", "<i8"), ("start", "<i4")])
 
 
-def estimated_repeats(texts: DataFrame, window: int, shard_bytes: int) -> DataFrame:
+def estimated_repeats(texts: DataFrame, window: int, shards: int) -> DataFrame:
     """The `doc_id` and `start` of every window that occurs twice or more, and of a few others.
 
-    There is one shard for each `shard_bytes` of text, so a task's memory doesn't grow with the
-    corpus. A block sends a shard one entry for a window, however often it holds it.
+    A block counts a window in one entry, however often it holds it, so no window makes a shard hot.
     """
-    corpus_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    sketch = partial(_sparse_sketches, window=window, shards=math.ceil(corpus_bytes / shard_bytes))
-    parts = texts.mapInArrow(sketch, "shard bigint, entries binary")
-    return parts.groupBy("shard").applyInArrow(_merge_shard, "doc_id bigint, start int")
+    sketch = partial(_sparse_sketches, window=window, shards=shards)
+    parts = parcels.routed(texts.mapInArrow(sketch, parcels.PARCELS), shards).groupBy("route")
+    places = parts.applyInArrow(lambda shard: _merge_shard(shard, shards), parcels.PARCELS)
+    return parcels.delivered(places, shards, _PLACE)
 
 
 def estimates(keys: np.ndarray, counts: np.ndarray, width: int, depth: int) -> np.ndarray:
@@ -74,15 +70,8 @@ def _sparse_sketches(
         # Further copies are known repeats. They add nothing, and any shard can pass them on.
         is_copy = counts == 0
         hashes[is_copy] = mix(doc_ids[is_copy].astype(np.uint64) + hashes[:1].sum()) << 32
-        shard_of = ((hashes >> 32) % np.uint64(shards)).astype(np.min_scalar_type(shards))
-        order = np.argsort(shard_of, kind="stable")
-        entries = np.empty(len(order), _ENTRY)
-        for field, values in zip(_ENTRY.names, (hashes, counts, doc_ids, starts)):
-            entries[field] = values[order]
-        firsts = np.flatnonzero(run_starts(shard_of[order]))
-        packed = [_pack(entries[first:end]) for first, end in pairwise([*firsts, len(order)])]
-        shard = shard_of[order[firsts]].astype(np.int64)
-        yield pa.record_batch({"shard": shard, "entries": pa.array(packed, pa.binary())})
+        updates = {"key": hashes, "count": counts, "doc_id": doc_ids, "start": starts}
+        yield parcels.pack(parcels.as_entries(updates, _UPDATE), (hashes >> 32) % np.uint64(shards))
 
 
 def _counts_up_to_two(hashes: np.ndarray) -> np.ndarray:
@@ -94,24 +83,9 @@ def _counts_up_to_two(hashes: np.ndarray) -> np.ndarray:
     return counts
 
 
-def _merge_shard(parts: pa.Table) -> pa.Table:
-    entries = np.concatenate([_unpack(part.as_py()) for part in parts["entries"]])
-    counts = entries["count"]
-    estimate = estimates(entries["key"], counts, _COUNTERS_PER_KEY * len(entries), _DEPTH)
-    repeated = entries[(estimate >= 2) | (counts == 0)]
-    return pa.table({name: np.ascontiguousarray(repeated[name]) for name in ("doc_id", "start")})
-
-
-def _pack(entries: np.ndarray) -> bytes:
-    """Laid out byte plane by byte plane, an entry shrinks to little more than its key."""
-    for field in ("doc_id", "start"):
-        entries[field][1:] = np.diff(entries[field])
-    return zstandard.compress(entries.view(np.uint8).reshape(-1, _ENTRY.itemsize).T.tobytes(), 1)
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(_ENTRY.itemsize, -1)
-    entries = planes.T.copy().view(_ENTRY).ravel()
-    for field in ("doc_id", "start"):
-        entries[field] = np.cumsum(entries[field])
-    return entries
+def _merge_shard(parts: pa.Table, routes: int) -> pa.Table:
+    updates = parcels.unpack(parts["entries"], _UPDATE)
+    counts = updates["count"]
+    estimate = estimates(updates["key"], counts, _COUNTERS_PER_KEY * len(updates), _DEPTH)
+    repeated = parcels.as_entries(updates.compress((estimate >= 2) | (counts == 0)), _PLACE)
+    return pa.table(parcels.pack_by_document(repeated, routes))

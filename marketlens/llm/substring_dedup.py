@@ -1,12 +1,13 @@
 """Removing passages that an earlier document holds already.
 
 A count-min sketch first rules out the windows that occur only once, which most do. A second pass
-groups the others exactly, by a 128-bit hash, to find each one's earliest document. Sets of window
-starts travel as bit masks, so a long repeated passage costs a few bytes.
+groups the others exactly, by a 128-bit hash, to find each one's earliest document. What the passes
+find joins the texts as bit masks, in which a long repeated passage costs a few bytes.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +15,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from marketlens.functions.numbers import bit_at
+from marketlens.llm import parcels
 from marketlens.llm.count_min import estimated_repeats
 from marketlens.llm.expressions import total
-from marketlens.llm.frames import computed_once, given_columns, restored, set_aside, side_table
+from marketlens.llm.frames import (
+    bound_arrow_batches,
+    computed_once,
+    given_columns,
+    restored,
+    set_aside,
+    side_table,
+)
 from marketlens.llm.word_arrays import (
     Words,
     block_slices,
@@ -30,8 +40,10 @@ from marketlens.llm.word_arrays import (
 
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "length": pa.int32()}))
 _CUT = pa.struct({"text": pa.string(), "spans": _SPANS})
+_REPEAT = np.dtype([("doc_id", "<i8"), ("version", "<i8"), ("start", "<i4")])
 
 _BLOCK_BYTES = 4 << 20
+_PACKED_BATCHES = 100
 
 
 def remove_repeated_passages(
@@ -50,14 +62,16 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
+    bound_arrow_batches(docs.sparkSession)
     text = F.col("text").cast("string")
     # The version tells apart different texts under one id.
     keyed = {"doc_id": F.col("doc_id").cast("bigint"), "version": F.xxhash64(text), "text": text}
     rows = set_aside(docs, **keyed)
     texts = rows.select(*keyed).dropna()
-    suspects = estimated_repeats(texts.drop("version"), window, shard_bytes)
+    shards = (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // shard_bytes + 1
+    suspects = estimated_repeats(texts.drop("version"), window, shards)
     suspected = texts.join(side_table(_as_marks(suspects, "doc_id")), "doc_id")
-    repeats = _as_marks(_later_occurrences(suspected, window), "doc_id", "version")
+    repeats = _as_marks(_later_occurrences(suspected, window, shards), "doc_id", "version")
     marked = rows.join(side_table(repeats), ["doc_id", "version"], "left")
 
     @F.arrow_udf(from_arrow_type(_CUT))
@@ -77,7 +91,7 @@ def remove_repeated_passages(
 
 def _as_marks(windows: DataFrame, *key: str) -> DataFrame:
     """One row for each key, with its window starts as `marks`: 64 to a `cell` of `bits`."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("start") % 64)
+    bit = bit_at(F.col("start") % 64)
     cells = windows.groupBy(*key, F.shiftright("start", 6).alias("cell"))
     marks = F.sort_array(F.collect_list(F.struct("cell", "bits")))
     return cells.agg(F.bit_or(bit).alias("bits")).groupBy(*key).agg(marks.alias("marks"))
@@ -91,7 +105,7 @@ def _marked_starts(marks: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return rows[mark], 64 * cells[mark] + bit
 
 
-def _later_occurrences(suspected: DataFrame, window: int) -> DataFrame:
+def _later_occurrences(suspected: DataFrame, window: int, routes: int) -> DataFrame:
     """The marked windows that also occur in an earlier document.
 
     Each block of texts settles what it can by itself and sends on only its own earliest document of
@@ -103,7 +117,14 @@ def _later_occurrences(suspected: DataFrame, window: int) -> DataFrame:
     )
     earliest = F.min("doc_id").over(Window.partitionBy("high", "low"))
     is_later = F.col("high").isNull() | (F.col("doc_id") > F.col("earliest"))
-    return occurrences.withColumn("earliest", earliest).where(is_later)
+    later = occurrences.withColumn("earliest", earliest).where(is_later).select(*_REPEAT.names)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, _PACKED_BATCHES)):
+            entries = parcels.as_entries(pa.Table.from_batches(some), _REPEAT)
+            yield parcels.pack_by_document(entries, routes)
+
+    return parcels.delivered(later.mapInArrow(pack, parcels.PARCELS), routes, _REPEAT)
 
 
 def _hash_suspects(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
