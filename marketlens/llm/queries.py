@@ -4,12 +4,14 @@ Where an operator gives texts or tokens, its report holds their digests instead.
 """
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import byte_bpe, tables, warc, warc_format
-from marketlens.llm.expressions import words_of
+from marketlens.llm.expressions import WORD, words_of
+from marketlens.llm.fingerprints import OnePermutationMinHash
 from marketlens.llm.frames import computed_once, side_table
 from marketlens.llm.licence_scan import scan_licences
 from marketlens.llm.licence_templates import BASE_PHRASES, NOTICES
@@ -79,6 +81,23 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, small_table(spark, URL_RULES, RULE_SCHEMA)).drop("url")
 
 
+URL_VERDICTS_SQL = f"""
+WITH rules(rule_host, rule_path, verdict) AS (VALUES {", ".join(map(str, URL_RULES))}),
+located AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+        translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+            '{string.ascii_uppercase}', '{string.ascii_lowercase}') AS host
+    FROM pages
+)
+SELECT page_id, host, path, rule, coalesce(verdict, '{ALLOW}') AS verdict
+FROM located LEFT JOIN LATERAL (
+    SELECT rule_host || rule_path AS rule, verdict FROM rules
+    WHERE ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+    ORDER BY length(rule) DESC LIMIT 1
+) ON true
+"""
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's learned quality score, and whether its label was hidden from training."""
     docs = tables.documents(spark, data_dir).select("doc_id", "text")
@@ -95,9 +114,8 @@ def packed_pieces(
 
 
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of near duplicates, and whether it is the one that is kept."""
-    classes = near_duplicate_classes(tables.documents(spark, data_dir))
-    return classes.drop("rows").withColumn("kept", F.col("doc_id") == F.col("class_id"))
+    """Each document's class of near duplicates, named by the smallest id in it."""
+    return near_duplicate_classes(tables.documents(spark, data_dir))
 
 
 def licence_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,6 +149,43 @@ def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+PASSAGE_REMOVALS_SQL = f"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, doc_id,
+        regexp_extract_all(coalesce(text, ''), '{WORD}') AS words
+    FROM documents
+),
+words AS (SELECT doc, doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM docs),
+windows AS (
+    SELECT *, list(word) OVER (
+        PARTITION BY doc ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING
+    ) AS ahead
+    FROM words
+),
+judged AS (
+    SELECT *, len(ahead) = 13 AND doc_id > min(doc_id) OVER (PARTITION BY ahead) AS repeats
+    FROM windows
+),
+kept AS (
+    SELECT doc, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
+    FROM (
+        SELECT * FROM judged WINDOW covering AS (PARTITION BY doc ORDER BY place ROWS 12 PRECEDING)
+        QUALIFY bool_or(repeats) OVER covering IS NOT TRUE
+    )
+    GROUP BY doc
+)
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
+    sha256(coalesce(text, '')) AS kept_sha256
+FROM docs LEFT JOIN kept USING (doc)
+"""
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, from which its likeness to any other can be estimated."""
+    docs = tables.documents(spark, data_dir).select("doc_id", "text")
+    return OnePermutationMinHash().add_to(docs).drop("text")
+
+
 def token_round_trips(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -159,3 +214,20 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         headers["warc-type"].alias("record_type"),
         headers[warc.REFERS_TO_PAGE_ID.lower()].cast("bigint").alias("refers_to"),
     )
+
+
+ARCHIVED_PAGES_SQL = f"""
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS content, unhex(sha1(content))::BIT::VARCHAR AS bits,
+        max(page_id) OVER (PARTITION BY content) AS original
+    FROM pages
+)
+SELECT page_id, strlen(content) AS payload_bytes,
+    array_to_string([
+        '{string.ascii_uppercase}234567'[1 + ('0b' || substr(bits, place, 5))::INTEGER]
+        FOR place IN range(1, 160, 5)
+    ], '') AS payload_digest,
+    if(page_id IS DISTINCT FROM original, 'revisit', 'response') AS record_type,
+    if(page_id IS DISTINCT FROM original, original, NULL) AS refers_to
+FROM payloads
+"""

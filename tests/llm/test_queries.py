@@ -2,18 +2,23 @@
 
 import base64
 import hashlib
+import re
 import struct
 import zlib
 from collections import Counter
 
+import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
 from marketlens.llm import byte_bpe, queries
+from marketlens.llm.cli import main
 from tests.llm import plain
 from tests.llm.samples import in_any_order
+from tests.support.tables import assert_same_rows
 
 
 def rows_of(folder, table, *columns):
@@ -71,12 +76,14 @@ def test_packed_pieces_are_the_binary_digits_of_each_document(spark, corpus_dir,
     assert [row.length for row in rows] == sorted((row.length for row in rows), reverse=True)
 
 
-def test_every_id_has_one_class_that_its_exact_copies_share(spark, corpus_dir, docs):
+def test_every_row_has_a_class_that_its_exact_copies_share(spark, corpus_dir, docs):
     rows = queries.duplicate_classes(spark, corpus_dir).collect()
-    classes, uses = {row.doc_id: row.class_id for row in rows}, Counter(doc[0] for doc in docs)
-    assert len(rows) == len(classes) and set(classes) == set(uses) - {None}
-    assert all(classes[row.class_id] == row.class_id <= row.doc_id for row in rows)
-    of_text = {(text, classes[doc_id]) for doc_id, text in docs if uses[doc_id] == 1}
+    uses = Counter(doc_id for doc_id, _ in docs)
+    assert Counter(row.doc_id for row in rows) == uses
+    assert {row.class_id for row in rows} == {row[0] for row in rows if row[0] == row.class_id}
+    classes = {doc_id: class_id for doc_id, class_id in rows if uses[doc_id] == 1}
+    assert all(class_id <= doc_id for doc_id, class_id in classes.items())
+    of_text = {(text, classes[doc_id]) for doc_id, text in docs if doc_id in classes}
     assert len(of_text) == len(dict(of_text))
 
 
@@ -131,8 +138,38 @@ def test_archived_pages_come_back_with_their_copies_as_revisits(spark, corpus_di
 
 
 @pytest.mark.parametrize(
-    "query", [queries.quality_verdicts, queries.url_verdicts, queries.licence_findings]
+    ("query", "table", "sql"),
+    [
+        (queries.url_verdicts, "pages", queries.URL_VERDICTS_SQL),
+        (queries.passage_removals, "documents", queries.PASSAGE_REMOVALS_SQL),
+        (queries.archived_pages, "pages", queries.ARCHIVED_PAGES_SQL),
+    ],
+    ids=["urls", "passages", "archive"],
+)
+def test_a_query_matches_its_sql(spark, corpus_dir, query, table, sql):
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{corpus_dir}/{table}.parquet'")
+        expected = pa.table(connection.sql(sql))
+    actual = query(spark, corpus_dir).toArrow()
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
+    assert_same_rows(actual.to_pylist(), expected.to_pylist())
+
+
+def test_the_command_line_writes_a_result(spark, odd_dir, tmp_path):
+    main(["url_verdicts", "--data", odd_dir, "--output", f"{tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out").count() == len(rows_of(odd_dir, "pages", "url"))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.quality_verdicts,
+        queries.url_verdicts,
+        queries.licence_findings,
+        queries.document_fingerprints,
+    ],
 )
 def test_a_query_of_plain_expressions_runs_no_python(spark, sample_dir, query):
     plan = query(spark, sample_dir)._jdf.queryExecution().executedPlan().toString()
-    assert not any(node in plan for node in ("Python", "Pandas", "Arrow", "NestedLoop", "from_json"))
+    assert not re.search("Python|Pandas|Arrow|NestedLoop|from_json", plan)
