@@ -1,15 +1,17 @@
 """From raw documents to packed training sequences: filter, deduplicate and pack.
 
 Each stage takes a session, the documents that its predecessor kept, and the folder of tables. All
-but the last return documents with the columns they were given.
+but the last return documents with the columns they were given, whatever those are named. An empty
+table stays empty. Rows with null or repeated ids are judged by their texts like any others.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import queries, tables
+from marketlens.llm import cli, queries, tables
 from marketlens.llm.frames import restored, set_aside
 from marketlens.llm.near_duplicates import drop_near_duplicates
+from marketlens.llm.packing import write_buckets
 from marketlens.llm.substring_dedup import remove_repeated_passages
 from marketlens.sources.scratch import stash
 
@@ -72,3 +74,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _carried(docs: DataFrame) -> DataFrame:
     """What the operators read, with the whole row beside it, safe from the columns they add."""
     return set_aside(docs, doc_id=F.col("doc_id"), text=F.col("text"))
+
+
+if __name__ == "__main__":
+    args = cli.job_parser("corpus_pipeline.py", description=__doc__).parse_args()
+    write_buckets(run(cli.job_session("corpus pipeline", args.conf), args.data), args.output)
