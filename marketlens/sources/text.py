@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import as_column, parse_number
-from marketlens.sources.scratch import checkpoint, stash
+from marketlens.settings import broadcast_limit
+from marketlens.sources.scratch import checkpoint_measured, stash
 from marketlens.sources.versions import VersionedFolder, current_path
 
 # Only a line feed ends a line. By default Spark would also split at a lone carriage return.
@@ -45,8 +46,9 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_id").orderBy("part"))
     shifts = parts.select("file_id", "part", (lines_so_far - 1 - F.col("last")).alias("shift"))
-    # One row for each part, and the driver holds the list of parts anyway.
-    shifted = lines.join(F.broadcast(checkpoint(shifts)), ["file_id", "part"])
+    shifts, size = checkpoint_measured(shifts, bytes=F.sum(F.octet_length("file_id") + 24))
+    strategy = "broadcast" if (size["bytes"] or 0) <= broadcast_limit(spark) else "merge"
+    shifted = lines.join(shifts.hint(strategy), ["file_id", "part"])
     return shifted.select("file_id", (F.col("number") + F.col("shift")).alias("pos"), "line")
 
 
