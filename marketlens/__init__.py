@@ -7,6 +7,8 @@ The package is layered, each layer using only `schemas`, `settings` and those ab
 - `operators`: functions from DataFrame to DataFrame.
 - `streaming` and `jobs`: runnable work, with inputs and outputs named by the caller.
 - `plans`: ready-made queries over a folder of the standard tables.
+
+The optional `llm` builds on these to prepare text corpora, and none of them depends on it.
 """
 
 import sys
