@@ -3,12 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators.skew import sized
+from marketlens.operators.skew import Sized, sized
 from marketlens.settings import broadcast_limit
 
 # Up to this measured size, broadcasting a table is far cheaper than shuffling the texts it joins.
 SIDE_TABLE_BYTES = 32 << 20
 
+# A task reads at most the first size of a stored table, and less than the second doesn't pay.
+_TASK_BYTES = (32 << 20, 256 << 10)
+
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARROW_BATCH_BYTES = 4 << 20
 
@@ -52,16 +55,26 @@ def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline_outer(F.array(F.struct(*_named(columns)))))
 
 
-def side_table(df: DataFrame) -> DataFrame:
-    """Compute and measure a narrow table that is about to be joined to texts by their id.
+def materialized(df: DataFrame) -> Sized:
+    """Compute and measure a table, to be read again by no more tasks than its size calls for."""
+    size, cores = sized(df), df.sparkSession.sparkContext.defaultParallelism
+    least, most = (size.bytes // share + 1 for share in _TASK_BYTES)
+    return size._replace(table=size.table.coalesce(max(least, min(cores, most))))
+
+
+def fits_broadcast(size: Sized) -> bool:
+    limit = broadcast_limit(size.table.sparkSession)
+    return limit >= 0 and size.bytes <= max(limit, SIDE_TABLE_BYTES)
+
+
+def side_table(narrow: DataFrame | Sized) -> DataFrame:
+    """A measured table that is about to be joined to much wider or many more rows.
 
     It is broadcast if it is small and the session allows broadcasts. Otherwise the join is a
     sort-merge join, which spills and whose skewed partitions Spark splits.
     """
-    size, limit = sized(df), broadcast_limit(df.sparkSession)
-    if limit >= 0 and size.bytes <= max(limit, SIDE_TABLE_BYTES):
-        return F.broadcast(size.table)
-    return size.table.hint("merge")
+    size = narrow if isinstance(narrow, Sized) else materialized(narrow)
+    return F.broadcast(size.table) if fits_broadcast(size) else size.table.hint("merge")
 
 
 def _exactly(name: str) -> Column:

@@ -10,9 +10,7 @@ bucket is ever capped or expanded into all its pairs.
 """
 
 from collections.abc import Iterator
-from fractions import Fraction
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -20,59 +18,31 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.alignment import is_within_edits
-from marketlens.llm.frames import given_columns, restored, set_aside, side_table
-from marketlens.llm.order_minhash import OrderMinHash, label_occurrences, word_sequences
-from marketlens.llm.word_arrays import from_lists, slices_of, text_blocks, to_lists
-from marketlens.operators.components import connected_components
-from marketlens.operators.skew import TILE_ROWS, tiled_join
-from marketlens.settings import task_count
-from marketlens.sources.scratch import checkpoint, checkpoint_measured, stash
-
-# The exact search takes so many pivots from a group, and in each further pass so many times more.
-_PIVOTS = 8
-
-_BLOCK_WORDS = 200_000
+from marketlens.llm.frames import (
+    bound_arrow_batches,
+    given_columns,
+    materialized,
+    restored,
+    set_aside,
+    side_table,
+)
+from marketlens.llm.link_search import LinkSearch
+from marketlens.llm.order_minhash import OrderMinHash, word_sequences
+from marketlens.llm.word_arrays import text_blocks, to_lists
+from marketlens.sources.scratch import stash
 
 
 def near_duplicate_classes(
     docs: DataFrame, similarity: float = 0.8, sketch: OrderMinHash = OrderMinHash()
 ) -> DataFrame:
-    """Give each `doc_id` its `class_id`, the smallest id of its class, and its number of `rows`.
+    """Give each row's `doc_id` and its `class_id`, which is the smallest id in its class.
 
     Whole texts are compared, word by word and in lower case. Texts shorter than a shingle are
-    linked only if their words are equal, so null and empty texts form one class. Rows with a null
-    id are left out. Rows with the same id are one document; if their texts differ, the one with
-    the smallest digest stands for it. Other columns are ignored.
+    linked only if their words are equal, so null and empty texts form one class. Each input row
+    gives one row and is classed by its text alone, also if its id is null or repeated; a class in
+    which all ids are null has a null id. Other columns are ignored.
     """
-    if not 0 < similarity <= 1:
-        raise ValueError("similarity must be above 0 and at most 1")
-    text = F.make_valid_utf8(F.col("text").cast("string")).alias("text")
-    texts = docs.select(F.col("doc_id").cast("bigint"), text).dropna(subset=["doc_id"])
-    sketched = texts.mapInArrow(
-        partial(_sketch_texts, sketch=sketch), "doc_id bigint, digest binary, buckets array<bigint>"
-    )
-    by_id = stash(
-        sketched.groupBy("doc_id")
-        .agg(F.count("*").alias("rows"), F.min(F.struct("digest", "buckets")).alias("text"))
-        .select("doc_id", "rows", "text.*")
-    )
-    nodes = stash(
-        by_id.groupBy("digest").agg(
-            F.min("doc_id").alias("node"), F.first("buckets").alias("buckets")
-        )
-    )
-    members = _shared_buckets(nodes)
-    search = _LinkSearch(_sequences(texts, nodes, members), Fraction(str(similarity)), sketch)
-    others = members.where(F.col("node") != F.col("pivot"))
-    search.link(others.select("node", F.col("pivot").alias("other")))
-    search.link_exactly(search.undecided(others))
-
-    classes = search.components.groupBy("component").agg(F.min("node").alias("class_id"))
-    labelled = search.labelled(by_id.join(side_table(nodes.select("digest", "node")), "digest"))
-    return labelled.join(side_table(classes), "component", "left").select(
-        "doc_id", F.coalesce("class_id", "node").alias("class_id"), "rows"
-    )
+    return _classified(docs, similarity, sketch).select("key.doc_id", "class_id")
 
 
 def drop_near_duplicates(
@@ -80,159 +50,79 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each class of `near_duplicate_classes`: that with the smallest `doc_id`.
 
-    Of several rows with that id, one is chosen by its hash. Rows with a null id all stay. The
-    columns are those of the input.
+    A null id counts as the largest, and a tie is broken by a hash of the row. The columns are those
+    of the input.
     """
-    classes = near_duplicate_classes(docs, similarity, sketch)
-    is_copy = F.col("doc_id") != F.col("class_id")
-    notable = classes.where(is_copy | (F.col("rows") > 1)).select("doc_id", is_copy.alias("copy"))
-    notable, found = checkpoint_measured(notable, repeated=F.count_if(~F.col("copy")))
-    rows = set_aside(docs, doc_id=F.col("doc_id").cast("bigint"))
-    kept = rows.join(side_table(notable.select("doc_id")), "doc_id", "anti")
-    if found["repeated"]:
-        repeated = rows.join(side_table(notable.where(~F.col("copy"))), "doc_id", "semi")
-        row = F.struct(*given_columns(rows))
-        chosen = F.min_by(row, F.xxhash64(row.cast("string"))).alias("row")
-        kept = kept.union(repeated.groupBy("doc_id").agg(chosen).select("doc_id", "row.*"))
-    return restored(kept)
+    in_company = _classified(docs, similarity, sketch).dropna(subset=["component"]).distinct()
+    in_company, rows = materialized(in_company), set_aside(docs, key=_row_key())
+    firsts = in_company.table.where(F.col("key.doc_id").eqNullSafe(F.col("class_id")))
+    row = F.struct(*given_columns(rows))
+    chosen = F.min_by(row, F.xxhash64(row.cast("string"))).alias("row")
+    kept = rows.join(side_table(firsts), "key").groupBy("component").agg(chosen).select("row.*")
+    return restored(rows.join(side_table(in_company), "key", "anti").drop("key").union(kept))
+
+
+def _row_key() -> Column:
+    """Tells apart different texts under one id. As a struct, it also joins where the id is null."""
+    version = F.xxhash64(F.col("text").cast("string")).alias("version")
+    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), version)
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
+def _classified(docs: DataFrame, similarity: float, sketch: OrderMinHash) -> DataFrame:
+    """Each row's `key` and `class_id`, and its `component` unless it is alone in its class."""
+    if not 0 < similarity <= 1:
+        raise ValueError("similarity must be above 0 and at most 1")
+    bound_arrow_batches(docs.sparkSession)
+    text = F.make_valid_utf8(F.col("text").cast("string"))
+    texts = docs.select(_row_key().alias("key"), text.alias("text"))
+    sketched = stash(
+        texts.mapInArrow(
+            partial(_sketch_texts, sketch=sketch),
+            "key struct<doc_id: bigint, version: bigint>, digest binary, buckets array<bigint>",
+        )
+    )
+    first_key = F.min_by("key", F.struct(F.isnull("key.doc_id"), "key")).alias("key")
+    distinct = sketched.groupBy("digest").agg(
+        first_key, F.count("*").alias("copies"), F.first("buckets").alias("buckets")
+    )
+    nodes = materialized(distinct.withColumn("node", F.monotonically_increasing_id())).table
+    members = _members_with_pivots(nodes)
+    search = LinkSearch(_sequences(texts, nodes, members), similarity, sketch)
+    others = members.where(F.col("node") != F.col("pivot"))
+    search.link(others)
+    search.link_exactly(search.undecided(others))
+
+    linked = nodes.join(search.components, "node", "left")
+    in_company = linked.where(F.col("component").isNotNull() | (F.col("copies") > 1)).select(
+        "digest", "key.doc_id", F.coalesce("component", "node").alias("component")
+    )
+    ids = side_table(in_company.groupBy("component").agg(F.min("doc_id").alias("class_id")))
+    classes = side_table(in_company.drop("doc_id").join(ids, "component"))
+    class_id = F.coalesce("class_id", "key.doc_id").alias("class_id")
+    return sketched.join(classes, "digest", "left").select("key", class_id, "component")
+
+
+def _members_with_pivots(nodes: DataFrame) -> DataFrame:
     """Each `node` of each `bucket` that has several, and the bucket's `pivot`.
 
     The pivot is the member that meets the most others over all its buckets. In a family of edited
     copies that tends to be the original.
     """
-    members = nodes.select("node", F.explode("buckets").alias("bucket"))
+    members = nodes.select("node", "key.version", F.explode("buckets").alias("bucket"))
     sizes = members.groupBy("bucket").count().where(F.col("count") > 1)
     meetings = F.sum("count").over(Window.partitionBy("node"))
-    shared = checkpoint(members.join(side_table(sizes), "bucket").withColumn("meetings", meetings))
-    pivot = F.max_by("node", F.struct("meetings", F.bitwise_not("node")))
-    pivots = side_table(shared.groupBy("bucket").agg(pivot.alias("pivot")))
-    return shared.join(pivots, "bucket").select("bucket", "node", "pivot")
+    shared = members.join(side_table(sizes), "bucket").withColumn("meetings", meetings)
+    pivot = F.max_by("node", F.struct("meetings", "version")).alias("pivot")
+    pivots = side_table(shared.groupBy("bucket").agg(pivot))
+    return materialized(members.join(pivots, "bucket").select("bucket", "node", "pivot")).table
 
 
 def _sequences(texts: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
     """The word `codes` of the nodes that share a bucket. No other text is read by Python again."""
-    wanted = nodes.join(members.select("node").distinct(), "node", "semi").select("node", "digest")
-    chosen = texts.join(side_table(wanted.withColumnRenamed("node", "doc_id")), "doc_id")
+    wanted = nodes.join(side_table(members.select("node").distinct()), "node", "semi")
+    chosen = texts.join(side_table(wanted.select("key", "node", "digest")), "key").drop("key")
     coded = chosen.mapInArrow(_code_words, "node bigint, codes array<int>")
-    return stash(coded.dropDuplicates(["node"]))
-
-
-class _LinkSearch:
-    """The links verified so far, and the `component` of every `node` that has one."""
-
-    def __init__(self, sequences: DataFrame, similarity: Fraction, sketch: OrderMinHash):
-        self._sequences, self._sketch = sequences, sketch
-        self._similarity = similarity.limit_denominator(1_000_000)
-        self._tasks = task_count(sequences.sparkSession)
-        self._links = sequences.select("node", F.col("node").alias("other")).limit(0)
-        self.components = self._links.toDF("node", "component")
-
-    def labelled(self, rows: DataFrame) -> DataFrame:
-        """Add the `component` of each row's `node`. A node without links is its own."""
-        joined = rows.join(self.components, "node", "left")
-        return joined.withColumn("component", F.coalesce("component", "node"))
-
-    def link(self, pairs: DataFrame) -> None:
-        """Align each distinct pair of a `node` and an `other`, and merge the similar ones."""
-        coded = pairs.distinct().join(self._sequences.hint("merge"), "node")
-        both = coded.join(self._sequences.toDF("other", "other_codes").hint("merge"), "other")
-        align = partial(_similar_pairs, similarity=self._similarity, sketch=self._sketch)
-        verified = both.repartition(self._tasks, "node", "other").mapInArrow(
-            align, "node bigint, other bigint"
-        )
-        links, found = checkpoint_measured(verified, links=F.count("*"))
-        if found["links"]:
-            self._links = self._links.union(links)
-            spread = self._links.select(F.xxhash64("node", "other").alias("link"), "*")
-            self.components = side_table(connected_components(spread))
-
-    def undecided(self, members: DataFrame) -> DataFrame:
-        """The `node` and `component` of all members of buckets that hold several components."""
-        labelled = self.labelled(members)
-        is_mixed = F.min("component") != F.max("component")
-        mixed = labelled.groupBy("bucket").agg(is_mixed.alias("mixed")).where("mixed")
-        undecided = labelled.join(side_table(mixed.select("bucket")), "bucket", "semi")
-        return undecided.select("node", "component").distinct()
-
-    def link_exactly(self, nodes: DataFrame) -> None:
-        """Merge all components that any similar pair among these nodes connects.
-
-        Within a group of `_rare_shingles`, some pivots from outside the largest component meet the
-        members of other components and then leave, until one component remains. A group of similar
-        texts collapses in the first pass, and only groups of dissimilar ones need further passes.
-        """
-        members = self._rare_shingles(nodes)
-        for attempt in count(1):
-            labelled = self.labelled(members)
-            groups, found = checkpoint_measured(
-                _mixed_groups(labelled), size=F.max("size"), outsiders=F.max("outsiders")
-            )
-            if not found["size"]:
-                return
-            # A node draws the same lot in all its groups, so their pairs largely coincide.
-            lot = F.pmod(F.xxhash64("node", F.lit(attempt)), 1 << 52) / (1 << 52)
-            is_drawn = lot * F.col("outsiders") < _PIVOTS**attempt
-            is_pivot = is_drawn & (F.col("component") != F.col("largest"))
-            placed = labelled.join(side_table(groups), "shingle").withColumn("pivot", is_pivot)
-            placed = checkpoint(placed.drop("size", "largest", "outsiders"))
-            self.link(self._possible_pairs(placed, is_crowded=found["size"] > TILE_ROWS))
-            if found["outsiders"] <= _PIVOTS**attempt:
-                return
-            members = placed.where(~F.col("pivot")).drop("pivot", "component")
-
-    def _rare_shingles(self, nodes: DataFrame) -> DataFrame:
-        """The shingles of each node that could be the rarest it shares with a similar text.
-
-        Shingles that several components hold are ranked within a node from the most frequent on.
-        A pair shares no more than the `rank` of its rarest shared shingle, so low ranks, such as
-        boilerplate, are of no use (prefix filtering; Xiao et al., 2008).
-        """
-        listed = stash(
-            self._sequences.join(side_table(nodes), "node").mapInArrow(
-                partial(_list_shingles, sketch=self._sketch),
-                "node bigint, component bigint, shingles array<bigint>",
-            )
-        )
-        length, shingle = F.size("shingles").alias("length"), F.explode("shingles").alias("shingle")
-        rows = listed.select("node", "component", length, shingle)
-        is_mixed = F.min("component") != F.max("component")
-        counts = rows.groupBy("shingle").agg(F.count("*").alias("count"), is_mixed.alias("mixed"))
-        frequent_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
-        ranked = rows.join(side_table(counts.where("mixed").drop("mixed")), "shingle").select(
-            "shingle", "node", "length", F.row_number().over(frequent_first).alias("rank")
-        )
-        return checkpoint(ranked.where(self._suffices(F.col("rank"), F.col("length"))))
-
-    def _possible_pairs(self, placed: DataFrame, is_crowded: bool) -> DataFrame:
-        def side(rows: DataFrame, name: str) -> DataFrame:
-            member = F.struct("node", "component", "length", "rank")
-            return rows.select("shingle", member.alias(name))
-
-        pivots, members = side(placed.where("pivot"), "a"), side(placed, "b")
-        tile_rows = TILE_ROWS if is_crowded else None
-        met = tiled_join(pivots, members.hint("merge"), "shingle", ["a"], ["b"], tile_rows)
-        may_link = self._suffices(F.least("a.rank", "b.rank"), F.greatest("a.length", "b.length"))
-        return met.where(may_link & (F.col("a.component") != F.col("b.component"))).select(
-            F.least("a.node", "b.node").alias("node"), F.greatest("a.node", "b.node").alias("other")
-        )
-
-    def _suffices(self, shared: Column, length: Column) -> Column:
-        numerator, denominator = self._similarity.as_integer_ratio()
-        return shared.cast("bigint") * denominator >= length.cast("bigint") * numerator
-
-
-def _mixed_groups(members: DataFrame) -> DataFrame:
-    """For each shingle of several components: the `largest` one, and how many members are not."""
-    parts = members.groupBy("shingle", "component").count()
-    groups = parts.groupBy("shingle").agg(
-        F.sum("count").alias("size"),
-        F.max_by("component", F.struct("count", "component")).alias("largest"),
-        (F.sum("count") - F.max("count")).alias("outsiders"),
-    )
-    return groups.where(F.col("outsiders") > 0)
+    return materialized(coded.dropDuplicates(["node"])).table
 
 
 def _sketch_texts(
@@ -242,42 +132,11 @@ def _sketch_texts(
         codes, bounds, digests = word_sequences(block["text"])
         buckets = sketch.buckets(codes, bounds).ravel()
         lists = to_lists(buckets, sketch.hashes * np.arange(len(block) + 1))
-        yield pa.record_batch({"doc_id": block["doc_id"], "digest": digests, "buckets": lists})
+        yield pa.record_batch({"key": block["key"], "digest": digests, "buckets": lists})
 
 
 def _code_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
         codes, bounds, digests = word_sequences(block["text"])
-        coded = pa.record_batch({"node": block["doc_id"], "codes": to_lists(codes, bounds)})
+        coded = pa.record_batch({"node": block["node"], "codes": to_lists(codes, bounds)})
         yield coded.filter(pc.equal(digests, block["digest"]))
-
-
-def _word_blocks(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes = sum(batch[column].value_lengths().to_numpy() for column in columns)
-        for rows in slices_of(sizes, _BLOCK_WORDS):
-            yield batch[rows]
-
-
-def _list_shingles(
-    batches: Iterator[pa.RecordBatch], sketch: OrderMinHash
-) -> Iterator[pa.RecordBatch]:
-    for block in _word_blocks(batches, "codes"):
-        shingles, bounds = sketch.shingles(*from_lists(block["codes"]))
-        lists = to_lists(label_occurrences(shingles, bounds).view(np.int64), bounds)
-        yield block.select(["node", "component"]).append_column("shingles", lists)
-
-
-def _similar_pairs(
-    batches: Iterator[pa.RecordBatch], similarity: Fraction, sketch: OrderMinHash
-) -> Iterator[pa.RecordBatch]:
-    def sequences(codes: pa.Array) -> list[np.ndarray]:
-        shingles, bounds = sketch.shingles(*from_lists(codes))
-        return np.split(shingles, bounds[1:-1])
-
-    for block in _word_blocks(batches, "codes", "other_codes"):
-        is_similar = [
-            is_within_edits(a, b, int((1 - similarity) * max(len(a), len(b))))
-            for a, b in zip(sequences(block["codes"]), sequences(block["other_codes"]))
-        ]
-        yield block.select(["node", "other"]).filter(pa.array(is_similar))
