@@ -13,13 +13,18 @@ def is_within_edits(a: np.ndarray, b: np.ndarray, limit: int) -> bool:
         return False
     # Each symbol of the longer sequence that the other lacks costs an edit.
     known = set(short.tolist())
-    if len(long) - sum(map(known.__contains__, long.tolist())) > limit:
+    lacking = len(long) - sum(map(known.__contains__, long.tolist()))
+    if lacking > limit:
         return False
+    # Very long texts are usually far closer than the limit, and a narrow band then proves it.
+    narrow = max(2 * lacking, len(long) - len(short), _STRIP)
+    if 2 * narrow < limit and banded_distance(short, long, narrow) <= limit:
+        return True
     return banded_distance(short, long, limit) <= limit
 
 
 def banded_distance(short: np.ndarray, long: np.ndarray, limit: int, strip: int = _STRIP) -> int:
-    """The edit distance if it is at most `limit`, and otherwise some larger number.
+    """The edit distance if it is at most `limit`, and otherwise a number beyond the limit.
 
     Only the rows that an alignment within the limit could cross are held. Bit `i` of `rises` or
     `falls` says that the cost goes up or down by one from row `top + i` to the next.
