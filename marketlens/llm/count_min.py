@@ -75,11 +75,12 @@ def _sparse_sketches(
 
 
 def _counts_up_to_two(hashes: np.ndarray) -> np.ndarray:
-    """1 for a hash that is alone. Of equal hashes one gets 2, and the others 0."""
+    """1 for a hash that is alone. Of equal hashes the first gets 2, and the others 0."""
     order = np.argsort(hashes)
-    is_first = run_starts(hashes[order])
-    counts = np.empty(len(hashes), np.uint8)
-    counts[order] = is_first * (2 - np.roll(is_first, -1).view(np.uint8))
+    runs = np.flatnonzero(run_starts(hashes[order]))
+    # Processors differ in how this sort orders ties, and a retried task must send the same.
+    counts = np.zeros(len(hashes), np.uint8)
+    counts[np.minimum.reduceat(order, runs)] = np.minimum(np.diff(runs, append=len(order)), 2)
     return counts
 
 
