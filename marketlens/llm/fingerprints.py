@@ -3,8 +3,8 @@
 One hash deals a text's shingles into bins, and each bin keeps its smallest (Li, Owen and Zhang,
 "One Permutation Hashing", 2012). An empty bin borrows from the first filled one in a random order
 of its own (Shrivastava, "Optimal Densification for Fast and Accurate Minwise Hashing", 2017). Only
-the lowest bits of each bin are stored (Li and König, "b-Bit Minwise Hashing", 2010). It is all done
-by column expressions within a row, so nothing is shuffled.
+the lowest bits of each bin are stored (Li and König, "b-Bit Minwise Hashing", 2010). It is all
+done by column expressions within a row, so nothing is shuffled.
 """
 
 import hashlib

@@ -16,8 +16,8 @@ ODD_TEXTS = [
     "a a a a",
     "a b c a b c d\na b c a b c d\n\n \n\na b c a b c d\r\n",
     "  leading and   trailing  \n\n",
-    "no break em 　 wide\u0085next   x\x1cy \x1f z ",
-    "Ünïcödé ÉTÉ été ΟΔΟΣ İstanbul ǅ ß K 東京は晴れ 👩‍👩‍👧 ²½٣",
+    "no\u00a0break\u2003em \u3000 wide\u0085next \u00a0 x\x1cy \x1f z\u2028",
+    "Ünïcödé ÉTÉ e\u0301te\u0301 ΟΔΟΣ İstanbul ǅ ß \u212a 東京は晴れ 👩\u200d👩\u200d👧 ²½٣",
     "It's they'RE we'll 'd ''s 1234.5 #*$%&|<> \x00\x7f",
     "<|endoftext|> x<|startoftext|>y <|ENDOFTEXT|>",
     "x" * 3000,

@@ -16,8 +16,8 @@ from marketlens.llm.tokenizer import TextTokenizer
 from tests.llm.samples import ODD_TEXTS, frame, prose
 
 PIECES = [
-    *" \t\n\r\x0b\x1c\x85\xa0   　​﻿",
-    *"''.,!aAbZ019́̈ΣςİıẞǄ東😀",
+    *" \t\n\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000\u200b\ufeff",
+    *"''.,!aAbZ019\u0301\u0308ΣςİıẞǄ東😀",
     *["  ", " ", " ", "\n\n", "'s", "'LL", "the", "ing", "<|endoftext|>"],
 ]
 

@@ -59,9 +59,9 @@ def test_damage_is_reported_and_spares_other_records():
 @pytest.mark.parametrize("whole_file_bytes", [0, 1 << 30], ids=["streamed", "fetched"])
 def test_written_pages_are_plain_warc_and_come_back(spark, any_join, tmp_path, whole_file_bytes):
     htmls = ["é", "é", "<p>copy</p>", "<p>copy</p>", "<p>copy</p>", "x" * (17 << 20), None]
-    pages = frame(spark, [(n, f"http://a.test/{n} é", html) for n, html in enumerate(htmls)], PAGES)
+    pages = [(n, f"http://a.test/{n} é", html) for n, html in enumerate(htmls)]
     folder = tmp_path / "my archive"
-    write_warc(pages, str(folder), min_revisit_bytes=3, captured_at=NOON)
+    write_warc(frame(spark, pages, PAGES), str(folder), min_revisit_bytes=3, captured_at=NOON)
     plain = b"".join(gzip.decompress(file.read_bytes()) for file in folder.glob("part-*"))
     assert (plain.count(b"WARC/1.1\r\n"), plain.count(b"<p>copy</p>")) == (7, 1)
 
