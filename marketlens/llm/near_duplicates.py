@@ -42,7 +42,8 @@ def near_duplicate_classes(
     gives one row and is classed by its text alone, also if its id is null or repeated; a class in
     which all ids are null has a null id. Other columns are ignored.
     """
-    return _classified(docs, similarity, sketch).select("key.doc_id", "class_id")
+    class_id = F.coalesce("first.doc_id", "key.doc_id").alias("class_id")
+    return _classified(docs, similarity, sketch).select("key.doc_id", class_id)
 
 
 def drop_near_duplicates(
@@ -50,16 +51,20 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each class of `near_duplicate_classes`: that with the smallest `doc_id`.
 
-    A null id counts as the largest, and a tie is broken by a hash of the row. The columns are those
-    of the input.
+    A null id counts as the largest, and a tie is broken by hashes. The columns stay as they are.
     """
-    in_company = _classified(docs, similarity, sketch).dropna(subset=["component"]).distinct()
-    in_company, rows = materialized(in_company), set_aside(docs, key=_row_key())
-    firsts = in_company.table.where(F.col("key.doc_id").eqNullSafe(F.col("class_id")))
-    row = F.struct(*given_columns(rows))
-    chosen = F.min_by(row, F.xxhash64(row.cast("string"))).alias("row")
-    kept = rows.join(side_table(firsts), "key").groupBy("component").agg(chosen).select("row.*")
-    return restored(rows.join(side_table(in_company), "key", "anti").drop("key").union(kept))
+    in_company = _classified(docs, similarity, sketch).dropna(subset=["first"])
+    is_first = F.col("key") == F.col("first")
+    counted = in_company.groupBy("key", is_first.alias("is_first")).count()
+    leaving = materialized(counted.where(~F.col("is_first") | (F.col("count") > 1)).drop("count"))
+    rows, repeated = set_aside(docs, key=_row_key()), leaving.table.where("is_first")
+    kept = rows.join(side_table(leaving), "key", "anti")
+    if not repeated.isEmpty():
+        row = F.struct(*given_columns(rows))
+        chosen = F.min_by(row, F.xxhash64(row.cast("string"))).alias("row")
+        once = rows.join(side_table(repeated), "key", "semi").groupBy("key").agg(chosen)
+        kept = kept.unionByName(once.select("key", "row.*"))
+    return restored(kept)
 
 
 def _row_key() -> Column:
@@ -68,8 +73,12 @@ def _row_key() -> Column:
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), version)
 
 
+def _first_key() -> Column:
+    return F.min_by("key", F.struct(F.isnull("key.doc_id"), "key"))
+
+
 def _classified(docs: DataFrame, similarity: float, sketch: OrderMinHash) -> DataFrame:
-    """Each row's `key` and `class_id`, and its `component` unless it is alone in its class."""
+    """Each row's `key`, and unless it is alone in its class, the `first` key of that class."""
     if not 0 < similarity <= 1:
         raise ValueError("similarity must be above 0 and at most 1")
     bound_arrow_batches(docs.sparkSession)
@@ -81,9 +90,8 @@ def _classified(docs: DataFrame, similarity: float, sketch: OrderMinHash) -> Dat
             "key struct<doc_id: bigint, version: bigint>, digest binary, buckets array<bigint>",
         )
     )
-    first_key = F.min_by("key", F.struct(F.isnull("key.doc_id"), "key")).alias("key")
     distinct = sketched.groupBy("digest").agg(
-        first_key, F.count("*").alias("copies"), F.first("buckets").alias("buckets")
+        _first_key().alias("key"), F.count("*").alias("copies"), F.first("buckets").alias("buckets")
     )
     nodes = materialized(distinct.withColumn("node", F.monotonically_increasing_id())).table
     members = _members_with_pivots(nodes)
@@ -94,12 +102,11 @@ def _classified(docs: DataFrame, similarity: float, sketch: OrderMinHash) -> Dat
 
     linked = nodes.join(search.components, "node", "left")
     in_company = linked.where(F.col("component").isNotNull() | (F.col("copies") > 1)).select(
-        "digest", "key.doc_id", F.coalesce("component", "node").alias("component")
+        "digest", "key", F.coalesce("component", "node").alias("component")
     )
-    ids = side_table(in_company.groupBy("component").agg(F.min("doc_id").alias("class_id")))
-    classes = side_table(in_company.drop("doc_id").join(ids, "component"))
-    class_id = F.coalesce("class_id", "key.doc_id").alias("class_id")
-    return sketched.join(classes, "digest", "left").select("key", class_id, "component")
+    firsts = side_table(in_company.groupBy("component").agg(_first_key().alias("first")))
+    classes = side_table(in_company.join(firsts, "component").select("digest", "first"))
+    return sketched.join(classes, "digest", "left").select("key", "first")
 
 
 def _members_with_pivots(nodes: DataFrame) -> DataFrame:
