@@ -2,13 +2,21 @@
 
 import json
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A word is a run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
+
+def run_without(separators: Iterable[str]) -> str:
+    """The pattern for a run of anything but these ASCII characters.
+
+    Each is listed, since Java tests a list by one table lookup but ranges one after the other.
+    """
+    return "[^" + "".join(rf"\x{ord(separator):02x}" for separator in separators) + "]+"
+
+
+WORD = run_without(string.whitespace)
 
 
 def or_empty(text: Column | str) -> Column:

@@ -13,13 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.expressions import ascii_lower, constant, total, words_of
+from marketlens.llm.expressions import ascii_lower, constant, run_without, total, words_of
 from marketlens.llm.frames import computed_once, side_table
 from marketlens.llm.licence_templates import BASE_PHRASES, NOTICES, Template
 from marketlens.sources.scratch import stash
 
-# Once A to Z are in lower case, a word is a run of letters, digits and anything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word is a run of letters, digits and anything beyond ASCII. A to Z count as lower case.
+WORD = run_without(character for character in map(chr, range(128)) if not character.isalnum())
 
 _INDEX_TYPE = """array<struct<
     template: int, label: string, length: int, min_votes: int, key_phrases: array<string>,
