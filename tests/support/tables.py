@@ -33,9 +33,8 @@ def rows_of(df: DataFrame) -> list[dict]:
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in TABLES:
-            if Path(path := table_path(data_dir, table)).exists():
-                connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         return pa.table(connection.sql(sql))
 
 
