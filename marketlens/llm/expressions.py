@@ -43,6 +43,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
-def constant(values: list, data_type: str) -> Column:
-    """A large array literal. It travels as one JSON text, which the optimizer folds."""
+def constant(values: list | dict, data_type: str) -> Column:
+    """A large literal. It travels as one JSON text, which the optimizer folds."""
     return F.from_json(F.lit(json.dumps(values, separators=(",", ":"))), data_type)

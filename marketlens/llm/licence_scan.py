@@ -107,14 +107,18 @@ def _index_entry(
 
 def _hits(words: Column, entries: list[dict]) -> Column:
     """Each indexed `word` of a text with its `place`, and the `context` a template could cover."""
-    indexed = sorted({posting["word"] for entry in entries for posting in entry["postings"]})
-    reach = max((entry["length"] for entry in entries), default=1) - 1
+    reaches = {
+        posting["word"]: entry["length"] - 1
+        for entry in sorted(entries, key=lambda entry: entry["length"])
+        for posting in entry["postings"]
+    }
 
     def hit(word: Column, place: Column) -> Column:
+        reach = constant(reaches, "map<string, int>")[word]
         first = F.greatest(place - reach, F.lit(0))
         context = F.slice(words, first + 1, 2 * reach + 1).alias("context")
         found = F.struct(word.alias("word"), place.alias("place"), first.alias("first"), context)
-        return F.when(word.isin(indexed), found)
+        return F.when(word.isin(list(reaches)), found)
 
     return F.array_compact(F.transform(words, hit))
 
