@@ -22,10 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.expressions import constant, let
-from marketlens.llm.frames import bound_arrow_batches
 from marketlens.llm.word_arrays import text_blocks, to_lists
 from marketlens.llm.word_numbers import WordIds, WordNumbers
 from marketlens.llm.word_split import SPLIT_PATTERN, WordSplitter
+from marketlens.llm.workers import bound_arrow_batches, share
 
 Ranks = dict[bytes, int]
 
@@ -64,14 +64,14 @@ def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataF
         raise ValueError("the ranks must hold every single byte and no empty token")
     if not all(0 <= rank < 2**31 for rank in ranks.values()):
         raise ValueError("ranks must be non-negative ints")
-    bound_arrow_batches(docs.sparkSession)
-    context, text = docs.sparkSession.sparkContext, F.make_valid_utf8(F.col("text").cast("string"))
+    spark, text = docs.sparkSession, F.make_valid_utf8(F.col("text").cast("string"))
+    bound_arrow_batches(spark)
     stored_bytes = docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    tasks = min(max(context.defaultParallelism, stored_bytes // _TASK_BYTES), 2**31 - 1)
+    tasks = min(max(spark.sparkContext.defaultParallelism, stored_bytes // _TASK_BYTES), 2**31 - 1)
     texts = docs.select(F.col("doc_id").cast("bigint"), text.alias("text")).coalesce(tasks)
-    splitter = context.broadcast(WordSplitter.of(pattern))
+    splitter = share(spark, WordSplitter.of(pattern))
     blocks = texts.mapInArrow(
-        partial(_number_words, splitter=splitter, ranks=context.broadcast(ranks)),
+        partial(_number_words, splitter=splitter, ranks=share(spark, ranks)),
         "doc_ids array<bigint>, bounds array<int>, numbers binary, known int, "
         "new_words array<binary>, new_ids array<array<int>>",
     )

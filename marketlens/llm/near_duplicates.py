@@ -18,17 +18,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.frames import (
-    bound_arrow_batches,
-    given_columns,
-    materialized,
-    restored,
-    set_aside,
-    side_table,
-)
+from marketlens.llm.frames import given_columns, materialized, restored, set_aside, side_table
 from marketlens.llm.link_search import LinkSearch
 from marketlens.llm.order_minhash import OrderMinHash, word_sequences
 from marketlens.llm.word_arrays import text_blocks, to_lists
+from marketlens.llm.workers import bound_arrow_batches
 from marketlens.sources.scratch import stash
 
 

@@ -15,9 +15,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.frames import bound_arrow_batches, side_table
+from marketlens.llm.frames import side_table
 from marketlens.llm.tokenizer import TextTokenizer
 from marketlens.llm.word_arrays import bounds_of, from_lists, text_blocks
+from marketlens.llm.workers import bound_arrow_batches, share
 from marketlens.sources.scratch import checkpoint, stash
 
 _BLOCK_BYTES = 4 << 20
@@ -45,7 +46,7 @@ def pack_documents(
         raise ValueError("max_length must be a power of two")
     bound_arrow_batches(docs.sparkSession)
     tokenizer = TextTokenizer(Path(tokenizer_file).read_text("utf-8"))
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = share(docs.sparkSession, tokenizer)
     cut = partial(_cut_pieces, tokenizer=shared, end_id=end_id, max_length=max_length)
     text = F.make_valid_utf8(F.col("text").cast("string")).alias("text")
     texts = docs.select(F.col("doc_id").cast("bigint"), text)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.attention_pooling import GatedAttention, train
-from marketlens.llm.frames import bound_arrow_batches, computed_once, restored, set_aside
+from marketlens.llm.frames import computed_once, restored, set_aside
 from marketlens.llm.passage_features import FEATURES, describe_passages
 from marketlens.llm.word_arrays import (
     block_slices,
@@ -25,6 +25,7 @@ from marketlens.llm.word_arrays import (
     text_blocks,
     to_lists,
 )
+from marketlens.llm.workers import bound_arrow_batches
 
 
 class QualityClassifier(NamedTuple):

@@ -19,14 +19,7 @@ from marketlens.functions.numbers import bit_at
 from marketlens.llm import parcels
 from marketlens.llm.count_min import estimated_repeats
 from marketlens.llm.expressions import total
-from marketlens.llm.frames import (
-    bound_arrow_batches,
-    computed_once,
-    given_columns,
-    restored,
-    set_aside,
-    side_table,
-)
+from marketlens.llm.frames import computed_once, given_columns, restored, set_aside, side_table
 from marketlens.llm.word_arrays import (
     Words,
     block_slices,
@@ -37,6 +30,7 @@ from marketlens.llm.word_arrays import (
     split_words,
     text_blocks,
 )
+from marketlens.llm.workers import bound_arrow_batches
 
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "length": pa.int32()}))
 _CUT = pa.struct({"text": pa.string(), "spans": _SPANS})

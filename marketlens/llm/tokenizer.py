@@ -3,7 +3,6 @@
 import json
 import re
 import string
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +38,7 @@ class TextTokenizer:
     """
 
     def __init__(self, definition: str):
-        self._definition = definition
+        self._definition, self._loaded = definition, None
         parsed = json.loads(definition)
         added = [token["content"] for token in parsed["added_tokens"]]
         self._is_wordwise = (
@@ -63,12 +62,13 @@ class TextTokenizer:
         self._word_ids.learn(known, self._encode_words(spelled))
         return self._word_ids.spell_out(numbers, words.offsets)
 
-    @cached_property
+    @property
     def _library(self) -> Tokenizer:
-        library = Tokenizer.from_str(self._definition)
-        library.no_truncation()
-        library.no_padding()
-        return library
+        if self._loaded is None:
+            self._loaded = Tokenizer.from_str(self._definition)
+            self._loaded.no_truncation()
+            self._loaded.no_padding()
+        return self._loaded
 
     def _words(self, texts: pa.Array) -> pa.ListArray:
         """Cut where a piece is sure to end: before white space, and at a mark after a letter."""

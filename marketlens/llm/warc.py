@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from marketlens.llm.expressions import or_empty
-from marketlens.llm.frames import bound_arrow_batches, computed_once, side_table
+from marketlens.llm.frames import computed_once, side_table
 from marketlens.llm.warc_format import gzip_member, labelled_digest, read_records, record_bytes
 from marketlens.llm.word_arrays import block_slices
+from marketlens.llm.workers import bound_arrow_batches
 
 # Extension headers that tie records to the rows they came from.
 PAGE_ID, REFERS_TO_PAGE_ID = "Page-ID", "Refers-To-Page-ID"

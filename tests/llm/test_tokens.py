@@ -1,6 +1,10 @@
 """Tokenizing and packing, against the tokenizers' own libraries and by round trips."""
 
+import json
+import pickle
 import random
+import subprocess
+import sys
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +17,7 @@ from tokenizers import Tokenizer
 from marketlens.llm import byte_bpe, queries, word_numbers
 from marketlens.llm.packing import pack_documents, write_buckets
 from marketlens.llm.tokenizer import TextTokenizer
+from marketlens.llm.workers import share
 from tests.llm.samples import ODD_TEXTS, frame, prose
 
 PIECES = [
@@ -81,6 +86,18 @@ def test_word_by_word_gives_the_ids_of_whole_texts(file):
             assert ids == library.encode(text or "", add_special_tokens=False).ids, text
 
 
+def test_a_shared_tokenizer_works_where_the_package_is_not_installed(spark, tmp_path):
+    tokenizer = TextTokenizer(Path(queries.tokenizer_path(queries.PACKING_TOKENIZER)).read_text())
+    shared, texts = share(spark, tokenizer), pa.array(["Some words."])
+    worker = (
+        "import pickle, sys; tokenizer = pickle.load(sys.stdin.buffer);"
+        "print(tokenizer.encode(pickle.load(sys.stdin.buffer)).tolist())"
+    )
+    sent = Path(shared._path).read_bytes() + pickle.dumps(texts)
+    printed = subprocess.check_output([sys.executable, "-Ec", worker], input=sent, cwd=tmp_path)
+    assert json.loads(printed) == tokenizer.encode(texts).tolist()
+
+
 def test_written_buckets_put_every_document_together_again(spark, any_join, tmp_path):
     file, texts = queries.tokenizer_path(queries.PACKING_TOKENIZER), ["", "a " * 15, "a " * 38]
     write_buckets(pack_documents(frame(spark, enumerate(texts)), file, 7, 16), f"{tmp_path}/out")
