@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import floor_double, length
+from marketlens.operators.pair_counts import LEAF_PAIRS, close_pair_counts
 from marketlens.operators.skew import TILE_ROWS, tiled_join
 from marketlens.schemas import SIMILARITY_AXES
 from marketlens.sources.scratch import checkpoint_measured, stash
@@ -216,23 +217,29 @@ def hashing_recall(
     bucket_length: float = BUCKET_LENGTH,
     direction_counts: Sequence[int] = (1, 2, 4),
     seed: int = DIRECTION_SEED,
+    leaf_pairs: int = LEAF_PAIRS,
 ) -> DataFrame:
-    """For each number of `directions`, how many close pairs of different points share a bucket."""
-    a, b = suffixed(axes, "a"), suffixed(axes, "b")
-    pairs = close_distinct_pairs(points, axes, radius)
-    shares = [
-        _bucket(a, direction, bucket_length) == _bucket(b, direction, bucket_length)
-        for direction in random_directions(max(direction_counts), seed)
-    ]
+    """For each number of `directions`, how many close pairs of different points share a bucket.
+
+    The counts are exact. Dense clouds are counted box by box, down to `leaf_pairs` pairs.
+    """
+    directions = random_directions(max(direction_counts), seed)
+    buckets = F.array(*[_bucket("xy", direction, bucket_length) for direction in directions])
+    labelled = stash(points.select(*axes).toDF("x", "y").distinct()).withColumn("label", buckets)
+    counts = close_pair_counts(labelled, radius, grid_pairs, leaf_pairs)
+    shares = [F.col("label_a")[i] == F.col("label_b")[i] for i in range(len(directions))]
+
+    def unordered(among: Column) -> Column:
+        return F.shiftright(F.zeroifnull(F.sum(F.when(among, F.col("pairs")))), 1)
+
     found = [
         F.struct(
             F.lit(count).alias("directions"),
-            F.count_if(reduce(or_, shares[:count])).alias("found_pairs"),
+            unordered(reduce(or_, shares[:count])).alias("found_pairs"),
         )
         for count in direction_counts
     ]
-    unordered = pairs.where(F.array(*a) < F.array(*b))
-    totals = unordered.agg(F.count("*").alias("true_pairs"), F.array(*found).alias("found"))
+    totals = counts.agg(unordered(F.lit(True)).alias("true_pairs"), F.array(*found).alias("found"))
     recall = F.try_divide("found_pairs", "true_pairs").alias("recall")
     by_count = totals.select("true_pairs", F.inline("found"))
     return by_count.select("directions", "true_pairs", "found_pairs", recall)
