@@ -25,7 +25,7 @@ CAPACITY = 10_000
 ERROR_RATE = 0.01
 
 WORDS = tuple(f"word_{number}" for number in range(8))
-_BLOCKS_SCHEMA = ", ".join(["layer int", "block bigint", *(f"{word} bigint" for word in WORDS)])
+BLOCKS_SCHEMA = ", ".join(["layer int", "block bigint", *(f"{word} bigint" for word in WORDS)])
 _LAYER_GROWTH = 4
 
 
@@ -68,6 +68,11 @@ def all_bits_set(layer: int = 0) -> Column:
     return F.coalesce(reduce(and_, hits), F.lit(False))
 
 
+def merged_blocks(parts: DataFrame) -> DataFrame:
+    """One row for each block, with the bits of all its parts."""
+    return parts.groupBy("layer", "block").agg(*[F.bit_or(word).alias(word) for word in WORDS])
+
+
 class Layer(NamedTuple):
     """How many ids a layer has room for, in how many blocks, and how many it holds."""
 
@@ -101,8 +106,8 @@ class BloomFilter:
         )
         if self.table is not None:
             rows = rows.unionByName(self.table)
-        table = rows.groupBy("layer", "block").agg(*[F.bit_or(word).alias(word) for word in WORDS])
-        return replace(self, layers=(*earlier, layer._replace(ids=layer.ids + count)), table=table)
+        layers = (*earlier, layer._replace(ids=layer.ids + count))
+        return replace(self, layers=layers, table=merged_blocks(rows))
 
     def _layers_with_room(self, count: int) -> tuple[Layer, ...]:
         last = self.layers[-1] if self.layers else None
@@ -112,6 +117,11 @@ class BloomFilter:
         blocks = blocks_needed(capacity, self.error_rate / 2 ** (len(self.layers) + 1))
         return (*self.layers, Layer(capacity, blocks, 0))
 
+    def blocks_of(self, ids: DataFrame) -> DataFrame:
+        """The `layer` and `block` of every row that a probe for these ids reads."""
+        blocks = [block_of(layer.blocks, number) for number, layer in enumerate(self.layers)]
+        return ids.select(F.posexplode(F.array(*blocks)).alias("layer", "block")).distinct()
+
     def probe(self, ids: DataFrame, name: str) -> DataFrame:
         """Add a column that says whether each `id` is probably in the filter. False is certain.
 
@@ -134,7 +144,13 @@ class BloomFilter:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "BloomFilter":
+        shape = cls.load_shape(spark, path)
+        table = spark.read.schema(BLOCKS_SCHEMA).parquet(f"{path}/blocks") if shape.layers else None
+        return replace(shape, table=table)
+
+    @classmethod
+    def load_shape(cls, spark: SparkSession, path: str) -> "BloomFilter":
+        """A saved filter without its bits. Adding ids to it gives a table of their bits alone."""
         shape = json.loads(filesystem.read_text(spark, f"{path}/shape.json"))
         layers = tuple(Layer(*layer) for layer in shape["layers"])
-        table = spark.read.schema(_BLOCKS_SCHEMA).parquet(f"{path}/blocks") if layers else None
-        return cls(shape["capacity"], shape["error_rate"], layers, table)
+        return cls(shape["capacity"], shape["error_rate"], layers)

@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators.bloom import BloomFilter
+from marketlens.operators.bloom import BLOCKS_SCHEMA, BloomFilter, merged_blocks
 from marketlens.operators.cleaning import complete_rows
 from marketlens.operators.duplicates import first_arrivals, flag_all_but
 from marketlens.operators.forest import Forest
@@ -15,11 +15,12 @@ from marketlens.operators.noise import Noise, noised_rows
 from marketlens.operators.skew import sized
 from marketlens.schemas import CHART_COLUMNS, FEATURES, MESSAGE_KEY, record_fields
 from marketlens.sources.scratch import checkpoint
+from marketlens.sources.tables import small_table
 from marketlens.sources.topics import Topic
 from marketlens.sources.versions import VersionedFolder
 from marketlens.streaming.deliveries import message_inbox
 from marketlens.streaming.runner import StreamTable, lasting_seed
-from marketlens.streaming.tables import AppendedTable
+from marketlens.streaming.tables import AppendedTable, MergedTable
 
 
 def message_feed(
@@ -83,21 +84,32 @@ def duplicate_flag_feed(
 
     Seen ids live in a saved Bloom filter, which starts as `empty` and grows as needed. Only a
     batch's first row of each id is tested, so a much-polled coin costs no more than any other.
+    A batch writes only the bits that it adds, and merges only the blocks that it tests.
     """
     spark, rows = rows.sparkSession, rows.select(*key, "id")
-    filters = VersionedFolder(spark, f"{folder}/seen")
+    shapes = VersionedFolder(spark, f"{folder}/shape")
+    blocks = MergedTable(spark, f"{folder}/blocks", BLOCKS_SCHEMA, merged_blocks)
     flags = AppendedTable(spark, f"{folder}/table", rows.withColumn("flagged", F.lit(True)).schema)
 
+    def not_yet_seen(firsts: DataFrame, shape: BloomFilter, batch_id: int) -> DataFrame:
+        if not shape.layers:
+            return firsts
+        wanted = sized(shape.blocks_of(firsts)).broadcast_if_small()
+        parts = blocks.parts_before(batch_id).join(wanted, ["layer", "block"], "semi")
+        return replace(shape, table=merged_blocks(parts)).probe(firsts, "seen").where("NOT seen")
+
     def process(batch: DataFrame, batch_id: int) -> None:
         if flags.has(batch_id):
             return
-        saved = max((number for number in filters.numbers() if number < batch_id), default=None)
-        seen = empty if saved is None else BloomFilter.load(spark, filters.path_of(saved))
-        unseen = sized(seen.probe(first_arrivals(batch, key), "seen").where(~F.col("seen")))
-        if unseen.rows and not filters.has(batch_id):
-            with filters.new_version(batch_id) as path:
-                seen.add(unseen.table, unseen.rows).save(spark, path)
+        shape = BloomFilter.load_shape(spark, shapes.path_of(batch_id - 1)) if batch_id else empty
+        unseen = sized(not_yet_seen(first_arrivals(batch, key), shape, batch_id))
+        added = shape.add(unseen.table, unseen.rows)
+        no_bits = small_table(spark, [], BLOCKS_SCHEMA)
+        blocks.add(no_bits if added.table is None else added.table, batch_id)
+        if not shapes.has(batch_id):
+            with shapes.new_version(batch_id) as path:
+                replace(added, table=None).save(spark, path)
         flags.add(flag_all_but(batch, unseen.broadcast_if_small(), key), batch_id)
-        filters.retire(keep={saved, batch_id})
+        shapes.retire(keep={batch_id - 1, batch_id})
 
     return StreamTable(rows.writeStream.foreachBatch(process), folder, flags.read)
