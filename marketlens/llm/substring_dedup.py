@@ -2,7 +2,8 @@
 
 A count-min sketch first rules out the windows that occur only once, which most do. A second pass
 groups the others exactly, by a 128-bit hash, to find each one's earliest document. What the passes
-find joins the texts as bit masks, in which a long repeated passage costs a few bytes.
+find joins the texts as bit masks, in which a long repeated passage costs a few bytes. While those
+are small enough to broadcast, no text is shuffled. Beyond that, both joins share one shuffle.
 """
 
 from collections.abc import Iterator
@@ -19,7 +20,15 @@ from marketlens.functions.numbers import bit_at
 from marketlens.llm import parcels
 from marketlens.llm.count_min import estimated_repeats
 from marketlens.llm.expressions import total
-from marketlens.llm.frames import computed_once, given_columns, restored, set_aside, side_table
+from marketlens.llm.frames import (
+    computed_once,
+    fits_broadcast,
+    given_columns,
+    materialized,
+    restored,
+    set_aside,
+    side_table,
+)
 from marketlens.llm.word_arrays import (
     Words,
     block_slices,
@@ -31,7 +40,9 @@ from marketlens.llm.word_arrays import (
     text_blocks,
 )
 from marketlens.llm.workers import bound_arrow_batches
+from marketlens.sources.scratch import checkpoint_measured
 
+_KEY = ["doc_id", "version"]
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "length": pa.int32()}))
 _CUT = pa.struct({"text": pa.string(), "spans": _SPANS})
 _REPEAT = np.dtype([("doc_id", "<i8"), ("version", "<i8"), ("start", "<i4")])
@@ -39,6 +50,9 @@ _REPEAT = np.dtype([("doc_id", "<i8"), ("version", "<i8"), ("start", "<i4")])
 _BLOCK_BYTES = 4 << 20
 _PACKED_BATCHES = 100
 
+# Repeats of one row that hold more text than this are too much for one task.
+_CROWDED_BYTES = 256 << 20
+
 
 def remove_repeated_passages(
     docs: DataFrame, window: int = 13, shard_bytes: int = 12 << 20
@@ -61,12 +75,8 @@ def remove_repeated_passages(
     # The version tells apart different texts under one id.
     keyed = {"doc_id": F.col("doc_id").cast("bigint"), "version": F.xxhash64(text), "text": text}
     rows = set_aside(docs, **keyed)
-    texts = rows.select(*keyed).dropna()
     shards = (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // shard_bytes + 1
-    suspects = estimated_repeats(texts.drop("version"), window, shards)
-    suspected = texts.join(side_table(_as_marks(suspects, "doc_id")), "doc_id")
-    repeats = _as_marks(_later_occurrences(suspected, window, shards), "doc_id", "version")
-    marked = rows.join(side_table(repeats), ["doc_id", "version"], "left")
+    marked = _with_repeats_marked(rows, window, shards)
 
     @F.arrow_udf(from_arrow_type(_CUT))
     def cut(texts: pa.Array, marks: pa.Array) -> pa.Array:
@@ -83,6 +93,38 @@ def remove_repeated_passages(
     return restored(result, "text", "removed_spans", "n_removed")
 
 
+def _with_repeats_marked(rows: DataFrame, window: int, shards: int) -> DataFrame:
+    """Add to each row the `marks` of the windows that an earlier document holds, if it has any."""
+    has_id = F.col("doc_id").isNotNull()
+    texts = rows.select(*_KEY, "text").where(has_id & F.col("text").isNotNull())
+    estimated = estimated_repeats(texts.drop("version"), window, shards)
+    suspects = materialized(_as_marks(estimated, "doc_id"))
+
+    def confirmed(suspected: DataFrame) -> DataFrame:
+        return _as_marks(_later_occurrences(suspected, window, shards), *_KEY)
+
+    keys = None if fits_broadcast(suspects) else _keys_unless_crowded(texts)
+    if keys is None:
+        repeats = confirmed(texts.join(side_table(suspects), "doc_id"))
+        return rows.join(side_table(repeats), _KEY, "left")
+    # Spark reuses a shuffle only within one plan and for the same columns. So nothing is stored in
+    # between, and the caller's columns travel apart from the texts.
+    distinct = texts.groupBy(*_KEY).agg(F.first("text").alias("text"))
+    suspects_by_key = keys.join(side_table(suspects), "doc_id")
+    repeats = confirmed(distinct.join(suspects_by_key.hint("merge"), _KEY))
+    marked = distinct.join(repeats.hint("merge"), _KEY, "left")
+    others = rows.withColumn("unkeyed", F.when(~has_id, F.col("text"))).drop("text")
+    whole = others.join(marked.hint("merge"), _KEY, "left")
+    return whole.withColumn("text", F.coalesce("text", "unkeyed"))
+
+
+def _keys_unless_crowded(texts: DataFrame) -> DataFrame | None:
+    """The distinct keys. A crowded one calls for plain joins, which Spark can split."""
+    keys = texts.groupBy(*_KEY).agg(F.sum(F.octet_length("text")).alias("bytes"))
+    keys, found = checkpoint_measured(keys, most=F.zeroifnull(F.max("bytes")))
+    return keys.drop("bytes") if found["most"] <= _CROWDED_BYTES else None
+
+
 def _as_marks(windows: DataFrame, *key: str) -> DataFrame:
     """One row for each key, with its window starts as `marks`: 64 to a `cell` of `bits`."""
     bit = bit_at(F.col("start") % 64)

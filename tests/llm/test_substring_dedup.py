@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from marketlens.llm import substring_dedup
 from marketlens.llm.count_min import estimated_repeats, estimates
 from marketlens.llm.substring_dedup import remove_repeated_passages
 from tests.llm import plain
@@ -51,7 +52,7 @@ def test_kept_words_are_those_that_no_earlier_window_covers(spark, any_join, win
         assert words == kept
 
 
-def test_what_stays_keeps_its_white_space_and_its_columns(spark):
+def test_what_stays_keeps_its_white_space_and_its_columns(spark, any_join):
     expected = {
         " x y  z x y z\n": " x y  z x y z\n",
         "one\n\ntwo\tx y\nz  three \n": "one\n\ntwo\tthree \n",
@@ -64,3 +65,36 @@ def test_what_stays_keeps_its_white_space_and_its_columns(spark):
     rows = remove_repeated_passages(docs, window=3).orderBy("doc_id").collect()
     assert [row.text for row in rows] == list(expected.values())
     assert all(rows[1][name] == 7 for name in CLASHING_NAMES)
+
+
+@pytest.mark.parametrize("crowded_bytes", [0, 1 << 20])
+def test_null_and_repeated_rows_come_through_a_shuffle(
+    spark, configure, monkeypatch, crowded_bytes
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(substring_dedup, "_CROWDED_BYTES", crowded_bytes)
+    cases = [
+        (1, "a b c", "a b c"),
+        (1, "a b d", "a b d"),
+        *[(2, "a b e", "e")] * 3,
+        (2, "f b d", "f"),
+        *[(None, "a b g h", "a b g h")] * 2,
+        (3, "g h", "g h"),
+        (4, None, None),
+        (5, "", ""),
+        (None, None, None),
+    ]
+    result = remove_repeated_passages(frame(spark, [case[:2] for case in cases]), window=2)
+    expected = Counter((doc_id, left) for doc_id, _, left in cases)
+    assert Counter((row.doc_id, row.text) for row in result.collect()) == expected
+
+
+def test_both_joins_share_one_shuffle_of_the_texts(spark, configure, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = frame(spark, [(n, f"{prose(n, 30)} {prose(-5000, 20)}") for n in range(40)])
+    with_clashing_columns(docs).write.parquet(f"{tmp_path}/docs")
+    result = remove_repeated_passages(spark.read.parquet(f"{tmp_path}/docs"))
+    assert sum(row.n_removed >= 20 for row in result.collect()) == 39
+    plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("partial_first(text") == 1 and plan.count("[first(text") == 2
+    assert plan.count("ReusedExchange") == 1
