@@ -1,6 +1,9 @@
 """Plan-building steps that the corpus operators share."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators.skew import Sized, sized
@@ -14,6 +17,8 @@ _TASK_BYTES = (32 << 20, 256 << 10)
 
 _GIVEN = "given:"
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def set_aside(df: DataFrame, **inputs: Column) -> DataFrame:
     """The named inputs, beside the caller's columns under names with which nothing can clash."""
@@ -44,7 +49,9 @@ def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
 
 def materialized(df: DataFrame) -> Sized:
     """Compute and measure a table, to be read again by no more tasks than its size calls for."""
-    size, cores = sized(df), df.sparkSession.sparkContext.defaultParallelism
+    with _releasing_shuffles(df.sparkSession):
+        size = sized(df)
+    cores = df.sparkSession.sparkContext.defaultParallelism
     least, most = (size.bytes // share + 1 for share in _TASK_BYTES)
     return size._replace(table=size.table.coalesce(max(least, min(cores, most))))
 
@@ -64,6 +71,20 @@ def side_table(narrow: DataFrame | Sized) -> DataFrame:
     return F.broadcast(size.table) if fits_broadcast(size) else size.table.hint("merge")
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when it ends, and not at some garbage collection.
+
+    Nothing reads them again once the result lies in the shared folder, even if executors are lost.
+    """
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
 def _exactly(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
