@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens.operators import cap_model
 from marketlens.operators.forest import ForestSettings, fit_forest
 from marketlens.operators.shapley import shapley_values, worths_by_scoring
 from marketlens.schemas import CAP, FEATURES
@@ -43,3 +44,12 @@ def test_blocks_bands_regions_and_slices_lose_nothing(spark, monkeypatch, featur
     for fast, slow in zip(by_boxes, by_scoring, strict=True):
         assert fast.attributions == pytest.approx(slow.attributions)
         assert fast[-2:] == pytest.approx(slow[-2:])
+
+
+def test_importance_by_name_shuffles_each_held_out_row_only_a_few_times(spark):
+    rows = scattered(spark, 20_000).withColumn("name", F.col("seq") % 3)
+    trial = cap_model.hold_out_rows(rows, ["seq"], ForestSettings(trees=2, cell_rows=200))
+    with traffic(spark) as moved:
+        found = cap_model.importance_by(trial.attributions(), "name").collect()
+    assert sum(row.test_rows for row in found) == 3 * 4000
+    assert 0 < moved["shuffled_rows"] < 8 * 4000
