@@ -15,4 +15,4 @@ def train_and_save(
     The path must be unused. A saved model is never replaced, so a stream that names it scores with
     the same model after every restart.
     """
-    fit_forest(complete_rows(history, METRICS), settings=settings).save(model_path)
+    fit_forest(complete_rows(history, METRICS), settings=settings, save_to=model_path)

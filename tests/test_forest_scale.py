@@ -1,12 +1,20 @@
 """What lets the forest grow: few copies of the points and the trees, with unchanged answers."""
 
+from dataclasses import replace
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens.jobs.training import train_and_save
 from marketlens.operators import cap_model
-from marketlens.operators.forest import ForestSettings, fit_forest
+from marketlens.operators.branches import BRANCH_ROWS, packed, unpacked
+from marketlens.operators.forest import Forest, ForestSettings, fit_forest
 from marketlens.operators.shapley import shapley_values, worths_by_scoring
+from marketlens.operators.trees import grow
 from marketlens.schemas import CAP, FEATURES
+from marketlens.sources.tables import small_table
 from tests.support.traffic import traffic
 
 MANY_CELLS = ForestSettings(trees=2, cell_rows=40)
@@ -53,3 +61,36 @@ def test_importance_by_name_shuffles_each_held_out_row_only_a_few_times(spark):
         found = cap_model.importance_by(trial.attributions(), "name").collect()
     assert sum(row.test_rows for row in found) == 3 * 4000
     assert 0 < moved["shuffled_rows"] < 8 * 4000
+
+
+def test_a_saved_forest_is_small_and_written_once(spark, tmp_path):
+    rows = scattered(spark, 3000)
+    with traffic(spark) as moved:
+        train_and_save(rows, str(tmp_path))
+    assert 0 < moved["written_bytes"] < 250 * 3000
+    assert Forest.load(spark, str(tmp_path)).predict(rows, ["seq"]).dropna().count() == 3000
+
+
+@pytest.mark.parametrize("depth", [0, 4, 100])
+@pytest.mark.parametrize("digits", [0, 15])
+def test_packed_trees_come_back_bit_for_bit(depth, digits):
+    random = np.random.default_rng(depth)
+    examples = random.normal(size=(300, 4)).round(digits)
+    examples[:2] = [[np.finfo(float).max], [np.finfo(float).min]]
+    draws = random.poisson(size=(2, 5, 300))
+    groves = [grow(examples[:, :3], examples[:, 3], drawn, random, depth) for drawn in draws]
+    rows = [packed(groves[1], examples, 5), packed(groves[0], examples, 0)]
+    for back, trees in zip(unpacked(pa.Table.from_pylist(rows, BRANCH_ROWS)), groves, strict=True):
+        assert back.feature.tobytes() == trees.feature.tobytes()
+        assert back.value.tobytes() == trees.value.tobytes()
+
+
+def test_a_forest_that_was_saved_with_plain_nodes_still_scores(spark, tmp_path):
+    rows = scattered(spark, 200)
+    forest = fit_forest(rows, settings=ForestSettings(trees=3))
+    [trees] = unpacked(forest.branches.toArrow())
+    schema = "cell bigint, first bigint, count bigint, used bigint, feature binary, value binary"
+    plain = [(0, 0, 3, 7, trees.feature.tobytes(), trees.value.tobytes())]
+    replace(forest, branches=small_table(spark, plain, schema)).save(str(tmp_path))
+    scored = Forest.load(spark, str(tmp_path)).predict(rows, ["seq"])
+    assert sorted(scored.collect()) == sorted(forest.predict(rows, ["seq"]).collect())
