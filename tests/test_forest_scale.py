@@ -1,6 +1,8 @@
 """What lets the forest grow: few copies of the points and the trees, with unchanged answers."""
 
+import json
 from dataclasses import replace
+from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +15,10 @@ from marketlens.operators.branches import BRANCH_ROWS, packed, unpacked
 from marketlens.operators.forest import Forest, ForestSettings, fit_forest
 from marketlens.operators.shapley import shapley_values, worths_by_scoring
 from marketlens.operators.trees import grow
-from marketlens.schemas import CAP, FEATURES
+from marketlens.plans import archive
+from marketlens.schemas import CAP, FEATURES, METRICS
 from marketlens.sources.tables import small_table
+from tests.support.tables import write_tables
 from tests.support.traffic import traffic
 
 MANY_CELLS = ForestSettings(trees=2, cell_rows=40)
@@ -27,6 +31,20 @@ def scattered(spark, rows, features=FEATURES):
     return quotes.withColumn(CAP, F.exp(sum(map(F.col, features))))
 
 
+@pytest.fixture(scope="module")
+def quotes_dir(tmp_path_factory):
+    """The same 2,000 made-up quotes as observations, as an archive file and as JSON lines."""
+    values = np.random.default_rng(0).integers(10**6, size=(2000, 4)).tolist()
+    quotes = [dict(zip(METRICS, row), id=f"coin-{n % 50}") for n, row in enumerate(values)]
+    file = {"file_id": 0, "written_at": datetime(2024, 1, 1), "body": json.dumps(quotes)}
+    return write_tables(
+        tmp_path_factory.mktemp("quotes"),
+        observations=[quote | {"seq": n} for n, quote in enumerate(quotes)],
+        archive_files=[file],
+        record_lines=[{"line_id": n, "line": json.dumps(quote)} for n, quote in enumerate(quotes)],
+    )
+
+
 def test_explained_points_are_not_copied_to_every_cell(spark):
     rows = scattered(spark, 10_000)
     forest = fit_forest(rows.where("seq < 4000"), settings=MANY_CELLS)
@@ -94,3 +112,10 @@ def test_a_forest_that_was_saved_with_plain_nodes_still_scores(spark, tmp_path):
     replace(forest, branches=small_table(spark, plain, schema)).save(str(tmp_path))
     scored = Forest.load(spark, str(tmp_path)).predict(rows, ["seq"])
     assert sorted(scored.collect()) == sorted(forest.predict(rows, ["seq"]).collect())
+
+
+def test_a_run_over_the_archive_writes_little_besides_its_results(spark, quotes_dir):
+    with traffic(spark) as moved:
+        rows = archive.archive_analytics_run(spark, quotes_dir).collect()
+    assert ("explain", 2000, 3 * 400) in rows
+    assert 0 < moved["written_bytes"] < 650 * 2000
