@@ -119,3 +119,10 @@ def test_a_run_over_the_archive_writes_little_besides_its_results(spark, quotes_
         rows = archive.archive_analytics_run(spark, quotes_dir).collect()
     assert ("explain", 2000, 3 * 400) in rows
     assert 0 < moved["written_bytes"] < 650 * 2000
+
+
+def test_explaining_the_archive_writes_little(spark, quotes_dir):
+    with traffic(spark) as moved:
+        rows = archive.archive_explain_market_cap(spark, quotes_dir).collect()
+    assert [(row.train_rows, row.test_rows) for row in rows] == [(1600, 400)] * 3
+    assert 0 < moved["written_bytes"] < 400 * 2000
