@@ -15,7 +15,7 @@ from marketlens.operators.branches import BRANCH_ROWS, packed, unpacked
 from marketlens.operators.forest import Forest, ForestSettings, fit_forest
 from marketlens.operators.shapley import shapley_values, worths_by_scoring
 from marketlens.operators.trees import grow
-from marketlens.plans import archive
+from marketlens.plans import archive, model
 from marketlens.schemas import CAP, FEATURES, METRICS
 from marketlens.sources.tables import small_table
 from tests.support.tables import write_tables
@@ -126,3 +126,10 @@ def test_explaining_the_archive_writes_little(spark, quotes_dir):
         rows = archive.archive_explain_market_cap(spark, quotes_dir).collect()
     assert [(row.train_rows, row.test_rows) for row in rows] == [(1600, 400)] * 3
     assert 0 < moved["written_bytes"] < 400 * 2000
+
+
+def test_scoring_unseen_coins_moves_only_packed_trees(spark, quotes_dir):
+    with traffic(spark) as moved:
+        rows = model.forest_unseen_coin_error(spark, quotes_dir).collect()
+    assert [row.records for row in rows] == [40] * 50
+    assert 0 < moved["written_bytes"] + moved["shuffled_bytes"] < 700 * 2000
