@@ -133,3 +133,10 @@ def test_scoring_unseen_coins_moves_only_packed_trees(spark, quotes_dir):
         rows = model.forest_unseen_coin_error(spark, quotes_dir).collect()
     assert [row.records for row in rows] == [40] * 50
     assert 0 < moved["written_bytes"] + moved["shuffled_bytes"] < 700 * 2000
+
+
+def test_a_run_over_json_lines_writes_little_besides_its_results(spark, quotes_dir):
+    with traffic(spark) as moved:
+        rows = archive.lines_analytics_run(spark, quotes_dir).collect()
+    assert sum(row.explained for row in rows) == 400
+    assert 0 < moved["written_bytes"] < 750 * 2000
