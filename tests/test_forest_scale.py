@@ -81,6 +81,33 @@ def test_importance_by_name_shuffles_each_held_out_row_only_a_few_times(spark):
     assert 0 < moved["shuffled_rows"] < 8 * 4000
 
 
+def test_importance_by_name_neither_writes_nor_shuffles_the_trees(spark):
+    rows = scattered(spark, 6000).withColumn("name", F.col("seq") % 3)
+    with traffic(spark) as moved:
+        trial = cap_model.hold_out_rows(rows, ["seq"], ForestSettings(cell_rows=1000))
+        found = cap_model.importance_by(trial.attributions(background_rows=2), "name").collect()
+    assert sum(row.test_rows for row in found) == 3 * 1200
+    assert 0 < moved["written_bytes"] < 100 * 6000
+    assert 0 < moved["shuffled_bytes"] < 220 * 6000
+
+
+@pytest.mark.parametrize("slice_visits", [30, 10**6])
+def test_trees_that_grow_on_use_are_the_stored_ones(spark, monkeypatch, slice_visits):
+    monkeypatch.setattr("marketlens.operators.forest_worths._BLOCK_POINTS", 20)
+    monkeypatch.setattr("marketlens.operators.forest_worths._SLICE_VISITS", slice_visits)
+    rows = scattered(spark, 400, "abc").withColumn("d", F.lit(1.0))
+    train = rows.where("seq >= 40").union(rows.where("seq >= 350"))
+    asked, background = rows.where("seq < 50"), rows.where("seq >= 390")
+    settings, results = ForestSettings(trees=3, seed=2**70, cell_rows=300), []
+    for grow_on_use in (False, True):
+        forest = fit_forest(train, "abcd", settings=settings, grow_on_use=grow_on_use)
+        assert forest.unused_features == ["d"]
+        explained = cap_model.explain(forest, asked, ["seq"], background)
+        results.append([sorted(df.collect()) for df in (explained, forest.predict(asked, ["seq"]))])
+    assert list(map(len, results[0])) == [50, 50]
+    assert results[0] == results[1]
+
+
 def test_a_saved_forest_is_small_and_written_once(spark, tmp_path):
     rows = scattered(spark, 3000)
     with traffic(spark) as moved:
