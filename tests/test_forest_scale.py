@@ -148,6 +148,18 @@ def test_a_run_over_the_archive_writes_little_besides_its_results(spark, quotes_
     assert 0 < moved["written_bytes"] < 650 * 2000
 
 
+def test_more_shuffle_partitions_make_no_more_copies_of_explained_points(spark, configure):
+    quotes, shuffled = scattered(spark, 20_000), []
+    forest = fit_forest(quotes.where("seq < 6000"), settings=MANY_CELLS)
+    for partitions in (8, 64):
+        configure("spark.sql.shuffle.partitions", partitions)
+        with traffic(spark) as moved:
+            explained = cap_model.explain(forest, quotes, ["seq"], quotes.where("seq < 100"))
+            assert explained.count() == 20_000
+        shuffled.append(moved["shuffled_bytes"])
+    assert 0 < shuffled[1] < 1.2 * shuffled[0]
+
+
 def test_explaining_the_archive_writes_little(spark, quotes_dir):
     with traffic(spark) as moved:
         rows = archive.archive_explain_market_cap(spark, quotes_dir).collect()
