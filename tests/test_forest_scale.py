@@ -3,6 +3,7 @@
 import json
 from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -167,6 +168,16 @@ def test_explaining_the_archive_writes_little(spark, quotes_dir):
     assert 0 < moved["written_bytes"] < 400 * 2000
 
 
+def test_the_sums_of_single_visits_are_not_checkpointed(spark):
+    quotes, shared = scattered(spark, 10_000), Path(spark.conf.get("spark.checkpoint.dir"))
+    forest = fit_forest(quotes.where("seq < 4000"), settings=MANY_CELLS)
+    points = quotes.select(*FEATURES, F.lit(1).alias("records"))
+    earlier = set(shared.glob("*/rdd-*/part-*"))
+    assert forest.worths(points, quotes.where("seq < 100")).count() == 10_000
+    kept = sum(part.stat().st_size for part in set(shared.glob("*/rdd-*/part-*")) - earlier)
+    assert 0 < kept < 200 * 10_000
+
+
 def test_scoring_unseen_coins_moves_only_packed_trees(spark, quotes_dir):
     with traffic(spark) as moved:
         rows = model.forest_unseen_coin_error(spark, quotes_dir).collect()
