@@ -96,8 +96,8 @@ def draw_sample(archive: Archive, output: str, tuning: Tuning = Tuning()) -> Wri
 
 def explain_market_cap(archive: Archive, output: str, tuning: Tuning = Tuning()) -> Written:
     """Train a forest. Write the held-out records' `attributions` and the features' `ranking`."""
-    forest = ForestSettings(tuning.trees, tuning.depth)
-    trial = cap_model.hold_out_rows(_complete(archive, METRICS), archive.place, forest)
+    rows, forest = _complete(archive, METRICS), ForestSettings(tuning.trees, tuning.depth)
+    trial = cap_model.hold_out_rows(rows, archive.place, forest, stashed=True)
     attributions = replace_table(trial.attributions().drop(*METRICS), f"{output}/attributions")
     ranked = cap_model.ranked_with_example(attributions.table, archive.place)
     ranking = ranked.select(

@@ -39,7 +39,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
             F.col("_metadata.file_block_start").alias("part"),
             F.monotonically_increasing_id().alias("number"),
             F.col("value").alias("line"),
-        )
+        ),
+        compression="zstd",
     )
     parts = lines.groupBy("file_id", "part").agg(
         F.count("*").alias("lines"), F.max("number").alias("last")

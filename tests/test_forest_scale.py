@@ -10,6 +10,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens.jobs import analyses
+from marketlens.jobs.archive import Archive
 from marketlens.jobs.training import train_and_save
 from marketlens.operators import cap_model
 from marketlens.operators.branches import BRANCH_ROWS, packed, unpacked
@@ -18,7 +20,8 @@ from marketlens.operators.shapley import shapley_values, worths_by_scoring
 from marketlens.operators.trees import grow
 from marketlens.plans import archive, model
 from marketlens.schemas import CAP, FEATURES, METRICS
-from marketlens.sources.tables import small_table
+from marketlens.sources.tables import read_table, small_table
+from marketlens.sources.text import read_numbered_lines, write_lines
 from tests.support.tables import write_tables
 from tests.support.traffic import traffic
 
@@ -190,3 +193,15 @@ def test_a_run_over_json_lines_writes_little_besides_its_results(spark, quotes_d
         rows = archive.lines_analytics_run(spark, quotes_dir).collect()
     assert sum(row.explained for row in rows) == 400
     assert 0 < moved["written_bytes"] < 750 * 2000
+
+
+def test_lines_are_kept_compactly_and_their_metrics_only_once(spark, quotes_dir, tmp_path):
+    write_lines(read_table(spark, quotes_dir, "record_lines"), f"{tmp_path}/lines")
+    with traffic(spark) as numbering:
+        lines = read_numbered_lines(spark, f"{tmp_path}/lines")
+    prepared = Archive.of_lines(lines).prepared(*METRICS)
+    with traffic(spark) as explaining:
+        written = analyses.explain_market_cap(prepared, f"{tmp_path}/out", analyses.Tuning(depth=1))
+    assert written.rows == 3 * 400
+    assert 0 < numbering["written_bytes"] < 30 * 2000
+    assert 0 < explaining["written_bytes"] < 45 * 2000
